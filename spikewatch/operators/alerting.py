@@ -62,7 +62,8 @@ def reaches(score: str, threshold: Column | float) -> Column:
 def gate_report(flagged: DataFrame, batches: Batches, run_time: datetime) -> DataFrame:
     """For each series of ``flagged_points``, which gates it passes and so whether it is ``alerting``."""
     facts = flagged.groupBy(*SERIES).agg(*(fact.alias(name) for name, fact in _gate_facts(batches).items()))
-    return _with_gates(facts, batches, run_time)
+    verdicts = "flagged_newest", "flagged_any", "is_fresh", "has_enough", "alerting"
+    return _with_gates(facts, batches, run_time).select(*SERIES, "n_observations", "newest_scored", "idle_hours", *verdicts)
 
 
 def alert_rows(scored: DataFrame, batches: Batches, run_time: datetime) -> DataFrame:

@@ -46,16 +46,13 @@ def report_lines(alerts: DataFrame, batches: Batches) -> DataFrame:
 
 def chart_series(alerts: DataFrame, batches: Batches) -> DataFrame:
     """For each alerting metric, the data behind its chart: its rows, oldest first, and the threshold."""
-    return (
-        alerts.groupBy(*SERIES)
-        .agg(
-            F.min(TIMESTAMP).alias("first_timestamp"),
-            F.max(TIMESTAMP).alias("last_timestamp"),
-            F.count("*").cast("int").alias("n_points"),
-            F.count_if(F.col("alert_status") == 1).cast("int").alias("n_flagged"),
-            _series().alias("series"),
-        )
-        .withColumn("threshold", _threshold(batches))
+    return alerts.groupBy(*SERIES).agg(
+        F.min(TIMESTAMP).alias("first_timestamp"),
+        F.max(TIMESTAMP).alias("last_timestamp"),
+        F.count("*").cast("int").alias("n_points"),
+        F.count_if(F.col("alert_status") == 1).cast("int").alias("n_flagged"),
+        _threshold(batches).alias("threshold"),
+        _series().alias("series"),
     )
 
 
