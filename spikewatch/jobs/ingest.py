@@ -22,8 +22,12 @@ log = logging.getLogger(__name__)
 
 
 def ingest(rows: DataFrame, warehouse: Warehouse, batch_name: str, mode: str = "append") -> int:
-    """Check rows of timestamp, name and value, store them as a batch, and return their number."""
-    count = warehouse.metrics.write(as_batch(batch_name, rows), mode)
+    """Check rows of timestamp, name and value, store them as a batch, and return their number.
+
+    ``mode`` is one of the table's write modes, or ``merge`` to replace stored points of the same time.
+    """
+    points, metrics = as_batch(batch_name, rows), warehouse.metrics
+    count = metrics.merge(materialize(points), POINT_KEY) if mode == "merge" else metrics.write(points, mode)
     log.info("stored %d points of batch %s", count, batch_name)
     return count
 
@@ -55,12 +59,12 @@ def ingest_feed(feed: DataFrame, warehouse: Warehouse) -> tuple[int, int]:
 def restate(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Let the feed's last value for each point replace what is stored. Returns each key's ``outcome``."""
     metrics, key = warehouse.metrics, list(POINT_KEY)
-    changes = latest_restatements(accepted_feed(feed))
-    days = metrics.partitions_of(changes)
-    stored = metrics.read_partitions(days).select(*key).distinct().withColumn("outcome", F.lit("updated"))
-    changes = materialize(changes.join(stored, key, "left").fillna({"outcome": "inserted"}))
-    metrics.replace_rows(changes, changes.select(*key), days)
-    return changes.select(*key, "outcome")
+    changes = materialize(latest_restatements(accepted_feed(feed)))
+    days, changed_keys = metrics.partitions_of(changes), changes.select(*key)
+    updated = materialize(metrics.read_partitions(days).select(*key).intersect(changed_keys))
+    metrics.replace_rows(changes, changed_keys, days)
+    outcomes = changed_keys.join(updated.withColumn("outcome", F.lit("updated")), key, "left")
+    return outcomes.fillna({"outcome": "inserted"})
 
 
 def backfill_hourly(events: DataFrame, warehouse: Warehouse, batch_name: str, through: datetime) -> int:

@@ -23,7 +23,8 @@ def scored_points(points: DataFrame, scores: DataFrame) -> DataFrame:
     Both sides are reduced before they meet, so repeats never multiply.
     """
     means = scores.groupBy(TIMESTAMP, NAME).agg(F.count("*").alias("n_scores"), F.avg("prob_anomaly").alias("prob_anomaly"))
-    return keyed_points(points).distinct().join(means, [TIMESTAMP, NAME]).select(*SCORED_POINTS)
+    # Both sides grow with the history and compress so well that Spark would take them for small.
+    return keyed_points(points).distinct().join(means.hint("merge"), [TIMESTAMP, NAME]).select(*SCORED_POINTS)
 
 
 def recent_scored_points(points: DataFrame, scores: DataFrame, batches: Batches, run_time: datetime) -> DataFrame:

@@ -12,12 +12,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spikewatch.errors import SettingsError
-from spikewatch.functions.times import DAY, HOUR, MINUTE, period_end, period_number, period_start, shifted
+from spikewatch.functions.times import DAY, HOUR, MINUTE, micros, period_end, period_number, period_start, shifted
 from spikewatch.functions.values import present, stored_ratio
 from spikewatch.operators.points import long_format
 from spikewatch.operators.quantiles import QUANTILE_ACCURACY
 from spikewatch.schemas import NAME, TIMESTAMP
+from spikewatch.session import task_count
 
 # The traffic metrics of an app: name suffix, and the event type that it counts.
 TRAFFIC_METRICS = {".fe_pageviews_last1h": "pageview", ".be_events_last1h": "api_call"}
@@ -34,24 +34,17 @@ def hourly_metrics(events: DataFrame) -> DataFrame:
 
 def trailing_metrics(events: DataFrame, step: timedelta = 15 * MINUTE) -> DataFrame:
     """Page views and API calls of every app over the last hour, sampled every ``step``."""
-    if HOUR % step:
-        raise SettingsError(f"the step must divide an hour, which {step} does not")
     counts = [_count_of(kind).alias(kind) for kind in TRAFFIC_METRICS.values()]
-    windows = (
-        _distinct_events(events, "event_type")
-        .withColumn("sample", _samples_that_see(period_number("event_ts", step), HOUR // step))
-        .groupBy("app_name", "sample")
-        .agg(*counts)
-    )
+    windows = _distinct_events(events, "event_type").groupBy("app_name", _window(HOUR, step)).agg(*counts)
     values = {suffix: F.col(kind) for suffix, kind in TRAFFIC_METRICS.items()}
-    return long_format(windows, period_start(F.col("sample"), step), F.col("app_name"), values)
+    return long_format(windows, F.col("window.end"), F.col("app_name"), values)
 
 
 def daily_metrics(events: DataFrame) -> DataFrame:
     """Sign-ups, churn, their ratio and revenue of every app, for each day on which it had any event."""
     days = (
         _distinct_events(events, "event_type", "amount_cents")
-        .groupBy("app_name", period_end("event_ts", DAY).alias(TIMESTAMP))
+        .groupBy("app_name", _window(DAY, DAY))
         .agg(
             _count_of("signup").alias("signups"),
             _count_of("churn").alias("churn"),
@@ -64,7 +57,7 @@ def daily_metrics(events: DataFrame) -> DataFrame:
         ".sales_revenue_last24h": F.col("cents") / 100,
         ".user_signup_churn_ratio_last24h": stored_ratio(F.col("signups"), F.col("churn")),
     }
-    return long_format(days, F.col(TIMESTAMP), F.col("app_name"), values)
+    return long_format(days, F.col("window.end"), F.col("app_name"), values)
 
 
 def latency_metrics(events: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> DataFrame:
@@ -72,23 +65,25 @@ def latency_metrics(events: DataFrame, percents: Sequence[int] = (50, 95, 99)) -
     estimates = F.percentile_approx("latency_ms", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
     days = (
         _distinct_events(events.where("event_type = 'api_call' AND latency_ms IS NOT NULL"), "latency_ms")
-        .groupBy("app_name", period_end("event_ts", DAY).alias(TIMESTAMP))
+        .groupBy("app_name", _window(DAY, DAY))
         .agg(estimates.alias("estimates"))
     )
     values = {f".latency_p{percent}_last24h": F.col("estimates")[i] for i, percent in enumerate(percents)}
-    return long_format(days, F.col(TIMESTAMP), F.col("app_name"), values)
+    return long_format(days, F.col("window.end"), F.col("app_name"), values)
 
 
 def active_user_metrics(events: DataFrame) -> DataFrame:
     """Every hour, an estimate of each app's distinct users over the last 24 hours.
 
-    Events are reduced to one HyperLogLog sketch per app and hour, and only sketches are shuffled.
+    Events are reduced to one HyperLogLog sketch per app and hour, and only sketches are shuffled. An
+    app's sketches are brought together before each is copied into its 24 windows, not after.
     """
     windows = (
         events.where(present("event_ts", "app_name", "user_id"))
         .groupBy(period_number("event_ts", HOUR).alias("hour"), "app_name")
         .agg(F.hll_sketch_agg("user_id", _SKETCH_PRECISION).alias("users"))
-        .withColumn("sample", _samples_that_see(F.col("hour"), DAY // HOUR))
+        .repartition(task_count(events.sparkSession), "app_name")
+        .withColumn("sample", F.expr("explode(sequence(hour + 1, hour + 24))"))
         .groupBy("sample", "app_name")
         .agg(F.hll_sketch_estimate(F.hll_union_agg("users")).alias("users"))
     )
@@ -144,6 +139,6 @@ def _count_of(event_type: str) -> Column:
     return F.count_if(F.col("event_type") == event_type)
 
 
-def _samples_that_see(period: Column, periods_per_window: int) -> Column:
-    """One row for each period boundary at which a window that covers ``period`` ends."""
-    return period + 1 if periods_per_window == 1 else F.explode(F.sequence(period + 1, period + periods_per_window))
+def _window(length: timedelta, step: timedelta) -> Column:
+    """Event-time windows. Spark aligns them to UTC, and drops their state once a watermark has passed them."""
+    return F.window("event_ts", f"{micros(length)} microseconds", f"{micros(step)} microseconds")

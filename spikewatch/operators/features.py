@@ -26,14 +26,14 @@ from spikewatch.sources.scratch import materialize
 # Calendar features by name. Days count from Sunday 1 to Saturday 7 while their flags run from 0 to 6,
 # as in existing stored models; Saturday gets a flag only through its own switch.
 _ALWAYS_ON = {
-    **{f"x_hour_is_{hour}": f"CAST(_hour = {hour} AS INT)" for hour in range(24)},
-    **{f"x_dayofweek_is_{day}": f"CAST(_day = {day} AS INT)" for day in range(7)},
+    **{f"x_hour_is_{hour}": f"if(_hour = {hour}, 1, 0)" for hour in range(24)},
+    **{f"x_dayofweek_is_{day}": f"if(_day = {day}, 1, 0)" for day in range(7)},
 }
 _SWITCHED = {
     "x_hour_of_day": "_hour",
-    "x_is_am": "CAST(_hour < 12 AS INT)",
-    "x_is_weekday": "CAST(_day >= 2 AND _day <= 6 AS INT)",
-    "x_is_saturday": "CAST(_day = 7 AS INT)",
+    "x_is_am": "if(_hour < 12, 1, 0)",
+    "x_is_weekday": "if(_day >= 2 AND _day <= 6, 1, 0)",
+    "x_is_saturday": "if(_day = 7, 1, 0)",
 }
 
 
@@ -60,8 +60,11 @@ class FeatureSet:
         if not names:
             raise SchemaError(f"the feature query has no column starting with {FEATURE_PREFIX}; it has {rows.columns}")
         point = TIMESTAMP, F.lit(batch_name).alias(BATCH), NAME, F.col(VALUE).cast("double")
-        rows = materialize(rows.where(present(NAME, TIMESTAMP)).select(*point, *map(quoted, names)))
-        return cls(rows, {name: quoted(name) for name in names}, {batch_name: names}, Salting.of(rows))
+        # Columns get plain names, since not every Spark call copes with the characters a user may choose.
+        plain = {name: f"_x{i}" for i, name in enumerate(names)}
+        renamed = (F.col(quoted(name)).alias(alias) for name, alias in plain.items())
+        rows = materialize(rows.where(present(NAME, TIMESTAMP)).select(*point, *renamed))
+        return cls(rows, plain, {batch_name: names}, Salting.of(rows))
 
     def with_rows(self, rows: DataFrame) -> FeatureSet:
         return replace(self, rows=rows)

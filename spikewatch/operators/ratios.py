@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from spikewatch.functions.values import finite, present, stored_ratio
 from spikewatch.operators.skew import Salting
-from spikewatch.schemas import BATCH, NAME, TIMESTAMP, VALUE
-from spikewatch.sources.scratch import materialize
+from spikewatch.schemas import BATCH, NAME, POINTS, TIMESTAMP, VALUE, ddl
+from spikewatch.sources.scratch import GrowingRows, materialize
+
+_IS_READY = "numerator_rows IS NOT NULL AND denominator_rows IS NOT NULL"
 
 
 class RatioChains(NamedTuple):
@@ -25,7 +27,8 @@ class RatioChains(NamedTuple):
 def ratios(definitions: DataFrame, points: DataFrame) -> DataFrame:
     """The ratios between stored series. Every pair of points gives a row, so repeated points multiply."""
     series = _series(points)
-    return _divide(_with_lengths(definitions, _lengths(series)), series, Salting.of(series))
+    sized = materialize(_with_lengths(definitions, series.groupBy(NAME).count()).where(_IS_READY))
+    return _divide(sized, series, Salting.of(series))
 
 
 def chained_ratios(definitions: DataFrame, points: DataFrame) -> RatioChains:
@@ -35,44 +38,42 @@ def chained_ratios(definitions: DataFrame, points: DataFrame) -> RatioChains:
     missing operand, lie on a cycle, or depend on one that does.
     """
     ratio_names = definitions.select(F.col("ratio_name").alias(NAME))
-    stored = materialize(
+    series = stored = materialize(
         _series(points)
         .where(present(VALUE))
         .join(_operands(definitions).subtract(ratio_names), NAME, "left_semi")
         .groupBy(NAME, TIMESTAMP)
         .agg(F.max(VALUE).alias(VALUE))
     )
-    salting, known = Salting.of(stored), _lengths(stored)
-    pending, levels = definitions, []
+    salting = Salting.of(stored)
+    computed = GrowingRows(points.sparkSession, ddl({**POINTS, "depth": "int"}))
+    pending = materialize(_with_lengths(definitions, stored.groupBy(NAME).count()))
     for depth in count(1):
-        ready = materialize(_with_lengths(pending, known))
-        series = reduce(DataFrame.unionByName, (level.select(*stored.columns) for level in levels), stored)
-        level = _divide(ready, series, salting).withColumn("depth", F.lit(depth))
+        ready = pending.where(_IS_READY)
         if ready.isEmpty():
             break
-        levels.append(materialize(level))
-        known = known.union(ready.select("ratio_name", F.least("numerator_rows", "denominator_rows")))
-        pending = definitions.join(known.select(F.col(NAME).alias("ratio_name")), "ratio_name", "left_anti")
-    nameable = ratio_names.union(stored.select(NAME))
-    return RatioChains(reduce(DataFrame.union, levels, level.limit(0)), _with_reasons(pending, nameable))
+        computed.append(_divide(ready, series, salting).withColumn("depth", F.lit(depth)))
+        series = stored.unionByName(computed.read().select(*stored.columns))
+        lengths = ready.select("ratio_name", F.least("numerator_rows", "denominator_rows"))
+        pending = materialize(_with_lengths(pending.where(f"NOT ({_IS_READY})"), lengths))
+    return RatioChains(computed.read(), _with_reasons(pending, ratio_names.union(stored.select(NAME))))
 
 
 def _series(points: DataFrame) -> DataFrame:
     return points.where(present(NAME, TIMESTAMP)).select(NAME, TIMESTAMP, finite(VALUE).alias(VALUE))
 
 
-def _lengths(series: DataFrame) -> DataFrame:
-    return series.groupBy(NAME).count()
-
-
 def _operands(definitions: DataFrame, *columns: str) -> DataFrame:
     return definitions.select(*columns, F.explode(F.array("numerator_name", "denominator_name")).alias(NAME))
 
 
 def _with_lengths(definitions: DataFrame, lengths: DataFrame) -> DataFrame:
-    """The definitions whose operands are both known, with the most rows that each can have."""
-    numerators, denominators = (lengths.toDF(f"{side}_name", f"{side}_rows") for side in ("numerator", "denominator"))
-    return definitions.join(numerators, "numerator_name").join(denominators, "denominator_name")
+    """Note the most rows that each operand can have, for those among ``lengths``, a name and a count."""
+    for side in ("numerator", "denominator"):
+        noted = F.col(f"{side}_rows") if f"{side}_rows" in definitions.columns else F.lit(None)
+        definitions = definitions.join(lengths.toDF(f"{side}_name", "length"), f"{side}_name", "left")
+        definitions = definitions.withColumn(f"{side}_rows", F.coalesce(noted, "length")).drop("length")
+    return definitions
 
 
 def _divide(definitions: DataFrame, series: DataFrame, salting: Salting) -> DataFrame:
@@ -88,10 +89,11 @@ def _divide(definitions: DataFrame, series: DataFrame, salting: Salting) -> Data
         "if(inverted, numerator_name, denominator_name) AS longer_name",
     )
     longer = series.selectExpr(f"{NAME} AS longer_name", TIMESTAMP, f"{VALUE} AS longer_value")
+    longer = longer.join(operands, "longer_name", "left_semi")
     numerator, denominator = F.expr(f"if(inverted, longer_value, {VALUE})"), F.expr(f"if(inverted, {VALUE}, longer_value)")
     return (
         salting.join(series, operands)
-        .join(longer, ["longer_name", TIMESTAMP])
+        .join(longer.hint("merge"), [TIMESTAMP, "longer_name"])
         .select(TIMESTAMP, BATCH, F.col("ratio_name").alias(NAME), stored_ratio(numerator, denominator).alias(VALUE))
     )
 

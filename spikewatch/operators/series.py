@@ -112,11 +112,15 @@ def order_series(
     if cuts is None:
         return OrderedSeries(rows, keys, has_repeats)._limited(n_timestamps)
 
-    whole = rows.join(F.broadcast(cuts.select(*keys)), list(keys), "left_anti")
+    if sized_like is None:
+        whole = rows.join(F.broadcast(cuts.select(*keys)), list(keys), "left_anti")
+        heavy = materialize(_assign_slices(rows, cuts, keys, has_repeats).where(F.isnotnull(SLICE)))
+    else:
+        assigned = materialize(_assign_slices(rows, cuts, keys, has_repeats))
+        whole, heavy = assigned.where(F.isnull(SLICE)), assigned.where(F.isnotnull(SLICE))
     whole = whole.withColumns({SLICE: F.lit(0), _BORROWED: F.lit(False), "_rows_after": F.lit(0)})
-    sliced = _link_slices(materialize(_assign_slices(rows, cuts, keys, has_repeats)), keys, look_back, has_repeats)
+    both = whole.unionByName(_link_slices(heavy, keys, look_back, has_repeats), allowMissingColumns=True)
     salting = Salting(_pinned(cuts.groupBy(NAME).agg(F.max(F.size("_cuts") + 1).alias("n_parts"))))
-    both = whole.unionByName(sliced, allowMissingColumns=True)
     return OrderedSeries(both, keys, has_repeats, salting)._limited(n_timestamps)
 
 
@@ -128,7 +132,7 @@ def _place(has_repeats: bool) -> Column:
 
 def _choose_cuts(rows: DataFrame, keys: tuple[str, ...], has_repeats: bool, only_if_tied: bool) -> DataFrame | None:
     """The ascending places at which to cut each heavy series, or None if no series needs cutting."""
-    heavy = HeavyKeys.find(rows, keys)
+    heavy = HeavyKeys.find(rows, keys, tied_on=TIMESTAMP if only_if_tied else None)
     if heavy is None:
         return None
     step = min(PROBES_PER_PART, heavy.rows_per_part)
@@ -140,15 +144,14 @@ def _choose_cuts(rows: DataFrame, keys: tuple[str, ...], has_repeats: bool, only
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list("place")).alias("places"))
     )
-    if only_if_tied:
-        probes = probes.where(f"size(places) - size(array_distinct(places.time)) >= {step}")
     cuts = probes.select(*keys, F.expr(f"filter(places, (place, i) -> i > 0 AND i % {step} = 0) AS _cuts")).toArrow()
     return rows.sparkSession.createDataFrame(cuts) if cuts.num_rows else None
 
 
 def _assign_slices(rows: DataFrame, cuts: DataFrame, keys: tuple[str, ...], has_repeats: bool) -> DataFrame:
-    """The rows of heavy series, each with the number of cuts up to its place, found by binary search."""
-    placed = rows.join(F.broadcast(cuts), list(keys)).withColumns({"_place": _place(has_repeats), SLICE: F.lit(0)})
+    """Give each row of a heavy series the number of cuts up to its place, by binary search; others get null."""
+    start = {"_place": _place(has_repeats), SLICE: F.when(F.isnotnull("_cuts"), 0)}
+    placed = rows.join(F.broadcast(cuts), list(keys), "left").withColumns(start)
     most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0]
     for step in reversed([2**bit for bit in range(most_cuts.bit_length())]):
         placed = placed.withColumn(SLICE, F.expr(f"{SLICE} + if(get(_cuts, {SLICE} + {step - 1}) <= _place, {step}, 0)"))

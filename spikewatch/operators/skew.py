@@ -41,11 +41,15 @@ class HeavyKeys:
     rows_per_part: int
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str]) -> HeavyKeys | None:
+    def find(cls, rows: DataFrame, keys: Sequence[str], tied_on: str | None = None) -> HeavyKeys | None:
+        """With ``tied_on``, only the keys in which a part's worth of rows repeat a value of that column."""
         spark = rows.sparkSession
         wanted = part_rows(spark)
         share = min(1.0, PROBES_PER_PART / wanted)
-        probed = rows.select(*keys).sample(share, seed=0).groupBy(*keys).count()
+        probed = rows.sample(share, seed=0).groupBy(*keys, *filter(None, [tied_on])).count()
+        if tied_on:
+            probed = probed.groupBy(*keys).agg(F.sum("count").alias("count"), F.count("*").alias("untied"))
+            probed = probed.where(f"count - untied >= {wanted * share}").drop("untied")
         heavy = probed.where(f"count >= {2 * wanted * share}").orderBy(F.desc("count")).limit(MAX_HEAVY).toArrow()
         if not heavy.num_rows:
             return None

@@ -17,6 +17,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from spikewatch.operators.batches import Batches, setting
 from spikewatch.operators.features import FeatureSet
@@ -25,7 +27,7 @@ from spikewatch.operators.model_layouts import pack
 from spikewatch.operators.quantiles import score_range
 from spikewatch.operators.scoring import as_matrix, score_rows, with_probabilities
 from spikewatch.operators.skew import PART, part_rows
-from spikewatch.schemas import BATCH, NAME, Schema, ddl, quoted
+from spikewatch.schemas import BATCH, NAME, Schema, ddl
 from spikewatch.session import task_count
 from spikewatch.settings import ForestParams
 from spikewatch.sources.scratch import materialize
@@ -84,19 +86,23 @@ def for_each_series(
 ) -> DataFrame:
     """Give each series' keys, ``reads`` columns and ``_vector`` to ``compute``; return keys and ``output``."""
     keys = list(features.keys)
+    schema = StructType.fromDDL(ddl({**dict(features.rows.select(*keys).dtypes), **output}))
+    # Spark sends timestamps labelled with the session's zone, but wants them back labelled UTC.
+    arrow_schema = to_arrow_schema(schema)
 
     def with_keys(series: pa.Table) -> pa.Table:
-        computed = pa.table(compute(series))
+        computed = pa.table(compute(series)).select(list(output))
         key_columns = series.select(keys).take(np.zeros(len(computed), np.intp))
-        return pa.table([*key_columns.columns, *computed.columns], [*keys, *computed.column_names])
+        return pa.table([*key_columns.columns, *computed.columns], schema=arrow_schema)
 
     # The rows are small but the work on them is not, so Spark must not merge the partitions by size.
+    # Partitioning by all keys would not ensure that: Spark skips it after a window over the same keys.
     return (
-        features.rows.repartition(task_count(features.rows.sparkSession), *keys)
+        features.rows.repartition(task_count(features.rows.sparkSession), NAME)
         .sortWithinPartitions(*keys)
         .select(*keys, *reads, features.vector().alias("_vector"))
         .groupBy(*keys)
-        .applyInArrow(with_keys, ddl({**dict(features.rows.select(*keys).dtypes), **output}))
+        .applyInArrow(with_keys, schema)
     )
 
 
@@ -176,9 +182,9 @@ def _pool(rows: DataFrame) -> DataFrame:
 
     A hash decides, so retries and row order change nothing; identical rows are decided on together.
     """
-    columns, size = list(map(quoted, rows.columns)), part_rows(rows.sparkSession)
+    size = part_rows(rows.sparkSession)
     copies = f"CAST(floor(count * {size} / n_train + shiftrightunsigned(xxhash64(*), 11) / pow(2, 53)) AS INT)"
-    return rows.groupBy(*columns).count().withColumn("count", F.expr(f"explode(array_repeat(0, {copies}))")).drop("count")
+    return rows.groupBy(*rows.columns).count().withColumn("count", F.expr(f"explode(array_repeat(0, {copies}))")).drop("count")
 
 
 def _score_own(features: FeatureSet, models: DataFrame) -> DataFrame:

@@ -7,7 +7,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Points compress to a few bytes each, so by Spark's default of 1 MB a task, mid-sized jobs leave cores idle.
+USE_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}
+
 _SESSION_DEFAULTS = {
+    **USE_ALL_CORES,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -8,10 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spikewatch.schemas import MODELS, OPEN_MODELS, ddl, require_columns
+from spikewatch.schemas import MODELS, NAME, OPEN_MODELS, ddl, require_columns
 from spikewatch.session import overriding
 from spikewatch.sources import files
-from spikewatch.sources.scratch import PARQUET_SETTINGS
+from spikewatch.sources.scratch import WRITE_SETTINGS
 
 # A model is hundreds of kilobytes and readers decode a row group at once, so row groups are kept small.
 _PARQUET_OPTIONS = {
@@ -41,7 +41,7 @@ class ModelStore:
         # Numbered by the clock so that runs for different batches can publish at the same time.
         version = max(time.time_ns() // 1000, max(self.versions(), default=0) + 1)
         columns = [name for name in MODELS if name in models.columns and name != "version"]
-        with overriding(models.sparkSession, PARQUET_SETTINGS):
+        with overriding(models.sparkSession, WRITE_SETTINGS):
             models.select(*columns).write.options(**_PARQUET_OPTIONS).parquet(f"{self.path}/version={version}")
         return version
 
@@ -51,3 +51,15 @@ class ModelStore:
             return self.spark.createDataFrame([], ddl(MODELS)).limit(0)
         models = self.spark.read.schema(ddl(MODELS)).parquet(self.path)
         return models if version is None else models.where(F.col("version") == version)
+
+    def read_for(self, points: DataFrame) -> DataFrame:
+        """Only the versions that hold the current model of a metric in ``points``.
+
+        So the cost of scoring grows neither with the number of past training runs nor with other batches.
+        """
+        models = self.read()
+        if len(self.versions()) < 2:
+            return models
+        newest = models.groupBy(NAME).agg(F.max("version").alias("version"))
+        needed = newest.join(points.select(NAME).distinct(), NAME).select("version").distinct()
+        return models.where(F.col("version").isin([version for (version,) in needed.collect()]))

@@ -11,14 +11,15 @@ from contextvars import ContextVar
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from spikewatch.errors import SettingsError
-from spikewatch.session import overriding
+from spikewatch.session import USE_ALL_CORES, overriding
 from spikewatch.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Spark's default timestamp encoding has no statistics, so time filters could not skip row groups.
-PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+WRITE_SETTINGS = {**USE_ALL_CORES, "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 _until_exit = ExitStack()
 atexit.register(_until_exit.close)
@@ -47,16 +48,29 @@ def scope() -> Iterator[None]:
         yield
 
 
+class GrowingRows:
+    """Rows that a loop adds to, pass by pass, without its plan growing."""
+
+    def __init__(self, spark: SparkSession, schema: StructType | str):
+        self._spark, self._schema, self._path = spark, schema, new_folder(spark, "rows")
+
+    def append(self, rows: DataFrame) -> None:
+        with overriding(rows.sparkSession, WRITE_SETTINGS):
+            rows.write.parquet(self._path, mode="append")
+
+    def read(self) -> DataFrame:
+        """What has been appended so far."""
+        return self._spark.read.schema(self._schema).parquet(self._path)
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute rows once and read them back, in ``spark`` if given.
 
     This cuts the lineage, and later joins are planned from the true size of the rows.
     """
-    spark = spark or rows.sparkSession
-    path = new_folder(spark, "rows")
-    with overriding(rows.sparkSession, PARQUET_SETTINGS):
-        rows.write.parquet(path, mode="append")
-    return spark.read.schema(rows.schema).parquet(path)
+    kept = GrowingRows(spark or rows.sparkSession, rows.schema)
+    kept.append(rows)
+    return kept.read()
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -12,16 +12,15 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from spikewatch.errors import SettingsError, WriteRefused
+from spikewatch.functions.text import text_array
 from spikewatch.functions.times import instant, utc_date
 from spikewatch.schemas import BATCH, DATE, NAME, TIMESTAMP, Schema, ddl, quoted, require_types
 from spikewatch.session import overriding, task_count
 from spikewatch.sources import files
-from spikewatch.sources.scratch import PARQUET_SETTINGS, materialize
+from spikewatch.sources.scratch import WRITE_SETTINGS, materialize
 
 WRITE_MODES = ("append", "truncate", "if_empty")
 
-# Opening a file costs more than writing a few rows to it, so even a small write is spread over all cores.
-_WRITE_SETTINGS = {**PARQUET_SETTINGS, "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 # The folder name that Spark gives to a null or empty partition value.
 _UNNAMED_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -58,12 +57,13 @@ class Table:
         with overriding(self.spark, listing):
             return self.spark.read.schema(ddl(columns)).parquet(self.path)
 
-    def read_partitions(self, values: Collection[Any]) -> DataFrame:
-        return self.read_all().where(F.col(self.partition).cast("string").isin([str(value) for value in values]))
+    def read_partitions(self, partitions: Collection[Any]) -> DataFrame:
+        listed = text_array(map(str, partitions))
+        return self.read_all().where(F.array_contains(listed, _as_text(F.col(self.partition))))
 
-    def partitions_of(self, rows: DataFrame) -> list[Any]:
+    def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that rows fall in: no more values than the table would have folders."""
-        return [row[0] for row in rows.select(self.partition_value()).distinct().collect()]
+        return [value for (value,) in rows.select(_as_text(self.partition_value())).distinct().collect()]
 
     def write(self, rows: DataFrame, mode: str = "append") -> int:
         """Add rows (``append``), replace all rows (``truncate``) or fill an empty table (``if_empty``).
@@ -103,7 +103,7 @@ class Table:
     def replace_partitions(self, rows: DataFrame, partitions: Collection[Any]) -> int:
         """Make ``rows`` the whole content of ``partitions``, including those that no row falls in."""
         count, filled = self._save(self._conformed(rows), "overwrite", overwrite="dynamic")
-        emptied = {str(value) or _UNNAMED_PARTITION for value in set(partitions) - filled}
+        emptied = {value or _UNNAMED_PARTITION for value in set(map(str, partitions)) - filled}
         for folder in files.list_names(self.spark, self.path) if emptied else ():
             if unquote(folder).removeprefix(f"{self.partition}=") in emptied:
                 nothing = self.read_all().drop(self.partition).limit(0)
@@ -127,15 +127,16 @@ class Table:
 
         return rows.selectExpr(*map(column, self.schema))
 
-    def _save(self, rows: DataFrame, mode: str, overwrite: str = "static") -> tuple[int, set[Any]]:
+    def _save(self, rows: DataFrame, mode: str, overwrite: str = "static") -> tuple[int, set[str]]:
         """Write one sorted file for a small partition and several for a large one; say what was written."""
         written = Observation()
+        partitions = F.collect_set(_as_text(F.col(self.partition)))
         order = [name for name in (BATCH, NAME, TIMESTAMP) if name in self.schema and name != self.partition]
-        with overriding(rows.sparkSession, _WRITE_SETTINGS):
+        with overriding(rows.sparkSession, WRITE_SETTINGS):
             (
                 rows.withColumn(self.partition, self.partition_value())
                 .hint("rebalance", self.partition)
-                .observe(written, F.count("*").alias("rows"), F.collect_set(self.partition).alias("partitions"))
+                .observe(written, F.count("*").alias("rows"), partitions.alias("partitions"))
                 .sortWithinPartitions(self.partition, *order)
                 .write.option("partitionOverwriteMode", overwrite)
                 .parquet(self.path, mode=mode, partitionBy=self.partition)
@@ -177,5 +178,10 @@ class BatchTable(Table):
         return super().read_all().fillna({BATCH: ""})
 
 
+def _as_text(partition: Column) -> Column:
+    """A partition value as text. Null and the empty string share a folder, so both read as empty."""
+    return F.coalesce(partition.cast("string"), F.lit(""))
+
+
 def _null(name: str, kind: str) -> str:
     return f"CAST(NULL AS {kind}) AS {quoted(name)}"

@@ -4,6 +4,7 @@ import os
 from collections.abc import Iterator
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
@@ -11,6 +12,7 @@ from spikewatch.operators.skew import PART_ROWS_SETTING
 from spikewatch.session import build_session, overriding
 from spikewatch.sources.warehouse import Warehouse
 from tests.awkward_tables import write_awkward_tables
+from tests.helpers import NOW, run_sql
 
 
 @pytest.fixture(scope="session")
@@ -36,6 +38,22 @@ def sample_tables() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def events_with_burst(sample_tables: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A folder with the sample events, in which the storefront's page views swing wildly at the end.
+
+    That lasts eight hours, so it fills the four lags of each of the four points that an alert averages.
+    """
+    folder = tmp_path_factory.mktemp("burst")
+    with_burst = f"""
+    FROM app_events UNION ALL BY NAME
+    SELECT -row_number() OVER () AS event_id, TIMESTAMPTZ '{NOW}' - to_hours(age) AS event_ts, event_ts AS received_ts,
+      'storefront' AS app_name, 'pageview' AS event_type
+    FROM range(1, 9) AS hours(age), range(if(age % 2 = 1, 300, 1))"""
+    pq.write_table(run_sql(sample_tables, with_burst), folder / "app_events.parquet")
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def awkward_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
     folder = tmp_path_factory.mktemp("awkward")

@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from typing import Any
+from unittest import mock
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from spikewatch.schemas import POINTS, SCORES, Schema, ddl
+from spikewatch.sources.tables import Table
 
 NOW = datetime(2024, 1, 31, tzinfo=UTC)
 
@@ -54,6 +58,21 @@ def to_pandas(result: DataFrame | pa.Table) -> pd.DataFrame:
     return (result.toArrow() if isinstance(result, DataFrame) else result).to_pandas()
 
 
+@contextmanager
+def crash_on_write(table: Table, after: bool = False) -> Iterator[None]:
+    """Expect the block to fail just before, or just ``after``, it writes to the table."""
+    save = Table._save
+
+    def failing_save(self: Table, *args: Any, **kwargs: Any) -> Any:
+        result = save(self, *args, **kwargs) if after or self.path != table.path else None
+        if self.path == table.path:
+            raise RuntimeError("planned crash")
+        return result
+
+    with mock.patch.object(Table, "_save", failing_save), pytest.raises(Exception, match="planned crash"):
+        yield
+
+
 def run_sql(folder: str, sql: str, **tables: pa.Table) -> pa.Table:
     """Run DuckDB SQL over the tables of a folder, with ``tables`` added or put in their place."""
     with duckdb.connect(config={"threads": 2}) as connection:
