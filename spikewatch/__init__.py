@@ -4,6 +4,12 @@ import sys
 
 from pyspark import cloudpickle
 
+from spikewatch.jobs.cycle import Cycle
+from spikewatch.session import build_session
+from spikewatch.settings import UNLIMITED, BatchSettings, Stage, daily_batch, hourly_batch
+from spikewatch.sources.warehouse import Warehouse
+
+__all__ = ["UNLIMITED", "BatchSettings", "Cycle", "Stage", "Warehouse", "build_session", "daily_batch", "hourly_batch"]
 __version__ = "0.1.0"
 
 # The few functions that run inside tasks travel with the job, so executors need not install the package.

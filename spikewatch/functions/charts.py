@@ -2,48 +2,58 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from spikewatch.functions.text import html_escaped
+from spikewatch.schemas import VALUE
 
 _LEFT, _WIDTH = 100, 880
-_VALUES_BOTTOM, _VALUES_HEIGHT = 320, 280
-_SCORES_BOTTOM, _SCORES_HEIGHT = 490, 140
+_VALUES_TOP, _VALUES_BOTTOM = 40, 310
+_SCORES_TOP, _SCORES_BOTTOM = 350, 490
 
 _SVG = f"""<svg xmlns="http://www.w3.org/2000/svg" viewBox="0 0 1000 500" font-family="sans-serif" font-size="13">
 <rect width="1000" height="500" fill="white"/>
 <text x="{_LEFT}" y="22" font-weight="bold">%s</text>
-<text x="{_LEFT}" y="{_SCORES_BOTTOM - _SCORES_HEIGHT - 8}">smoothed anomaly score; dots are flagged, dashes mark the threshold</text>
-<g text-anchor="end" dominant-baseline="middle" fill="dimgray">
-<text x="{_LEFT - 8}" y="{_VALUES_BOTTOM - _VALUES_HEIGHT}">%.6g</text><text x="{_LEFT - 8}" y="{_VALUES_BOTTOM}">%.6g</text>
-<text x="{_LEFT - 8}" y="{_SCORES_BOTTOM - _SCORES_HEIGHT}">1</text><text x="{_LEFT - 8}" y="{_SCORES_BOTTOM}">0</text>
+<text x="{_LEFT}" y="{_SCORES_TOP - 10}">smoothed anomaly score; dots are flagged, dashes mark the threshold</text>
+<g text-anchor="end" fill="dimgray" transform="translate({_LEFT - 8} 4)">
+<text y="{_VALUES_TOP}">%.6g</text><text y="{_VALUES_BOTTOM}">%.6g</text>
+<text y="{_SCORES_TOP}">1</text><text y="{_SCORES_BOTTOM}">0</text>
 </g>
 <path d="M{_LEFT} %.1fh{_WIDTH}" stroke="gray" stroke-dasharray="6 4"/>
 <g fill="none" stroke="steelblue" stroke-width="2"><polyline points="%s"/><polyline points="%s"/></g>
 <g fill="firebrick">%s</g>
 </svg>"""
+_VERTEX = "%.1f,%.1f"
+_DOT = '<circle cx="%.1f" cy="%.1f" r="4"/>'
+
+
+def svg_chart(series: Column, lowest: Column, highest: Column, title: Column, threshold: Column) -> Column:
+    """Draw an array of alert rows, oldest first and evenly spaced, whose values span ``lowest`` to ``highest``."""
+
+    def value_y(row: Column) -> Column:
+        # Halved so that the span between two extreme doubles cannot overflow. A flat series sits in the middle.
+        share = F.coalesce(F.try_divide(row[VALUE] / 2 - lowest / 2, highest / 2 - lowest / 2), F.lit(0.5))
+        return _VALUES_BOTTOM + (_VALUES_TOP - _VALUES_BOTTOM) * share
+
+    def score_y(row: Column) -> Column:
+        return _score_y(row["prob_anomaly_smooth"])
+
+    def flag_y(row: Column) -> Column:
+        return F.when(row["alert_status"] == 1, score_y(row))
+
+    def marks(shape: str, y: Callable[[Column], Column]) -> Column:
+        def mark(row: Column, i: Column) -> Column:
+            x = _LEFT + i / F.greatest(F.size(series) - 1, F.lit(1)) * _WIDTH
+            return F.when(y(row).isNotNull(), F.format_string(shape, x, y(row)))
+
+        return F.array_join(F.transform(series, mark), " ")
+
+    lines = marks(_VERTEX, value_y), marks(_VERTEX, score_y)
+    return F.format_string(_SVG, html_escaped(title), highest, lowest, _score_y(threshold), *lines, marks(_DOT, flag_y))
 
 
-def svg_chart(series: str, title: Column, threshold: Column) -> Column:
-    """Draw the array column ``series`` of alert rows, oldest first and evenly spaced."""
-    values = f"{series}.metric_value"
-    x = f"{_LEFT} + i * {_WIDTH}D / greatest(size({series}) - 1, 1)"
-    # Halved so that the span between two extreme doubles cannot overflow. A flat series sits in the middle.
-    height = f"try_divide(p.metric_value / 2 - array_min({values}) / 2, array_max({values}) / 2 - array_min({values}) / 2)"
-    value_y = f"{_VALUES_BOTTOM} - {_VALUES_HEIGHT} * coalesce({height}, 0.5D)"
-    score_y = f"{_SCORES_BOTTOM} - {_SCORES_HEIGHT} * p.prob_anomaly_smooth"
-
-    def for_each_point(text: str) -> Column:
-        return F.expr(f"array_join(transform({series}, (p, i) -> {text}), ' ')")
-
-    return F.format_string(
-        _SVG,
-        html_escaped(title),
-        F.array_max(values),
-        F.array_min(values),
-        _SCORES_BOTTOM - _SCORES_HEIGHT * threshold,
-        for_each_point(f"format_string('%.1f,%.1f', {x}, {value_y})"),
-        for_each_point(f"format_string('%.1f,%.1f', {x}, {score_y})"),
-        for_each_point(f"""if(p.alert_status = 1, format_string('<circle cx="%.1f" cy="%.1f" r="4"/>', {x}, {score_y}), NULL)"""),
-    )
+def _score_y(score: Column) -> Column:
+    return _SCORES_BOTTOM + (_SCORES_TOP - _SCORES_BOTTOM) * score

@@ -17,7 +17,8 @@ _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 def parse_timestamp(text: Column | str) -> Column:
     """An ISO date and time to the second or finer, in UTC unless it names an offset; else null."""
     text = F.trim(text)
-    with_zone = F.when(_is(text, _DATE_AND_TIME + _ZONE), text).when(_is(text, _DATE_AND_TIME), F.concat(text, F.lit("Z")))
+    as_utc = F.when(_is(text, _DATE_AND_TIME), F.concat(text, F.lit("Z")))
+    with_zone = F.when(_is(text, _DATE_AND_TIME + _ZONE), text).otherwise(as_utc)
     return with_zone.try_cast("timestamp")
 
 

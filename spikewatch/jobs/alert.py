@@ -22,9 +22,12 @@ from spikewatch.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-def alert(points: DataFrame, scores: DataFrame, warehouse: Warehouse, batches: Batches, run_time: datetime) -> DataFrame:
+def alert(
+    points: DataFrame, scores: DataFrame, warehouse: Warehouse, batches: Batches, run_time: datetime
+) -> DataFrame:
     """Replace the stored alert rows of the batches, and return them ordered by name and time."""
-    count = warehouse.alerts.replace_partitions(evaluate_alerts(points, scores, batches, run_time), batch_names(batches))
+    rows = evaluate_alerts(points, scores, batches, run_time)
+    count = warehouse.alerts.replace_partitions(rows, batch_names(batches))
     log.info("stored %d alert rows", count)
     return stored_alerts(warehouse, batches).orderBy(NAME, TIMESTAMP, BATCH, VALUE)
 
@@ -33,7 +36,8 @@ def evaluate_alerts(points: DataFrame, scores: DataFrame, batches: Batches, run_
     """Alert rows by the built-in rule, or by a batch's ``alert_query`` over ``metric_points`` and ``metric_scores``."""
 
     def by_own_rule(batch: BatchSettings) -> DataFrame:
-        tables, parameters = {"metric_points": points, "metric_scores": scores}, query_parameters(batch, Stage.ALERT, run_time)
+        tables = {"metric_points": points, "metric_scores": scores}
+        parameters = query_parameters(batch, Stage.ALERT, run_time)
         rows = run_user_query(points.sparkSession, batch.alert_query, tables, run_time, parameters)
         return checked_alert_rows(rows, batch.metric_batch_name)
 
@@ -56,7 +60,8 @@ def notify(warehouse: Warehouse, batches: Batches, run_time: datetime) -> DataFr
     """
     this_run = batch_rows(warehouse.spark, batches).withColumn("run_time", instant(run_time))
     messages = alert_messages(stored_alerts(warehouse, batches), batches, run_time)
-    count = warehouse.messages.replace_rows(messages.withColumn("run_time", instant(run_time)), this_run, [as_utc(run_time).date()])
+    stamped = messages.withColumn("run_time", instant(run_time))
+    count = warehouse.messages.replace_rows(stamped, this_run, [as_utc(run_time).date()])
     log.info("stored %d messages", count)
     if count and any(batch.fail_on_alert for batch in batches):
         outcomes = alert_outcomes(warehouse, batches)
@@ -69,5 +74,6 @@ def alert_outcomes(warehouse: Warehouse, batches: Batches) -> DataFrame:
     """For each batch, how much it alerts and whether that makes its run quiet, alerted or failed."""
     alerting = rows_by_series(stored_alerts(warehouse, batches))
     counts = counts_by_batch(warehouse.spark, batches, {("n_alerting_metrics", "n_alert_rows"): alerting})
-    outcome = F.when(F.col("n_alert_rows") == 0, "quiet").when(setting(batches, lambda batch: batch.fail_on_alert), "failed")
+    fails_on_alert = setting(batches, lambda batch: batch.fail_on_alert)
+    outcome = F.when(F.col("n_alert_rows") == 0, "quiet").when(fails_on_alert, "failed")
     return counts.withColumn("outcome", outcome.otherwise("alerted"))

@@ -88,6 +88,6 @@ def _run_hours(visible: DataFrame, warehouse: Warehouse, batch_name: str, throug
     missed = visible.where((F.col("event_ts") >= instant(done)) & (F.col("event_ts") < instant(through)))
     # If the job stops between these two writes, the restart finds the points already there.
     count = warehouse.metrics.append_new(as_batch(batch_name, hourly_metrics(missed)), POINT_KEY)
-    runs.write(warehouse.spark.range(0, 1, 1, 1).select(instant(through).alias("run_time"), F.lit(batch_name).alias(BATCH)))
+    runs.write(warehouse.spark.range(1).select(instant(through).alias("run_time"), F.lit(batch_name).alias(BATCH)))
     log.info("stored %d points of batch %s for the runs up to %s", count, batch_name, through)
     return count

@@ -43,7 +43,9 @@ def publish_models(
     return warehouse.models.read(version)
 
 
-def train_all(points: DataFrame, warehouse: Warehouse, batches: Batches, run_time: datetime, seed: int = 0) -> DataFrame:
+def train_all(
+    points: DataFrame, warehouse: Warehouse, batches: Batches, run_time: datetime, seed: int = 0
+) -> DataFrame:
     """As ``train``, but a batch with unusable model settings is only reported, as is a name in two batches."""
     refused = [batch for batch in batches if refusal(batch)]
     models = train(points, warehouse, [batch for batch in batches if not refusal(batch)], run_time, seed)

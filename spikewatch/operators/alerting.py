@@ -22,7 +22,8 @@ def scored_points(points: DataFrame, scores: DataFrame) -> DataFrame:
 
     Both sides are reduced before they meet, so repeats never multiply.
     """
-    means = scores.groupBy(TIMESTAMP, NAME).agg(F.count("*").alias("n_scores"), F.avg("prob_anomaly").alias("prob_anomaly"))
+    totals = F.count("*").alias("n_scores"), F.avg("prob_anomaly").alias("prob_anomaly")
+    means = scores.groupBy(TIMESTAMP, NAME).agg(*totals)
     # Both sides grow with the history and compress so well that Spark would take them for small.
     return keyed_points(points).distinct().join(means.hint("merge"), [TIMESTAMP, NAME]).select(*SCORED_POINTS)
 
@@ -64,7 +65,8 @@ def gate_report(flagged: DataFrame, batches: Batches, run_time: datetime) -> Dat
     """For each series of ``flagged_points``, which gates it passes and so whether it is ``alerting``."""
     facts = flagged.groupBy(*SERIES).agg(*(fact.alias(name) for name, fact in _gate_facts(batches).items()))
     verdicts = "flagged_newest", "flagged_any", "is_fresh", "has_enough", "alerting"
-    return _with_gates(facts, batches, run_time).select(*SERIES, "n_observations", "newest_scored", "idle_hours", *verdicts)
+    gated = _with_gates(facts, batches, run_time)
+    return gated.select(*SERIES, "n_observations", "newest_scored", "idle_hours", *verdicts)
 
 
 def alert_rows(scored: DataFrame, batches: Batches, run_time: datetime) -> DataFrame:
@@ -98,4 +100,5 @@ def _with_gates(facts: DataFrame, batches: Batches, run_time: datetime) -> DataF
     is_fresh = idle_hours <= setting(batches, lambda batch: batch.alert_max_idle_hours)
     has_enough = F.col("n_observations") >= setting(batches, lambda batch: batch.alert_min_observations)
     alerting = F.col("flagged_newest") & is_fresh & has_enough
-    return facts.withColumns({"idle_hours": idle_hours, "is_fresh": is_fresh, "has_enough": has_enough, "alerting": alerting})
+    gates = {"idle_hours": idle_hours, "is_fresh": is_fresh, "has_enough": has_enough, "alerting": alerting}
+    return facts.withColumns(gates)

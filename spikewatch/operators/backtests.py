@@ -25,7 +25,7 @@ from spikewatch.operators.features import build_features, features_as_of
 from spikewatch.operators.scoring import score_rows
 from spikewatch.operators.training import fit_models
 from spikewatch.schemas import NAME, SERIES, TIMESTAMP
-from spikewatch.settings import UNLIMITED, BatchSettings, Stage
+from spikewatch.settings import BatchSettings, Stage
 
 
 def walk_forward(
@@ -43,8 +43,8 @@ def walk_forward(
     training = features_as_of(seen, [batch], Stage.TRAIN, F.col("trained_at"), keys)
     models = fit_models(training, [batch], F.col("trained_at"), seed)
 
-    unlimited = replace(batch, score_max_n=UNLIMITED, score_max_n_days_ago=UNLIMITED, score_max_idle_hours=UNLIMITED)
-    history = build_features(points.where(time <= instant(times[-1] + horizon)), [unlimited], Stage.SCORE, times[-1])
+    up_to_last_horizon = points.where(time <= instant(times[-1] + horizon))
+    history = build_features(up_to_last_horizon, [batch.scoring_all_points()], Stage.SCORE, times[-1])
     horizons = {at: (time > instant(at)) & (time <= instant(at + horizon)) for at in times}
     unseen = replace(history, rows=_for_each_time(history.rows, horizons), keys=keys)
     return score_rows(unseen.numbered(), models, on=(NAME, "trained_at"))
@@ -55,61 +55,28 @@ def replay_alerts(
 ) -> DataFrame:
     """The metrics that the alert run at each whole hour from ``first_run`` to ``last_run`` would report.
 
-    Instead of repeating the job for every run, each point that is ever the newest gathers the few points
-    that a run would keep behind it, and is then judged once for each run in which it is the newest.
+    The job is not repeated for every run. Each scored timestamp gathers the few that a run would keep
+    behind it, and is judged once for each run in which it is the metric's newest. Runs are hour numbers.
     """
     visible = points.where(F.col(TIMESTAMP) <= instant(last_run))
-    # A point is first seen by run ``due``, and is within the lookback up to run ``expires``.
-    scored = recent_scored_points(visible, scores, [batch], first_run).select(
-        NAME,
-        TIMESTAMP,
-        "prob_anomaly",
-        next_boundary(TIMESTAMP, HOUR).alias("due"),
-        (period_number(TIMESTAMP, HOUR) + batch.alert_max_n_days_ago * (DAY // HOUR)).alias("expires"),
-    )
-    # A run sees all of an hour or none of it, so only the hour's newest points can matter. Spark applies
-    # this limit before the shuffle, which bounds what a densely sampled metric brings to the next window.
-    in_hour = F.rank().over(Window.partitionBy("due", NAME).orderBy(F.desc(TIMESTAMP)))
-    thinned = scored.withColumn(RANK, in_hour).where(F.col(RANK) <= batch.alert_max_n + batch.alert_smooth_n)
-
-    series = Window.partitionBy(NAME)
-    by_rank = series.orderBy(RANK)
-    deciding_ranks = min(batch.alert_window_last_n, batch.alert_max_n)
-    newest = (
-        thinned.withColumn(RANK, F.rank().over(series.orderBy(F.desc(TIMESTAMP))))
-        .withColumns(
-            {
-                "superseded": F.lag("due").over(by_rank),
-                "kept": F.collect_list("expires").over(by_rank.rangeBetween(0, max(batch.alert_max_n - 1, 0))),
-                "head": F.collect_list(F.struct(RANK, "expires", "prob_anomaly")).over(
-                    by_rank.rangeBetween(0, max(deciding_ranks - 1, 0) + batch.alert_smooth_n)
-                ),
-            }
-        )
-        .withColumns(
-            {
-                "first": F.greatest("due", next_boundary(instant(first_run), HOUR)),
-                "last": F.least(
-                    F.col("superseded") - 1,
-                    F.col("due") + batch.alert_max_idle_hours,
-                    "expires",
-                    period_number(instant(last_run), HOUR),
-                ),
-            }
-        )
-    )
+    steps = _with_steps_behind(_steps(recent_scored_points(visible, scores, [batch], first_run), batch), batch)
+    first = F.greatest("due", next_boundary(instant(first_run), HOUR))
+    last_fresh = F.col("due") + batch.alert_max_idle_hours
+    last = F.least(F.col("superseded") - 1, last_fresh, "expires", period_number(instant(last_run), HOUR))
     run, rank = F.col("run"), F.col(RANK)
 
-    def is_flagged(point: Column) -> Column:
-        is_high = _smoothed_at(point[RANK], batch.alert_smooth_n) >= batch.alert_status_threshold
-        return (point[RANK] < rank + deciding_ranks) & (is_high | F.lit(batch.debug_alert_always))
+    def raises_alert(step: Column) -> Column:
+        is_high = _smoothed_at(step[RANK], batch.alert_smooth_n) >= batch.alert_status_threshold
+        return (step[RANK] < rank + _deciding_ranks(batch)) & (is_high | F.lit(batch.debug_alert_always))
 
+    steps_kept = F.size(F.filter("kept_expires", lambda expires: expires >= run))
+    follows_an_alert = F.lag(run).over(Window.partitionBy(NAME).orderBy(run)).eqNullSafe(run - 1)
     return (
-        newest.where("first <= last")
-        .withColumn("run", F.explode(F.sequence("first", "last")))
-        .withColumn("head", F.filter("head", lambda point: point["expires"] >= run))
-        .where(F.exists("head", is_flagged))
-        .withColumn("n_observations", F.size(F.filter("kept", lambda expires: expires >= run)).cast("bigint"))
+        steps.where(first <= last)
+        .withColumn("run", F.explode(F.sequence(first, last)))
+        .withColumn("head", F.filter("head", lambda step: step["expires"] >= run))
+        .where(F.exists("head", raises_alert))
+        .withColumn("n_observations", F.element_at("kept_through", steps_kept) - rank + 1)
         .where(F.col("n_observations") >= batch.alert_min_observations)
         .withColumn("prob_anomaly_smooth", _smoothed_at(rank, batch.alert_smooth_n))
         .select(
@@ -118,15 +85,54 @@ def replay_alerts(
             F.col(TIMESTAMP).alias("newest_scored"),
             "prob_anomaly_smooth",
             "n_observations",
-            (~F.lag(run).over(series.orderBy(run)).eqNullSafe(run - 1)).alias("is_new"),
+            (~follows_an_alert).alias("is_new"),
+        )
+    )
+
+
+def _steps(scored: DataFrame, batch: BatchSettings) -> DataFrame:
+    """One row for each timestamp that can matter, first seen by run ``due`` and last by run ``expires``."""
+    # A run sees all of an hour or none of it, so only the hour's newest timestamps can matter. Spark applies
+    # this limit before the shuffle, and it bounds what a densely sampled metric brings to later windows.
+    age_in_hour = F.row_number().over(Window.partitionBy("due", NAME).orderBy(F.desc(TIMESTAMP)))
+    return (
+        scored.groupBy(TIMESTAMP, NAME, "prob_anomaly")
+        .agg(F.count("*").alias("n_points"))
+        .withColumn("due", next_boundary(TIMESTAMP, HOUR))
+        .withColumn("age_in_hour", age_in_hour)
+        .where(F.col("age_in_hour") <= batch.alert_max_n + batch.alert_smooth_n)
+        .withColumn("expires", period_number(TIMESTAMP, HOUR) + batch.alert_max_n_days_ago * (DAY // HOUR))
+    )
+
+
+def _with_steps_behind(steps: DataFrame, batch: BatchSettings) -> DataFrame:
+    """Add to each step those that would be kept if it were the newest, and those that would decide (``head``)."""
+    by_rank = Window.partitionBy(NAME).orderBy(RANK)
+    kept = by_rank.rangeBetween(0, max(batch.alert_max_n - 1, 0))
+    head = by_rank.rangeBetween(0, max(_deciding_ranks(batch) - 1, 0) + batch.alert_smooth_n)
+    return (
+        steps.withColumn("through", F.sum("n_points").over(Window.partitionBy(NAME).orderBy(F.desc(TIMESTAMP))))
+        .withColumn(RANK, F.expr("through - n_points + 1"))
+        .withColumns(
+            {
+                "superseded": F.lag("due").over(by_rank),
+                "kept_expires": F.collect_list("expires").over(kept),
+                "kept_through": F.collect_list("through").over(kept),
+                "head": F.collect_list(F.struct(RANK, "expires", "n_points", "prob_anomaly")).over(head),
+            }
         )
     )
 
 
+def _deciding_ranks(batch: BatchSettings) -> int:
+    return min(batch.alert_window_last_n, batch.alert_max_n)
+
+
 def _smoothed_at(rank: Column, smooth_n: int) -> Column:
-    """The smoothed score at a rank, from the points gathered in ``head``."""
-    spanned = F.filter("head", lambda point: point[RANK].between(rank, rank + smooth_n))
-    return F.aggregate(spanned, F.lit(0.0), lambda total, point: total + point["prob_anomaly"]) / F.size(spanned)
+    """The smoothed score at a rank, from the steps gathered in ``head``."""
+    spanned = F.filter("head", lambda step: step[RANK].between(rank, rank + smooth_n))
+    total = F.aggregate(spanned, F.lit(0.0), lambda so_far, step: so_far + step["n_points"] * step["prob_anomaly"])
+    return total / F.aggregate(spanned, F.lit(0.0), lambda so_far, step: so_far + step["n_points"])
 
 
 def _for_each_time(rows: DataFrame, conditions: dict[datetime, Column]) -> DataFrame:

@@ -118,7 +118,8 @@ def late_restatements(events: DataFrame, delay: timedelta = RUN_DELAY) -> DataFr
     suffixes = F.create_map(*(F.lit(text) for suffix, kind in TRAFFIC_METRICS.items() for text in (kind, suffix)))
     return (
         _distinct_events(events.where(F.col("event_type").isin(*TRAFFIC_METRICS.values())), "event_type", "received_ts")
-        .groupBy(period_end("event_ts", HOUR).alias(TIMESTAMP), F.concat("app_name", suffixes[F.col("event_type")]).alias(NAME))
+        .withColumn(NAME, F.concat("app_name", suffixes[F.col("event_type")]))
+        .groupBy(period_end("event_ts", HOUR).alias(TIMESTAMP), NAME)
         .agg(
             F.count_if(seen_by_scheduled_run(delay)).cast("double").alias("value_as_run"),
             F.count("*").cast("double").alias("value_final"),

@@ -51,18 +51,18 @@ class Forest:
         """Mean over the trees of the steps to a leaf plus its expected depth, for each row of features."""
         levels, splits = self.levels(), np.flatnonzero(self.nodes >= 0)
         # A leaf leads back to itself, so every row can take the same number of steps.
-        feature = np.maximum(self.nodes, 0, dtype=np.intp)
+        feature_start = np.maximum(self.nodes, 0, dtype=np.intp) * len(matrix)
         cut, child = np.full(len(self.nodes), np.inf), np.arange(len(self.nodes))
         cut[splits], child[splits] = self.cuts, self.n_trees + 2 * np.arange(len(splits))
         depth = np.repeat(np.arange(len(levels)), [level.stop - level.start for level in levels])
-        path = _path_units(depth, feature - self.nodes)
+        path = _path_units(depth, -np.minimum(self.nodes, 0, dtype=np.intp))
 
-        values, row_starts = _finite(matrix).ravel(), np.arange(len(matrix)) * matrix.shape[1]
+        values, rows = _finite(matrix).T.ravel(), np.arange(len(matrix))
         totals, stride = np.zeros(len(matrix), np.int64), max(1, _WALK_CELLS // len(matrix))
         for first in range(0, self.n_trees, stride):
             at = np.arange(first, min(first + stride, self.n_trees))[:, None]
             for _ in levels[1:]:
-                at = _take(child, at) + (_take(values, _take(feature, at) + row_starts) > _take(cut, at))
+                at = _take(child, at) + (_take(values, _take(feature_start, at) + rows) > _take(cut, at))
             totals += _take(path, at).sum(axis=0)
         return totals * _PATH_UNIT / self.n_trees
 

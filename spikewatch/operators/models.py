@@ -73,6 +73,7 @@ def in_open_layout(models: DataFrame) -> DataFrame:
         for batch in batches:
             for i, model in enumerate(batch.to_struct_array()):
                 nodes = open_nodes(read_forest(model), model["feature_names"].as_py())
-                yield batch.slice(i, 1).select(plain).append_column("nodes", pa.ListArray.from_arrays([0, len(nodes)], nodes))
+                one_list = pa.ListArray.from_arrays([0, len(nodes)], nodes)
+                yield batch.slice(i, 1).select(plain).append_column("nodes", one_list)
 
     return with_model_columns(models).select(*OPEN_MODELS, "packed_nodes").mapInArrow(spell_out, ddl(OPEN_MODELS))

@@ -17,7 +17,10 @@ POINT_KEY = (BATCH, NAME, TIMESTAMP)
 
 def long_format(rows: DataFrame, time: Column, subject: Column, values: Mapping[str, Column]) -> DataFrame:
     """Turn each row into one point per entry of ``values``, named ``subject`` plus the entry's key."""
-    entries = (F.struct(F.concat(subject, F.lit(key)).alias(NAME), value.cast("double").alias(VALUE)) for key, value in values.items())
+    entries = (
+        F.struct(F.concat(subject, F.lit(suffix)).alias(NAME), value.cast("double").alias(VALUE))
+        for suffix, value in values.items()
+    )
     return rows.select(time.alias(TIMESTAMP), F.inline(F.array(*entries)))
 
 

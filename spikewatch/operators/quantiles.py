@@ -26,17 +26,31 @@ def score_quantiles(scores: DataFrame, percents: Sequence[int] = (90, 95, 99)) -
     )
 
 
-def score_range(scored: DataFrame, keys: Sequence[str], quantile: Column) -> DataFrame:
+def score_range(scored: DataFrame, keys: Sequence[str], quantile: float) -> DataFrame:
     """Each group's ``n_rows``, ``raw_min``, ``raw_max`` and exact, interpolated quantile (``threshold``).
 
-    Spark's exact percentile gathers a whole group in one task. Here a histogram finds the bins that hold
-    the two scores around the quantile, and only the distinct scores in those bins are put in order.
+    One task gathers all scores of a group, so this is for groups that are known not to be heavy.
     """
-    binned = materialize(scored.select(*keys, "raw_score")).withColumn("bin", F.floor(F.col("raw_score") * _BINS))
+    return scored.groupBy(*keys).agg(
+        F.count("*").alias("n_rows"),
+        F.min("raw_score").alias("raw_min"),
+        F.max("raw_score").alias("raw_max"),
+        F.percentile("raw_score", quantile).alias("threshold"),
+    )
+
+
+def heavy_score_range(scored: DataFrame, keys: Sequence[str], quantile: Column) -> DataFrame:
+    """``score_range`` for groups of any size, and just as exact.
+
+    A histogram finds the bins that hold the two scores around the quantile. Only the distinct scores in
+    those bins are put in order.
+    """
+    distinct = materialize(scored.groupBy(*keys, "raw_score").count())
+    binned = distinct.withColumn("bin", F.floor(F.col("raw_score") * _BINS))
     group = Window.partitionBy(*keys)
     bins = (
         binned.groupBy(*keys, "bin")
-        .agg(F.count("*").alias("size"), F.min("raw_score").alias("low"), F.max("raw_score").alias("high"))
+        .agg(F.sum("count").alias("size"), F.min("raw_score").alias("low"), F.max("raw_score").alias("high"))
         .withColumns(
             {
                 "before": F.sum("size").over(group.orderBy("bin")) - F.col("size"),
@@ -51,8 +65,6 @@ def score_range(scored: DataFrame, keys: Sequence[str], quantile: Column) -> Dat
     through = F.col("before") + F.sum("count").over(Window.partitionBy(*keys, "bin").orderBy("raw_score"))
     return (
         binned.join(bins, [*keys, "bin"])
-        .groupBy(*bins.columns, "raw_score")
-        .count()
         .withColumn("through", through)
         .groupBy(*keys, "n_rows", "raw_min", "raw_max", "place")
         .agg(

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
 from itertools import count
 from typing import NamedTuple
 
@@ -90,7 +89,8 @@ def _divide(definitions: DataFrame, series: DataFrame, salting: Salting) -> Data
     )
     longer = series.selectExpr(f"{NAME} AS longer_name", TIMESTAMP, f"{VALUE} AS longer_value")
     longer = longer.join(operands, "longer_name", "left_semi")
-    numerator, denominator = F.expr(f"if(inverted, longer_value, {VALUE})"), F.expr(f"if(inverted, {VALUE}, longer_value)")
+    numerator = F.expr(f"if(inverted, longer_value, {VALUE})")
+    denominator = F.expr(f"if(inverted, {VALUE}, longer_value)")
     return (
         salting.join(series, operands)
         .join(longer.hint("merge"), [TIMESTAMP, "longer_name"])
@@ -100,7 +100,8 @@ def _divide(definitions: DataFrame, series: DataFrame, salting: Salting) -> Data
 
 def _with_reasons(unresolved: DataFrame, nameable: DataFrame) -> DataFrame:
     unknown = _operands(unresolved, "ratio_name").join(nameable.distinct(), NAME, "left_anti")
-    reasons = unknown.groupBy("ratio_name").agg(F.expr(f"min(nvl2({NAME}, 'unknown_operand', 'null_operand')) AS reason"))
+    reason = F.when(F.isnull(NAME), "null_operand").otherwise("unknown_operand")
+    reasons = unknown.groupBy("ratio_name").agg(F.min(reason).alias("reason"))
     return unresolved.join(reasons, "ratio_name", "left").selectExpr(
         "ratio_name", "coalesce(reason, 'cycle_or_unresolved_operand') AS reason"
     )

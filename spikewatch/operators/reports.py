@@ -58,13 +58,16 @@ def chart_series(alerts: DataFrame, batches: Batches) -> DataFrame:
 
 def alert_messages(alerts: DataFrame, batches: Batches, run_time: datetime) -> DataFrame:
     """One ready-to-send message for each alerting metric: subject, HTML body and a chart to attach."""
+    newest_first = F.sort_array(F.collect_list(F.struct("t", "line")), asc=False)
     metrics = (
         report_lines(alerts, batches)
         .groupBy(*SERIES)
         .agg(
             F.min(TIMESTAMP).alias("first"),
             F.max(TIMESTAMP).alias("metric_timestamp_max"),
-            F.array_join(F.sort_array(F.collect_list(F.struct("t", "line")), asc=False)["line"], "\n").alias("chart_text"),
+            F.min(VALUE).alias("lowest"),
+            F.max(VALUE).alias("highest"),
+            F.array_join(newest_first["line"], "\n").alias("chart_text"),
             _series().alias("series"),
         )
     )
@@ -77,7 +80,7 @@ def alert_messages(alerts: DataFrame, batches: Batches, run_time: datetime) -> D
             "subject": F.format_string("%s [%s] looks anomalous (%s) %s", emoji, NAME, last, emoji),
             "title": title,
             "body": F.format_string("<pre>\n%s\n%s\n%s\n\n%s</pre>", *body_parts),
-            "chart_svg": svg_chart("series", title, _threshold(batches)),
+            "chart_svg": svg_chart(F.col("series"), F.col("lowest"), F.col("highest"), title, _threshold(batches)),
         }
     ).select(*MESSAGES, "chart_svg")
 

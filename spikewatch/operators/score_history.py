@@ -1,4 +1,4 @@
-"""Views of the whole history of scored points, for reviewing incidents and choosing alert settings."""
+"""Views of the whole history of scored points, for looking into incidents and choosing alert settings."""
 
 from __future__ import annotations
 
@@ -86,7 +86,9 @@ def threshold_sweep(
     )
 
 
-def most_anomalous(points: DataFrame, scores: DataFrame, rule: BatchSettings, run_time: datetime, top: int) -> DataFrame:
+def most_anomalous(
+    points: DataFrame, scores: DataFrame, rule: BatchSettings, run_time: datetime, top: int
+) -> DataFrame:
     """The ``top`` fresh metrics of each batch by their newest smoothed score; ties go by name."""
     newest = _history(points, scores, rule.alert_smooth_n, max_rank=1)
     by_score = Window.partitionBy(BATCH).orderBy(F.desc("prob_anomaly_smooth"), NAME)

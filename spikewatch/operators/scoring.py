@@ -19,13 +19,15 @@ from pyspark.sql import functions as F
 
 from spikewatch.functions.values import anomaly_probability
 from spikewatch.operators.features import FeatureSet
+from spikewatch.operators.forest import Forest
 from spikewatch.operators.model_layouts import read_forest
 from spikewatch.operators.models import RECENCY, with_model_age, with_model_columns
-from spikewatch.operators.quantiles import score_range
+from spikewatch.operators.quantiles import heavy_score_range, score_range
 from spikewatch.schemas import BATCH, NAME, TIMESTAMP, ddl
 from spikewatch.session import task_count
 
-_MODEL_FIELDS = (*RECENCY, "feature_names", "sample_size", "score_min", "score_max", "nodes", "packed_nodes")
+_MODEL_VALUES = ("model_id", "sample_size", "score_min", "score_max", "packed_nodes")
+_MODEL_LISTS = ("feature_names", "nodes")
 _MEASURES = ("mean_path_length", "raw_score", "score_min", "score_max")
 
 
@@ -35,18 +37,24 @@ def try_scoring(features: FeatureSet, models: DataFrame, on: Sequence[str] = (NA
     Features are matched by name. The scores are null if there is no model, or if the current one needs
     a feature that the row's batch does not build; an older model is never a fallback.
     """
-    salting = features.salting
-    models = with_model_columns(models).select(*on, F.struct(*_MODEL_FIELDS).alias("_model"))
+    rows, salting = features.rows, features.salting
+    models = with_model_columns(models).select(
+        *on, F.struct(*RECENCY).alias("_recency"), F.struct(*_MODEL_VALUES, *_MODEL_LISTS).alias("_model")
+    )
+    # Feature rows get empty lists: Spark's Arrow writer takes quadratic time over a run of null ones.
+    model = F.struct(
+        *(f"_model.{name}" for name in _MODEL_VALUES),
+        *(F.coalesce(f"_model.{name}", F.array()).alias(name) for name in _MODEL_LISTS),
+    )
     owner = [*on, *salting.columns]
-    added = {"model_id": "bigint", **dict.fromkeys(_MEASURES, "double")}
+    output = dict(rows.dtypes) | {"model_id": "bigint"} | dict.fromkeys(_MEASURES, "double")
     scored = (
-        salting.scatter(features.rows)
+        salting.scatter(rows)
         .unionByName(salting.replicate(models), allowMissingColumns=True)
-        .repartition(task_count(features.rows.sparkSession), *owner)
-        .sortWithinPartitions(*owner, F.asc_nulls_first(BATCH), *(f"_model.{name}" for name in RECENCY))
-        .drop(*salting.columns)
-        .withColumn("_vector", features.vector())
-        .mapInArrow(partial(_score_stream, on=on, offsets=features.offsets()), ddl(dict(features.rows.dtypes) | added))
+        .repartition(task_count(rows.sparkSession), *owner)
+        .sortWithinPartitions(*owner, F.asc_nulls_first(BATCH), "_recency")
+        .select(*rows.columns, model.alias("_model"), features.vector().alias("_vector"))
+        .mapInArrow(partial(_score_stream, on=on, offsets=features.offsets()), ddl(output))
     )
     return with_probabilities(scored)
 
@@ -69,8 +77,10 @@ def without_scores(features: FeatureSet, scores: DataFrame) -> FeatureSet:
 
 def recalibrate(features: FeatureSet, models: DataFrame, contamination: float) -> DataFrame:
     """The score range and threshold that each current model would have on these rows."""
-    scored = score_rows(features, models).select(NAME, "model_id", "raw_score")
-    return score_range(scored, [NAME, "model_id"], F.lit(1 - contamination))
+    scored, keys = score_rows(features, models), [NAME, "model_id"]
+    if features.salting.is_needed:
+        return heavy_score_range(scored, keys, F.lit(1 - contamination))
+    return score_range(scored, keys, 1 - contamination)
 
 
 def version_drift(features: FeatureSet, models: DataFrame) -> DataFrame:
@@ -101,26 +111,27 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def _score_stream(
     batches: Iterator[pa.RecordBatch], on: Sequence[str], offsets: Mapping[str, Mapping[str, int]]
 ) -> Iterator[pa.RecordBatch]:
-    model, model_key = None, None
-    for batch in filter(len, batches):
-        models, vectors = batch["_model"], as_matrix(batch["_vector"])
+    """Score sorted input, in which a row without a batch name is a model."""
+    model = model_key = forest = None
+    for batch in batches:
+        vectors = as_matrix(batch["_vector"])
         model_ids, measures = np.full(len(batch), None), np.full((len(_MEASURES), len(batch)), np.nan)
         for start, stop, (*key, batch_name) in _runs(batch.select([*on, BATCH])):
             if batch_name is None:
-                model, model_key = models[stop - 1], key
+                model, model_key, forest = batch["_model"][stop - 1], key, None
             elif key == model_key:
                 model_ids[start:stop] = model["model_id"].as_py()
                 columns = [offsets[batch_name].get(name) for name in model["feature_names"].as_py()]
                 if None not in columns:
-                    measures[:, start:stop] = _measure(model, vectors[start:stop, columns])
+                    forest = forest or read_forest(model)
+                    measures[:, start:stop] = _measure(model, forest, vectors[start:stop, columns])
         scored = batch.drop_columns(["_model", "_vector"]).append_column("model_id", pa.array(model_ids, pa.int64()))
         for name, values in zip(_MEASURES, measures):
             scored = scored.append_column(name, pa.array(values, mask=np.isnan(values)))
-        yield scored.filter(models.is_null())
+        yield scored.filter(batch[BATCH].is_valid())
 
 
-def _measure(model: pa.StructScalar, matrix: np.ndarray) -> Sequence[np.ndarray]:
-    forest = read_forest(model)
+def _measure(model: pa.StructScalar, forest: Forest, matrix: np.ndarray) -> Sequence[np.ndarray]:
     paths = forest.mean_path_lengths(matrix)
     return np.broadcast_arrays(paths, forest.raw_scores(paths), model["score_min"].as_py(), model["score_max"].as_py())
 

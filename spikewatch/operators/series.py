@@ -154,7 +154,8 @@ def _assign_slices(rows: DataFrame, cuts: DataFrame, keys: tuple[str, ...], has_
     placed = rows.join(F.broadcast(cuts), list(keys), "left").withColumns(start)
     most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0]
     for step in reversed([2**bit for bit in range(most_cuts.bit_length())]):
-        placed = placed.withColumn(SLICE, F.expr(f"{SLICE} + if(get(_cuts, {SLICE} + {step - 1}) <= _place, {step}, 0)"))
+        is_past_cut = F.get("_cuts", F.col(SLICE) + (step - 1)) <= F.col("_place")
+        placed = placed.withColumn(SLICE, F.col(SLICE) + F.when(is_past_cut, step).otherwise(0))
     return placed.drop("_cuts", "_place")
 
 

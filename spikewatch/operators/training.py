@@ -24,10 +24,10 @@ from spikewatch.operators.batches import Batches, setting
 from spikewatch.operators.features import FeatureSet
 from spikewatch.operators.forest import Forest, grow_forest
 from spikewatch.operators.model_layouts import pack
-from spikewatch.operators.quantiles import score_range
+from spikewatch.operators.quantiles import heavy_score_range
 from spikewatch.operators.scoring import as_matrix, score_rows, with_probabilities
 from spikewatch.operators.skew import PART, part_rows
-from spikewatch.schemas import BATCH, NAME, Schema, ddl
+from spikewatch.schemas import BATCH, FEATURE_PREFIX, NAME, Schema, ddl
 from spikewatch.session import task_count
 from spikewatch.settings import ForestParams
 from spikewatch.sources.scratch import materialize
@@ -82,7 +82,10 @@ def pooled(features: FeatureSet) -> FeatureSet:
 
 
 def for_each_series(
-    features: FeatureSet, compute: Callable[[pa.Table], Mapping[str, pa.Array]], output: Schema, reads: Sequence[str] = ()
+    features: FeatureSet,
+    compute: Callable[[pa.Table], Mapping[str, Sequence]],
+    output: Schema,
+    reads: Sequence[str] = (),
 ) -> DataFrame:
     """Give each series' keys, ``reads`` columns and ``_vector`` to ``compute``; return keys and ``output``."""
     keys = list(features.keys)
@@ -91,9 +94,9 @@ def for_each_series(
     arrow_schema = to_arrow_schema(schema)
 
     def with_keys(series: pa.Table) -> pa.Table:
-        computed = pa.table(compute(series)).select(list(output))
-        key_columns = series.select(keys).take(np.zeros(len(computed), np.intp))
-        return pa.table([*key_columns.columns, *computed.columns], schema=arrow_schema)
+        computed = compute(series)
+        first_row = np.zeros(len(computed[next(iter(output))]), np.intp)
+        return pa.table({**{key: series[key].take(first_row) for key in keys}, **computed}, schema=arrow_schema)
 
     # The rows are small but the work on them is not, so Spark must not merge the partitions by size.
     # Partitioning by all keys would not ensure that: Spark skips it after a window over the same keys.
@@ -130,22 +133,23 @@ class _Fitter:
     def of(cls, features: FeatureSet, batches: Batches, seed: int) -> _Fitter:
         return cls({batch.metric_batch_name: batch.forest_params() for batch in batches}, features.offsets(), seed)
 
-    def model_row(self, series: pa.Table) -> dict[str, pa.Array]:
+    def model_row(self, series: pa.Table) -> dict[str, Sequence]:
         started = time.perf_counter()
         forest, _, statistics = self._fit(series)
-        return {
-            **{name: pa.array([value]) for name, value in statistics.items()},
-            "feature_names": pa.array([list(self.offsets[series[BATCH][0].as_py()])]),
-            "n_trees": pa.array([forest.n_trees], pa.int32()),
-            "sample_size": pa.array([forest.sample_size], pa.int32()),
-            "packed_nodes": pa.array([pack(forest)], pa.binary()),
-            "fit_seconds": pa.array([time.perf_counter() - started]),
+        model = {
+            **statistics,
+            "feature_names": list(self.offsets[series[BATCH][0].as_py()]),
+            "n_trees": forest.n_trees,
+            "sample_size": forest.sample_size,
+            "packed_nodes": pack(forest),
+            "fit_seconds": time.perf_counter() - started,
         }
+        return {name: [value] for name, value in model.items()}
 
-    def scored_rows(self, series: pa.Table, carry: Sequence[str]) -> dict[str, pa.Array]:
+    def scored_rows(self, series: pa.Table, carry: Sequence[str]) -> dict[str, Sequence]:
         _, scores, statistics = self._fit(series)
-        repeated = {name: pa.repeat(value, len(series)) for name, value in statistics.items()}
-        return {**{name: series[name] for name in carry}, "raw_score": pa.array(scores), **repeated}
+        repeated = {name: np.full(len(series), value) for name, value in statistics.items()}
+        return {**{name: series[name] for name in carry}, "raw_score": scores, **repeated}
 
     def _fit(self, series: pa.Table) -> tuple[Forest, np.ndarray, dict[str, float]]:
         batch_name = series[BATCH][0].as_py()
@@ -173,7 +177,7 @@ def _split_by_length(features: FeatureSet) -> tuple[FeatureSet, FeatureSet | Non
 def _fit_long_series(long: FeatureSet, batches: Batches, fitter: _Fitter) -> DataFrame:
     forests = materialize(for_each_series(long.with_rows(_pool(long.rows)), fitter.model_row, _MODEL))
     quantile = setting(batches, lambda batch: 1 - batch.forest_params().contamination)
-    exact = score_range(_score_own(long, forests), long.keys, quantile).toDF(*long.keys, *_FIT_STATISTICS)
+    exact = heavy_score_range(_score_own(long, forests), long.keys, quantile).toDF(*long.keys, *_FIT_STATISTICS)
     return forests.drop(*_FIT_STATISTICS).join(exact, list(long.keys))
 
 
@@ -182,9 +186,12 @@ def _pool(rows: DataFrame) -> DataFrame:
 
     A hash decides, so retries and row order change nothing; identical rows are decided on together.
     """
-    size = part_rows(rows.sparkSession)
-    copies = f"CAST(floor(count * {size} / n_train + shiftrightunsigned(xxhash64(*), 11) / pow(2, 53)) AS INT)"
-    return rows.groupBy(*rows.columns).count().withColumn("count", F.expr(f"explode(array_repeat(0, {copies}))")).drop("count")
+    # Which built-in differences the rows carry depends on the other batches in the run, so they have no say.
+    hashed = F.xxhash64(*(name for name in rows.columns if not name.startswith(FEATURE_PREFIX)))
+    expected = F.col("count") / F.col("n_train") * part_rows(rows.sparkSession)
+    copies = F.floor(expected + F.shiftrightunsigned(hashed, 11) / 2**53).cast("int")
+    distinct = rows.groupBy(*rows.columns).count()
+    return distinct.withColumn("count", F.explode(F.array_repeat("count", copies))).drop("count")
 
 
 def _score_own(features: FeatureSet, models: DataFrame) -> DataFrame:

@@ -20,21 +20,25 @@ from spikewatch.sources.inputs import read_table, read_tables
 from spikewatch.sources.scratch import materialize
 from spikewatch.sources.warehouse import Warehouse
 
-_FLAGGED = (TIMESTAMP, NAME, VALUE, "raw_score", "prob_anomaly", "prob_anomaly_smooth", "alert_status")
+FLAGGED_COLUMNS = (TIMESTAMP, NAME, VALUE, "raw_score", "prob_anomaly", "prob_anomaly_smooth", "alert_status")
 
 
 def detect_anomalies_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     """Run a whole cycle on raw app events; return the scored points and whether their metric alerts."""
     # With no earlier scores to draw on, this run scores the 72 points that an alert shows and 3 to smooth.
     batch = hourly_batch(
-        "metrics_hourly", metric_query=lambda tables, _: hourly_metrics(tables["app_events"]), score_max_n=75, score_audit=True
+        "metrics_hourly",
+        metric_query=lambda tables, _: hourly_metrics(tables["app_events"]),
+        score_max_n=75,
+        score_audit=True,
     )
     warehouse = Warehouse.temporary(spark)
     Cycle(warehouse, [batch], RUN_TIME, {"app_events": read_table(spark, folder, "app_events")}, seed=SEED).run()
 
     scored = order_series(warehouse.score_audit.read_all(), batch.alert_smooth_n, max_rank=batch.score_max_n)
     alerting = stored_alerts(warehouse, [batch]).select(NAME, F.lit(True).alias("alerting")).distinct()
-    return smooth_and_flag(scored, batch).join(alerting, NAME, "left").select(*_FLAGGED, "alerting").fillna({"alerting": False})
+    flagged = smooth_and_flag(scored, batch).join(alerting, NAME, "left")
+    return flagged.select(*FLAGGED_COLUMNS, "alerting").fillna({"alerting": False})
 
 
 def resume_score_alert_cycle(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,7 +57,8 @@ def detect_table_health_anomalies(spark: SparkSession, folder: str) -> DataFrame
     batch = hourly_batch("table_health")
     features = build_features(materialize(table_health_metrics(spark, folder)), [batch], Stage.TRAIN, RUN_TIME)
     scored = fit_and_score(features, [batch], carry=[TIMESTAMP, VALUE], seed=SEED)
-    return smooth_and_flag(order_series(scored, batch.alert_smooth_n, max_rank=batch.train_max_n), batch).select(*_FLAGGED)
+    series = order_series(scored, batch.alert_smooth_n, max_rank=batch.train_max_n)
+    return smooth_and_flag(series, batch).select(*FLAGGED_COLUMNS)
 
 
 def detect_per_user_anomalies(spark: SparkSession, folder: str) -> DataFrame:

@@ -56,7 +56,8 @@ CUSTOM_GROWTH_DAILY = replace(GROWTH_DAILY, feature_query=LEVEL_CHANGE_AND_RANGE
 def resolve_batch_settings(spark: SparkSession, folder: str) -> DataFrame:
     """Each batch's settings laid over the defaults, and the number of metrics that they govern."""
     counts = read_table(spark, folder, "metric_points").groupBy(BATCH).agg(F.count_distinct(NAME).alias("n_metrics"))
-    return resolve_settings(read_table(spark, folder, "batch_configs")).join(counts, BATCH, "left").fillna({"n_metrics": 0})
+    settings = resolve_settings(read_table(spark, folder, "batch_configs"))
+    return settings.join(counts, BATCH, "left").fillna({"n_metrics": 0})
 
 
 def training_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,14 +73,18 @@ def scoring_features(spark: SparkSession, folder: str) -> DataFrame:
 def features_all_batches(spark: SparkSession, folder: str) -> DataFrame:
     """The training sets of all configured batches from one scan, each with its own lags, switches and limits."""
     batches = batches_from_table(read_table(spark, folder, "batch_configs"))
-    return feature_arrays(build_features(read_table(spark, folder, "metric_points"), batches, Stage.TRAIN, RUN_TIME), batches)
+    features = build_features(read_table(spark, folder, "metric_points"), batches, Stage.TRAIN, RUN_TIME)
+    return feature_arrays(features, batches)
 
 
 def point_in_time_features(spark: SparkSession, folder: str) -> DataFrame:
     """The daily batch's training set as of 15 January, blind to later points, without the optional features."""
     run_time = datetime(2024, 1, 15, 6, 30, tzinfo=UTC)
     batch = replace(
-        GROWTH_DAILY, preprocess_feature_hour_of_day=False, preprocess_feature_is_am=False, preprocess_feature_is_weekday=False
+        GROWTH_DAILY,
+        preprocess_feature_hour_of_day=False,
+        preprocess_feature_is_am=False,
+        preprocess_feature_is_weekday=False,
     )
     points = read_table(spark, folder, "metric_points").where(F.col(TIMESTAMP) <= instant(run_time))
     return build_features(points, [batch], Stage.TRAIN, run_time).wide()
@@ -87,4 +92,5 @@ def point_in_time_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def custom_sql_features(spark: SparkSession, folder: str) -> DataFrame:
     """Features that are defined in SQL: level, change over a week, and range of the last three points."""
-    return custom_features(read_table(spark, folder, "metric_points"), CUSTOM_GROWTH_DAILY, Stage.TRAIN, RUN_TIME).wide()
+    points = read_table(spark, folder, "metric_points")
+    return custom_features(points, CUSTOM_GROWTH_DAILY, Stage.TRAIN, RUN_TIME).wide()

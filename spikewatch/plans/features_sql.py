@@ -53,7 +53,7 @@ def wide_columns(optional: bool = True) -> str:
     differences = [f"x_metric_value_lag{lag}_diff" for lag in range(4)]
     flags = [f"x_hour_is_{hour}" for hour in range(24)] + [f"x_dayofweek_is_{day}" for day in range(7)]
     names = differences + flags + (["x_hour_of_day", "x_is_am", "x_is_weekday"] if optional else [])
-    features = (f"features[{i}]::{'DOUBLE' if name in differences else 'INT'} AS {name}" for i, name in enumerate(names, 1))
+    features = (f"features[{i}]::{'INT' if i > 4 else 'DOUBLE'} AS {name}" for i, name in enumerate(names, 1))
     return "metric_timestamp, metric_name, metric_value, " + ", ".join(features)
 
 
@@ -69,7 +69,8 @@ DAILY_TRAINING_ROWS = feature_rows(one_batch("growth_daily", 180, 180, 72))
 DAILY_ROWS_OF_ALL_TIME = feature_rows(one_batch("growth_daily", _ALL_RANKS, _NO_LIMIT, _NO_LIMIT))
 
 SETTINGS_WITH_METRIC_COUNTS = f"""
-SELECT *, (SELECT count(DISTINCT metric_name) FROM metric_points WHERE metric_batch_name = s.metric_batch_name) AS n_metrics
+SELECT *,
+  (SELECT count(DISTINCT metric_name) FROM metric_points WHERE metric_batch_name = s.metric_batch_name) AS n_metrics
 FROM ({RESOLVED_SETTINGS}) AS s"""
 
 TRAINING_FEATURES = f"SELECT {wide_columns()} FROM ({HOURLY_TRAINING_ROWS})"

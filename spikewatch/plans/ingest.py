@@ -66,7 +66,8 @@ def ingest_user_sql(spark: SparkSession, folder: str) -> DataFrame:
     """Store a batch that is defined in SQL: orders and revenue by nation, as of 1 August 2001."""
     warehouse = Warehouse.temporary(spark)
     sources = {name: read_table(spark, folder, name) for name in ("orders", "customer", "nation")}
-    ingest.ingest_query(ORDERS_BY_NATION, sources, warehouse, daily_batch("orders_daily"), datetime(2001, 8, 1, tzinfo=UTC))
+    run_time = datetime(2001, 8, 1, tzinfo=UTC)
+    ingest.ingest_query(ORDERS_BY_NATION, sources, warehouse, daily_batch("orders_daily"), run_time)
     return warehouse.metrics.read_all().select(*POINTS)
 
 

@@ -17,14 +17,17 @@ DAILY_POINTS = as_points(
 )
 
 ACCEPTED_FEED = r"""
-SELECT feed_id, parsed AS metric_timestamp, metric_batch_name, metric_name, if(isfinite(number), number, 0) AS metric_value
+SELECT feed_id, parsed AS metric_timestamp, metric_batch_name, metric_name,
+  if(isfinite(number), number, 0) AS metric_value
 FROM (
   SELECT feed_id, metric_batch_name, metric_name,
     regexp_extract(
       trim(metric_timestamp, ' '), '^(\d{4}-\d\d-\d\d[T ](\d\d):\d\d:\d\d(?:\.\d{1,6})?)(?:Z|([+-])(\d\d):([0-5]\d))?$',
       ['wall_clock', 'hour', 'sign', 'zone_hours', 'zone_minutes']) AS part,
-    if(part['sign'] = '', 0, (part['sign'] || '1')::INT * (part['zone_hours']::INT * 60 + part['zone_minutes']::INT)) AS zone,
-    if(part['hour'] < '24' AND abs(zone) <= 18 * 60, try_cast(part['wall_clock'] AS TIMESTAMPTZ) - to_minutes(zone), NULL) AS parsed,
+    if(part['sign'] = '', 0,
+      (part['sign'] || '1')::INT * (part['zone_hours']::INT * 60 + part['zone_minutes']::INT)) AS zone,
+    if(part['hour'] < '24' AND abs(zone) <= 18 * 60,
+      try_cast(part['wall_clock'] AS TIMESTAMPTZ) - to_minutes(zone), NULL) AS parsed,
     try_cast(regexp_extract(trim(metric_value, ' '), '^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$') AS DOUBLE) AS number
   FROM metric_feed
 )
@@ -73,7 +76,8 @@ UNION ALL
 SELECT *, 'inserted' FROM changes ANTI JOIN stored USING (metric_batch_name, metric_name, metric_timestamp)"""
 
 RECENT_VOLUME = """
-SELECT source_table, metric_timestamp::DATE AS metric_date, count(*) AS n_rows, count(DISTINCT metric_name) AS n_metrics,
+SELECT source_table, metric_timestamp::DATE AS metric_date,
+  count(*) AS n_rows, count(DISTINCT metric_name) AS n_metrics,
   min(metric_timestamp) AS first_timestamp, max(metric_timestamp) AS last_timestamp
 FROM (
   SELECT 'metric_points' AS source_table, metric_timestamp, metric_name FROM metric_points

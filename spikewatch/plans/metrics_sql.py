@@ -87,7 +87,8 @@ FROM (
 GROUP BY ALL"""
 
 SORTED_LATENCIES = f"""
-SELECT date_trunc('day', event_ts) + INTERVAL 1 DAY AS metric_timestamp, app_name, list_sort(list(latency_ms)) AS latencies
+SELECT date_trunc('day', event_ts) + INTERVAL 1 DAY AS metric_timestamp, app_name,
+  list_sort(list(latency_ms)) AS latencies
 FROM ({DISTINCT_EVENTS})
 WHERE event_type = 'api_call' AND latency_ms IS NOT NULL
 GROUP BY ALL"""

@@ -43,7 +43,8 @@ def drilldown(names: str) -> str:
     return f"""
     SELECT (row_number() OVER (
         PARTITION BY metric_name
-        ORDER BY metric_timestamp DESC, metric_batch_name NULLS FIRST, metric_value NULLS FIRST, prob_anomaly, prob_normal
+        ORDER BY metric_timestamp DESC, metric_batch_name NULLS FIRST, metric_value NULLS FIRST,
+          prob_anomaly, prob_normal
       ))::INT AS row_no, *
     FROM ({CLEAN_POINTS}) JOIN metric_scores USING (metric_name, metric_timestamp)
     WHERE metric_name IN ({names}) AND metric_timestamp >= {NOW} - INTERVAL 7 DAY

@@ -58,14 +58,15 @@ def score_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def compact_score_table(spark: SparkSession, folder: str) -> DataFrame:
     """The scores rewritten with one row for each point."""
-    table = compact_scores(read_table(spark, folder, "metric_scores"), f"{scratch.new_folder(spark, 'compacted')}/scores")
+    table = compact_scores(read_table(spark, folder, "metric_scores"), scratch.new_folder(spark, "compacted"))
     return table.read_all().select(*table.schema)
 
 
 def current_models(spark: SparkSession, folder: str) -> DataFrame:
     """Each metric's current model and its size."""
     catalog = model_catalog(read_table(spark, folder, "metric_models"))
-    return catalog.select(NAME, "model_id", "trained_at", "sample_size", "n_features", "n_trees", "n_nodes", "n_versions")
+    sizes = "sample_size", "n_features", "n_trees", "n_nodes", "n_versions"
+    return catalog.select(NAME, "model_id", "trained_at", *sizes)
 
 
 def missing_models(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,7 +86,8 @@ def contamination_thresholds(spark: SparkSession, folder: str) -> DataFrame:
 def model_version_drift(spark: SparkSession, folder: str) -> DataFrame:
     """How much the last retraining changed the scores of each hourly metric over the last week."""
     points, models = read_tables(spark, folder, "metric_points", "metric_models")
-    return version_drift(build_features(points, [replace(OPS_HOURLY, score_max_n=UNLIMITED)], Stage.SCORE, RUN_TIME), models)
+    features = build_features(points, [replace(OPS_HOURLY, score_max_n=UNLIMITED)], Stage.SCORE, RUN_TIME)
+    return version_drift(features, models)
 
 
 def approx_score_quantiles(spark: SparkSession, folder: str) -> DataFrame:

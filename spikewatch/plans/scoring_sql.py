@@ -41,7 +41,8 @@ def scored(feature_rows: str, model_age: int = 1) -> str:
     )
     SELECT *,
       if(sample_size = 1, 0.5, pow(2, -mean_path_length / {_expected_depth("sample_size")})) AS raw_score,
-      least(1, greatest(0, (raw_score - score_min) / if(score_max = score_min, 1, score_max - score_min))) AS prob_anomaly,
+      if(score_max = score_min, 1, score_max - score_min) AS span,
+      least(1, greatest(0, (raw_score - score_min) / span)) AS prob_anomaly,
       1 - prob_anomaly AS prob_normal
     FROM scorable JOIN paths USING (row_id)"""
 

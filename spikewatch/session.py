@@ -24,7 +24,8 @@ _SESSION_DEFAULTS = {
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with settings that suit these jobs. Results do not depend on any of them."""
-    return SparkSession.builder.appName("spikewatch").config(map={**_SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    builder = SparkSession.builder.appName("spikewatch")
+    return builder.config(map={**_SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 @contextmanager

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field, fields
+from dataclasses import dataclass, field, fields, replace
 from datetime import datetime
 from enum import StrEnum
 from typing import Any, NamedTuple
@@ -128,6 +128,10 @@ class BatchSettings:
             Stage.ALERT: Limits(self.alert_max_n, self.alert_max_n_days_ago, self.alert_max_idle_hours),
         }[stage]
 
+    def scoring_all_points(self) -> BatchSettings:
+        """These settings without any limit on which points are scored."""
+        return replace(self, score_max_n=UNLIMITED, score_max_n_days_ago=UNLIMITED, score_max_idle_hours=UNLIMITED)
+
     def forest_params(self) -> ForestParams:
         """The checked model settings. Only training needs them, so only training refuses bad ones."""
         if self.model_type != "iforest":

@@ -18,6 +18,8 @@ from spikewatch.sources.tables import BatchTable, DayTable
 log = logging.getLogger(__name__)
 
 _SCORED = {**POINTS, "model_id": "bigint", "raw_score": "double", **SCORES}
+_AUDIT = {**_SCORED, "mean_path_length": "double", "features": "map<string,double>", "run_id": "bigint"}
+_NEWEST = {BATCH: "string", NAME: "string", "n_rows": "bigint", "last_timestamp": "timestamp", "newest_value": "double"}
 _MESSAGES = {"run_time": "timestamp", **MESSAGES, "chart_svg": "string"}
 _RUN_COUNTS = ("n_train_metrics", "n_train_rows", "n_scored_metrics", "n_scores", "n_alerting_metrics", "n_alert_rows")
 
@@ -39,9 +41,7 @@ class Warehouse:
         self.quarantine = by_day("quarantine", {**FEED, "reason": "string"}, time_column="loaded_at")
         self.models = ModelStore(spark, f"{root}/models")
         self.scores = by_day("scores", {**SCORES, "run_id": "bigint"}, required=list(SCORES), optional=["run_id"])
-        self.score_audit = by_day(
-            "score_audit", {**_SCORED, "mean_path_length": "double", "features": "map<string,double>", "run_id": "bigint"}
-        )
+        self.score_audit = by_day("score_audit", _AUDIT)
         self.alerts = BatchTable(spark, f"{root}/alerts", ALERT_ROWS)
         self.messages = by_run_time("messages", _MESSAGES)
 
@@ -57,8 +57,7 @@ class Warehouse:
         self.notifications = by_day(
             "notifications", {**_MESSAGES, "is_new": "boolean", "delivery": "int"}, time_column="metric_timestamp_max"
         )
-        newest = {BATCH: "string", NAME: "string", "n_rows": "bigint", "last_timestamp": "timestamp", "newest_value": "double"}
-        self.newest_points = BatchTable(spark, f"{root}/newest_points", newest)
+        self.newest_points = BatchTable(spark, f"{root}/newest_points", _NEWEST)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:

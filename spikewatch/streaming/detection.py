@@ -67,4 +67,5 @@ def _score_what_changed(points: DataFrame, warehouse: Warehouse, batch: BatchSet
     stored = warehouse.live_scores.read(lookback_start([batch], Stage.SCORE, now))
     rows = features.rows.withColumn("feature_hash", F.xxhash64(features.vector()))
     changed = rows.join(stored, [*POINT_KEY, "feature_hash"], "left_anti")
-    warehouse.live_scores.merge(materialize(score_rows(features.with_rows(changed), warehouse.models.read_for(points))), POINT_KEY)
+    scored = score_rows(features.with_rows(changed), warehouse.models.read_for(points))
+    warehouse.live_scores.merge(materialize(scored), POINT_KEY)

@@ -74,12 +74,13 @@ def write_awkward_tables(folder: Path) -> None:
     }
     for name, rows in tables.items():
         chance.shuffle(rows)
-        columns = {column: pa.array(values, _TYPES[kind]) for (column, kind), values in zip(_SCHEMAS[name].items(), zip(*rows))}
+        typed = zip(_SCHEMAS[name].items(), zip(*rows))
+        columns = {column: pa.array(values, _TYPES[kind]) for (column, kind), values in typed}
         pq.write_table(pa.table(columns), folder / f"{name}.parquet")
 
 
 def _points(chance: random.Random) -> list[tuple]:
-    def series(batch: str | None, name: str | None, count: int, step_hours: float = 1, idle_hours: float = 0) -> list[tuple]:
+    def series(batch: str | None, name: str | None, count: int, step_hours: float = 1, idle_hours: float = 0) -> list:
         rows = []
         for age in range(count):
             time = hours_ago(idle_hours + age * step_hours)
@@ -89,7 +90,7 @@ def _points(chance: random.Random) -> list[tuple]:
                 rows += [(time, batch, name, value)] * chance.choice([1] * 12 + [2])
         return rows
 
-    hourly = "ops_hourly"
+    hourly, other_batches = "ops_hourly", ("debug", "no/lags=%", "strict", "", "unlisted", "negative")
     return [
         *series(hourly, "gateway.requests_1h", 1100, step_hours=1 / 180),
         *series(hourly, "gateway.requests_1h", 200, idle_hours=8),
@@ -97,7 +98,7 @@ def _points(chance: random.Random) -> list[tuple]:
         *series(hourly, "long", 190, step_hours=4),
         *series(hourly, "sparse", 22, step_hours=12),
         *series(hourly, "future", 30, idle_hours=-3),
-        *(row for idle in (24.99, 25, 48.99, 49, 72.99, 73) for row in series(hourly, f"idle {idle}", 20, idle_hours=idle)),
+        *(row for idle in (24.99, 25, 48.99, 49, 72.99, 73) for row in series(hourly, f"idle {idle}", 20, 1, idle)),
         *series(hourly, "four points", 4),
         *series(hourly, "five points", 5),
         *[(hours_ago(age), hourly, "constant", -0.004) for age in range(20)],
@@ -108,7 +109,7 @@ def _points(chance: random.Random) -> list[tuple]:
         *(row for name in ("daily", "daily too", "shared") for row in series("growth_daily", name, 200, 24, 17.5)),
         *series("growth_daily", "daily burst", 130, step_hours=0.25, idle_hours=168),
         *series("growth_daily", "daily burst", 130, step_hours=0.25),
-        *(row for batch in ("debug", "no/lags=%", "strict", "", "unlisted", "negative") for row in series(batch, f"in {batch}", 40)),
+        *(row for batch in other_batches for row in series(batch, f"in {batch}", 40)),
         *series("strict", "plain", 40),
         *series(None, "gateway.requests_1h", 5),
         *series(hourly, None, 20),
@@ -133,24 +134,31 @@ def _models(chance: random.Random, names: list[str]) -> list[tuple]:
     ids = chance.sample(range(10**15, 10**15 + 1000), 200)
     for name in [*(name for name in names if name != "Plain"), "no such metric"]:
         for version in range(1 if name == "sparse" else 3):
-            columns = list(feature_names(BatchSettings("", preprocess_n_lags=5 if name == "plain " else chance.randint(0, 3))))
+            n_lags = 5 if name == "plain " else chance.randint(0, 3)
+            columns = list(feature_names(BatchSettings("", preprocess_n_lags=n_lags)))
             columns = chance.sample(columns[:-1], len(columns) - 1)
             size = 1 if name == "constant" else chance.choice([2, 16, 40])
-            matrix = np.array([numbers.normal(0, 5, size) if "diff" in x else numbers.integers(2, size=size) for x in columns]).T
+            matrix = np.column_stack(
+                [numbers.normal(0, 5, size) if "diff" in x else numbers.integers(2, size=size) for x in columns]
+            )
             trees = naive_forest.grow_trees(matrix, 5, size)
             scores, nodes = naive_forest.raw_scores(trees, size, matrix), naive_forest.as_nodes(trees, columns)
             nodes.append({"tree": 0, "node": 2**30, "leaf_rows": 3})
             chance.shuffle(nodes)
-            rows.append((ids.pop(), name, hours_ago(24 * (version // 2) - 2), columns, size, scores.min(), scores.max(), nodes))
+            trained_at = hours_ago(24 * (version // 2) - 2)
+            rows.append((ids.pop(), name, trained_at, columns, size, scores.min(), scores.max(), nodes))
     return rows
 
 
 def _feed(chance: random.Random) -> list[tuple]:
-    good_times = ["2024-01-30T05:00:00+00:00", " 2024-01-30 23:00:00 ", "2024-01-31T00:00:00Z", "2024-01-30T06:00:00-18:00"]
+    good_times = ["2024-01-30T05:00:00+00:00", " 2024-01-30 23:00:00 ", "2024-01-31T00:00:00Z"]
+    good_times += ["2024-01-30T06:00:00-18:00"]
     good_times += ["2024-01-29 10:30:00.5+05:30", "2024-02-29 01:02:03.123456", "2024-03-10 02:30:00"]
     bad_times = [None, "", "2024-01-30", "2023-02-29 00:00:00", "2024-01-30 24:00:00", "2024-01-30 23:59:60"]
-    bad_times += ["2024-01-30 05:00:00+18:01", "2024-01-30 05:00:00.1234567", "2024-01-30 05:00:00\n", "2024-01-30t05:00:00"]
-    values = ["1", " -2.50 ", "+.5", "5.", "1E3", "1e999", "1e-999", "1,234.00", "12 ms", "NaN", "1d", "0x10", "٣", "7\n", ".", None]
+    bad_times += ["2024-01-30 05:00:00+18:01", "2024-01-30 05:00:00.1234567"]
+    bad_times += ["2024-01-30 05:00:00\n", "2024-01-30t05:00:00"]
+    values = ["1", " -2.50 ", "+.5", "5.", "1E3", "1e999", "1e-999"]
+    values += ["1,234.00", "12 ms", "NaN", "1d", "0x10", "٣", "7\n", ".", None]
     return [
         (
             1000 - i,
@@ -171,6 +179,7 @@ def _time(chance: random.Random, hours: int) -> datetime | None:
 
 
 def _app_events(chance: random.Random) -> list[tuple]:
+    kinds = ["pageview", "api_call"] * 4 + ["purchase", "signup", "churn", "error", "Pageview", "", None]
     rows = []
     for event_id in range(1500):
         time = _time(chance, 200) if event_id else _BEFORE_1970
@@ -179,7 +188,7 @@ def _app_events(chance: random.Random) -> list[tuple]:
             time,
             (time or NOW) + timedelta(minutes=chance.choice([-1, 0, 1, 1, 5, 20, 65, 3000])),
             chance.choice(["shop"] * 8 + ["Shop", "shop ", "", None]),
-            chance.choice(["pageview", "api_call"] * 4 + ["purchase", "signup", "churn", "error", "Pageview", "", None]),
+            chance.choice(kinds),
             chance.choice([None, 0, -1, *[chance.randint(1, 900)] * 6]),
             chance.choice([None, -250, 1999, 2**63 - 1]),
             chance.choice([None, *[chance.randint(0, 5000)] * 5]),
@@ -191,8 +200,12 @@ def _app_events(chance: random.Random) -> list[tuple]:
 def _table_loads(chance: random.Random) -> list[tuple]:
     names, statuses = ["orders"] * 5 + ["Orders", "rarely"], ["ok"] * 5 + ["failed", "OK", "running"]
     counts = [None, 0, 10, 5000]
-    rows = [(chance.choice(names), _time(chance, 60), chance.choice(statuses), *chance.choices(counts, k=2)) for _ in range(150)]
-    return [*rows, ("just now", NOW, "ok", 1, 2), ("too late", NOW + _TICK, "ok", 1, 0), *[("vast", NOW, "ok", 2**63 - 1, 0)] * 2]
+    rows = [
+        (chance.choice(names), _time(chance, 60), chance.choice(statuses), *chance.choices(counts, k=2))
+        for _ in range(150)
+    ]
+    rows += [("just now", NOW, "ok", 1, 2), ("too late", NOW + _TICK, "ok", 1, 0)]
+    return rows + [("vast", NOW, "ok", 2**63 - 1, 0)] * 2
 
 
 def _ratio_definitions() -> list[tuple]:
@@ -221,7 +234,12 @@ def _ratio_definitions() -> list[tuple]:
 def _batch_configs() -> list[tuple]:
     own = {
         "ops_hourly": {"preprocess_n_lags": 3, "alert_status_threshold": 0.8, "model_params": {"n_estimators": 60}},
-        "growth_daily": {"ingest_every_minutes": 1440, "train_max_n": 1500, "train_max_n_days_ago": 90, "score_max_n": 5},
+        "growth_daily": {
+            "ingest_every_minutes": 1440,
+            "train_max_n": 1500,
+            "train_max_n_days_ago": 90,
+            "score_max_n": 5,
+        },
         "debug": {"debug_alert_always": True, "alert_max_n": 1200, "model_type": "other", "ingest_every_minutes": 0},
         "no/lags=%": {
             "preprocess_n_lags": 0,
@@ -230,12 +248,17 @@ def _batch_configs() -> list[tuple]:
             "alert_window_last_n": 30,
             "model_params": {"contamination": 0.6},
         },
-        "strict": {"fail_on_alert": True, "alert_smooth_n": 6, "alert_status_threshold": 0.0, "preprocess_feature_is_weekday": False},
+        "strict": {
+            "fail_on_alert": True,
+            "alert_smooth_n": 6,
+            "alert_status_threshold": 0.0,
+            "preprocess_feature_is_weekday": False,
+        },
         "": {"alert_status_threshold": 0.25},
         "without points": {"fail_on_alert": True},
         "negative": {"alert_smooth_n": -1},
     }
-    return [tuple({"metric_batch_name": name, **values}.get(column) for column in _CONFIGS) for name, values in own.items()]
+    return [tuple(map({"metric_batch_name": name, **values}.get, _CONFIGS)) for name, values in own.items()]
 
 
 def _shop_tables(chance: random.Random) -> dict[str, list[tuple]]:

@@ -12,7 +12,17 @@ from spikewatch.plans.alerts_sql import replayed_runs
 from spikewatch.schemas import ALERT_ROWS, BATCH, NAME, VALUE
 from spikewatch.settings import BatchSettings
 from spikewatch.sources.inputs import read_tables
-from tests.helpers import NOW, assert_same_rows, frame, hourly_rows, hours_ago, points_frame, run_sql, scores_frame, tuples
+from tests.helpers import (
+    NOW,
+    assert_same_rows,
+    frame,
+    hourly_rows,
+    hours_ago,
+    points_frame,
+    run_sql,
+    scores_frame,
+    tuples,
+)
 
 RULE = BatchSettings("b", alert_max_n=3, alert_min_observations=3, alert_status_threshold=0.875)
 # Seven hourly points, valued 1 to 7. The fifth was scored twice and the seventh not at all.
@@ -22,7 +32,8 @@ RESULT = (VALUE, "prob_anomaly_smooth", "alert_status")
 
 
 def alerts(spark, points=POINTS, scores=SCORES, run_time=NOW, **settings):
-    rows = evaluate_alerts(points_frame(spark, points), scores_frame(spark, scores), [replace(RULE, **settings)], run_time)
+    rule = replace(RULE, **settings)
+    rows = evaluate_alerts(points_frame(spark, points), scores_frame(spark, scores), [rule], run_time)
     assert rows.dtypes == list(ALERT_ROWS.items())
     return tuples(rows, *RESULT)
 
@@ -71,7 +82,8 @@ def test_all_messages_are_stored_before_a_batch_fails_and_go_when_it_calms_down(
     calm = replace(strict, alert_status_threshold=0.99)
     assert alert(points, scores, warehouse, [calm], NOW).isEmpty()
     assert notify(warehouse, [calm], NOW).isEmpty()
-    assert set(tuples(warehouse.alerts.read_all(), BATCH)) == set(tuples(warehouse.messages.read_all(), BATCH)) == {("b",)}
+    for table in (warehouse.alerts, warehouse.messages):
+        assert set(tuples(table.read_all(), BATCH)) == {("b",)}
 
 
 @pytest.mark.parametrize(

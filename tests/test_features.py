@@ -39,7 +39,8 @@ def test_the_lookback_includes_its_start_and_has_no_end(spark):
 
 
 def test_idle_time_counts_in_whole_hours(spark):
-    rows = hourly_rows("fresh", [1.0, 2.0], last=hours_ago(24.99)) + hourly_rows("stale", [1.0, 2.0], last=hours_ago(25))
+    rows = hourly_rows("fresh", [1.0, 2.0], last=hours_ago(24.99))
+    rows += hourly_rows("stale", [1.0, 2.0], last=hours_ago(25))
     assert tuples(features(spark, rows, train_max_idle_hours=24, preprocess_n_lags=0), NAME) == [("fresh",)]
 
 

@@ -20,7 +20,7 @@ EVENTS = "event_id bigint, event_ts timestamp, received_ts timestamp, app_name s
 
 def test_values_that_are_no_finite_number_are_stored_as_zero(spark, warehouse):
     texts = {"a": "1.5", "b": "x", "c": None, "d": "NaN", "e": "-Infinity"}
-    rows = frame(spark, [(NOW, *pair) for pair in texts.items()], f"{TIMESTAMP} timestamp, {NAME} string, {VALUE} string")
+    rows = frame(spark, [(NOW, "ignored", *pair) for pair in texts.items()], {**POINTS, VALUE: "string"})
     assert ingest(rows, warehouse, "b") == 5
     assert tuples(warehouse.metrics.read_all(), NAME, VALUE) == [("a", 1.5), ("b", 0), ("c", 0), ("d", 0), ("e", 0)]
 
@@ -79,7 +79,8 @@ def test_catching_up_skips_runs_that_saw_nothing_and_survives_a_crash(spark, war
 def test_unresolved_ratios_are_explained(spark, awkward_tables):
     chains = chained_ratios(*read_tables(spark, awkward_tables, "ratio_definitions", "metric_points"))
     blocked = dict.fromkeys(("hen", "egg", "itself", "of a cycle"), "cycle_or_unresolved_operand")
-    assert dict(tuples(chains.unresolved)) == {"null operand": "null_operand", "unknown operand": "unknown_operand", **blocked}
+    missing = {"null operand": "null_operand", "unknown operand": "unknown_operand"}
+    assert dict(tuples(chains.unresolved)) == missing | blocked
 
 
 def near_quantile(ascending, share):
@@ -92,7 +93,8 @@ def busy_tables(spark, awkward_tables, tmp_path_factory):
     """The awkward events plus an app with enough users and calls to make the sketches lose detail."""
     folder = tmp_path_factory.mktemp("busy")
     time = f"timestamp_seconds({int(datetime(2024, 1, 20, tzinfo=UTC).timestamp())} + id * 3)"
-    busy = spark.range(60_000).selectExpr("id + 9000", time, time, "'busy'", "'api_call'", "id * id % 40009", "0L", "int(id * 7919 % 9973)")
+    user, latency = "id * id % 40009", "int(id * 7919 % 9973)"
+    busy = spark.range(60_000).selectExpr("id + 9000", time, time, "'busy'", "'api_call'", user, "0L", latency)
     events = read_table(spark, awkward_tables, "app_events").union(busy)
     pq.write_table(events.toArrow(), folder / "app_events.parquet")
     return str(folder)
@@ -110,7 +112,8 @@ def test_active_users_are_close_to_exact(spark, busy_tables):
 
 def test_latency_percentiles_are_close_to_exact(spark, busy_tables):
     days = tuples(run_sql(busy_tables, metrics_sql.SORTED_LATENCIES))
-    estimates = {row[:2]: row[2] for row in tuples(metrics.approx_latency_metrics(spark, busy_tables), TIMESTAMP, NAME, VALUE)}
+    points = tuples(metrics.approx_latency_metrics(spark, busy_tables))
+    estimates = {(time, name): value for time, _, name, value in points}
     assert len(estimates) == 3 * len(days)
     for time, app, latencies in days:
         for percent in (50, 95, 99):

@@ -50,7 +50,8 @@ def assert_scores_training_rows(results, expected, largest=0.07, rms=0.01, **for
         if "prob_anomaly" in rows:
             low, high = rows.raw_score.min(), rows.raw_score.max()
             assert list(rows.prob_anomaly) == list((rows.raw_score - low) / (high - low or 1))
-    assert_accurate([rows.raw_score - limit_scores(expected[name], **forest) for name, rows in results.items()], largest, rms)
+    errors = [rows.raw_score - limit_scores(expected[name], **forest) for name, rows in results.items()]
+    assert_accurate(errors, largest, rms)
 
 
 def assert_smoothed(rows):
@@ -109,8 +110,9 @@ def test_train_with_model_params(spark, awkward_tables):
 
 
 def test_custom_feature_scores(spark, awkward_tables):
-    rows = f"SELECT *, {TIMESTAMP} AS place, [x_level, x_change_7d, x_range_3] AS features FROM ({features_sql.LEVEL_FEATURES})"
-    assert_scores_training_rows(by_name(training.custom_feature_scores(spark, awkward_tables)), series_of(awkward_tables, rows))
+    columns = f"*, {TIMESTAMP} AS place, [x_level, x_change_7d, x_range_3] AS features"
+    expected = series_of(awkward_tables, f"SELECT {columns} FROM ({features_sql.LEVEL_FEATURES})")
+    assert_scores_training_rows(by_name(training.custom_feature_scores(spark, awkward_tables)), expected)
 
 
 def test_export_trained_models(spark, awkward_tables):
@@ -166,8 +168,8 @@ def test_detect_anomalies_end_to_end(spark, events_with_burst):
     result = detection.detect_anomalies_end_to_end(spark, events_with_burst).toArrow()
     results = by_name(result)
     fitted, scored = (
-        series_of(events_with_burst, features_sql.feature_rows(features_sql.one_batch("metrics_hourly", *limits), points=ingest_sql.HOURLY_POINTS))
-        for limits in ((720, 30, 72), (75, 7, 48))
+        series_of(events_with_burst, features_sql.feature_rows(batch, points=ingest_sql.HOURLY_POINTS))
+        for batch in (features_sql.one_batch("metrics_hourly", *limits) for limits in ((720, 30, 72), (75, 7, 48)))
     )
     assert results.keys() == scored.keys()
     for name, rows in results.items():

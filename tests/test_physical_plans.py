@@ -43,7 +43,7 @@ def count(operator, plan):
         reports.metric_drilldown,
     ],
 )
-def test_rank_limits_apply_before_the_shuffle_and_nothing_runs_in_python_or_in_one_task(spark, sample_tables, explain, plan):
+def test_rank_limits_apply_before_the_shuffle_and_all_work_is_spread_in_the_jvm(spark, sample_tables, explain, plan):
     text = explain(plan(spark, sample_tables), "simple")
     assert re.search(r"WindowGroupLimit .*, Partial", text)
     assert not re.search("SinglePartition|Python|Arrow|Cartesian|NestedLoop", text)
@@ -52,7 +52,8 @@ def test_rank_limits_apply_before_the_shuffle_and_nothing_runs_in_python_or_in_o
 def test_features_take_one_shuffle_and_filter_in_the_scan(spark, sample_tables, explain):
     text = explain(features.training_features(spark, sample_tables))
     assert count("Exchange", text) == 1
-    assert re.search(r"PushedFilters: .*EqualTo\(metric_batch_name,ops_hourly\).*GreaterThanOrEqual\(metric_timestamp", text)
+    (pushed,) = re.findall("PushedFilters: .*", text)
+    assert "EqualTo(metric_batch_name,ops_hourly)" in pushed and "GreaterThanOrEqual(metric_timestamp" in pushed
 
 
 def test_ingest_reads_only_the_columns_that_it_needs(spark, sample_tables, explain):

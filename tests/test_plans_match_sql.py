@@ -90,7 +90,9 @@ MAIN_JOBS = [
     ingest.ingest_user_sql,
     features.features_all_batches,
     scoring.score_all_batches,
+    scoring.contamination_thresholds,
     alerts.alert_all_batches,
+    alerts.alert_episodes,
     reports.alert_report_lines,
 ]
 

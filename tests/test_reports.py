@@ -16,7 +16,11 @@ from spikewatch.sources.inputs import read_tables
 from tests.awkward_tables import MARKUP_NAME
 from tests.helpers import NOW, assert_same_rows, frame, hours_ago, run_sql, tuples
 
-ALERTS = [(NOW, "b", "m", 2742.0, 0.72, 0), (hours_ago(0.5), "b", "m", 3448.0, 0.95, 1), (hours_ago(1), "b", "m", 0.5, 1.0, 1)]
+ALERTS = [
+    (NOW, "b", "m", 2742.0, 0.72, 0),
+    (hours_ago(0.5), "b", "m", 3448.0, 0.95, 1),
+    (hours_ago(1), "b", "m", 0.5, 1.0, 1),
+]
 
 
 def applied(spark, function, values):
@@ -88,7 +92,8 @@ def test_each_chart_is_svg_with_a_vertex_for_each_point_and_a_dot_for_each_flag(
         drawing, points = ElementTree.fromstring(svg), series[name]
         assert drawing.find("{*}text").text == title
         assert len(drawing.findall(".//{*}circle")) == sum(point["alert_status"] for point in points)
-        for line, column in zip(drawing.findall(".//{*}polyline"), ("metric_value", "prob_anomaly_smooth"), strict=True):
+        lines = drawing.findall(".//{*}polyline")
+        for line, column in zip(lines, ("metric_value", "prob_anomaly_smooth"), strict=True):
             heights = [-float(vertex.split(",")[1]) for vertex in line.get("points").split()]
             by_value = [height for _, height in sorted(zip((point[column] for point in points), heights, strict=True))]
             assert by_value == sorted(heights) and -500 <= min(heights) <= max(heights) <= 0

@@ -6,11 +6,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spikewatch.operators.quantiles import score_range
+from spikewatch.operators.quantiles import heavy_score_range
 from spikewatch.operators.series import SLICE, OrderedSeries, order_series
 from spikewatch.operators.skew import PART, Salting
 from spikewatch.schemas import NAME, SERIES, TIMESTAMP, VALUE
-from tests.helpers import NOW, frame, hourly_rows, hours_ago, points_frame, tuples
+from tests.helpers import frame, hourly_rows, hours_ago, points_frame, tuples
 
 pytestmark = pytest.mark.usefixtures("tiny_parts")
 
@@ -69,7 +69,8 @@ def test_score_range_is_exact(spark):
         "spread": [chance.random() for _ in range(500)],
         "in one bin": [0.5 + chance.random() * 1e-8 for _ in range(41)],
     }
-    scored = frame(spark, [(name, x) for name, scores in groups.items() for x in scores], "name string, raw_score double")
-    ranges = {name: rest for name, *rest in tuples(score_range(scored, ["name"], F.lit(0.95)))}
+    rows = [(name, score) for name, scores in groups.items() for score in scores]
+    scored = frame(spark, rows, "name string, raw_score double")
+    ranges = {name: rest for name, *rest in tuples(heavy_score_range(scored, ["name"], F.lit(0.95)))}
     for name, scores in groups.items():
         assert ranges[name] == pytest.approx([len(scores), *np.quantile(scores, [0, 1, 0.95])], abs=1e-14)

@@ -71,11 +71,13 @@ def test_an_unseen_anomaly_scores_highest(spark, lift):
     assert max(scored)[1] >= hours_ago(3)
 
 
+@pytest.mark.usefixtures("tiny_parts")
 def test_custom_features_are_matched_by_name(points):
     rows = points.withColumns({"x_level": F.col(VALUE), "x_odd.name`": F.when(F.col(VALUE) > 95, F.col(VALUE) > 105)})
     features = FeatureSet.from_columns(rows, "b")
     models = fit_models(features, [BATCH_B], instant(NOW))
-    reordered = FeatureSet.from_columns(rows.drop("x_level").withColumns({"note": F.lit(1), "x_level": F.col(VALUE)}), "b")
+    rows = rows.drop("x_level").withColumns({"note": F.lit(1), "x_level": F.col(VALUE)})
+    reordered = FeatureSet.from_columns(rows, "b")
     assert tuples(score_rows(reordered, models), *SCORED) == tuples(score_rows(features, models), *SCORED) != []
 
 
@@ -83,7 +85,8 @@ def test_custom_features_are_matched_by_name(points):
 def test_a_series_too_long_for_one_task_gets_exact_statistics_from_all_its_rows(spark):
     batch = BatchSettings("b", train_max_n=UNLIMITED, model_params={"max_samples": 16})
     batches = [batch, replace(batch, metric_batch_name="c", preprocess_n_lags=0)]
-    rows = daily_rhythm("m", 500) + daily_rhythm("short", 30) + daily_rhythm("m", 60, "c") + [(NOW, "c", "m", 1e3)] * 300
+    rows = daily_rhythm("m", 500) + daily_rhythm("short", 30)
+    rows += daily_rhythm("m", 60, "c") + [(NOW, "c", "m", 1e3)] * 300
     features = build_features(points_frame(spark, rows), batches, Stage.TRAIN, NOW)
     series = to_pandas(fit_and_score(features, batches, [TIMESTAMP])).groupby([BATCH, NAME])
     assert series.size().to_dict() == {("b", "m"): 497, ("b", "short"): 27, ("c", "m"): 359}
