@@ -23,6 +23,7 @@ from spikewatch.operators.alerting import RANK, recent_scored_points
 from spikewatch.operators.batches import in_lookback
 from spikewatch.operators.features import build_features, features_as_of
 from spikewatch.operators.scoring import score_rows
+from spikewatch.operators.skew import first_of_each
 from spikewatch.operators.training import fit_models
 from spikewatch.schemas import NAME, SERIES, TIMESTAMP
 from spikewatch.settings import BatchSettings, Stage
@@ -92,17 +93,13 @@ def replay_alerts(
 
 def _steps(scored: DataFrame, batch: BatchSettings) -> DataFrame:
     """One row for each timestamp that can matter, first seen by run ``due`` and last by run ``expires``."""
-    # A run sees all of an hour or none of it, so only the hour's newest timestamps can matter. Spark applies
-    # this limit before the shuffle, and it bounds what a densely sampled metric brings to later windows.
-    age_in_hour = F.row_number().over(Window.partitionBy("due", NAME).orderBy(F.desc(TIMESTAMP)))
-    return (
-        scored.groupBy(TIMESTAMP, NAME, "prob_anomaly")
-        .agg(F.count("*").alias("n_points"))
-        .withColumn("due", next_boundary(TIMESTAMP, HOUR))
-        .withColumn("age_in_hour", age_in_hour)
-        .where(F.col("age_in_hour") <= batch.alert_max_n + batch.alert_smooth_n)
-        .withColumn("expires", period_number(TIMESTAMP, HOUR) + batch.alert_max_n_days_ago * (DAY // HOUR))
-    )
+    steps = scored.groupBy(TIMESTAMP, NAME, "prob_anomaly").agg(F.count("*").alias("n_points"))
+    steps = steps.withColumn("due", next_boundary(TIMESTAMP, HOUR))
+    # A run sees all of an hour or none of it, so only the hour's newest timestamps can matter. That bounds
+    # what a densely sampled metric brings to the windows that follow.
+    within_reach = batch.alert_max_n + batch.alert_smooth_n
+    steps = first_of_each(steps, ["due", NAME], [F.desc(TIMESTAMP)], F.row_number(), within_reach)
+    return steps.withColumn("expires", period_number(TIMESTAMP, HOUR) + batch.alert_max_n_days_ago * (DAY // HOUR))
 
 
 def _with_steps_behind(steps: DataFrame, batch: BatchSettings) -> DataFrame:

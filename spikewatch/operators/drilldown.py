@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spikewatch.functions.times import DAY, floor_moment, instant
 from spikewatch.functions.values import finite
+from spikewatch.operators.skew import PLACE, first_of_each
 from spikewatch.schemas import BATCH, NAME, POINTS, SCORES, TIMESTAMP, VALUE
 
 DAYS = 7
@@ -21,16 +22,16 @@ _SCORE_ORDER = ("prob_anomaly", "prob_normal")
 def drilldown(points: DataFrame, scores: DataFrame, metrics: str | DataFrame, today: datetime) -> DataFrame:
     """The newest ROWS pairs of point and score since DAYS days ago, for one name or a DataFrame of names."""
 
-    def newest(rows: DataFrame, order: tuple[str, ...]) -> DataFrame:
+    def candidates(rows: DataFrame, order: tuple[str, ...]) -> DataFrame:
         rows = rows.where(F.col(NAME) == metrics) if isinstance(metrics, str) else rows.join(metrics, NAME, "left_semi")
         # The first ROWS pairs use only the first ROWS rows of each side, however often a point is repeated.
-        at_same_time = Window.partitionBy(TIMESTAMP, NAME).orderBy(*order)
-        return _first_rows(rows.where(F.col(TIMESTAMP) >= instant(_start(today))), at_same_time).drop("row_no")
+        recent = rows.where(F.col(TIMESTAMP) >= instant(_start(today)))
+        return first_of_each(recent, [TIMESTAMP, NAME], order, F.row_number(), ROWS).drop(PLACE)
 
-    values = newest(points.select(*POINTS).withColumn(VALUE, finite(VALUE)), _POINT_ORDER)
-    pairs = values.join(newest(scores.select(*SCORES), _SCORE_ORDER), [TIMESTAMP, NAME])
-    newest_first = Window.partitionBy(NAME).orderBy(F.desc(TIMESTAMP), *_POINT_ORDER, *_SCORE_ORDER)
-    return _first_rows(pairs, newest_first).select("row_no", *POINTS, "prob_normal", "prob_anomaly")
+    values = candidates(points.select(*POINTS).withColumn(VALUE, finite(VALUE)), _POINT_ORDER)
+    pairs = values.join(candidates(scores.select(*SCORES), _SCORE_ORDER), [TIMESTAMP, NAME])
+    first = first_of_each(pairs, [NAME], [F.desc(TIMESTAMP), *_POINT_ORDER, *_SCORE_ORDER], F.row_number(), ROWS)
+    return first.select(F.col(PLACE).alias("row_no"), *POINTS, "prob_normal", "prob_anomaly")
 
 
 def drilldown_sql(escaped_name: Column, today: datetime) -> Column:
@@ -48,8 +49,3 @@ FROM (
 
 def _start(today: datetime) -> datetime:
     return floor_moment(today, DAY) - DAYS * DAY
-
-
-def _first_rows(rows: DataFrame, order: Window) -> DataFrame:
-    """Spark applies this limit in every map task too, so a heavy metric shuffles few rows."""
-    return rows.withColumn("row_no", F.row_number().over(order)).where(F.col("row_no") <= ROWS)

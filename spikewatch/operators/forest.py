@@ -149,13 +149,15 @@ class _RowCodes:
                 word, shift = word + 1, 0
             fields.append((word, shift, ((1 << width) - 1) << shift))
             shift += width
-        self._word_of, shifts, self._masks = np.array(fields).T
-        self._in_word = self._word_of == np.arange(word + 1)[:, None]
-        self.words = self._in_word @ (ranks << shifts[:, None])
+        word_of, shifts, masks = np.array(fields).T
+        in_word = word_of == np.arange(word + 1)[:, None]
+        self.words, self._masks_by_word = in_word @ (ranks << shifts[:, None]), in_word * masks
+        self._not_constant = np.flatnonzero(masks)
+        self._word_of, self._masks = word_of[self._not_constant], masks[self._not_constant, None]
 
     def bits_of(self, feature_sets: np.ndarray) -> np.ndarray:
         """The bits that belong to each set of features, as words by sets."""
-        return _take(self._in_word * self._masks, feature_sets).sum(axis=2)
+        return _take(self._masks_by_word, feature_sets).sum(axis=2)
 
     def varying_bits(self, rows: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """The bits that differ among each node's rows, as words by nodes."""
@@ -165,10 +167,12 @@ class _RowCodes:
 
     def pick_features(self, varying: np.ndarray, rng: np.random.Generator) -> np.ndarray:
         """For each node, one of the features that vary in it, all equally likely."""
-        varies = (varying[self._word_of] & self._masks[:, None]) != 0
-        counts = varies.sum(axis=0, dtype=np.int32)
+        bits = varying[self._word_of]
+        varies = np.bitwise_and(bits, self._masks, out=bits) != 0
+        counts = varies.sum(axis=0, dtype=np.int16)
         picks = counts.cumsum() - 1 - (rng.random(len(counts)) * counts).astype(np.intp)
-        return _take(np.flatnonzero(varies.T), picks) - np.arange(0, varies.size, len(varies))
+        picked = _take(np.flatnonzero(varies.T), picks) - np.arange(0, varies.size, len(varies))
+        return _take(self._not_constant, picked)
 
 
 def _cut(values: np.ndarray, sizes: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:

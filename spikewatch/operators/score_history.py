@@ -13,6 +13,7 @@ from spikewatch.functions.times import HOUR, instant, whole_steps
 from spikewatch.operators.alerting import RANK, reaches, scored_points, smoothed_score
 from spikewatch.operators.points import keyed_points
 from spikewatch.operators.series import SLICE, OrderedSeries, order_series
+from spikewatch.operators.skew import PLACE, first_of_each
 from spikewatch.schemas import BATCH, NAME, POINTS, SERIES, TIMESTAMP
 from spikewatch.settings import UNLIMITED, BatchSettings
 
@@ -91,15 +92,14 @@ def most_anomalous(
 ) -> DataFrame:
     """The ``top`` fresh metrics of each batch by their newest smoothed score; ties go by name."""
     newest = _history(points, scores, rule.alert_smooth_n, max_rank=1)
-    by_score = Window.partitionBy(BATCH).orderBy(F.desc("prob_anomaly_smooth"), NAME)
-    return (
+    latest = (
         smooth_and_flag(newest, rule)
         .where((F.col(RANK) == 1) & (whole_steps(TIMESTAMP, instant(run_time), HOUR) <= rule.alert_max_idle_hours))
         .select(BATCH, NAME, F.col(TIMESTAMP).alias("newest_scored"), "prob_anomaly_smooth")
         .distinct()
-        .select(BATCH, F.row_number().over(by_score).alias("place"), NAME, "newest_scored", "prob_anomaly_smooth")
-        .where(F.col("place") <= top)
     )
+    first = first_of_each(latest, [BATCH], [F.desc("prob_anomaly_smooth"), NAME], F.row_number(), top)
+    return first.select(BATCH, F.col(PLACE).alias("place"), NAME, "newest_scored", "prob_anomaly_smooth")
 
 
 def _history(points: DataFrame, scores: DataFrame, look_back: int, max_rank: int = UNLIMITED) -> OrderedSeries:

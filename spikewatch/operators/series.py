@@ -9,13 +9,14 @@ stay whole, and if none is heavy the plan is just the plain window.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from spikewatch.operators.skew import PROBES_PER_PART, HeavyKeys, Salting
-from spikewatch.schemas import NAME, SERIES, TIMESTAMP, VALUE
+from spikewatch.operators.skew import PLACE, HeavyKeys, Salting, first_of_each, is_limited_early, part_rows, probe
+from spikewatch.schemas import SERIES, TIMESTAMP, VALUE
 from spikewatch.settings import UNLIMITED
 from spikewatch.sources.scratch import materialize
 
@@ -81,8 +82,8 @@ class OrderedSeries:
     def _limited(self, n_timestamps: int) -> OrderedSeries:
         if n_timestamps >= UNLIMITED:
             return self
-        recent = self.rows.withColumn("_age", F.dense_rank().over(self._by_time)).where(f"_age <= {n_timestamps}")
-        return OrderedSeries(recent.drop("_age"), self.keys, self.has_repeats, self.salting)
+        recent = first_of_each(self.rows, self.slice_keys, [F.desc(TIMESTAMP)], F.dense_rank(), n_timestamps)
+        return replace(self, rows=recent.drop(PLACE))
 
 
 def order_series(
@@ -101,72 +102,76 @@ def order_series(
     be cut apart. Otherwise the rows of one timestamp stay together. ``sized_like`` is probed in place
     of ``rows`` when those are costly to compute.
     """
-    keys, n_timestamps = tuple(keys), max_rank + look_back
-    # Up to this threshold Spark applies a rank limit in every map task, before the shuffle. A heavy
-    # series then sends only a few rows from each, unless its rows share timestamps.
-    threshold = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
-    thinned_early = n_timestamps < threshold
-    cuts = None
-    if has_repeats or not thinned_early:
-        cuts = _choose_cuts(rows if sized_like is None else sized_like, keys, has_repeats, thinned_early)
-    if cuts is None:
+    spark, keys, n_timestamps = rows.sparkSession, tuple(keys), max_rank + look_back
+    probed = rows if sized_like is None else sized_like
+    # A rank limit before the shuffle is all that a heavy series needs, unless many of its rows share a rank.
+    is_thinned = is_limited_early(spark, n_timestamps) and not (has_repeats and _many_tie(probed, keys, n_timestamps))
+    heavy = None if is_thinned else HeavyKeys.find(probed, keys)
+    if heavy is None:
         return OrderedSeries(rows, keys, has_repeats)._limited(n_timestamps)
 
+    # Slices are read several times and partly decided by chance, so they are computed once.
+    assigned = _assign_slices(rows, _choose_cuts(probed, heavy, keys, has_repeats), keys, has_repeats)
     if sized_like is None:
-        whole = rows.join(F.broadcast(cuts.select(*keys)), list(keys), "left_anti")
-        heavy = materialize(_assign_slices(rows, cuts, keys, has_repeats).where(F.isnotnull(SLICE)))
+        sliced = materialize(assigned.where(F.isnotnull(SLICE)))
     else:
-        assigned = materialize(_assign_slices(rows, cuts, keys, has_repeats))
-        whole, heavy = assigned.where(F.isnull(SLICE)), assigned.where(F.isnotnull(SLICE))
-    whole = whole.withColumns({SLICE: F.lit(0), _BORROWED: F.lit(False), "_rows_after": F.lit(0)})
-    both = whole.unionByName(_link_slices(heavy, keys, look_back, has_repeats), allowMissingColumns=True)
-    salting = Salting(_pinned(cuts.groupBy(NAME).agg(F.max(F.size("_cuts") + 1).alias("n_parts"))))
-    return OrderedSeries(both, keys, has_repeats, salting)._limited(n_timestamps)
+        assigned = materialize(assigned)
+        sliced = assigned.where(F.isnotnull(SLICE))
+    as_one_slice = {SLICE: F.lit(0), _BORROWED: F.lit(False), "_rows_after": F.lit(0)}
+    whole = assigned.where(F.isnull(SLICE)).withColumns(as_one_slice)
+    both = whole.unionByName(_link_slices(sliced, keys, look_back, has_repeats), allowMissingColumns=True)
+    return OrderedSeries(both, keys, has_repeats, heavy.salting(spark))._limited(n_timestamps)
+
+
+def _many_tie(rows: DataFrame, keys: tuple[str, ...], n_timestamps: int) -> bool:
+    """Whether the newest timestamps of some series may be shared by more rows than one task should get.
+
+    The probe is so thin that it all but never hits a timestamp twice unless hundreds of rows share it.
+    """
+    probes, per_part = probe(rows.select(*keys, TIMESTAMP), part_rows(rows.sparkSession))
+    hits = probes.groupBy(*keys, TIMESTAMP).count()
+    newest = first_of_each(hits, keys, [F.desc(TIMESTAMP)], F.row_number(), n_timestamps)
+    totals = newest.groupBy(*keys).agg(F.sum("count").alias("hits"), F.count("*").alias("timestamps"))
+    return not totals.where(f"hits >= {2 * per_part} AND hits >= timestamps + 2").isEmpty()
 
 
-def _place(has_repeats: bool) -> Column:
-    """A row's place in its series. Identical rows are interchangeable, so chance may order them."""
+def _sort_key(has_repeats: bool) -> Column:
+    """Orders the rows of a series. Identical rows are interchangeable, so chance may order them."""
     ties = [F.col(VALUE), F.rand().alias("chance")] if has_repeats else []
     return F.struct(F.unix_micros(TIMESTAMP).alias("time"), *ties)
 
 
-def _choose_cuts(rows: DataFrame, keys: tuple[str, ...], has_repeats: bool, only_if_tied: bool) -> DataFrame | None:
-    """The ascending places at which to cut each heavy series, or None if no series needs cutting."""
-    heavy = HeavyKeys.find(rows, keys, tied_on=TIMESTAMP if only_if_tied else None)
-    if heavy is None:
-        return None
-    step = min(PROBES_PER_PART, heavy.rows_per_part)
-    # About MAX_PARTS * PROBES_PER_PART probes at most, in all lists together.
-    probes = (
-        rows.sample(step / heavy.rows_per_part, seed=0)
-        .join(F.broadcast(heavy.keys), list(keys), "left_semi")
-        .select(*keys, _place(has_repeats).alias("place"))
+def _choose_cuts(rows: DataFrame, heavy: HeavyKeys, keys: tuple[str, ...], has_repeats: bool) -> pa.Table:
+    """For each heavy series, the ascending sort keys at which to cut it: about MAX_PARTS in all, at most."""
+    probes, per_part = probe(rows, heavy.rows_per_part)
+    return (
+        probes.join(F.broadcast(rows.sparkSession.createDataFrame(heavy.keys)), list(keys), "left_semi")
+        .select(*keys, _sort_key(has_repeats).alias("sort_key"))
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("place")).alias("places"))
+        .agg(F.sort_array(F.collect_list("sort_key")).alias("ascending"))
+        .select(*keys, F.expr(f"filter(ascending, (sort_key, i) -> i > 0 AND i % {per_part} = 0) AS _cuts"))
+        .toArrow()
     )
-    cuts = probes.select(*keys, F.expr(f"filter(places, (place, i) -> i > 0 AND i % {step} = 0) AS _cuts")).toArrow()
-    return rows.sparkSession.createDataFrame(cuts) if cuts.num_rows else None
 
 
-def _assign_slices(rows: DataFrame, cuts: DataFrame, keys: tuple[str, ...], has_repeats: bool) -> DataFrame:
-    """Give each row of a heavy series the number of cuts up to its place, by binary search; others get null."""
-    start = {"_place": _place(has_repeats), SLICE: F.when(F.isnotnull("_cuts"), 0)}
-    placed = rows.join(F.broadcast(cuts), list(keys), "left").withColumns(start)
-    most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0]
+def _assign_slices(rows: DataFrame, cuts: pa.Table, keys: tuple[str, ...], has_repeats: bool) -> DataFrame:
+    """Give each row of a heavy series the number of cuts up to it, by binary search; other rows get null."""
+    start = {"_sort_key": _sort_key(has_repeats), SLICE: F.when(F.isnotnull("_cuts"), 0)}
+    rows = rows.join(F.broadcast(rows.sparkSession.createDataFrame(cuts)), list(keys), "left").withColumns(start)
+    most_cuts = max(map(len, cuts["_cuts"]), default=0)
     for step in reversed([2**bit for bit in range(most_cuts.bit_length())]):
-        is_past_cut = F.get("_cuts", F.col(SLICE) + (step - 1)) <= F.col("_place")
-        placed = placed.withColumn(SLICE, F.col(SLICE) + F.when(is_past_cut, step).otherwise(0))
-    return placed.drop("_cuts", "_place")
+        is_past_cut = F.get("_cuts", F.col(SLICE) + (step - 1)) <= F.col("_sort_key")
+        rows = rows.withColumn(SLICE, F.col(SLICE) + F.when(is_past_cut, step).otherwise(0))
+    return rows.drop("_cuts", "_sort_key")
 
 
 def _link_slices(rows: DataFrame, keys: tuple[str, ...], look_back: int, has_repeats: bool) -> DataFrame:
     """Add to each slice the rows that it borrows and the counts of what follows it."""
     on = [*keys, SLICE]
     links = _describe_slices(rows, keys, look_back)
-    per_slice = OrderedSeries(rows, tuple(on), has_repeats)
+    order = [F.desc(TIMESTAMP), F.desc(VALUE)] if has_repeats else [F.desc(TIMESTAMP)]
     lent = (
-        rows.withColumn("_from_end", (F.row_number() if has_repeats else F.rank()).over(per_slice.newest_first))
-        .where(f"_from_end <= {look_back}")
+        first_of_each(rows, on, order, F.row_number() if has_repeats else F.rank(), look_back)
         .join(F.broadcast(links.select(*on, "_borrowers")), on)
         .withColumn(SLICE, F.explode("_borrowers"))
         .select(*rows.columns)
@@ -176,7 +181,7 @@ def _link_slices(rows: DataFrame, keys: tuple[str, ...], look_back: int, has_rep
 
 
 def _describe_slices(rows: DataFrame, keys: tuple[str, ...], look_back: int) -> DataFrame:
-    """One row for each slice that has rows, describing the slices after it."""
+    """One row for each slice that has rows, so about MAX_PARTS at most, describing the slices after it."""
     sizes = (
         rows.groupBy(*keys, SLICE, TIMESTAMP)
         .count()
@@ -192,19 +197,13 @@ def _describe_slices(rows: DataFrame, keys: tuple[str, ...], look_back: int) ->
     at_start_from_here = F.sum("at_start").over(Window.partitionBy(*keys, "start").orderBy(F.desc(SLICE)))
     # A slice may hold a single row, so a row can be within reach of up to ``look_back`` later slices.
     borrowers = F.collect_list(SLICE).over(from_last.rowsBetween(-max(look_back, 1), -1))
-    return _pinned(
-        sizes.withColumn("at_start", at_start_from_here).select(
-            *keys,
-            SLICE,
-            (F.sum("size").over(from_last) - F.col("size")).alias("_rows_after"),
-            F.lag("start").over(from_last).alias("_next_timestamp"),
-            F.lag("at_start").over(from_last).alias("_rows_at_next_timestamp"),
-            F.max("end").over(from_last).alias("_series_end"),
-            borrowers.alias("_borrowers"),
-        )
+    links = sizes.withColumn("at_start", at_start_from_here).select(
+        *keys,
+        SLICE,
+        (F.sum("size").over(from_last) - F.col("size")).alias("_rows_after"),
+        F.lag("start").over(from_last).alias("_next_timestamp"),
+        F.lag("at_start").over(from_last).alias("_rows_at_next_timestamp"),
+        F.max("end").over(from_last).alias("_series_end"),
+        borrowers.alias("_borrowers"),
     )
-
-
-def _pinned(per_slice: DataFrame) -> DataFrame:
-    """Compute once a table with at most one row for each slice, of which there are about MAX_PARTS at most."""
-    return per_slice.sparkSession.createDataFrame(per_slice.toArrow())
+    return rows.sparkSession.createDataFrame(links.toArrow())

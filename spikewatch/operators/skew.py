@@ -1,6 +1,7 @@
 """Keeping a metric that holds a large part of all rows from landing in a single task.
 
-A thin random probe of the input shows which metrics are heavy. It only decides how rows are divided
+Where only the first rows of each metric are wanted, the limit is applied before the shuffle. Otherwise
+a thin random probe of the input shows which metrics are heavy. It only decides how rows are divided
 among tasks: every row is processed, and results are the same whatever the probe happens to see.
 """
 
@@ -11,10 +12,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spikewatch.schemas import NAME
+from spikewatch.session import task_count
 
 # The session setting for how many rows of one metric a task should get, and its default.
 PART_ROWS_SETTING = "spikewatch.partRows"
@@ -27,36 +29,67 @@ MAX_HEAVY = 8_192
 MAX_PARTS = 32_768
 
 PART = "_part"
+PLACE = "_place"
 
 
 def part_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(PART_ROWS_SETTING, str(DEFAULT_PART_ROWS)))
 
 
+def probe(rows: DataFrame, rows_per_part: int) -> tuple[DataFrame, int]:
+    """A few random rows, and how many of them stand for one part."""
+    per_part = min(PROBES_PER_PART, rows_per_part)
+    return rows.sample(per_part / rows_per_part, seed=0), per_part
+
+
+def first_of_each(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], rank: Column, n: int
+) -> DataFrame:
+    """The rows whose ``rank`` within their keys is at most ``n``, with that rank as PLACE.
+
+    Spark applies such a limit in every map task before the shuffle, provided that ``n`` is small (see
+    ``is_limited_early``), so a heavy key sends only ``n`` ranks from each. On a cluster where even that
+    adds up to more than a part, groups of map tasks first reduce theirs to ``n`` again.
+    """
+
+    def limited(candidates: DataFrame, *partition: str) -> DataFrame:
+        place = rank.over(Window.partitionBy(*partition).orderBy(*order))
+        return candidates.withColumn(PLACE, place).where(F.col(PLACE) <= n)
+
+    n_tasks = task_count(rows.sparkSession)
+    if n_tasks * n > part_rows(rows.sparkSession):
+        grouped = rows.withColumn("_task_group", F.spark_partition_id() % math.isqrt(n_tasks))
+        rows = limited(grouped, *keys, "_task_group").drop("_task_group")
+    return limited(rows, *keys)
+
+
+def is_limited_early(spark: SparkSession, n: int) -> bool:
+    return n < int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+
+
 @dataclass(frozen=True)
 class HeavyKeys:
     """The keys that hold two parts' worth of rows or more, each with its ``n_parts``."""
 
-    keys: DataFrame
+    keys: pa.Table
     rows_per_part: int
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str], tied_on: str | None = None) -> HeavyKeys | None:
-        """With ``tied_on``, only the keys in which a part's worth of rows repeat a value of that column."""
-        spark = rows.sparkSession
-        wanted = part_rows(spark)
-        share = min(1.0, PROBES_PER_PART / wanted)
-        probed = rows.sample(share, seed=0).groupBy(*keys, *filter(None, [tied_on])).count()
-        if tied_on:
-            probed = probed.groupBy(*keys).agg(F.sum("count").alias("count"), F.count("*").alias("untied"))
-            probed = probed.where(f"count - untied >= {wanted * share}").drop("untied")
-        heavy = probed.where(f"count >= {2 * wanted * share}").orderBy(F.desc("count")).limit(MAX_HEAVY).toArrow()
+    def find(cls, rows: DataFrame, keys: Sequence[str]) -> HeavyKeys | None:
+        wanted = part_rows(rows.sparkSession)
+        probes, per_part = probe(rows.select(*keys), wanted)
+        counts = probes.groupBy(*keys).count().where(f"count >= {2 * per_part}")
+        heavy = counts.orderBy(F.desc("count")).limit(MAX_HEAVY).toArrow()
         if not heavy.num_rows:
             return None
-        sizes = [probes / share for probes in heavy["count"].to_pylist()]
+        sizes = [count / per_part * wanted for count in heavy["count"].to_pylist()]
         rows_per_part = max(wanted, math.ceil(sum(sizes) / MAX_PARTS))
         n_parts = pa.array([max(1, int(size / rows_per_part)) for size in sizes], pa.int32())
-        return cls(spark.createDataFrame(heavy.drop_columns("count").append_column("n_parts", n_parts)), rows_per_part)
+        return cls(heavy.drop_columns("count").append_column("n_parts", n_parts), rows_per_part)
+
+    def salting(self, spark: SparkSession) -> Salting:
+        by_name = self.keys.group_by(NAME).aggregate([("n_parts", "max")]).rename_columns({"n_parts_max": "n_parts"})
+        return Salting(spark.createDataFrame(by_name))
 
 
 @dataclass(frozen=True)
@@ -71,7 +104,7 @@ class Salting:
     @classmethod
     def of(cls, rows: DataFrame) -> Salting:
         heavy = HeavyKeys.find(rows, [NAME])
-        return cls(heavy.keys if heavy else None)
+        return heavy.salting(rows.sparkSession) if heavy else cls()
 
     @property
     def is_needed(self) -> bool:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spikewatch.jobs.alert import stored_alerts
@@ -11,6 +11,7 @@ from spikewatch.operators.event_metrics import hourly_metrics
 from spikewatch.operators.features import build_features
 from spikewatch.operators.score_history import smooth_and_flag
 from spikewatch.operators.series import order_series
+from spikewatch.operators.skew import first_of_each
 from spikewatch.operators.training import fit_and_score
 from spikewatch.plans.metrics import per_user_daily_metrics, table_health_metrics
 from spikewatch.plans.scenario import OPS_HOURLY, RUN_TIME, SEED
@@ -65,9 +66,6 @@ def detect_per_user_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Fit a small model for each user's daily metrics, and score the newest day."""
     batch = daily_batch("users_daily")
     features = build_features(materialize(per_user_daily_metrics(spark, folder)), [batch], Stage.TRAIN, RUN_TIME)
-    return (
-        fit_and_score(features, [batch], carry=[TIMESTAMP, VALUE], seed=SEED)
-        .withColumn("age", F.row_number().over(Window.partitionBy(NAME).orderBy(F.desc(TIMESTAMP))))
-        .where("age = 1")
-        .select(TIMESTAMP, NAME, VALUE, "n_train", "raw_score", "score_min", "score_max", "prob_anomaly")
-    )
+    scored = fit_and_score(features, [batch], carry=[TIMESTAMP, VALUE], seed=SEED)
+    newest = first_of_each(scored, [NAME], [F.desc(TIMESTAMP)], F.row_number(), 1)
+    return newest.select(TIMESTAMP, NAME, VALUE, "n_train", "raw_score", "score_min", "score_max", "prob_anomaly")

@@ -30,6 +30,7 @@ class Table:
     """A table with one folder for each value of ``partition``, created by the first write.
 
     Writes refuse nulls in the ``required`` columns. Rows may lack the ``optional`` columns.
+    ``append_new`` and ``merge`` read their rows more than once, so materialize costly ones first.
     """
 
     partition: ClassVar[str]
@@ -103,13 +104,19 @@ class Table:
     def replace_partitions(self, rows: DataFrame, partitions: Collection[Any]) -> int:
         """Make ``rows`` the whole content of ``partitions``, including those that no row falls in."""
         count, filled = self._save(self._conformed(rows), "overwrite", overwrite="dynamic")
-        emptied = {value or _UNNAMED_PARTITION for value in set(map(str, partitions)) - filled}
-        for folder in files.list_names(self.spark, self.path) if emptied else ():
-            if unquote(folder).removeprefix(f"{self.partition}=") in emptied:
-                nothing = self.read_all().drop(self.partition).limit(0)
-                nothing.write.parquet(f"{self.path}/{folder}", mode="overwrite")
+        if unfilled := set(map(str, partitions)) - filled:
+            self._empty(unfilled)
         return count
 
+    def _empty(self, partitions: set[str]) -> None:
+        """Spark replaces only partitions that get rows, so the others are overwritten with none."""
+        folders = {_partition_named(folder): folder for folder in files.list_names(self.spark, self.path)}
+        if partitions & folders.keys():
+            outdated = self.read_partitions(partitions)
+            nothing = outdated.drop(self.partition).limit(0)
+            for partition in self.partitions_of(outdated):
+                nothing.write.parquet(f"{self.path}/{folders[partition]}", mode="overwrite")
+
     def _stored_columns(self) -> Schema:
         return self.schema
 
@@ -183,5 +190,10 @@ def _as_text(partition: Column) -> Column:
     return F.coalesce(partition.cast("string"), F.lit(""))
 
 
+def _partition_named(folder: str) -> str:
+    value = unquote(folder.partition("=")[2])
+    return "" if value == _UNNAMED_PARTITION else value
+
+
 def _null(name: str, kind: str) -> str:
     return f"CAST(NULL AS {kind}) AS {quoted(name)}"

@@ -51,6 +51,8 @@ def test_only_what_needs_it_is_sliced(spark):
     assert not is_sliced(OTHER_ROWS)
     assert not is_sliced(HEAVY_ROWS["many timestamps"], max_rank=720)
     assert is_sliced(HEAVY_ROWS["copies of one row"], max_rank=1)
+    a_day_of_newer_points = hourly_rows("heavy", [1.0] * 24, last=hours_ago(-24))
+    assert not is_sliced(HEAVY_ROWS["copies of one row"] + a_day_of_newer_points, max_rank=1)
 
 
 def test_a_salted_join_spreads_the_heavy_name_and_loses_nothing(spark):
