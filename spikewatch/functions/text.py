@@ -1,10 +1,7 @@
-"""Text, mostly the pieces of an alert message. All rounding is half to even."""
+"""The pieces of an alert message. All rounding is half to even."""
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -54,11 +51,6 @@ def percent(share: Column) -> Column:
     return (hundredths(share) / 100 * 100).cast("int")
 
 
-def text_array(texts: Iterable[str]) -> Column:
-    """A constant array of strings, handed to Spark as one value rather than one call for each."""
-    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
-
-
 def spaces(count: Column) -> Column:
     return F.repeat(F.lit(" "), count)
 

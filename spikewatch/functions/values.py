@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import sys
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +12,11 @@ from pyspark.sql import functions as F
 from spikewatch.schemas import quoted
 
 
+def constant_array(values: Iterable[str | bool], kind: str = "string") -> Column:
+    """An array literal, handed to Spark as one value rather than in one call for each element."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{kind}>")
+
+
 def present(*names: str) -> Column:
     """True where none of the named columns is null."""
     return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names))

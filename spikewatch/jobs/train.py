@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from spikewatch.errors import SettingsError
@@ -38,8 +38,11 @@ def publish_models(
 ) -> DataFrame:
     """As ``train``, for features that are already built."""
     fitted = (fit_models(features, batches, instant(run_time), seed) for features in sets)
-    version = warehouse.models.publish(reduce(DataFrame.unionByName, fitted))
-    log.info("published model version %d", version)
+    totals = Observation()
+    sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("n_train", "fit_seconds"))
+    models = reduce(DataFrame.unionByName, fitted).observe(totals, F.count("*").alias("models"), *sums)
+    version = warehouse.models.publish(models)
+    log.info("published %(models)d models, fitted on %(n_train)d rows in %(fit_seconds).1f task seconds", totals.get)
     return warehouse.models.read(version)
 
 

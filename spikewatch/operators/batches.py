@@ -10,8 +10,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spikewatch.functions.text import text_array
 from spikewatch.functions.times import days_before, instant
+from spikewatch.functions.values import constant_array
 from spikewatch.schemas import BATCH, NAME, TIMESTAMP
 from spikewatch.settings import BatchSettings, Stage
 
@@ -27,7 +27,7 @@ def batch_names(batches: Batches) -> list[str]:
 
 def batch_rows(spark: SparkSession, batches: Batches) -> DataFrame:
     """One row for each batch, holding its name."""
-    return spark.range(0, 1, 1, 1).select(F.explode(text_array(batch_names(batches))).alias(BATCH))
+    return spark.range(0, 1, 1, 1).select(F.explode(constant_array(batch_names(batches))).alias(BATCH))
 
 
 def setting(

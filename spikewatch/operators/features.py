@@ -5,17 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
-from functools import reduce
-from itertools import groupby
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spikewatch.errors import SchemaError
-from spikewatch.functions.text import text_array
 from spikewatch.functions.times import HOUR, instant, utc_date, utc_hour, whole_steps
-from spikewatch.functions.values import finite, present
+from spikewatch.functions.values import constant_array, finite, present
 from spikewatch.operators.batches import Batches, in_lookback, largest, setting
 from spikewatch.operators.series import order_series
 from spikewatch.operators.skew import Salting, part_rows
@@ -80,7 +76,7 @@ class FeatureSet:
 
     def by_name(self) -> Column:
         """The same features as a map from name to value."""
-        return F.map_from_arrays(text_array(self.expressions), self.vector())
+        return F.map_from_arrays(constant_array(self.expressions), self.vector())
 
     def offsets(self) -> dict[str, dict[str, int]]:
         """For each batch, its features in order and where they stand in ``vector``."""
@@ -144,8 +140,7 @@ def features_as_of(
     rows = series.rows.withColumns({**earlier, "position": series.position})
     rows = rows.withColumns({"_rank": series.rank, "_newest": series.newest})
 
-    n_lags = setting(batches, lambda batch: batch.preprocess_n_lags)
-    has_lags = reduce(and_, ((n_lags < lag) | present(values[lag], values[lag + 1]) for lag in lags))
+    has_lags = setting(batches, lambda batch: batch.preprocess_n_lags, lambda n_lags: present(*values[: n_lags + 2]))
     is_recent = F.col("_rank") <= setting(batches, lambda batch: batch.limits(stage).max_n)
     is_fresh = whole_steps("_newest", now, HOUR) <= setting(batches, lambda batch: batch.limits(stage).max_idle_hours)
     rows = rows.where(series.is_own & has_lags & is_recent & is_fresh).select(
@@ -165,13 +160,11 @@ def features_as_of(
 
 
 def feature_arrays(features: FeatureSet, batches: Batches) -> DataFrame:
-    """Points with a ``features`` array that holds exactly what the point's batch uses, in order."""
+    """Points with a ``features`` array that holds exactly the built-in features of the point's batch, in order."""
 
-    def gathered(offsets: tuple[int, ...]) -> Column:
-        stretches = [list(run) for _, run in groupby(enumerate(offsets), lambda pair: pair[1] - pair[0])]
-        return F.concat(*(F.slice("features", run[0][1] + 1, len(run)) for run in stretches))
+    def mask(own: tuple[str, ...]) -> Column:
+        return constant_array((name in own for name in features.expressions), "boolean")
 
-    offsets = features.offsets()
-    own = setting(batches, lambda batch: tuple(offsets.get(batch.metric_batch_name, {"": 0}).values()), gathered)
-    rows = features.rows.withColumn("features", features.vector())
-    return rows.select(TIMESTAMP, BATCH, NAME, VALUE, own.alias("features"))
+    is_used = setting(batches, feature_names, mask)
+    used = F.array_compact(F.zip_with(is_used, features.vector(), lambda keep, value: F.when(keep, value)))
+    return features.rows.select(TIMESTAMP, BATCH, NAME, VALUE, used.alias("features"))

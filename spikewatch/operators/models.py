@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spikewatch.functions.text import text_array
+from spikewatch.functions.values import constant_array
 from spikewatch.operators.batches import Batches, rows_by_series, setting
 from spikewatch.operators.features import FeatureSet
 from spikewatch.operators.model_layouts import open_nodes, read_forest
@@ -52,7 +52,7 @@ def model_catalog(models: DataFrame) -> DataFrame:
 
 def model_fit(features: FeatureSet, models: DataFrame, batches: Batches) -> DataFrame:
     """For each series: its ``n_rows``, its current ``model_id``, and the ``reason`` if it cannot be scored."""
-    built = setting(batches, lambda batch: features.names.get(batch.metric_batch_name, ()), text_array)
+    built = setting(batches, lambda batch: features.names.get(batch.metric_batch_name, ()), constant_array)
     fits = F.size(F.array_except("feature_names", built)) == 0
     return (
         rows_by_series(features.rows)

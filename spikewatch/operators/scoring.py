@@ -2,14 +2,13 @@
 
 Models are far too large to broadcast or to join onto rows. Instead models and rows are shuffled
 together and sorted so that a metric's models come just before its rows, the current one last. A task
-then streams through them, holding one model and one Arrow batch at a time.
+then streams through them, holding one model and one batch of input at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
-from functools import partial
-from itertools import pairwise
+from itertools import batched, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +28,8 @@ from spikewatch.session import task_count
 _MODEL_VALUES = ("model_id", "sample_size", "score_min", "score_max", "packed_nodes")
 _MODEL_LISTS = ("feature_names", "nodes")
 _MEASURES = ("mean_path_length", "raw_score", "score_min", "score_max")
+# About 100 MB of scored rows at Spark's default batch size.
+_BATCHES_PER_BURST = 64
 
 
 def try_scoring(features: FeatureSet, models: DataFrame, on: Sequence[str] = (NAME,)) -> DataFrame:
@@ -46,7 +47,7 @@ def try_scoring(features: FeatureSet, models: DataFrame, on: Sequence[str] = (NA
         *(f"_model.{name}" for name in _MODEL_VALUES),
         *(F.coalesce(f"_model.{name}", F.array()).alias(name) for name in _MODEL_LISTS),
     )
-    owner = [*on, *salting.columns]
+    owner, offsets = [*on, *salting.columns], features.offsets()
     output = dict(rows.dtypes) | {"model_id": "bigint"} | dict.fromkeys(_MEASURES, "double")
     scored = (
         salting.scatter(rows)
@@ -54,7 +55,7 @@ def try_scoring(features: FeatureSet, models: DataFrame, on: Sequence[str] = (NA
         .repartition(task_count(rows.sparkSession), *owner)
         .sortWithinPartitions(*owner, F.asc_nulls_first(BATCH), "_recency")
         .select(*rows.columns, model.alias("_model"), features.vector().alias("_vector"))
-        .mapInArrow(partial(_score_stream, on=on, offsets=features.offsets()), ddl(output))
+        .mapInArrow(lambda batches: _in_bursts(_score_stream(batches, on, offsets)), ddl(output))
     )
     return with_probabilities(scored)
 
@@ -113,7 +114,7 @@ def _score_stream(
 ) -> Iterator[pa.RecordBatch]:
     """Score sorted input, in which a row without a batch name is a model."""
     model = model_key = forest = None
-    for batch in batches:
+    for batch in filter(len, batches):
         vectors = as_matrix(batch["_vector"])
         model_ids, measures = np.full(len(batch), None), np.full((len(_MEASURES), len(batch)), np.nan)
         for start, stop, (*key, batch_name) in _runs(batch.select([*on, BATCH])):
@@ -131,6 +132,11 @@ def _score_stream(
         yield scored.filter(batch[BATCH].is_valid())
 
 
+def _in_bursts(results: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hold results back, so that the socket to the JVM is seldom full both ways at once, which can stall it."""
+    return chain.from_iterable(batched(results, _BATCHES_PER_BURST))
+
+
 def _measure(model: pa.StructScalar, forest: Forest, matrix: np.ndarray) -> Sequence[np.ndarray]:
     paths = forest.mean_path_lengths(matrix)
     return np.broadcast_arrays(paths, forest.raw_scores(paths), model["score_min"].as_py(), model["score_max"].as_py())

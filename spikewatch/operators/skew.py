@@ -19,7 +19,7 @@ from spikewatch.schemas import NAME
 from spikewatch.session import task_count
 
 # The session setting for how many rows of one metric a task should get, and its default.
-PART_ROWS_SETTING = "spikewatch.partRows"
+PART_ROWS_SETTING = "spark.spikewatch.partRows"
 DEFAULT_PART_ROWS = 100_000
 # Probe rows that stand for one part. With this many, part sizes vary by about a fifth.
 PROBES_PER_PART = 32

@@ -7,11 +7,16 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Points compress to a few bytes each, so by Spark's default of 1 MB a task, mid-sized jobs leave cores idle.
-USE_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}
+# Applied to every write, and to the whole of a session built here.
+EXECUTION_SETTINGS = {
+    # Points compress to a few bytes each, so by Spark's default of 1 MB a task, mid-sized jobs leave cores idle.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
+    # Dozens of features can fuse into a method longer than this, which the JVM would never compile.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
 
 _SESSION_DEFAULTS = {
-    **USE_ALL_CORES,
+    **EXECUTION_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from spikewatch.errors import SettingsError
-from spikewatch.session import USE_ALL_CORES, overriding
+from spikewatch.session import EXECUTION_SETTINGS, overriding
 from spikewatch.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Spark's default timestamp encoding has no statistics, so time filters could not skip row groups.
-WRITE_SETTINGS = {**USE_ALL_CORES, "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+WRITE_SETTINGS = {**EXECUTION_SETTINGS, "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 _until_exit = ExitStack()
 atexit.register(_until_exit.close)

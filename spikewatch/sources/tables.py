@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from spikewatch.errors import SettingsError, WriteRefused
-from spikewatch.functions.text import text_array
 from spikewatch.functions.times import instant, utc_date
+from spikewatch.functions.values import constant_array
 from spikewatch.schemas import BATCH, DATE, NAME, TIMESTAMP, Schema, ddl, quoted, require_types
 from spikewatch.session import overriding, task_count
 from spikewatch.sources import files
@@ -59,7 +59,7 @@ class Table:
             return self.spark.read.schema(ddl(columns)).parquet(self.path)
 
     def read_partitions(self, partitions: Collection[Any]) -> DataFrame:
-        listed = text_array(map(str, partitions))
+        listed = constant_array(map(str, partitions))
         return self.read_all().where(F.array_contains(listed, _as_text(F.col(self.partition))))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
