@@ -129,6 +129,8 @@ def _many_tie(rows: DataFrame, keys: tuple[str, ...], n_timestamps: int) -> bool
     The probe is so thin that it all but never hits a timestamp twice unless hundreds of rows share it.
     """
     probes, per_part = probe(rows.select(*keys, TIMESTAMP), part_rows(rows.sparkSession))
+    if len(probes.select().take(2 * per_part)) < 2 * per_part:
+        return False
     hits = probes.groupBy(*keys, TIMESTAMP).count()
     newest = first_of_each(hits, keys, [F.desc(TIMESTAMP)], F.row_number(), n_timestamps)
     totals = newest.groupBy(*keys).agg(F.sum("count").alias("hits"), F.count("*").alias("timestamps"))

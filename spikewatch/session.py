@@ -22,8 +22,11 @@ _SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # Recording the Python call site of every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Let the stages of a cycle, and the micro-batches of a stream, reuse each other's generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -36,9 +39,10 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 @contextmanager
 def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then put back what was there."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
+    current = {key: spark.conf.get(key, None) for key in settings}
+    before = {key: value for key, value in current.items() if value != settings[key]}
+    for key in before:
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:

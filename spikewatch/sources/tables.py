@@ -185,6 +185,21 @@ class BatchTable(Table):
         return super().read_all().fillna({BATCH: ""})
 
 
+@dataclass(frozen=True)
+class MetricTable(Table):
+    """A table partitioned by a hash of the metric name, for rows that belong to no day."""
+
+    partition: ClassVar[str] = "name_bucket"
+
+    n_buckets: int = 16
+
+    def partition_value(self) -> Column:
+        return F.pmod(F.hash(NAME), F.lit(self.n_buckets))
+
+    def _stored_columns(self) -> Schema:
+        return {**self.schema, self.partition: "int"}
+
+
 def _as_text(partition: Column) -> Column:
     """A partition value as text. Null and the empty string share a folder, so both read as empty."""
     return F.coalesce(partition.cast("string"), F.lit(""))

@@ -13,7 +13,7 @@ from spikewatch.functions.times import instant
 from spikewatch.schemas import ALERT_ROWS, BATCH, FEED, MESSAGES, NAME, POINTS, SCORED_POINTS, SCORES, Schema
 from spikewatch.sources import scratch
 from spikewatch.sources.model_store import ModelStore
-from spikewatch.sources.tables import BatchTable, DayTable
+from spikewatch.sources.tables import BatchTable, DayTable, MetricTable
 
 log = logging.getLogger(__name__)
 
@@ -57,7 +57,7 @@ class Warehouse:
         self.notifications = by_day(
             "notifications", {**_MESSAGES, "is_new": "boolean", "delivery": "int"}, time_column="metric_timestamp_max"
         )
-        self.newest_points = BatchTable(spark, f"{root}/newest_points", _NEWEST)
+        self.newest_points = MetricTable(spark, f"{root}/newest_points", _NEWEST)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
