@@ -63,9 +63,8 @@ class Cycle:
         train_all(self._points(Stage.TRAIN), self.warehouse, self.batches, self.run_time, self.seed)
 
     def _score(self) -> None:
-        points = self._points(Stage.SCORE)
-        models = self.warehouse.models.read_for(points) if self.models is None else self.models
-        score(points, models, self.warehouse, self.batches, self.run_time)
+        models = self.warehouse.models if self.models is None else self.models
+        score(self._points(Stage.SCORE), models, self.warehouse, self.batches, self.run_time)
 
     def _alert(self) -> None:
         scores = self.warehouse.scores.read(lookback_start(self.batches, Stage.ALERT, self.run_time))

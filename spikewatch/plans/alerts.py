@@ -1,4 +1,4 @@
-"""Alerting on stored scores, and reviewing how the alert rule behaves."""
+"""Alerting on stored scores, and studying how the alert rule behaves."""
 
 from __future__ import annotations
 

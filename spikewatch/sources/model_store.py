@@ -52,14 +52,14 @@ class ModelStore:
         models = self.spark.read.schema(ddl(MODELS)).parquet(self.path)
         return models if version is None else models.where(F.col("version") == version)
 
-    def read_for(self, points: DataFrame) -> DataFrame:
-        """Only the versions that hold the current model of a metric in ``points``.
+    def read_for(self, rows: DataFrame) -> DataFrame:
+        """Only the versions that hold the current model of a metric in ``rows``.
 
-        So the cost of scoring grows neither with the number of past training runs nor with other batches.
+        Scoring then reads only the names, not the trees, of past training runs and of other batches.
         """
         models = self.read()
         if len(self.versions()) < 2:
             return models
         newest = models.groupBy(NAME).agg(F.max("version").alias("version"))
-        needed = newest.join(points.select(NAME).distinct(), NAME).select("version").distinct()
+        needed = newest.join(rows.select(NAME).distinct(), NAME).select("version").distinct()
         return models.where(F.col("version").isin([version for (version,) in needed.collect()]))

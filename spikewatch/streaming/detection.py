@@ -37,7 +37,9 @@ def stream_detection(
 
     Periods that have not ended by the clock are stored but not judged. New models take over for the
     points scored after them; a score stays as it is unless late events change the point's features.
+    With ``fail_on_alert``, the first alert stops the stream.
     """
+    # Every point that an alert can show or smooth over is kept scored, however many arrive at once.
     batch = replace(batch, score_max_n=batch.alert_max_n + batch.alert_smooth_n)
 
     def store(changed: DataFrame, _: int) -> None:
@@ -67,5 +69,5 @@ def _score_what_changed(points: DataFrame, warehouse: Warehouse, batch: BatchSet
     stored = warehouse.live_scores.read(lookback_start([batch], Stage.SCORE, now))
     rows = features.rows.withColumn("feature_hash", F.xxhash64(features.vector()))
     changed = rows.join(stored, [*POINT_KEY, "feature_hash"], "left_anti")
-    scored = score_rows(features.with_rows(changed), warehouse.models.read_for(points))
+    scored = score_rows(features.with_rows(changed), warehouse.models.read_for(features.rows))
     warehouse.live_scores.merge(materialize(scored), POINT_KEY)

@@ -75,7 +75,7 @@ def crash_on_write(table: Table, after: bool = False) -> Iterator[None]:
 
 def run_sql(folder: str, sql: str, **tables: pa.Table) -> pa.Table:
     """Run DuckDB SQL over the tables of a folder, with ``tables`` added or put in their place."""
-    with duckdb.connect(config={"threads": 2}) as connection:
+    with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for path in Path(folder).glob("*.parquet"):
             if path.stem not in tables:

@@ -46,3 +46,12 @@ def test_a_backfill_mixes_built_in_and_custom_batches_and_sees_no_future(spark,
     Cycle(warehouse, batches, hours_ago(2), hide_future=True).run(["train", "score"])
     scored = [("built in", hours_ago(2)), ("own", hours_ago(3)), ("own", hours_ago(2))]
     assert tuples(warehouse.scores.read_all(), NAME, TIMESTAMP) == scored
+
+
+def test_a_metric_that_a_feature_query_derives_finds_its_model_after_retraining(spark, warehouse):
+    derived = "SELECT metric_timestamp, 'derived' AS metric_name, metric_value, 1 AS x_one FROM metric_points"
+    warehouse.metrics.write(points_frame(spark, hourly_rows("m", [1.0])))
+    cycle = Cycle(warehouse, [BatchSettings("b", feature_query=derived)], NOW)
+    cycle.run(["train"])
+    cycle.run(["train", "score"])
+    assert tuples(warehouse.scores.read_all(), NAME) == [("derived",)]
