@@ -6,6 +6,7 @@ from spikewatch.cli import main
 from spikewatch.jobs.cycle import Cycle
 from spikewatch.schemas import BATCH, NAME, TIMESTAMP
 from spikewatch.settings import BatchSettings
+from spikewatch.sources.inputs import read_tables, table_path
 from tests.helpers import NOW, hourly_rows, hours_ago, points_frame, tuples
 
 EXAMPLE_SETTINGS = str(Path(__file__).parents[1] / "examples" / "settings")
@@ -31,6 +32,16 @@ def test_the_command_line_reports_a_refusal(warehouse, capsys):
     assert "absent" in capsys.readouterr().err
 
 
+def test_the_command_line_ends_with_an_error_that_names_the_failed_batch(spark, warehouse, awkward_tables, capsys):
+    points, scores = read_tables(spark, awkward_tables, "metric_points", "metric_scores")
+    warehouse.metrics.write(points)
+    warehouse.scores.write(scores)
+    settings = ["--settings-table", table_path(awkward_tables, "batch_configs"), "--run-time", NOW.isoformat()]
+    assert main(["--warehouse", warehouse.root, *settings, "--stages", "alert", "notify"]) == 1
+    assert "set to fail: strict\n" in capsys.readouterr().err
+    assert {("strict",), ("ops_hourly",)} <= set(tuples(warehouse.messages.read_all(), BATCH))
+
+
 def test_a_cycle_with_nothing_to_do_succeeds(warehouse):
     Cycle(warehouse, [BatchSettings("b", fail_on_alert=True)], NOW).run()
     Cycle(warehouse, [], NOW).run()

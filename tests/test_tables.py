@@ -2,6 +2,7 @@
 
 from datetime import date
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -122,3 +123,9 @@ def test_scratch_lies_in_the_checkpoint_folder_and_a_scope_removes_only_its_own(
         assert len(set(shared.iterdir()) - before) == 1
     assert set(shared.iterdir()) == before
     assert outer.count() == 3
+
+
+def test_a_cluster_without_a_shared_folder_is_refused_rather_than_given_a_local_one():
+    context = mock.Mock(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(SettingsError, match=scratch.CHECKPOINT_SETTING):
+        scratch.new_folder(mock.Mock(sparkContext=context, conf={}), "rows")
