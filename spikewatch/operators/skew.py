@@ -8,7 +8,7 @@ among tasks: every row is processed, and results are the same whatever the probe
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -27,10 +27,14 @@ PROBES_PER_PART = 32
 # holds less than 1/MAX_HEAVY of the rows; with more rows than MAX_PARTS take, the parts grow instead.
 MAX_HEAVY = 8_192
 MAX_PARTS = 32_768
+# The most rows, of a few fixed-width columns each, that ``broadcast_if_few`` sends to every executor.
+MAX_BROADCAST_ROWS = 500_000
 
 PART = "_part"
 PLACE = "_place"
 
+Expansion = Callable[[DataFrame], DataFrame]
+
 
 def part_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(PART_ROWS_SETTING, str(DEFAULT_PART_ROWS)))
@@ -42,6 +46,11 @@ def probe(rows: DataFrame, rows_per_part: int) -> tuple[DataFrame, int]:
     return rows.sample(per_part / rows_per_part, seed=0), per_part
 
 
+def broadcast_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Mark narrow rows for broadcast if there are few enough; a join with more of them shuffles."""
+    return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else rows
+
+
 def first_of_each(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], rank: Column, n: int
 ) -> DataFrame:
@@ -75,10 +84,13 @@ class HeavyKeys:
     rows_per_part: int
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str]) -> HeavyKeys | None:
-        wanted = part_rows(rows.sparkSession)
-        probes, per_part = probe(rows.select(*keys), wanted)
-        counts = probes.groupBy(*keys).count().where(f"count >= {2 * per_part}")
+    def find(
+        cls, rows: DataFrame, keys: Sequence[str], expand: Expansion | None = None, rows_per_part: int | None = None
+    ) -> HeavyKeys | None:
+        """The heavy keys of ``rows``, or of what ``expand`` makes of each row; only the probe is expanded."""
+        wanted = rows_per_part or part_rows(rows.sparkSession)
+        probes, per_part = probe(rows, wanted)
+        counts = (expand(probes) if expand else probes).groupBy(*keys).count().where(f"count >= {2 * per_part}")
         heavy = counts.orderBy(F.desc("count")).limit(MAX_HEAVY).toArrow()
         if not heavy.num_rows:
             return None
@@ -87,24 +99,27 @@ class HeavyKeys:
         n_parts = pa.array([max(1, int(size / rows_per_part)) for size in sizes], pa.int32())
         return cls(heavy.drop_columns("count").append_column("n_parts", n_parts), rows_per_part)
 
-    def salting(self, spark: SparkSession) -> Salting:
-        by_name = self.keys.group_by(NAME).aggregate([("n_parts", "max")]).rename_columns({"n_parts_max": "n_parts"})
-        return Salting(spark.createDataFrame(by_name))
+    def salting(self, spark: SparkSession, key: str = NAME) -> Salting:
+        by_key = self.keys.group_by(key).aggregate([("n_parts", "max")]).rename_columns({"n_parts_max": "n_parts"})
+        return Salting(spark.createDataFrame(by_key), key)
 
 
 @dataclass(frozen=True)
 class Salting:
-    """Splits heavy metrics into parts for work that needs no order, such as joins and scoring.
+    """Splits heavy values of a key, the metric name by default, into parts for work that needs no order.
 
-    ``parts`` has the ``n_parts`` of at most MAX_HEAVY names; every other metric is one part.
+    ``parts`` has the ``n_parts`` of at most MAX_HEAVY values; every other value is one part.
     """
 
     parts: DataFrame | None = None
+    key: str = NAME
 
     @classmethod
-    def of(cls, rows: DataFrame) -> Salting:
-        heavy = HeavyKeys.find(rows, [NAME])
-        return heavy.salting(rows.sparkSession) if heavy else cls()
+    def of(
+        cls, rows: DataFrame, key: str = NAME, expand: Expansion | None = None, rows_per_part: int | None = None
+    ) -> Salting:
+        heavy = HeavyKeys.find(rows, [key], expand, rows_per_part)
+        return heavy.salting(rows.sparkSession, key) if heavy else cls(key=key)
 
     @property
     def is_needed(self) -> bool:
@@ -112,22 +127,22 @@ class Salting:
 
     @property
     def columns(self) -> list[str]:
-        """What ``scatter`` and ``replicate`` add, and so what to join or partition on beside the name."""
+        """What ``scatter`` and ``replicate`` add, and so what to join or partition on beside the key."""
         return [PART] if self.is_needed else []
 
     def scatter(self, rows: DataFrame) -> DataFrame:
-        """Put each row in one part of its metric. The choice follows from the row, so retries agree."""
+        """Put each row in one part of its key. The choice follows from the row, so retries agree."""
         return self._with_part(rows, F.expr("CAST(pmod(xxhash64(*), coalesce(n_parts, 1)) AS INT)"))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
-        """Copy each row into every part of its metric."""
+        """Copy each row into every part of its key."""
         return self._with_part(rows, F.expr("explode(sequence(0, coalesce(n_parts, 1) - 1))"))
 
     def join(self, many: DataFrame, few: DataFrame, how: str = "inner") -> DataFrame:
-        """Join on metric name, where ``few`` has only a few rows for any name."""
-        return self.scatter(many).join(self.replicate(few), [NAME, *self.columns], how).drop(PART)
+        """Join on the key, where ``few`` has only a few rows for any value of it."""
+        return self.scatter(many).join(self.replicate(few), [self.key, *self.columns], how).drop(PART)
 
     def _with_part(self, rows: DataFrame, part: Column) -> DataFrame:
         if not self.is_needed:
             return rows
-        return rows.join(F.broadcast(self.parts), NAME, "left").withColumn(PART, part).drop("n_parts")
+        return rows.join(F.broadcast(self.parts), self.key, "left").withColumn(PART, part).drop("n_parts")
