@@ -21,7 +21,7 @@ from spikewatch.sources.warehouse import Warehouse
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Return 0 on success, and 1 if a job refused its input or a batch failed on an alert."""
+    """Return 0 on success, and 1 if a job refused its input or a batch failed."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("spikewatch").setLevel(logging.INFO)
@@ -34,6 +34,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             sources={name: spark.read.parquet(path) for name, path in arguments.source},
             hide_future=arguments.hide_future,
             seed=arguments.seed,
+            keep_model_versions=arguments.keep_model_versions,
         )
         cycle.run(arguments.stages)
     except SpikewatchError as error:
@@ -67,6 +68,9 @@ def _parser() -> argparse.ArgumentParser:
     )
     parser.add_argument("--hide-future", action="store_true", help="ignore points after the run time, for backfills")
     parser.add_argument("--seed", type=int, default=0, help="seed of the forests")
+    parser.add_argument(
+        "--keep-model-versions", type=int, metavar="N", help="after training, prune all older versions of the models"
+    )
     return parser
 
 

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+import textwrap
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 
 class SpikewatchError(Exception):
@@ -23,14 +23,29 @@ class WriteRefused(SpikewatchError):
     """The destination is not in the state that the write mode asks for. Nothing was changed."""
 
 
-class MissingModels(SpikewatchError):
-    """Some metrics have no model that fits their features. No score was stored."""
+class Failure(NamedTuple):
+    batch_name: str
+    stage: str
+    cause: str
+
+    def __str__(self) -> str:
+        return f"batch {self.batch_name} failed in stage {self.stage}: {textwrap.shorten(self.cause, 300)}"
+
+
+class BatchesFailed(SpikewatchError):
+    """Some batches failed. The work of all others was done and stored first."""
+
+    def __init__(self, failures: Sequence[Failure]):
+        super().__init__("\n".join(map(str, failures)))
+        self.failures = tuple(failures)
+
+
+class MissingModels(BatchesFailed):
+    """Some metrics have no model that fits their features. No score of their batches was stored."""
 
 
-class AlertsFound(SpikewatchError):
-    """Batches that are set to fail on alerts did alert. All messages were stored first."""
+class AlertsFound(BatchesFailed):
+    """Batches that are set to fail on alerts did alert. Their messages were stored too."""
 
-    def __init__(self, failed_batches: Sequence[str], outcomes: DataFrame):
-        super().__init__("alerts in batches that are set to fail: " + ", ".join(failed_batches))
-        self.failed_batches = tuple(failed_batches)
-        self.outcomes = outcomes
+    def __init__(self, batch_names: Iterable[str]):
+        super().__init__([Failure(name, "notify", "it alerts and is set to fail then") for name in sorted(batch_names)])

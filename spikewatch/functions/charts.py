@@ -1,4 +1,4 @@
-"""The chart that goes with an alert, drawn as SVG text: values above, smoothed scores and flags below."""
+"""The chart that goes with an alert, drawn as SVG text: values above, smoothed scores, flags and times below."""
 
 from __future__ import annotations
 
@@ -8,14 +8,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from spikewatch.functions.text import html_escaped
-from spikewatch.schemas import VALUE
+from spikewatch.functions.times import utc_text
+from spikewatch.schemas import TIMESTAMP, VALUE
 
 _LEFT, _WIDTH = 100, 880
 _VALUES_TOP, _VALUES_BOTTOM = 40, 310
 _SCORES_TOP, _SCORES_BOTTOM = 350, 490
+_TIME_LABELS = 5
 
-_SVG = f"""<svg xmlns="http://www.w3.org/2000/svg" viewBox="0 0 1000 500" font-family="sans-serif" font-size="13">
-<rect width="1000" height="500" fill="white"/>
+_SVG = f"""<svg xmlns="http://www.w3.org/2000/svg" viewBox="0 0 1050 525" font-family="sans-serif" font-size="13">
+<rect width="1050" height="525" fill="white"/>
 <text x="{_LEFT}" y="22" font-weight="bold">%s</text>
 <text x="{_LEFT}" y="{_SCORES_TOP - 10}">smoothed anomaly score; dots are flagged, dashes mark the threshold</text>
 <g text-anchor="end" fill="dimgray" transform="translate({_LEFT - 8} 4)">
@@ -25,14 +27,21 @@ _SVG = f"""<svg xmlns="http://www.w3.org/2000/svg" viewBox="0 0 1000 500" font-f
 <path d="M{_LEFT} %.1fh{_WIDTH}" stroke="gray" stroke-dasharray="6 4"/>
 <g fill="none" stroke="steelblue" stroke-width="2"><polyline points="%s"/><polyline points="%s"/></g>
 <g fill="firebrick">%s</g>
+<g id="time-axis" text-anchor="middle" font-size="11" fill="dimgray">%s</g>
 </svg>"""
 _VERTEX = "%.1f,%.1f"
 _DOT = '<circle cx="%.1f" cy="%.1f" r="4"/>'
+_TICK = f'<path d="M%.1f {_SCORES_BOTTOM}v8" stroke="gray"/><text x="%.1f" y="{_SCORES_BOTTOM + 22}">%s</text>'
 
 
 def svg_chart(series: Column, lowest: Column, highest: Column, title: Column, threshold: Column) -> Column:
     """Draw an array of alert rows, oldest first and evenly spaced, whose values span ``lowest`` to ``highest``."""
 
+    last = F.size(series) - 1
+
+    def x(place: Column) -> Column:
+        return _LEFT + place / F.greatest(last, F.lit(1)) * _WIDTH
+
     def value_y(row: Column) -> Column:
         # Halved so that the span between two extreme doubles cannot overflow. A flat series sits in the middle.
         share = F.coalesce(F.try_divide(row[VALUE] / 2 - lowest / 2, highest / 2 - lowest / 2), F.lit(0.5))
@@ -46,13 +55,17 @@ def svg_chart(series: Column, lowest: Column, highest: Column, title: Column, th
 
     def marks(shape: str, y: Callable[[Column], Column]) -> Column:
         def mark(row: Column, i: Column) -> Column:
-            x = _LEFT + i / F.greatest(F.size(series) - 1, F.lit(1)) * _WIDTH
-            return F.when(y(row).isNotNull(), F.format_string(shape, x, y(row)))
+            return F.when(y(row).isNotNull(), F.format_string(shape, x(i), y(row)))
 
         return F.array_join(F.transform(series, mark), " ")
 
-    lines = marks(_VERTEX, value_y), marks(_VERTEX, score_y)
-    return F.format_string(_SVG, html_escaped(title), highest, lowest, _score_y(threshold), *lines, marks(_DOT, flag_y))
+    def tick(place: Column) -> Column:
+        return F.format_string(_TICK, x(place), x(place), utc_text(series[place][TIMESTAMP]))
+
+    labelled = F.array(*(F.round(last * label / (_TIME_LABELS - 1)).cast("int") for label in range(_TIME_LABELS)))
+    axis = F.array_join(F.transform(F.array_distinct(labelled), tick), "")
+    drawn = marks(_VERTEX, value_y), marks(_VERTEX, score_y), marks(_DOT, flag_y), axis
+    return F.format_string(_SVG, html_escaped(title), highest, lowest, _score_y(threshold), *drawn)
 
 
 def _score_y(score: Column) -> Column:

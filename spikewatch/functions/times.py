@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,6 +29,11 @@ def days_before(moment: datetime, days: int) -> datetime:
     return EARLIEST if days > (moment - EARLIEST).days else moment - days * DAY
 
 
+def day_number(day: date | str) -> int:
+    """Days since the epoch. Spark can write years that Python's own dates cannot hold."""
+    return int(np.datetime64(day, "D").astype(np.int64))
+
+
 def floor_moment(moment: datetime, step: timedelta) -> datetime:
     return EPOCH + (as_utc(moment) - EPOCH) // step * step
 

@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spikewatch.errors import AlertsFound
-from spikewatch.functions.times import as_utc, instant
+from spikewatch.functions.times import instant
 from spikewatch.operators.alerting import alert_rows, checked_alert_rows, recent_scored_points
 from spikewatch.operators.batches import Batches, batch_names, batch_rows, counts_by_batch, rows_by_series, setting
 from spikewatch.operators.reports import alert_messages
-from spikewatch.schemas import ALERT_ROWS, BATCH, NAME, TIMESTAMP, VALUE
-from spikewatch.settings import Stage
+from spikewatch.schemas import ALERT_ROWS, BATCH, NAME, TIMESTAMP, VALUE, History
+from spikewatch.settings import BatchSettings, Stage
 from spikewatch.sources.user_query import query_parameters, run_user_query
 from spikewatch.sources.warehouse import Warehouse
 
@@ -44,7 +44,7 @@ def evaluate_alerts(points: DataFrame, scores: DataFrame, batches: Batches, run_
     parts = [by_own_rule(batch) for batch in batches if batch.alert_query]
     built_in = [batch for batch in batches if not batch.alert_query]
     if built_in or not parts:
-        parts.append(alert_rows(recent_scored_points(points, scores, built_in, run_time), built_in, run_time))
+        parts.append(alert_rows(recent_scored_points(points, scores, built_in, run_time), built_in, instant(run_time)))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -52,22 +52,27 @@ def stored_alerts(warehouse: Warehouse, batches: Batches) -> DataFrame:
     return warehouse.alerts.read_partitions(batch_names(batches)).select(*ALERT_ROWS)
 
 
-def notify(warehouse: Warehouse, batches: Batches, run_time: datetime) -> DataFrame:
+def notify(warehouse: Warehouse, batches: Batches, run_time: datetime, history: History | None = None) -> DataFrame:
     """Store and return one message for each metric in the stored alert rows. Nothing is sent.
 
-    Repeating a run replaces its messages. Once all are stored, ``AlertsFound`` is raised if a batch with
-    ``fail_on_alert`` is among those that alert.
+    The query in a message reads the batch's own tables, or else ``history``. Repeating a run replaces its
+    messages. Once all are stored, ``AlertsFound`` is raised if a batch with ``fail_on_alert`` has any.
     """
     this_run = batch_rows(warehouse.spark, batches).withColumn("run_time", instant(run_time))
-    messages = alert_messages(stored_alerts(warehouse, batches), batches, run_time)
-    stamped = messages.withColumn("run_time", instant(run_time))
-    count = warehouse.messages.replace_rows(stamped, this_run, [as_utc(run_time).date()])
+    history_of = warehouse.history_of if history is None else lambda _: history
+    messages = alert_messages(stored_alerts(warehouse, batches), batches, run_time, history_of)
+    count = warehouse.messages.replace_rows(messages.withColumn("run_time", instant(run_time)), this_run)
     log.info("stored %d messages", count)
-    if count and any(batch.fail_on_alert for batch in batches):
-        outcomes = alert_outcomes(warehouse, batches)
-        if failed := sorted(row[BATCH] for row in outcomes.where("outcome = 'failed'").collect()):
-            raise AlertsFound(failed, outcomes)
-    return warehouse.messages.read(run_time, run_time).where(F.col(BATCH).isin(batch_names(batches)))
+    stored = warehouse.messages.read(run_time, run_time, batch_names(batches))
+    fail_on_alerts(stored, batches)
+    return stored
+
+
+def fail_on_alerts(messages: DataFrame, batches: Batches) -> None:
+    """Raise ``AlertsFound`` if there is a message for a batch with ``fail_on_alert``."""
+    if strict := batch_names([batch for batch in batches if batch.fail_on_alert]):
+        if alerting := messages.where(F.col(BATCH).isin(strict)).select(BATCH).distinct().collect():
+            raise AlertsFound(name for (name,) in alerting)
 
 
 def alert_outcomes(warehouse: Warehouse, batches: Batches) -> DataFrame:

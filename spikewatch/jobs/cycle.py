@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -9,17 +10,20 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spikewatch.errors import BatchesFailed, Failure
 from spikewatch.functions.times import instant
 from spikewatch.jobs.alert import alert, notify
 from spikewatch.jobs.ingest import ingest_query
 from spikewatch.jobs.score import score
 from spikewatch.jobs.train import train_all
-from spikewatch.operators.batches import Batches, lookback_start
-from spikewatch.schemas import TIMESTAMP
+from spikewatch.operators.batches import Batches, batch_names, by_destination, lookback_start
+from spikewatch.schemas import BATCH, TIMESTAMP
 from spikewatch.settings import Stage
 from spikewatch.sources import scratch
 from spikewatch.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Cycle:
@@ -28,7 +32,7 @@ class Cycle:
     Stages meet only through stored tables, so each can run on its own schedule. ``sources`` are the
     tables that metric queries read. ``points`` and ``models`` replace the warehouse's own where the
     history or the models are kept elsewhere. ``hide_future`` ignores points after the run time, as a
-    backfill should.
+    backfill should. With ``keep_model_versions``, training ends by pruning the model store.
     """
 
     warehouse: Warehouse
@@ -39,9 +43,33 @@ class Cycle:
     models: DataFrame | None = None
     hide_future: bool = False
     seed: int = 0
+    keep_model_versions: int | None = None
 
     def run(self, stages: Iterable[Stage | str] = Stage) -> None:
-        """Run the given stages, or all, in their natural order."""
+        """Run the given stages, or all, in their natural order.
+
+        A stage that fails for a batch stores nothing of that batch and stops nothing else, except that
+        a batch whose alerting failed sends no messages from its outdated alert rows. Each failure goes to
+        the ``failures`` table, and after the last stage ``BatchesFailed`` names them all.
+        """
+        chosen, failures = set(map(Stage, stages)), []
+        for stage in filter(chosen.__contains__, Stage):
+            outdated = {failure.batch_name for failure in failures if failure.stage == Stage.ALERT}
+            batches = [batch for batch in self.batches if batch.metric_batch_name not in outdated]
+            if stage is Stage.INGEST:
+                groups = [[batch] for batch in batches if batch.metric_query]
+            else:
+                groups = by_destination(batches).values()
+            if failed := [failure for group in groups for failure in self._attempt(stage, group)]:
+                self._record(failed)
+                failures += failed
+            if stage is Stage.TRAIN and self.keep_model_versions is not None:
+                self.warehouse.models.prune(self.keep_model_versions)
+        if failures:
+            raise BatchesFailed(failures)
+
+    def _attempt(self, stage: Stage, batches: Batches) -> list[Failure]:
+        """Run a stage for all the batches in one plan; if that fails, halve them until the culprits stand alone."""
         steps = {
             Stage.INGEST: self._ingest,
             Stage.TRAIN: self._train,
@@ -49,31 +77,51 @@ class Cycle:
             Stage.ALERT: self._alert,
             Stage.NOTIFY: self._notify,
         }
-        chosen = set(map(Stage, stages))
-        for stage in filter(chosen.__contains__, Stage):
+        try:
             with scratch.scope():
-                steps[stage]()
+                steps[stage](batches)
+            return []
+        except BatchesFailed as error:
+            return list(error.failures)
+        except Exception as error:
+            if len(batches) == 1:
+                return [Failure(batches[0].metric_batch_name, stage.value, f"{type(error).__name__}: {error}")]
+        half = len(batches) // 2
+        return self._attempt(stage, batches[:half]) + self._attempt(stage, batches[half:])
+
+    def _record(self, failures: list[Failure]) -> None:
+        for failure in failures:
+            log.error("%s", failure)
+        rows = self.warehouse.spark.createDataFrame(failures, f"{BATCH} string, stage string, cause string")
+        self.warehouse.failures.write(rows.withColumn("run_time", instant(self.run_time)))
 
-    def _ingest(self) -> None:
-        for batch in self.batches:
-            if batch.metric_query:
-                ingest_query(batch.metric_query, self.sources, self.warehouse, batch, self.run_time)
+    def _ingest(self, batches: Batches) -> None:
+        (batch,) = batches
+        ingest_query(batch.metric_query, self.sources, self.warehouse, batch, self.run_time)
 
-    def _train(self) -> None:
-        train_all(self._points(Stage.TRAIN), self.warehouse, self.batches, self.run_time, self.seed)
+    def _train(self, batches: Batches) -> None:
+        train_all(self._points(batches, Stage.TRAIN), self.warehouse, batches, self.run_time, self.seed)
+        refusals = [Failure(batch.metric_batch_name, Stage.TRAIN.value, batch.model_refusal()) for batch in batches]
+        if refused := [failure for failure in refusals if failure.cause]:
+            raise BatchesFailed(refused)
 
-    def _score(self) -> None:
-        models = self.warehouse.models if self.models is None else self.models
-        score(self._points(Stage.SCORE), models, self.warehouse, self.batches, self.run_time)
+    def _score(self, batches: Batches) -> None:
+        models = self.warehouse.models.read() if self.models is None else self.models
+        score(self._points(batches, Stage.SCORE), models, self.warehouse, batches, self.run_time)
 
-    def _alert(self) -> None:
-        scores = self.warehouse.scores.read(lookback_start(self.batches, Stage.ALERT, self.run_time))
-        alert(self._points(Stage.ALERT), scores, self.warehouse, self.batches, self.run_time)
+    def _alert(self, batches: Batches) -> None:
+        since = lookback_start(batches, Stage.ALERT, self.run_time)
+        scores = self.warehouse.at(batches[0].destination).scores.read(since)
+        alert(self._points(batches, Stage.ALERT), scores, self.warehouse, batches, self.run_time)
 
-    def _notify(self) -> None:
-        notify(self.warehouse, self.batches, self.run_time)
+    def _notify(self, batches: Batches) -> None:
+        notify(self.warehouse, batches, self.run_time)
 
-    def _points(self, stage: Stage) -> DataFrame:
-        since = lookback_start(self.batches, stage, self.run_time)
-        points = self.warehouse.metrics.read(since) if self.points is None else self.points
+    def _points(self, batches: Batches, stage: Stage) -> DataFrame:
+        points = self.points
+        if points is None:
+            # A user's query may look at other batches too.
+            has_query = any(batch.alert_query if stage is Stage.ALERT else batch.feature_query for batch in batches)
+            since, names = lookback_start(batches, stage, self.run_time), None if has_query else batch_names(batches)
+            points = self.warehouse.at(batches[0].destination).metrics.read(since, batch_names=names)
         return points.where(F.col(TIMESTAMP) <= instant(self.run_time)) if self.hide_future else points

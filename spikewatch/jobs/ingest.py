@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
 from collections.abc import Mapping
 from datetime import datetime
 
@@ -10,13 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spikewatch.functions.times import EARLIEST, EPOCH, HOUR, MICROSECOND, as_utc, floor_moment, instant
+from spikewatch.operators.batches import Batches
 from spikewatch.operators.event_metrics import RUN_DELAY, daily_metrics, hourly_metrics, seen_by_scheduled_run
 from spikewatch.operators.points import POINT_KEY, accepted_feed, as_batch, latest_restatements, rejected_feed
-from spikewatch.schemas import BATCH
+from spikewatch.operators.skew import Salting
+from spikewatch.schemas import BATCH, NAME, TIMESTAMP
 from spikewatch.settings import BatchSettings, Stage, UserQuery
 from spikewatch.sources.scratch import materialize
+from spikewatch.sources.tables import DayTable
 from spikewatch.sources.user_query import query_parameters, run_user_query
-from spikewatch.sources.warehouse import Warehouse
+from spikewatch.sources.warehouse import Warehouse, run_id
 
 log = logging.getLogger(__name__)
 
@@ -26,10 +30,7 @@ def ingest(rows: DataFrame, warehouse: Warehouse, batch_name: str, mode: str = "
 
     ``mode`` is one of the table's write modes, or ``merge`` to replace stored points of the same time.
     """
-    points, metrics = as_batch(batch_name, rows), warehouse.metrics
-    count = metrics.merge(materialize(points), POINT_KEY) if mode == "merge" else metrics.write(points, mode)
-    log.info("stored %d points of batch %s", count, batch_name)
-    return count
+    return _store(as_batch(batch_name, rows), warehouse.metrics, mode)
 
 
 def ingest_hourly(events: DataFrame, warehouse: Warehouse, batch_name: str) -> int:
@@ -45,7 +46,27 @@ def ingest_query(
 ) -> int:
     """Run a user's metric query for one run time and store its result as the batch."""
     rows = run_user_query(warehouse.spark, query, sources, run_time, query_parameters(batch, Stage.INGEST, run_time))
-    return ingest(rows, warehouse, batch.metric_batch_name, batch.ingest_mode)
+    points = as_batch(batch.metric_batch_name, rows).select("*", run_id(run_time))
+    return _store(points, warehouse.at(batch.destination).metrics, batch.ingest_mode)
+
+
+def import_history(points: DataFrame, scores: DataFrame, warehouse: Warehouse, batches: Batches) -> None:
+    """Load existing history into the tables that the batches name.
+
+    A metrics table gets the dated points of its batches. A scores table gets each score of their names once.
+    """
+    tables, of_metrics, of_scores = {}, defaultdict(list), defaultdict(list)
+    for batch in batches:
+        home = warehouse.at(batch.destination)
+        for table, names in ((home.metrics, of_metrics), (home.scores, of_scores)):
+            tables[table.path] = table
+            names[table.path].append(batch.metric_batch_name)
+    dated, salting = points.where(F.isnotnull(TIMESTAMP)), Salting.of(scores)
+    for path, names in of_metrics.items():
+        tables[path].write(dated.where(F.col(BATCH).isin(names)))
+    for path, names in of_scores.items():
+        metrics = dated.where(F.col(BATCH).isin(names)).select(NAME).distinct()
+        tables[path].write(salting.join(scores, metrics, "left_semi"))
 
 
 def ingest_feed(feed: DataFrame, warehouse: Warehouse) -> tuple[int, int]:
@@ -60,9 +81,9 @@ def restate(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Let the feed's last value for each point replace what is stored. Returns each key's ``outcome``."""
     metrics, key = warehouse.metrics, list(POINT_KEY)
     changes = materialize(latest_restatements(accepted_feed(feed)))
-    days, changed_keys = metrics.partitions_of(changes), changes.select(*key)
-    updated = materialize(metrics.read_partitions(days).select(*key).intersect(changed_keys))
-    metrics.replace_rows(changes, changed_keys, days)
+    changed_keys = changes.select(*key)
+    updated = materialize(metrics.read_beside(changes).select(*key).intersect(changed_keys))
+    metrics.replace_rows(changes, updated)
     outcomes = changed_keys.join(updated.withColumn("outcome", F.lit("updated")), key, "left")
     return outcomes.fillna({"outcome": "inserted"})
 
@@ -78,6 +99,12 @@ def catch_up_hourly(events: DataFrame, warehouse: Warehouse, batch_name: str, no
     return _run_hours(events.where(F.col("received_ts") < instant(now)), warehouse, batch_name, last_due)
 
 
+def _store(points: DataFrame, table: DayTable, mode: str) -> int:
+    count = table.merge(materialize(points), POINT_KEY) if mode == "merge" else table.write(points, mode)
+    log.info("stored %d points in %s", count, table.path)
+    return count
+
+
 def _run_hours(visible: DataFrame, warehouse: Warehouse, batch_name: str, through: datetime) -> int:
     """Progress has its own table, because a run that saw no events leaves no trace among the points."""
     runs = warehouse.ingest_runs

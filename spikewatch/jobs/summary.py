@@ -1,20 +1,34 @@
-"""How much work a cycle has, for capacity planning and for noticing a batch that has gone quiet."""
+"""How much work a cycle has or did, for capacity planning and for noticing a batch that has gone quiet."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from spikewatch.errors import Failure
 from spikewatch.functions.times import instant
-from spikewatch.jobs.alert import evaluate_alerts
+from spikewatch.jobs.alert import evaluate_alerts, stored_alerts
 from spikewatch.jobs.feature_sets import feature_sets
-from spikewatch.operators.batches import Batches, counts_by_batch, rows_by_series
+from spikewatch.operators.batches import (
+    Batches,
+    batch_names,
+    batch_rows,
+    by_destination,
+    counts_by_batch,
+    rows_by_series,
+)
 from spikewatch.operators.models import model_fit
-from spikewatch.settings import Stage
+from spikewatch.operators.skew import broadcast_if_few
+from spikewatch.schemas import BATCH, NAME
+from spikewatch.settings import Destination, Stage
 from spikewatch.sources.scratch import materialize
-from spikewatch.sources.warehouse import Warehouse
+from spikewatch.sources.tables import DayTable
+from spikewatch.sources.warehouse import Warehouse, run_id
 
 
 def summarize_run(
@@ -34,3 +48,47 @@ def summarize_run(
     summary = materialize(counts_by_batch(warehouse.spark, batches, stages))
     warehouse.run_log.write(summary.withColumn("run_time", instant(run_time)))
     return summary
+
+
+def stage_report(warehouse: Warehouse, batches: Batches, run_time: datetime, failures: Sequence[Failure]) -> DataFrame:
+    """What ingest, scoring and alerting stored for each batch in the cycle that has just run with these failures.
+
+    A row has the ``outcome``, the stored ``n_rows``, their ``n_metrics`` and their ``mean_score``, all read back.
+    """
+    runs = batch_rows(warehouse.spark, batches).select(BATCH, run_id(run_time))
+    # As constants, the ids let the scans skip the files of other runs.
+    run_ids = [run.run_id for run in runs.collect()]
+
+    def of_stage(stage: Stage, rows: DataFrame, score: str) -> DataFrame:
+        failed = F.col(BATCH).isin([failure.batch_name for failure in failures if failure.stage == stage])
+        stored = rows.where(~failed).selectExpr(BATCH, NAME, f"CAST({score} AS DOUBLE) AS score", "true AS is_row")
+        labels = {"stage": F.lit(stage.value), "outcome": F.when(failed, "failed").otherwise("ok")}
+        return stored.unionByName(runs.select(BATCH), allowMissingColumns=True).withColumns(labels)
+
+    def of_this_run(tables: Iterable[DayTable]) -> DataFrame:
+        stored = (table.read_all().drop(BATCH) for table in {table.path: table for table in tables}.values())
+        own = reduce(DataFrame.union, stored).where(F.col("run_id").isin(run_ids))
+        return own.join(broadcast_if_few(runs, len(batches)), "run_id")
+
+    homes = [warehouse.at(destination) for destination in by_destination(batches)] or [warehouse]
+    stages = (
+        of_stage(Stage.INGEST, of_this_run(home.metrics for home in homes), "NULL"),
+        of_stage(Stage.SCORE, of_this_run(home.scores for home in homes), "prob_anomaly"),
+        of_stage(Stage.ALERT, stored_alerts(warehouse, batches), "prob_anomaly_smooth"),
+    )
+    totals = F.count("is_row").alias("n_rows"), F.count_distinct(NAME).alias("n_metrics")
+    stacked = reduce(DataFrame.unionByName, stages)
+    return stacked.groupBy(BATCH, "stage", "outcome").agg(*totals, F.avg("score").alias("mean_score"))
+
+
+def message_sources(warehouse: Warehouse, batches: Batches, run_time: datetime) -> DataFrame:
+    """Each message of a run with the tables that its query reads, and how many rows of its metric they hold."""
+
+    def described(destination: Destination, own: Batches) -> DataFrame:
+        home, messages = warehouse.at(destination), warehouse.messages.read(run_time, run_time, batch_names(own))
+        for name, table in (("n_points", home.metrics), ("n_scores", home.scores)):
+            messages = messages.join(table.read_all().groupBy(NAME).agg(F.count("*").alias(name)), NAME)
+        names = (F.lit(value).alias(setting) for setting, value in destination._asdict().items())
+        return messages.select(BATCH, NAME, *names, "n_points", "n_scores", "subject", "query_text")
+
+    return reduce(DataFrame.union, starmap(described, (by_destination(batches) or {Destination(): []}).items()))

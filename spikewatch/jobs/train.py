@@ -10,7 +10,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from spikewatch.errors import SettingsError
 from spikewatch.functions.times import instant
 from spikewatch.jobs.feature_sets import feature_sets
 from spikewatch.operators.batches import Batches, batch_rows, setting
@@ -50,23 +49,14 @@ def train_all(
     points: DataFrame, warehouse: Warehouse, batches: Batches, run_time: datetime, seed: int = 0
 ) -> DataFrame:
     """As ``train``, but a batch with unusable model settings is only reported, as is a name in two batches."""
-    refused = [batch for batch in batches if refusal(batch)]
-    models = train(points, warehouse, [batch for batch in batches if not refusal(batch)], run_time, seed)
-    refusals = batch_rows(warehouse.spark, refused).select(BATCH, setting(refused, refusal))
+    refused = [batch for batch in batches if batch.model_refusal()]
+    models = train(points, warehouse, [batch for batch in batches if not batch.model_refusal()], run_time, seed)
+    refusals = batch_rows(warehouse.spark, refused).select(BATCH, setting(refused, BatchSettings.model_refusal))
     shared = models.groupBy(NAME).count().where("count > 1").select(NAME, F.lit("trained in more than one batch"))
     warehouse.report("train", run_time, refusals.union(shared))
     return models
 
 
-def refusal(batch: BatchSettings) -> str:
-    """Why the batch cannot be trained; empty if it can."""
-    try:
-        batch.forest_params()
-    except SettingsError as error:
-        return str(error)
-    return ""
-
-
 def export_models(models: DataFrame, destination: ModelStore) -> DataFrame:
     """Publish models to a store in the open layout, and return them as stored."""
     return destination.read(destination.publish(in_open_layout(models)))

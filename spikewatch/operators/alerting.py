@@ -2,30 +2,45 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from spikewatch.functions.times import HOUR, instant, whole_steps
+from spikewatch.functions.times import DAY, HOUR, instant, micros, whole_steps
 from spikewatch.operators.batches import Batches, in_lookback, largest, lookback_start, setting
 from spikewatch.operators.points import keyed_points
-from spikewatch.operators.series import order_series
-from spikewatch.schemas import ALERT_ROWS, BATCH, NAME, SCORED_POINTS, SERIES, TIMESTAMP, require_columns
+from spikewatch.operators.series import OrderedSeries, order_series
+from spikewatch.schemas import ALERT_ROWS, BATCH, NAME, POINTS, SCORED_POINTS, SERIES, TIMESTAMP, VALUE, require_columns
 from spikewatch.settings import Stage
+from spikewatch.sources.scratch import materialize
 
 RANK = "recency_rank"
+AS_OF = "as_of"
 
 
 def scored_points(points: DataFrame, scores: DataFrame) -> DataFrame:
     """Each distinct point that has scores, with their number and mean. Conflicting values stay apart.
 
-    Both sides are reduced before they meet, so repeats never multiply.
+    One aggregate over both tables does the work of a join: repeats merge before its only shuffle, and
+    never multiply.
     """
-    totals = F.count("*").alias("n_scores"), F.avg("prob_anomaly").alias("prob_anomaly")
-    means = scores.groupBy(TIMESTAMP, NAME).agg(*totals)
-    # Both sides grow with the history and compress so well that Spark would take them for small.
-    return keyed_points(points).distinct().join(means.hint("merge"), [TIMESTAMP, NAME]).select(*SCORED_POINTS)
+    return with_mean_scores(points_beside_scores(points, scores))
+
+
+def points_beside_scores(points: DataFrame, scores: DataFrame) -> DataFrame:
+    # Adding zero turns -0.0 into 0.0, which a set would otherwise hold as two values.
+    point = F.struct(BATCH, (F.col(VALUE) + 0.0).alias(VALUE))
+    of_points = keyed_points(points).select(TIMESTAMP, NAME, point.alias("point"))
+    return of_points.unionByName(scores.select(TIMESTAMP, NAME, "prob_anomaly"), allowMissingColumns=True)
+
+
+def with_mean_scores(both: DataFrame) -> DataFrame:
+    """``scored_points`` from the result of ``points_beside_scores``, which may be a stream."""
+    totals = F.count("prob_anomaly").alias("n_scores"), F.avg("prob_anomaly").alias("prob_anomaly")
+    moments = both.groupBy(TIMESTAMP, NAME).agg(F.collect_set("point").alias("points"), *totals)
+    return moments.where("n_scores > 0").select("*", F.inline("points")).select(*SCORED_POINTS)
 
 
 def recent_scored_points(points: DataFrame, scores: DataFrame, batches: Batches, run_time: datetime) -> DataFrame:
@@ -39,21 +54,16 @@ def smoothed_score(series: WindowSpec, smooth_n: int) -> Column:
     return F.avg("prob_anomaly").over(series.orderBy(RANK).rangeBetween(Window.currentRow, smooth_n))
 
 
-def flagged_points(scored: DataFrame, batches: Batches) -> DataFrame:
+def flagged_points(scored: DataFrame, batches: Batches, keys: Sequence[str] = SERIES) -> DataFrame:
     """The newest ``alert_max_n`` ranks of each series with smoothed score and status, before any gate."""
     series = order_series(
         scored,
         look_back=largest(batches, lambda batch: batch.alert_smooth_n),
+        keys=keys,
         max_rank=largest(batches, lambda batch: batch.alert_max_n),
     )
-    smooth = setting(batches, lambda batch: batch.alert_smooth_n, lambda n: smoothed_score(series.window, n))
-    is_high = reaches("prob_anomaly_smooth", setting(batches, lambda batch: batch.alert_status_threshold))
-    return (
-        series.rows.withColumn(RANK, series.rank)
-        .withColumn("prob_anomaly_smooth", smooth)
-        .where(series.is_own & (F.col(RANK) <= setting(batches, lambda batch: batch.alert_max_n)))
-        .withColumn("alert_status", (is_high | setting(batches, lambda batch: batch.debug_alert_always)).cast("int"))
-    )
+    is_kept = F.col(RANK) <= setting(batches, lambda batch: batch.alert_max_n)
+    return _with_status(series, batches).where(series.is_own & is_kept)
 
 
 def reaches(score: str, threshold: Column | float) -> Column:
@@ -65,16 +75,56 @@ def gate_report(flagged: DataFrame, batches: Batches, run_time: datetime) -> Dat
     """For each series of ``flagged_points``, which gates it passes and so whether it is ``alerting``."""
     facts = flagged.groupBy(*SERIES).agg(*(fact.alias(name) for name, fact in _gate_facts(batches).items()))
     verdicts = "flagged_newest", "flagged_any", "is_fresh", "has_enough", "alerting"
-    gated = _with_gates(facts, batches, run_time)
+    gated = _with_gates(facts, batches, instant(run_time))
     return gated.select(*SERIES, "n_observations", "newest_scored", "idle_hours", *verdicts)
 
 
-def alert_rows(scored: DataFrame, batches: Batches, run_time: datetime) -> DataFrame:
-    """The recent history of every alerting series, given the scored points of the lookback."""
-    series = Window.partitionBy(*SERIES)
+def alert_rows(scored: DataFrame, batches: Batches, now: Column, keys: Sequence[str] = SERIES) -> DataFrame:
+    """The recent history of every alerting series, given the scored points of the lookback.
+
+    Further ``keys`` are kept, and ``now`` may depend on them.
+    """
+    series = Window.partitionBy(*keys)
     facts = {name: fact.over(series) for name, fact in _gate_facts(batches).items()}
-    gated = _with_gates(flagged_points(scored, batches).withColumns(facts), batches, run_time)
-    return gated.where("alerting").select(*ALERT_ROWS).dropna()
+    gated = _with_gates(flagged_points(scored, batches, keys).withColumns(facts), batches, now)
+    return gated.where("alerting").select(*ALERT_ROWS | dict.fromkeys(keys)).dropna(subset=list(ALERT_ROWS))
+
+
+def alert_rows_as_of(scored: DataFrame, batches: Batches, is_judged: Column) -> DataFrame:
+    """The ``alert_rows`` of a run at each scored timestamp that ``is_judged``, blind to all later points.
+
+    Rows have that timestamp as AS_OF, and the series' scored one before it as ``previous``. One pass finds
+    the timestamps at which a flag is possible, and only those are given the points that a run would read.
+    """
+    reach = largest(batches, lambda batch: batch.alert_window_last_n + batch.alert_smooth_n)
+    series = order_series(scored, look_back=max(reach, 1))
+    by_rank, rank = series.window.orderBy(RANK), F.col(RANK)
+    lookback = setting(batches, lambda batch: min(batch.alert_max_n_days_ago * micros(DAY), 2**63 - 1))
+
+    def flagged_within(n_ranks: int) -> Column:
+        return F.max("alert_status").over(by_rank.rangeBetween(0, max(n_ranks - 1, 0))) == 1
+
+    def in_lookback_of(newest: str, time: Column | str) -> Column:
+        return F.unix_micros(newest) - F.unix_micros(time) <= lookback
+
+    # Where the lookback ends among the deciding points, a run would smooth over fewer than this pass does.
+    is_cut_short = ~in_lookback_of(TIMESTAMP, F.min(TIMESTAMP).over(by_rank.rangeBetween(0, reach)))
+    may_alert = is_judged & (setting(batches, lambda batch: batch.alert_window_last_n, flagged_within) | is_cut_short)
+    ranked = _with_status(series, batches).withColumn("previous", F.lead(TIMESTAMP).over(by_rank))
+    is_last_of_ties = ~F.col("previous").eqNullSafe(F.col(TIMESTAMP))
+    ranked = ranked.withColumn("may_alert", may_alert & is_last_of_ties).where(series.is_own)
+    ranked = materialize(ranked.select(*POINTS, "prob_anomaly", RANK, "previous", "may_alert"))
+
+    # The ranks that a run reads lie in two blocks of this many, which makes their range an equality to join on.
+    n_read = max(1, largest(batches, lambda batch: batch.alert_max_n + batch.alert_smooth_n))
+    block, own_rank = F.floor(rank / n_read), F.col("own_rank")
+    runs = ranked.where("may_alert").withColumn("block", F.explode(F.array(block, block + 1)))
+    runs = runs.select(*SERIES, "block", "previous", F.col(TIMESTAMP).alias(AS_OF), rank.alias("own_rank"))
+    seen = ranked.drop("previous").withColumn("block", block).join(runs, [*SERIES, "block"])
+    seen = seen.where(rank.between(own_rank, own_rank + n_read - 1) & in_lookback_of(AS_OF, TIMESTAMP))
+    keys = [*SERIES, AS_OF]
+    alerts = alert_rows(seen.select(*POINTS, "prob_anomaly", AS_OF), batches, F.col(AS_OF), keys)
+    return alerts.join(runs.select(*keys, "previous").distinct(), keys)
 
 
 def checked_alert_rows(rows: DataFrame, batch_name: str) -> DataFrame:
@@ -84,6 +134,16 @@ def checked_alert_rows(rows: DataFrame, batch_name: str) -> DataFrame:
     return typed.dropna().withColumn(BATCH, F.lit(batch_name))
 
 
+def _with_status(series: OrderedSeries, batches: Batches) -> DataFrame:
+    smooth = setting(batches, lambda batch: batch.alert_smooth_n, lambda n: smoothed_score(series.window, n))
+    is_high = reaches("prob_anomaly_smooth", setting(batches, lambda batch: batch.alert_status_threshold))
+    return (
+        series.rows.withColumn(RANK, series.rank)
+        .withColumn("prob_anomaly_smooth", smooth)
+        .withColumn("alert_status", (is_high | setting(batches, lambda batch: batch.debug_alert_always)).cast("int"))
+    )
+
+
 def _gate_facts(batches: Batches) -> dict[str, Column]:
     is_flagged = F.col("alert_status") == 1
     in_alert_window = F.col(RANK) <= setting(batches, lambda batch: batch.alert_window_last_n)
@@ -95,8 +155,8 @@ def _gate_facts(batches: Batches) -> dict[str, Column]:
     }
 
 
-def _with_gates(facts: DataFrame, batches: Batches, run_time: datetime) -> DataFrame:
-    idle_hours = whole_steps("newest_scored", instant(run_time), HOUR)
+def _with_gates(facts: DataFrame, batches: Batches, now: Column) -> DataFrame:
+    idle_hours = whole_steps("newest_scored", now, HOUR)
     is_fresh = idle_hours <= setting(batches, lambda batch: batch.alert_max_idle_hours)
     has_enough = F.col("n_observations") >= setting(batches, lambda batch: batch.alert_min_observations)
     alerting = F.col("flagged_newest") & is_fresh & has_enough

@@ -47,7 +47,7 @@ def walk_forward(
     up_to_last_horizon = points.where(time <= instant(times[-1] + horizon))
     history = build_features(up_to_last_horizon, [batch.scoring_all_points()], Stage.SCORE, times[-1])
     horizons = {at: (time > instant(at)) & (time <= instant(at + horizon)) for at in times}
-    unseen = replace(history, rows=_for_each_time(history.rows, horizons), keys=keys)
+    unseen = replace(history, rows=_for_each_time(history.rows, horizons), keys=keys, sized_like=seen)
     return score_rows(unseen.numbered(), models, on=(NAME, "trained_at"))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from spikewatch.functions.times import days_before, instant
 from spikewatch.functions.values import constant_array
 from spikewatch.schemas import BATCH, NAME, TIMESTAMP
-from spikewatch.settings import BatchSettings, Stage
+from spikewatch.settings import BatchSettings, Destination, Stage
 
 Batches = Sequence[BatchSettings]
 
@@ -25,6 +25,13 @@ def batch_names(batches: Batches) -> list[str]:
     return [batch.metric_batch_name for batch in batches]
 
 
+def by_destination(batches: Batches) -> dict[Destination, list[BatchSettings]]:
+    groups = defaultdict(list)
+    for batch in batches:
+        groups[batch.destination].append(batch)
+    return dict(groups)
+
+
 def batch_rows(spark: SparkSession, batches: Batches) -> DataFrame:
     """One row for each batch, holding its name."""
     return spark.range(0, 1, 1, 1).select(F.explode(constant_array(batch_names(batches))).alias(BATCH))

@@ -7,10 +7,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spikewatch.functions.text import sql_escaped
 from spikewatch.functions.times import DAY, floor_moment, instant
 from spikewatch.functions.values import finite
-from spikewatch.operators.skew import PLACE, first_of_each
-from spikewatch.schemas import BATCH, NAME, POINTS, SCORES, TIMESTAMP, VALUE
+from spikewatch.operators.skew import PLACE, Salting, first_of_each
+from spikewatch.schemas import BATCH, NAME, POINTS, SCORES, TIMESTAMP, VALUE, History, quoted
 
 DAYS = 7
 ROWS = 100
@@ -23,10 +24,13 @@ def drilldown(points: DataFrame, scores: DataFrame, metrics: str | DataFrame, to
     """The newest ROWS pairs of point and score since DAYS days ago, for one name or a DataFrame of names."""
 
     def candidates(rows: DataFrame, order: tuple[str, ...]) -> DataFrame:
-        rows = rows.where(F.col(NAME) == metrics) if isinstance(metrics, str) else rows.join(metrics, NAME, "left_semi")
+        rows = rows.where(F.col(TIMESTAMP) >= instant(_start(today)))
+        if isinstance(metrics, str):
+            rows = rows.where(F.col(NAME) == metrics)
+        else:
+            rows = Salting.of(rows).join(rows, metrics, "left_semi")
         # The first ROWS pairs use only the first ROWS rows of each side, however often a point is repeated.
-        recent = rows.where(F.col(TIMESTAMP) >= instant(_start(today)))
-        return first_of_each(recent, [TIMESTAMP, NAME], order, F.row_number(), ROWS).drop(PLACE)
+        return first_of_each(rows, [TIMESTAMP, NAME], order, F.row_number(), ROWS).drop(PLACE)
 
     values = candidates(points.select(*POINTS).withColumn(VALUE, finite(VALUE)), _POINT_ORDER)
     pairs = values.join(candidates(scores.select(*SCORES), _SCORE_ORDER), [TIMESTAMP, NAME])
@@ -34,17 +38,24 @@ def drilldown(points: DataFrame, scores: DataFrame, metrics: str | DataFrame, to
     return first.select(F.col(PLACE).alias("row_no"), *POINTS, "prob_normal", "prob_anomaly")
 
 
-def drilldown_sql(escaped_name: Column, today: datetime) -> Column:
-    """The same investigation as Spark SQL text for a person to run; see ``Warehouse.register_views``."""
+def drilldown_sql(name: Column, history: History, today: datetime) -> Column:
+    """The same investigation as Spark SQL text, which a person can run in any session without setting anything up."""
+    since = _start(today)
+    day, in_days = (", metric_date", f"metric_date >= DATE '{since:%Y-%m-%d}' AND ") if history.by_day else ("", "")
+    pairs, prob_normal = f"parquet.{quoted(history.points)}", "1 - prob_anomaly AS prob_normal"
+    if history.scores:
+        pairs += f"\n  JOIN parquet.{quoted(history.scores)} USING (metric_name, metric_timestamp{day})"
+        prob_normal = "prob_normal"
     before = f"""SELECT row_number() OVER (
   ORDER BY metric_timestamp DESC, metric_batch_name NULLS FIRST, metric_value NULLS FIRST, prob_anomaly, prob_normal
 ) AS row_no, *
 FROM (
   SELECT metric_timestamp, metric_batch_name, metric_name,
-    if(isnan(metric_value * 0), NULL, metric_value) AS metric_value, prob_normal, prob_anomaly
-  FROM metric_points JOIN metric_scores USING (metric_name, metric_timestamp)
-  WHERE metric_timestamp >= TIMESTAMP '{_start(today):%Y-%m-%d %H:%M:%S}Z' AND metric_name = '"""
-    return F.concat(F.lit(before), escaped_name, F.lit(f"'\n)\nORDER BY row_no LIMIT {ROWS}\n"))
+    if(isnan(metric_value * 0), NULL, metric_value) AS metric_value, {prob_normal}, prob_anomaly
+  FROM {pairs}
+  WHERE {in_days}metric_timestamp >= TIMESTAMP '{since:%Y-%m-%d %H:%M:%S}Z'
+    AND metric_name = '"""
+    return F.concat(F.lit(before), sql_escaped(name), F.lit(f"'\n)\nORDER BY row_no LIMIT {ROWS}\n"))
 
 
 def _start(today: datetime) -> datetime:

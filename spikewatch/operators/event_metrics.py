@@ -17,7 +17,6 @@ from spikewatch.functions.values import present, stored_ratio
 from spikewatch.operators.points import long_format
 from spikewatch.operators.quantiles import QUANTILE_ACCURACY
 from spikewatch.schemas import NAME, TIMESTAMP
-from spikewatch.session import task_count
 
 # The traffic metrics of an app: name suffix, and the event type that it counts.
 TRAFFIC_METRICS = {".fe_pageviews_last1h": "pageview", ".be_events_last1h": "api_call"}
@@ -82,7 +81,7 @@ def active_user_metrics(events: DataFrame) -> DataFrame:
         events.where(present("event_ts", "app_name", "user_id"))
         .groupBy(period_number("event_ts", HOUR).alias("hour"), "app_name")
         .agg(F.hll_sketch_agg("user_id", _SKETCH_PRECISION).alias("users"))
-        .repartition(task_count(events.sparkSession), "app_name")
+        .repartition("app_name")
         .withColumn("sample", F.expr("explode(sequence(hour + 1, hour + 24))"))
         .groupBy("sample", "app_name")
         .agg(F.hll_sketch_estimate(F.hll_union_agg("users")).alias("users"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
@@ -16,6 +17,7 @@ from spikewatch.operators.batches import Batches, in_lookback, largest, setting
 from spikewatch.operators.series import order_series
 from spikewatch.operators.skew import Salting, part_rows
 from spikewatch.schemas import BATCH, FEATURE_PREFIX, NAME, SERIES, TIMESTAMP, VALUE, quoted, require_columns
+from spikewatch.session import task_count
 from spikewatch.settings import BatchSettings, Stage
 from spikewatch.sources.scratch import materialize
 
@@ -31,6 +33,9 @@ _SWITCHED = {
     "x_is_weekday": "if(_day >= 2 AND _day <= 6, 1, 0)",
     "x_is_saturday": "if(_day = 7, 1, 0)",
 }
+# Either is about half a minute of fitting or scoring.
+_SERIES_PER_TASK = 1_000
+_HEAVY_PARTS_PER_TASK = 16
 
 
 @dataclass(frozen=True)
@@ -39,7 +44,9 @@ class FeatureSet:
 
     ``rows`` stay narrow for the shuffles ahead; ``expressions`` gives the SQL for each feature over them.
     ``names`` lists the features that each batch uses, ``keys`` identify what one model is fitted on,
-    and ``salting`` knows the metrics that have too many rows for one task.
+    and ``salting`` knows the metrics that have too many rows for one task. ``row_hash`` is SQL that spreads
+    the rows of a series evenly and is equal only where all features are. ``sized_like`` has the same series
+    as ``rows`` but costs less to read.
     """
 
     rows: DataFrame
@@ -47,6 +54,8 @@ class FeatureSet:
     names: Mapping[str, tuple[str, ...]]
     salting: Salting = Salting()
     keys: tuple[str, ...] = SERIES
+    row_hash: str = "xxhash64(position)"
+    sized_like: DataFrame | None = None
 
     @classmethod
     def from_columns(cls, rows: DataFrame, batch_name: str) -> FeatureSet:
@@ -60,11 +69,23 @@ class FeatureSet:
         plain = {name: f"_x{i}" for i, name in enumerate(names)}
         renamed = (F.col(quoted(name)).alias(alias) for name, alias in plain.items())
         rows = materialize(rows.where(present(NAME, TIMESTAMP)).select(*point, *renamed))
-        return cls(rows, plain, {batch_name: names}, Salting.of(rows))
+        # A hash passes over nulls, so they are hashed as NaN.
+        hashed = ", ".join(f"coalesce(CAST({alias} AS DOUBLE), double('nan'))" for alias in plain.values())
+        return cls(rows, plain, {batch_name: names}, Salting.of(rows), row_hash=f"xxhash64({hashed})")
 
     def with_rows(self, rows: DataFrame) -> FeatureSet:
         return replace(self, rows=rows)
 
+    def materialized(self) -> FeatureSet:
+        return replace(self, rows=materialize(self.rows), sized_like=None)
+
+    def task_count(self) -> int:
+        """How many tasks should fit or score these rows, going by an estimate of the number of series."""
+        rows = self.rows if self.sized_like is None else self.sized_like
+        (n_series,) = rows.select(F.approx_count_distinct(F.xxhash64(*self.keys), rsd=0.1)).first()
+        needed = n_series / _SERIES_PER_TASK + self.salting.n_heavy_parts / _HEAVY_PARTS_PER_TASK
+        return max(task_count(rows.sparkSession), math.ceil(needed))
+
     def wide(self) -> DataFrame:
         """Timestamp, name, value and one column for each feature."""
         features = (f"{sql} AS {quoted(name)}" for name, sql in self.expressions.items())
@@ -101,6 +122,11 @@ def difference_name(lag: int) -> str:
     return f"x_metric_value_lag{lag}_diff"
 
 
+def has_lags(n_lags: int) -> Column:
+    """Whether a row of built-in features has all the differences that this many lags ask for."""
+    return present(*map(difference_name, range(n_lags + 1)))
+
+
 def feature_names(batch: BatchSettings) -> tuple[str, ...]:
     """The built-in features that a batch's settings ask for, in order."""
     differences = map(difference_name, range(batch.preprocess_n_lags + 1))
@@ -118,14 +144,15 @@ def build_features(points: DataFrame, batches: Batches, stage: Stage, run_time:
 
 
 def features_as_of(
-    points: DataFrame, batches: Batches, stage: Stage, now: Column, keys: Sequence[str] = SERIES
+    points: DataFrame, batches: Batches, stage: Stage, now: Column, keys: Sequence[str] = SERIES, spare_lags: int = 0
 ) -> FeatureSet:
     """As ``build_features``, for points already cut to the lookback. ``now`` may depend on ``keys``.
 
     Rows are ordered by timestamp, then value. Repeats stay. NaN and infinite values count as null: such
     a row takes its place in the order, but neither it nor the rows that look back on it are kept.
+    ``spare_lags`` adds so many further differences, which are null where a row lacks them.
     """
-    lags = range(largest(batches, lambda batch: batch.preprocess_n_lags) + 1)
+    lags = range(largest(batches, lambda batch: batch.preprocess_n_lags) + spare_lags + 1)
     series = order_series(
         points.select(*keys, TIMESTAMP, finite(VALUE).alias(VALUE)),
         look_back=len(lags),
@@ -140,10 +167,10 @@ def features_as_of(
     rows = series.rows.withColumns({**earlier, "position": series.position})
     rows = rows.withColumns({"_rank": series.rank, "_newest": series.newest})
 
-    has_lags = setting(batches, lambda batch: batch.preprocess_n_lags, lambda n_lags: present(*values[: n_lags + 2]))
+    is_whole = setting(batches, lambda batch: batch.preprocess_n_lags, lambda n_lags: present(*values[: n_lags + 2]))
     is_recent = F.col("_rank") <= setting(batches, lambda batch: batch.limits(stage).max_n)
     is_fresh = whole_steps("_newest", now, HOUR) <= setting(batches, lambda batch: batch.limits(stage).max_idle_hours)
-    rows = rows.where(series.is_own & has_lags & is_recent & is_fresh).select(
+    rows = rows.where(series.is_own & is_whole & is_recent & is_fresh).select(
         *keys,
         TIMESTAMP,
         VALUE,
@@ -156,7 +183,7 @@ def features_as_of(
     names = {batch.metric_batch_name: feature_names(batch) for batch in batches}
     switched_on = {name: sql for name, sql in _SWITCHED.items() if any(name in used for used in names.values())}
     expressions = {**{name: name for name in map(difference_name, lags)}, **_ALWAYS_ON, **switched_on}
-    return FeatureSet(rows, expressions, names, series.salting, tuple(keys))
+    return FeatureSet(rows, expressions, names, series.salting, tuple(keys), sized_like=points)
 
 
 def feature_arrays(features: FeatureSet, batches: Batches) -> DataFrame:

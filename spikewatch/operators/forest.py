@@ -73,28 +73,34 @@ class Forest:
         return np.exp2(-mean_path_lengths / expected_depth(self.sample_size))
 
 
+def draw(rng: np.random.Generator, n_trees: int, population: int, size: int, replace: bool) -> np.ndarray:
+    """``size`` numbers below ``population`` for each tree."""
+    if replace:
+        return rng.integers(population, size=(n_trees, size))
+    if size == population:
+        return np.tile(np.arange(population), (n_trees, 1))
+    if population > 8 * size:
+        return np.array([rng.choice(population, size, replace=False) for _ in range(n_trees)])
+    return rng.random((n_trees, population)).argpartition(size, axis=1)[:, :size]
+
+
 def grow_forest(
-    matrix: np.ndarray,
-    rng: np.random.Generator,
-    n_trees: int,
-    sample_size: int,
-    features_per_tree: int,
-    bootstrap: bool,
+    matrix: np.ndarray, samples: np.ndarray, rng: np.random.Generator, features_per_tree: int
 ) -> tuple[Forest, np.ndarray | None]:
-    """Fit a forest on a rows-by-features matrix. The order of the rows does not matter.
+    """Fit a tree on each list of row numbers in ``samples``. Other rows of the matrix make no difference.
 
-    If every tree drew every row, their mean path lengths are known at no cost and are returned too.
+    If every tree has every row once, their mean path lengths are known at no cost and are returned too.
     """
-    n_rows, n_features = matrix.shape
+    (n_rows, n_features), (n_trees, sample_size) = matrix.shape, samples.shape
     by_feature = np.ascontiguousarray(_finite(matrix).T)
     codes = _RowCodes(by_feature)
-    rows = _take(np.lexsort(codes.words), _draw(rng, n_trees, n_rows, sample_size, bootstrap)).ravel()
-    usable = codes.bits_of(_draw(rng, n_trees, n_features, features_per_tree, replace=False))
+    rows = samples.ravel()
+    usable = codes.bits_of(draw(rng, n_trees, n_features, features_per_tree, replace=False))
 
     # ``rows`` lists the rows of the open nodes, node after node. A slot is a node's place in its level.
     sizes, trees, slots = np.full(n_trees, sample_size), np.arange(n_trees), np.arange(n_trees)
     nodes, cuts = [], [np.empty(0)]
-    totals = np.zeros(n_rows, np.int64) if sample_size == n_rows and not bootstrap else None
+    totals = np.zeros(n_rows, np.int64) if sample_size == n_rows and (samples == np.arange(n_rows)).all() else None
     max_depth = (sample_size - 1).bit_length()
     for depth in range(max_depth + 1):
         level = np.empty(len(sizes), np.int32)
@@ -185,17 +191,6 @@ def _cut(values: np.ndarray, sizes: np.ndarray, rng: np.random.Generator) -> tup
     return cut, values > cut.repeat(sizes)
 
 
-def _draw(rng: np.random.Generator, n_trees: int, population: int, size: int, replace: bool) -> np.ndarray:
-    """``size`` numbers below ``population`` for each tree."""
-    if replace:
-        return rng.integers(population, size=(n_trees, size))
-    if size == population:
-        return np.tile(np.arange(population), (n_trees, 1))
-    if population > 8 * size:
-        return np.array([rng.choice(population, size, replace=False) for _ in range(n_trees)])
-    return rng.random((n_trees, population)).argpartition(size, axis=1)[:, :size]
-
-
 def _path_units(depth: np.ndarray | int, leaf_rows: np.ndarray) -> np.ndarray:
     """Path lengths in whole units; by way of a table when there are more leaves than leaf sizes."""
     if leaf_rows.max() + 1 < len(leaf_rows):

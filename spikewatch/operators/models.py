@@ -12,6 +12,7 @@ from spikewatch.functions.values import constant_array
 from spikewatch.operators.batches import Batches, rows_by_series, setting
 from spikewatch.operators.features import FeatureSet
 from spikewatch.operators.model_layouts import open_nodes, read_forest
+from spikewatch.operators.skew import MAX_BROADCAST_ROWS
 from spikewatch.schemas import BATCH, MODELS, NAME, OPEN_MODELS, ddl
 
 # Of a metric's models, the current one is the greatest by these columns. Only the store sets ``version``.
@@ -34,6 +35,24 @@ def current_models(models: DataFrame) -> DataFrame:
     return with_model_age(models).where("model_age = 1").drop("model_age")
 
 
+def needed_models(models: DataFrame, rows: DataFrame, age: int = 1) -> DataFrame:
+    """Only the current model, or the one of that ``model_age``, of each metric among ``rows``.
+
+    The choice is made on the small columns. Versions without a chosen model are then not read, and other
+    trees go no further than the scan; only a choice too long to broadcast is applied by a shuffle.
+    """
+    models = with_model_columns(models).withColumn("_identity", F.xxhash64(NAME, *RECENCY))
+    candidates = models.select(NAME, *RECENCY, "_identity").join(rows.select(NAME).distinct(), NAME, "left_semi")
+    chosen = with_model_age(candidates).where(F.col("model_age") == age).select("_identity", "version")
+    listed = chosen.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    if len(listed) <= MAX_BROADCAST_ROWS:
+        chosen, versions = F.broadcast(rows.sparkSession.createDataFrame(listed)), listed["version"].unique()
+    else:
+        versions = chosen.select("version").distinct().toArrow()["version"]
+    in_versions = F.isnull("version") | F.col("version").isin(versions.drop_null().to_pylist())
+    return models.where(in_versions).join(chosen, "_identity", "left_semi").drop("_identity")
+
+
 def describe_models(models: DataFrame) -> DataFrame:
     """Models with ``n_features``, ``n_trees`` and, for the open layout, ``n_nodes`` in place of their trees."""
     sizes = {

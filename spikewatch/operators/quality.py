@@ -11,6 +11,7 @@ from spikewatch.functions.times import HOUR, MINUTE, instant, whole_quotient, wh
 from spikewatch.functions.values import present
 from spikewatch.operators.points import POINT_KEY, keyed_points
 from spikewatch.operators.series import order_series
+from spikewatch.operators.skew import Salting
 from spikewatch.schemas import BATCH, DATE, NAME, TIMESTAMP, VALUE
 from spikewatch.settings import BatchSettings
 from spikewatch.sources.scratch import materialize
@@ -58,8 +59,8 @@ def name_collisions(points: DataFrame) -> DataFrame:
         .where("size(batch_names) > 1")
     )
     shared = (
-        named.where(present(TIMESTAMP))
-        .join(colliding, NAME, "left_semi")
+        Salting.of(named)
+        .join(named.where(present(TIMESTAMP)).select(*POINT_KEY), colliding.select(NAME), "left_semi")
         .groupBy(NAME, TIMESTAMP)
         .agg(F.count_distinct(BATCH).alias("n_batches"))
         .groupBy(NAME)

@@ -37,21 +37,17 @@ def chained_ratios(definitions: DataFrame, points: DataFrame) -> RatioChains:
     missing operand, lie on a cycle, or depend on one that does.
     """
     ratio_names = definitions.select(F.col("ratio_name").alias(NAME))
-    series = stored = materialize(
-        _series(points)
-        .where(present(VALUE))
-        .join(_operands(definitions).subtract(ratio_names), NAME, "left_semi")
-        .groupBy(NAME, TIMESTAMP)
-        .agg(F.max(VALUE).alias(VALUE))
-    )
-    salting = Salting.of(stored)
+    valued = _series(points).where(present(VALUE))
+    of_operands = Salting.of(valued).join(valued, _operands(definitions).subtract(ratio_names), "left_semi")
+    series = stored = materialize(of_operands.groupBy(NAME, TIMESTAMP).agg(F.max(VALUE).alias(VALUE)))
     computed = GrowingRows(points.sparkSession, ddl({**POINTS, "depth": "int"}))
     pending = materialize(_with_lengths(definitions, stored.groupBy(NAME).count()))
     for depth in count(1):
         ready = pending.where(_IS_READY)
         if ready.isEmpty():
             break
-        computed.append(_divide(ready, series, salting).withColumn("depth", F.lit(depth)))
+        # A ratio of heavy series is heavy too, so each pass looks anew.
+        computed.append(_divide(ready, series, Salting.of(series)).withColumn("depth", F.lit(depth)))
         series = stored.unionByName(computed.read().select(*stored.columns))
         lengths = ready.select("ratio_name", F.least("numerator_rows", "denominator_rows"))
         pending = materialize(_with_lengths(pending.where(f"NOT ({_IS_READY})"), lengths))
@@ -87,8 +83,8 @@ def _divide(definitions: DataFrame, series: DataFrame, salting: Salting) -> Data
         f"if(inverted, denominator_name, numerator_name) AS {NAME}",
         "if(inverted, numerator_name, denominator_name) AS longer_name",
     )
-    longer = series.selectExpr(f"{NAME} AS longer_name", TIMESTAMP, f"{VALUE} AS longer_value")
-    longer = longer.join(operands, "longer_name", "left_semi")
+    longer = salting.join(series, operands.select(F.col("longer_name").alias(NAME)).distinct(), "left_semi")
+    longer = longer.selectExpr(f"{NAME} AS longer_name", TIMESTAMP, f"{VALUE} AS longer_value")
     numerator = F.expr(f"if(inverted, longer_value, {VALUE})")
     denominator = F.expr(f"if(inverted, {VALUE}, longer_value)")
     return (

@@ -6,22 +6,24 @@ A metric's rows are gathered in one list here. They are what one message shows:
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spikewatch.functions.charts import svg_chart
-from spikewatch.functions.text import BAR_WIDTH, bar_length, html_escaped, percent, spaces, sql_escaped, value_text
+from spikewatch.functions.text import BAR_WIDTH, bar_length, html_escaped, percent, spaces, value_text
 from spikewatch.functions.times import utc_text
 from spikewatch.operators.batches import Batches, setting
 from spikewatch.operators.drilldown import drilldown_sql
-from spikewatch.schemas import MESSAGES, NAME, SERIES, TIMESTAMP, VALUE
+from spikewatch.schemas import MESSAGES, NAME, SERIES, TIMESTAMP, VALUE, History
+from spikewatch.settings import BatchSettings
 
 
-def report_lines(alerts: DataFrame, batches: Batches) -> DataFrame:
+def report_lines(alerts: DataFrame, batches: Batches, keys: Sequence[str] = SERIES) -> DataFrame:
     """Alert rows, each with its ``line`` of the metric's bar chart; ``t`` counts down from 0 at the newest."""
-    metric, value = Window.partitionBy(*SERIES), F.col(VALUE)
+    metric, value = Window.partitionBy(*keys), F.col(VALUE)
     marker = F.when(F.col("alert_status") == 1, setting(batches, lambda batch: batch.anomaly_symbol)).otherwise(
         setting(batches, lambda batch: batch.normal_symbol)
     )
@@ -56,12 +58,21 @@ def chart_series(alerts: DataFrame, batches: Batches) -> DataFrame:
     )
 
 
-def alert_messages(alerts: DataFrame, batches: Batches, run_time: datetime) -> DataFrame:
-    """One ready-to-send message for each alerting metric: subject, HTML body and a chart to attach."""
+def alert_messages(
+    alerts: DataFrame,
+    batches: Batches,
+    run_time: datetime,
+    history_of: Callable[[BatchSettings], History],
+    keys: Sequence[str] = SERIES,
+) -> DataFrame:
+    """One ready-to-send message for each alerting metric: subject, HTML body and a chart to attach.
+
+    The body ends with ``query_text``, which investigates the metric in its batch's history.
+    """
     newest_first = F.sort_array(F.collect_list(F.struct("t", "line")), asc=False)
     metrics = (
-        report_lines(alerts, batches)
-        .groupBy(*SERIES)
+        report_lines(alerts, batches, keys)
+        .groupBy(*keys)
         .agg(
             F.min(TIMESTAMP).alias("first"),
             F.max(TIMESTAMP).alias("metric_timestamp_max"),
@@ -73,16 +84,17 @@ def alert_messages(alerts: DataFrame, batches: Batches, run_time: datetime) -> D
     )
     emoji, last = setting(batches, lambda batch: batch.alert_subject_emoji), utc_text("metric_timestamp_max")
     title = F.format_string("%s (%s to %s)", NAME, utc_text("first"), last)
-    query = drilldown_sql(html_escaped(sql_escaped(F.col(NAME))), run_time)
-    body_parts = html_escaped(title), spaces(F.length(title)), html_escaped(F.col("chart_text")), query
+    query = setting(batches, history_of, lambda history: drilldown_sql(F.col(NAME), history, run_time))
+    body_parts = html_escaped(title), spaces(F.length(title)), html_escaped(F.col("chart_text")), html_escaped(query)
     return metrics.withColumns(
         {
             "subject": F.format_string("%s [%s] looks anomalous (%s) %s", emoji, NAME, last, emoji),
             "title": title,
             "body": F.format_string("<pre>\n%s\n%s\n%s\n\n%s</pre>", *body_parts),
+            "query_text": query,
             "chart_svg": svg_chart(F.col("series"), F.col("lowest"), F.col("highest"), title, _threshold(batches)),
         }
-    ).select(*MESSAGES, "chart_svg")
+    ).select(*MESSAGES | dict.fromkeys(keys), "query_text", "chart_svg")
 
 
 def _series() -> Column:

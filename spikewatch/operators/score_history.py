@@ -35,13 +35,21 @@ def smoothed_history(points: DataFrame, scores: DataFrame, rule: BatchSettings)
 
 
 def episodes(points: DataFrame, scores: DataFrame, rule: BatchSettings) -> DataFrame:
-    """One row for each unbroken run of flagged timestamps. A run is known by the calm point that ends it."""
+    """One row for each unbroken run of flagged timestamps, with its highest smoothed score."""
     series = _history(points, scores, rule.alert_smooth_n)
+    runs = flagged_runs(series, smooth_and_flag(series, rule), peak_of="prob_anomaly_smooth")
+    return runs.withColumnRenamed("peak", "peak_smooth")
+
+
+def flagged_runs(series: OrderedSeries, flagged: DataFrame, peak_of: str) -> DataFrame:
+    """The runs among the series' own rows, given with rank and status, each with the ``peak`` of one column.
+
+    A run is known by the calm point that ends it.
+    """
     newest_first = series.window.orderBy(RANK)
     up_to_here = newest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     runs = (
-        smooth_and_flag(series, rule)
-        .withColumns(
+        flagged.withColumns(
             {
                 "ended_by": F.max(F.expr(f"if(alert_status = 0, {RANK}, NULL)")).over(up_to_here),
                 "is_step": F.lag(RANK, default=0).over(newest_first) != F.col(RANK),
@@ -52,13 +60,13 @@ def episodes(points: DataFrame, scores: DataFrame, rule: BatchSettings) -> DataF
             F.expr(f"min({TIMESTAMP}) FILTER (WHERE alert_status = 1) AS started_at"),
             F.expr(f"max({TIMESTAMP}) FILTER (WHERE alert_status = 1) AS ended_at"),
             F.expr("count_if(is_step AND alert_status = 1) AS n_steps"),
-            F.expr("max(prob_anomaly_smooth) FILTER (WHERE alert_status = 1) AS peak_smooth"),
+            F.expr(f"max({peak_of}) FILTER (WHERE alert_status = 1) AS peak"),
         )
     )
     if series.is_sliced:
         runs = _joined_across_slices(runs)
     is_open = F.col("ended_by").isNull().alias("is_open")
-    return runs.where("n_steps > 0").select(BATCH, NAME, "started_at", "ended_at", "n_steps", "peak_smooth", is_open)
+    return runs.where("n_steps > 0").select(BATCH, NAME, "started_at", "ended_at", "n_steps", "peak", is_open)
 
 
 def threshold_sweep(
@@ -123,6 +131,6 @@ def _joined_across_slices(runs: DataFrame) -> DataFrame:
             F.min("started_at").alias("started_at"),
             F.max("ended_at").alias("ended_at"),
             F.sum("n_steps").alias("n_steps"),
-            F.max("peak_smooth").alias("peak_smooth"),
+            F.max("peak").alias("peak"),
         )
     )

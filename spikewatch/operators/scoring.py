@@ -8,7 +8,7 @@ then streams through them, holding one model and one batch of input at a time.
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import batched, chain, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,23 +20,21 @@ from spikewatch.functions.values import anomaly_probability
 from spikewatch.operators.features import FeatureSet
 from spikewatch.operators.forest import Forest
 from spikewatch.operators.model_layouts import read_forest
-from spikewatch.operators.models import RECENCY, with_model_age, with_model_columns
+from spikewatch.operators.models import RECENCY, needed_models, with_model_columns
 from spikewatch.operators.quantiles import heavy_score_range, score_range
 from spikewatch.schemas import BATCH, NAME, TIMESTAMP, ddl
-from spikewatch.session import task_count
 
 _MODEL_VALUES = ("model_id", "sample_size", "score_min", "score_max", "packed_nodes")
 _MODEL_LISTS = ("feature_names", "nodes")
 _MEASURES = ("mean_path_length", "raw_score", "score_min", "score_max")
-# About 100 MB of scored rows at Spark's default batch size.
-_BATCHES_PER_BURST = 64
 
 
 def try_scoring(features: FeatureSet, models: DataFrame, on: Sequence[str] = (NAME,)) -> DataFrame:
     """Every feature row with the ``model_id`` of its current model and what that model makes of it.
 
     Features are matched by name. The scores are null if there is no model, or if the current one needs
-    a feature that the row's batch does not build; an older model is never a fallback.
+    a feature that the row's batch does not build; an older model is never a fallback. All given models are
+    shuffled, so narrow a whole store down with ``needed_models`` first.
     """
     rows, salting = features.rows, features.salting
     models = with_model_columns(models).select(
@@ -52,10 +50,10 @@ def try_scoring(features: FeatureSet, models: DataFrame, on: Sequence[str] = (NA
     scored = (
         salting.scatter(rows)
         .unionByName(salting.replicate(models), allowMissingColumns=True)
-        .repartition(task_count(rows.sparkSession), *owner)
+        .repartition(features.task_count(), *owner)
         .sortWithinPartitions(*owner, F.asc_nulls_first(BATCH), "_recency")
         .select(*rows.columns, model.alias("_model"), features.vector().alias("_vector"))
-        .mapInArrow(lambda batches: _in_bursts(_score_stream(batches, on, offsets)), ddl(output))
+        .mapInArrow(lambda batches: _score_stream(batches, on, offsets), ddl(output))
     )
     return with_probabilities(scored)
 
@@ -78,7 +76,8 @@ def without_scores(features: FeatureSet, scores: DataFrame) -> FeatureSet:
 
 def recalibrate(features: FeatureSet, models: DataFrame, contamination: float) -> DataFrame:
     """The score range and threshold that each current model would have on these rows."""
-    scored, keys = score_rows(features, models), [NAME, "model_id"]
+    features = features.materialized()
+    scored, keys = score_rows(features, needed_models(models, features.rows)), [NAME, "model_id"]
     if features.salting.is_needed:
         return heavy_score_range(scored, keys, F.lit(1 - contamination))
     return score_range(scored, keys, 1 - contamination)
@@ -86,13 +85,14 @@ def recalibrate(features: FeatureSet, models: DataFrame, contamination: float) -
 
 def version_drift(features: FeatureSet, models: DataFrame) -> DataFrame:
     """For each metric, how far the current model's probabilities are from the previous model's."""
-    aged = with_model_age(models)
-    before = score_rows(features, aged.where("model_age = 2")).select(
+    features = features.materialized()
+    previous = needed_models(models, features.rows, age=2)
+    before = score_rows(features, previous).select(
         *features.rows.columns, F.col("model_id").alias("previous_model_id"), F.col("prob_anomaly").alias("previous")
     )
     change = F.abs(F.col("prob_anomaly") - F.col("previous"))
     return (
-        score_rows(features.with_rows(before), models)
+        score_rows(features.with_rows(before), needed_models(models, previous))
         .groupBy(NAME, "model_id", "previous_model_id")
         .agg(
             F.count("*").alias("n_rows"),
@@ -132,11 +132,6 @@ def _score_stream(
         yield scored.filter(batch[BATCH].is_valid())
 
 
-def _in_bursts(results: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hold results back, so that the socket to the JVM is seldom full both ways at once, which can stall it."""
-    return chain.from_iterable(batched(results, _BATCHES_PER_BURST))
-
-
 def _measure(model: pa.StructScalar, forest: Forest, matrix: np.ndarray) -> Sequence[np.ndarray]:
     paths = forest.mean_path_lengths(matrix)
     return np.broadcast_arrays(paths, forest.raw_scores(paths), model["score_min"].as_py(), model["score_max"].as_py())

@@ -8,7 +8,7 @@ stay whole, and if none is heavy the plan is just the plain window.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
@@ -23,6 +23,10 @@ from spikewatch.sources.scratch import materialize
 SLICE = "_slice"
 _BORROWED = "_borrowed"
 
+Aggregate = Callable[[Column], Column]
+# How to combine two partial results of an aggregate, either of which may be null.
+_COMBINED = {F.sum: lambda a, b: F.coalesce(F.col(a) + F.col(b), a, b), F.min: F.least, F.max: F.greatest}
+
 
 @dataclass(frozen=True)
 class OrderedSeries:
@@ -75,6 +79,23 @@ class OrderedSeries:
         newest = F.max(TIMESTAMP).over(self._by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow))
         return F.coalesce("_series_end", newest) if self.is_sliced else newest
 
+    def with_running(
+        self, totals: Mapping[str, tuple[Aggregate, Column]], ties: str, direction: Callable[[str], Column]
+    ) -> OrderedSeries:
+        """Add the sum, minimum or maximum of values up to each row, by time and ``ties``. No row may be borrowed."""
+        so_far = self.window.orderBy(direction(TIMESTAMP), direction(ties))
+        rows = self.rows.withColumns({name: total(value).over(so_far) for name, (total, value) in totals.items()})
+        if not self.is_sliced:
+            return replace(self, rows=rows)
+        earlier = Window.partitionBy(*self.keys).orderBy(direction(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
+        carried = F.struct(*(total(total(value)).over(earlier).alias(name) for name, (total, value) in totals.items()))
+        n_earlier = F.count("*").over(earlier).alias("n")
+        slices = self.rows.groupBy(*self.slice_keys).agg(carried.alias("_carried"), n_earlier)
+        # Only the slices of heavy series follow another, so there are about MAX_PARTS at most.
+        rows = rows.join(F.broadcast(slices.where("n > 0").drop("n")), list(self.slice_keys), "left")
+        combined = {name: _COMBINED[total](name, f"_carried.{name}") for name, (total, _) in totals.items()}
+        return replace(self, rows=rows.withColumns(combined).drop("_carried"))
+
     @property
     def _by_time(self) -> WindowSpec:
         return self.window.orderBy(F.desc(TIMESTAMP))

@@ -101,18 +101,19 @@ class HeavyKeys:
 
     def salting(self, spark: SparkSession, key: str = NAME) -> Salting:
         by_key = self.keys.group_by(key).aggregate([("n_parts", "max")]).rename_columns({"n_parts_max": "n_parts"})
-        return Salting(spark.createDataFrame(by_key), key)
+        return Salting(spark.createDataFrame(by_key), key, sum(by_key["n_parts"].to_pylist()))
 
 
 @dataclass(frozen=True)
 class Salting:
     """Splits heavy values of a key, the metric name by default, into parts for work that needs no order.
 
-    ``parts`` has the ``n_parts`` of at most MAX_HEAVY values; every other value is one part.
+    ``parts`` has the ``n_parts`` of at most MAX_HEAVY values, ``n_heavy_parts`` in all. Every other value is one part.
     """
 
     parts: DataFrame | None = None
     key: str = NAME
+    n_heavy_parts: int = 0
 
     @classmethod
     def of(
@@ -138,9 +139,9 @@ class Salting:
         """Copy each row into every part of its key."""
         return self._with_part(rows, F.expr("explode(sequence(0, coalesce(n_parts, 1) - 1))"))
 
-    def join(self, many: DataFrame, few: DataFrame, how: str = "inner") -> DataFrame:
-        """Join on the key, where ``few`` has only a few rows for any value of it."""
-        return self.scatter(many).join(self.replicate(few), [self.key, *self.columns], how).drop(PART)
+    def join(self, many: DataFrame, few: DataFrame, how: str = "inner", on: Sequence[str] = ()) -> DataFrame:
+        """Join on the key, or ``on`` columns that include it, where ``few`` has only a few rows for any value of it."""
+        return self.scatter(many).join(self.replicate(few), [*(on or [self.key]), *self.columns], how).drop(PART)
 
     def _with_part(self, rows: DataFrame, part: Column) -> DataFrame:
         if not self.is_needed:

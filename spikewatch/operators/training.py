@@ -1,8 +1,9 @@
 """Fitting one Isolation Forest for each series, many series at a time.
 
-A series is normally a few hundred rows and is fitted inside one task. One that is too long for that is
-fitted on a pool of its rows, since each tree draws only a small sample anyway, and is then scored in
-parts to find its exact score range.
+The rows of a series are numbered in the order of their ``row_hash``, and each tree draws numbers that follow
+from the seed, the metric's name and the number of rows. A series is normally a few hundred rows, and all
+this happens in one task. For a longer one, Spark fetches just the drawn rows, and then scores all rows in
+parts to find the exact score range. Either way the model is the same.
 """
 
 from __future__ import annotations
@@ -15,20 +16,19 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from spikewatch.operators.batches import Batches, setting
 from spikewatch.operators.features import FeatureSet
-from spikewatch.operators.forest import Forest, grow_forest
+from spikewatch.operators.forest import Forest, draw, grow_forest
 from spikewatch.operators.model_layouts import pack
 from spikewatch.operators.quantiles import heavy_score_range
-from spikewatch.operators.scoring import as_matrix, score_rows, with_probabilities
-from spikewatch.operators.skew import PART, part_rows
-from spikewatch.schemas import BATCH, FEATURE_PREFIX, NAME, Schema, ddl
-from spikewatch.session import task_count
+from spikewatch.operators.scoring import as_matrix, try_scoring, with_probabilities
+from spikewatch.operators.skew import part_rows
+from spikewatch.schemas import BATCH, NAME, Schema, ddl
 from spikewatch.settings import ForestParams
 from spikewatch.sources.scratch import materialize
 
@@ -36,8 +36,7 @@ from spikewatch.sources.scratch import materialize
 _MAX_PARTS_IN_ONE_TASK = 4
 
 _FIT_STATISTICS = {"n_train": "bigint", "score_min": "double", "score_max": "double", "threshold": "double"}
-_MODEL = {
-    **_FIT_STATISTICS,
+_FOREST = {
     "feature_names": "array<string>",
     "n_trees": "int",
     "sample_size": "int",
@@ -45,14 +44,15 @@ _MODEL = {
     "fit_seconds": "double",
 }
 
+PerSeries = Callable[[pa.Table], Mapping[str, Sequence]]
+
 
 def fit_models(features: FeatureSet, batches: Batches, trained_at: Column, seed: int = 0) -> DataFrame:
     """One model row for each series. Given the seed, a model depends only on its own name and rows."""
-    fitter = _Fitter.of(features, batches, seed)
-    ordinary, long = _split_by_length(features)
-    models = for_each_series(ordinary, fitter.model_row, _MODEL)
+    ordinary, long = split_by_length(features)
+    models = for_each_series(ordinary, _Fitter.of(features, batches, seed).model_row, _FIT_STATISTICS | _FOREST)
     if long is not None:
-        models = models.unionByName(_fit_long_series(long, batches, fitter))
+        models = models.unionByName(_fit_long_series(long, batches, seed))
     stamped = models.withColumn("trained_at", trained_at)
     return stamped.withColumn("model_id", F.expr(f"shiftrightunsigned(xxhash64({NAME}, trained_at, packed_nodes), 1)"))
 
@@ -64,61 +64,80 @@ def fit_and_score(features: FeatureSet, batches: Batches, carry: Sequence[str],
     ``score_min``, ``score_max`` and ``threshold``.
     """
     fitter = _Fitter.of(features, batches, seed)
-    ordinary, long = _split_by_length(features)
+    ordinary, long = split_by_length(features)
     carried = dict(features.rows.select(*carry).dtypes)
     output = {**carried, "raw_score": "double", **_FIT_STATISTICS}
     scored = for_each_series(ordinary, partial(fitter.scored_rows, carry=carry), output, carry)
     if long is not None:
-        models = materialize(_fit_long_series(long, batches, fitter))
-        rows = _join_per_series(long, _score_own(long, models), models.select(*features.keys, "threshold"))
+        models = materialize(_fit_long_series(long, batches, seed))
+        statistics = models.select(*long.keys, "n_train", "threshold")
+        rows = long.salting.join(score_own(long, models), statistics, on=long.keys)
         scored = scored.unionByName(rows.select(*scored.columns))
     return with_probabilities(scored)
 
 
-def pooled(features: FeatureSet) -> FeatureSet:
-    """The rows that forests draw from: all rows of a series, or its pool if it is too long for one task."""
-    ordinary, long = _split_by_length(features)
-    return ordinary if long is None else ordinary.with_rows(ordinary.rows.unionByName(_pool(long.rows).drop("n_train")))
+def split_by_length(features: FeatureSet) -> tuple[FeatureSet, FeatureSet | None]:
+    """The series that fit in one task, and the others if there are any."""
+    if not features.salting.is_needed:
+        return features, None
+    features = features.materialized()
+    most = _MAX_PARTS_IN_ONE_TASK * part_rows(features.rows.sparkSession)
+    long = materialize(features.rows.groupBy(*features.keys).count().where(f"count > {most}").drop("count"))
+    if long.isEmpty():
+        return features, None
+    join = partial(features.salting.join, features.rows, long, on=features.keys)
+    return features.with_rows(join("left_anti")), features.with_rows(join("left_semi"))
 
 
-def for_each_series(
-    features: FeatureSet,
-    compute: Callable[[pa.Table], Mapping[str, Sequence]],
-    output: Schema,
-    reads: Sequence[str] = (),
-) -> DataFrame:
-    """Give each series' keys, ``reads`` columns and ``_vector`` to ``compute``; return keys and ``output``."""
-    keys = list(features.keys)
-    schema = StructType.fromDDL(ddl({**dict(features.rows.select(*keys).dtypes), **output}))
-    # Spark sends timestamps labelled with the session's zone, but wants them back labelled UTC.
-    arrow_schema = to_arrow_schema(schema)
+def grow_from_drawn_rows(features: FeatureSet, batches: Batches, seed: int) -> DataFrame:
+    """The forests of ``fit_models`` without their score range, for series of any length.
+
+    A task gets only the rows that some tree drew: no more than the forest itself can have leaves.
+    """
+    fitter = _Fitter.of(features, batches, seed)
+    return for_each_series(features.with_rows(_drawn_rows(features, fitter)), fitter.forest_row, _FOREST, ["n_train"])
+
+
+def score_own(features: FeatureSet, models: DataFrame) -> DataFrame:
+    """``try_scoring`` with each series' own model, even where batches share a metric name."""
+    owner = [key for key in features.keys if key != BATCH] + ["_owner"]
+    rows = features.with_rows(features.rows.withColumn("_owner", F.col(BATCH)))
+    return try_scoring(rows, models.withColumn("_owner", F.col(BATCH)), owner)
 
-    def with_keys(series: pa.Table) -> pa.Table:
-        computed = compute(series)
-        first_row = np.zeros(len(computed[next(iter(output))]), np.intp)
-        return pa.table({**{key: series[key].take(first_row) for key in keys}, **computed}, schema=arrow_schema)
 
+def for_each_series(features: FeatureSet, compute: PerSeries, output: Schema, reads: Sequence[str] = ()) -> DataFrame:
+    """Give ``compute`` each series' keys, ``reads`` columns and ``_vector``, ordered by ``row_hash``.
+
+    Returns the keys and ``output``.
+    """
     # The rows are small but the work on them is not, so Spark must not merge the partitions by size.
     # Partitioning by all keys would not ensure that: Spark skips it after a window over the same keys.
-    return (
-        features.rows.repartition(task_count(features.rows.sparkSession), NAME)
-        .sortWithinPartitions(*keys)
-        .select(*keys, *reads, features.vector().alias("_vector"))
-        .groupBy(*keys)
-        .applyInArrow(with_keys, schema)
+    rows = (
+        features.rows.repartition(features.task_count(), NAME)
+        .sortWithinPartitions(*features.keys)
+        .select(*features.keys, *reads, features.vector().alias("_vector"), F.expr(features.row_hash).alias("_hash"))
     )
+    return _apply_by_keys(rows, features.keys, lambda series: compute(series.sort_by("_hash")), output)
 
 
 def fit_forest(
-    matrix: np.ndarray, metric_name: str, params: ForestParams, seed: int
+    matrix: np.ndarray, metric_name: str, params: ForestParams, seed: int, n_rows: int | None = None
 ) -> tuple[Forest, np.ndarray | None]:
-    """``grow_forest`` with random numbers that follow from the seed and the metric's name alone."""
+    """``grow_forest`` on the rows of a series; or, if it has ``n_rows``, on just those that its trees draw."""
+    samples, rng = _draw_samples(metric_name, params, seed, n_rows or len(matrix))
+    if n_rows:
+        samples = np.unique(samples).searchsorted(samples)
+    return grow_forest(matrix, samples, rng, params.features_per_tree(matrix.shape[1]))
+
+
+def _draw_samples(
+    metric_name: str, params: ForestParams, seed: int, n_rows: int
+) -> tuple[np.ndarray, np.random.Generator]:
+    """The row numbers of each tree, and the source of all further chance in the forest."""
     seed = seed if params.random_state is None else params.random_state
     entropy = hashlib.blake2b(f"{seed}:{metric_name}".encode(), digest_size=16).digest()
     rng = np.random.default_rng(int.from_bytes(entropy))
-    n_rows, n_features = matrix.shape
-    sizes = params.n_estimators, params.sample_size(n_rows), params.features_per_tree(n_features)
-    return grow_forest(matrix, rng, *sizes, params.bootstrap)
+    return draw(rng, params.n_estimators, n_rows, params.sample_size(n_rows), params.bootstrap), rng
 
 
 @dataclass(frozen=True)
@@ -136,71 +155,89 @@ class _Fitter:
     def model_row(self, series: pa.Table) -> dict[str, Sequence]:
         started = time.perf_counter()
         forest, _, statistics = self._fit(series)
-        model = {
-            **statistics,
-            "feature_names": list(self.offsets[series[BATCH][0].as_py()]),
-            "n_trees": forest.n_trees,
-            "sample_size": forest.sample_size,
-            "packed_nodes": pack(forest),
-            "fit_seconds": time.perf_counter() - started,
-        }
-        return {name: [value] for name, value in model.items()}
+        return self._described(series, forest, started) | {name: [value] for name, value in statistics.items()}
 
     def scored_rows(self, series: pa.Table, carry: Sequence[str]) -> dict[str, Sequence]:
         _, scores, statistics = self._fit(series)
         repeated = {name: np.full(len(series), value) for name, value in statistics.items()}
         return {**{name: series[name] for name in carry}, "raw_score": scores, **repeated}
 
+    def drawn_places(self, ranges: pa.Table) -> dict[str, Sequence]:
+        """For every row that some tree draws, the range of hashes that holds it and its place from 0 there."""
+        ranges = ranges.sort_by("_range")
+        starts = np.append(0, np.cumsum(ranges["size"]))
+        numbers = np.unique(_draw_samples(*self._settings(ranges), int(starts[-1]))[0])
+        holders = starts.searchsorted(numbers, "right") - 1
+        n_train = np.full(len(numbers), starts[-1])
+        return {"_range": ranges["_range"].take(holders), "_place": numbers - starts[holders], "n_train": n_train}
+
+    def forest_row(self, drawn: pa.Table) -> dict[str, Sequence]:
+        started = time.perf_counter()
+        forest, _ = fit_forest(self._matrix(drawn), *self._settings(drawn), n_rows=drawn["n_train"][0].as_py())
+        return self._described(drawn, forest, started)
+
     def _fit(self, series: pa.Table) -> tuple[Forest, np.ndarray, dict[str, float]]:
-        batch_name = series[BATCH][0].as_py()
-        params = self.params[batch_name]
-        matrix = as_matrix(series["_vector"])[:, list(self.offsets[batch_name].values())]
-        forest, paths = fit_forest(matrix, series[NAME][0].as_py(), params, self.seed)
+        matrix, (name, params, seed) = self._matrix(series), self._settings(series)
+        forest, paths = fit_forest(matrix, name, params, seed)
         scores = forest.raw_scores(forest.mean_path_lengths(matrix) if paths is None else paths)
         low, high, threshold = np.quantile(scores, [0, 1, 1 - params.contamination]).tolist()
         return forest, scores, dict(zip(_FIT_STATISTICS, (len(series), low, high, threshold)))
 
+    def _settings(self, series: pa.Table) -> tuple[str, ForestParams, int]:
+        return series[NAME][0].as_py(), self.params[series[BATCH][0].as_py()], self.seed
 
-def _split_by_length(features: FeatureSet) -> tuple[FeatureSet, FeatureSet | None]:
-    """The series that fit in one task; and the others, if any, with their length as ``n_train``."""
-    if not features.salting.is_needed:
-        return features, None
-    rows = materialize(features.rows)
-    most = _MAX_PARTS_IN_ONE_TASK * part_rows(rows.sparkSession)
-    long = materialize(rows.groupBy(*features.keys).agg(F.count("*").alias("n_train")).where(f"n_train > {most}"))
-    if long.isEmpty():
-        return features.with_rows(rows), None
-    ordinary = _join_per_series(features, rows, long, "left_anti")
-    return features.with_rows(ordinary), features.with_rows(_join_per_series(features, rows, long))
+    def _matrix(self, series: pa.Table) -> np.ndarray:
+        return as_matrix(series["_vector"])[:, list(self.offsets[series[BATCH][0].as_py()].values())]
+
+    def _described(self, series: pa.Table, forest: Forest, started: float) -> dict[str, Sequence]:
+        names = list(self.offsets[series[BATCH][0].as_py()])
+        values = names, forest.n_trees, forest.sample_size, pack(forest), time.perf_counter() - started
+        return {name: [value] for name, value in zip(_FOREST, values)}
 
 
-def _fit_long_series(long: FeatureSet, batches: Batches, fitter: _Fitter) -> DataFrame:
-    forests = materialize(for_each_series(long.with_rows(_pool(long.rows)), fitter.model_row, _MODEL))
+def _fit_long_series(long: FeatureSet, batches: Batches, seed: int) -> DataFrame:
+    forests = materialize(grow_from_drawn_rows(long, batches, seed))
     quantile = setting(batches, lambda batch: 1 - batch.forest_params().contamination)
-    exact = heavy_score_range(_score_own(long, forests), long.keys, quantile).toDF(*long.keys, *_FIT_STATISTICS)
-    return forests.drop(*_FIT_STATISTICS).join(exact, list(long.keys))
+    exact = heavy_score_range(score_own(long, forests), long.keys, quantile).toDF(*long.keys, *_FIT_STATISTICS)
+    return forests.join(exact, list(long.keys))
 
 
-def _pool(rows: DataFrame) -> DataFrame:
-    """One part's worth of each series for its trees to draw from, every row being equally likely.
+def _drawn_rows(features: FeatureSet, fitter: _Fitter) -> DataFrame:
+    """Every row that some tree of its series draws, with the series' length as ``n_train``.
 
-    A hash decides, so retries and row order change nothing; identical rows are decided on together.
+    Hashes fall evenly into ranges of about a part each. The sizes of the ranges say in which of them a
+    drawn number lies, so no task has to count through more than one.
     """
-    # Which built-in differences the rows carry depends on the other batches in the run, so they have no say.
-    hashed = F.xxhash64(*(name for name in rows.columns if not name.startswith(FEATURE_PREFIX)))
-    expected = F.col("count") / F.col("n_train") * part_rows(rows.sparkSession)
-    copies = F.floor(expected + F.shiftrightunsigned(hashed, 11) / 2**53).cast("int")
-    distinct = rows.groupBy(*rows.columns).count()
-    return distinct.withColumn("count", F.explode(F.array_repeat("count", copies))).drop("count")
+    keys, on = list(features.keys), [*features.keys, "_range"]
+    values = F.first(F.struct(*features.rows.drop(*keys).columns)).alias("_values")
+    hashed = features.rows.groupBy(*keys, F.expr(features.row_hash).alias("_hash"))
+    distinct = materialize(hashed.agg(values, F.count("*").alias("_copies")))
+    n_ranges = F.ceil(F.count("*") / part_rows(distinct.sparkSession)).alias("_n_ranges")
+    ranged = features.salting.join(distinct, distinct.groupBy(*keys).agg(n_ranges), on=keys)
+    ranged = ranged.withColumn("_range", F.expr("shiftright(shiftright(_hash, 32) * _n_ranges, 32)"))
+
+    sizes = ranged.groupBy(*on).agg(F.sum("_copies").alias("size"))
+    drawn = _apply_by_keys(sizes, keys, fitter.drawn_places, dict.fromkeys(("_range", "_place", "n_train"), "bigint"))
+    first_place = F.sum("_copies").over(Window.partitionBy(*on).orderBy("_hash")) - F.col("_copies")
+    # Sorted together, each drawn place follows the row whose copies include it.
+    together = Window.partitionBy(*on).orderBy("_place", F.asc_nulls_first("n_train"))
+    return (
+        ranged.select(*on, first_place.alias("_place"), "_values")
+        .unionByName(drawn, allowMissingColumns=True)
+        .withColumn("_values", F.last("_values", ignorenulls=True).over(together))
+        .where("n_train IS NOT NULL")
+        .select(*keys, "n_train", "_values.*")
+    )
 
 
-def _score_own(features: FeatureSet, models: DataFrame) -> DataFrame:
-    """Score each series with its own model, even where batches share a metric name."""
-    owner = [key for key in features.keys if key != BATCH] + ["_owner"]
-    rows = features.with_rows(features.rows.withColumn("_owner", F.col(BATCH)))
-    return score_rows(rows, models.withColumn("_owner", F.col(BATCH)), owner)
+def _apply_by_keys(rows: DataFrame, keys: Sequence[str], compute: PerSeries, output: Schema) -> DataFrame:
+    schema = StructType.fromDDL(ddl({**dict(rows.select(*keys).dtypes), **output}))
+    # Spark sends timestamps labelled with the session's zone, but wants them back labelled UTC.
+    arrow_schema = to_arrow_schema(schema)
 
+    def with_keys(series: pa.Table) -> pa.Table:
+        computed = compute(series)
+        first_row = np.zeros(len(computed[next(iter(output))]), np.intp)
+        return pa.table({**{key: series[key].take(first_row) for key in keys}, **computed}, schema=arrow_schema)
 
-def _join_per_series(features: FeatureSet, rows: DataFrame, per_series: DataFrame, how: str = "inner") -> DataFrame:
-    salting = features.salting
-    return salting.scatter(rows).join(salting.replicate(per_series), [*features.keys, PART], how).drop(PART)
+    return rows.groupBy(*keys).applyInArrow(with_keys, schema)

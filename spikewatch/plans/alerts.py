@@ -13,6 +13,7 @@ from spikewatch.jobs.alert import alert, alert_outcomes, notify
 from spikewatch.operators import score_history
 from spikewatch.operators.alerting import flagged_points, gate_report, recent_scored_points
 from spikewatch.operators.backtests import replay_alerts
+from spikewatch.operators.incidents import match_incidents
 from spikewatch.plans.scenario import DEFAULTS, OPS_HOURLY, RUN_TIME
 from spikewatch.schemas import BATCH
 from spikewatch.sources.batch_configs import batches_from_table
@@ -98,6 +99,11 @@ def alert_episodes(spark: SparkSession, folder: str) -> DataFrame:
     return score_history.episodes(*_points_and_scores(spark, folder), DEFAULTS)
 
 
+def match_alerts_to_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which logged incidents the default rule caught and how late, which it missed, and its false alarms."""
+    return match_incidents(smoothed_score_history(spark, folder), read_table(spark, folder, "metric_incidents"))
+
+
 def alert_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """How much each batch would flag under 16 pairs of smoothing length and threshold."""
     return score_history.threshold_sweep(*_points_and_scores(spark, folder), (0, 1, 3, 7), (0.7, 0.8, 0.9, 0.95))

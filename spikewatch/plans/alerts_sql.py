@@ -68,6 +68,18 @@ HOURLY_ALERTS = alert_rows(HOURLY_RULE)
 ALERTS_OF_ALL_BATCHES = alert_rows(USABLE_SETTINGS)
 REPLAYED_RUNS = replayed_runs(HOURLY_RULE, 168)
 
+_RUNS_AT_SCORES = f"FROM ({HOURLY_RULE}), (SELECT DISTINCT metric_timestamp AS run_time FROM metric_scores)"
+ALERTING_TIMESTAMPS = f"""
+SELECT metric_name, run_time, lag(n_lines, 1, 0) OVER (PARTITION BY metric_name ORDER BY run_time) = 0 AS is_new,
+  n_lines
+FROM (
+  SELECT metric_name, run_time, count(metric_value) FILTER (alerting) AS n_lines
+  FROM ({gated_points(_RUNS_AT_SCORES, visible="metric_timestamp <= run_time")})
+  WHERE newest_scored = run_time
+  GROUP BY ALL
+)
+QUALIFY n_lines > 0"""
+
 GATE_REPORT = f"""
 SELECT DISTINCT metric_name, n_observations, newest_scored, idle_hours, flagged_newest, flagged_any, is_fresh,
   has_enough, alerting
@@ -130,3 +142,21 @@ SELECT metric_batch_name,
 FROM (SELECT DISTINCT * EXCLUDE metric_value FROM ({SMOOTHED_HISTORY}))
 WHERE recency_rank = 1 AND metric_timestamp > {NOW} - INTERVAL 49 HOUR
 QUALIFY place <= 10"""
+
+INCIDENT_OUTCOMES = f"""
+WITH covered AS MATERIALIZED (
+  SELECT incident_id, h.*
+  FROM metric_incidents AS i JOIN ({SMOOTHED_HISTORY}) AS h USING (metric_name)
+  WHERE metric_timestamp BETWEEN started_at AND coalesce(ended_at, 'infinity')
+)
+SELECT incident_id, NULL AS metric_batch_name, i.metric_name, started_at, kind,
+  CASE max(alert_status) WHEN 1 THEN 'detected' WHEN 0 THEN 'missed' ELSE 'unscored' END AS outcome,
+  count(alert_status) AS n_points, count(*) FILTER (alert_status = 1) AS n_flagged,
+  date_sub('minute', started_at, min(metric_timestamp) FILTER (alert_status = 1)) AS delay_minutes
+FROM metric_incidents AS i LEFT JOIN covered USING (incident_id)
+GROUP BY incident_id, i.metric_name, started_at, kind
+UNION ALL BY NAME
+SELECT metric_batch_name, metric_name, started_at, 'false_alarm' AS outcome
+FROM ({EPISODES}) AS e
+ANTI JOIN covered AS c ON c.metric_batch_name = e.metric_batch_name AND c.metric_name = e.metric_name
+  AND c.metric_timestamp BETWEEN e.started_at AND e.ended_at"""

@@ -1,24 +1,50 @@
-"""What people get when a metric of the hourly batch alerts."""
+"""What people get when a metric alerts."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spikewatch.jobs.alert import alert, evaluate_alerts, notify
+from spikewatch.jobs.cycle import Cycle
+from spikewatch.jobs.ingest import import_history
+from spikewatch.jobs.summary import message_sources
 from spikewatch.operators.drilldown import drilldown
 from spikewatch.operators.reports import alert_messages, chart_series, report_lines
 from spikewatch.plans.scenario import OPS_HOURLY, RUN_TIME
-from spikewatch.schemas import BATCH, MESSAGES, NAME, TIMESTAMP
-from spikewatch.sources.inputs import read_tables
-from spikewatch.sources.scratch import materialize
+from spikewatch.schemas import BATCH, MESSAGES, NAME, TIMESTAMP, History
+from spikewatch.sources import files
+from spikewatch.sources.batch_configs import batches_from_table
+from spikewatch.sources.inputs import read_table, read_tables, table_path
+from spikewatch.sources.scratch import lasting_folder, materialize
 from spikewatch.sources.warehouse import Warehouse
 
+OWN_DESTINATIONS = {
+    "growth_daily": {"dataset": "finance"},
+    "billing_daily": {"dataset": "finance"},
+    "payments_strict": {"metrics_table": "payments", "scores_table": "payments_scored"},
+}
+
 
 def notify_alert_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Run the alerting job, then the notify job: one stored message for each alerting metric."""
     warehouse = Warehouse.temporary(spark)
     alert(*read_tables(spark, folder, "metric_points", "metric_scores"), warehouse, [OPS_HOURLY], RUN_TIME)
-    return notify(warehouse, [OPS_HOURLY], RUN_TIME).select(*MESSAGES)
+    return notify(warehouse, [OPS_HOURLY], RUN_TIME, _history(spark, folder)).select(*MESSAGES)
+
+
+def route_batch_destinations(spark: SparkSession, folder: str) -> DataFrame:
+    """Load each batch's history into the tables that it names, alert from them, and describe every message.
+
+    The warehouse outlasts the program, so that the query of a message can be run anywhere afterwards.
+    """
+    configured = batches_from_table(read_table(spark, folder, "batch_configs"))
+    batches = [replace(batch, **OWN_DESTINATIONS.get(batch.metric_batch_name, {})) for batch in configured]
+    warehouse = Warehouse(spark, lasting_folder(spark, "warehouse"))
+    import_history(*read_tables(spark, folder, "metric_points", "metric_scores"), warehouse, batches)
+    Cycle(warehouse, [replace(batch, fail_on_alert=False) for batch in batches], RUN_TIME).run(["alert", "notify"])
+    return message_sources(warehouse, batches, RUN_TIME)
 
 
 def alert_report_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,7 +60,8 @@ def alert_chart_series(spark: SparkSession, folder: str) -> DataFrame:
 
 def alert_chart_images(spark: SparkSession, folder: str) -> DataFrame:
     """The drawn chart of each message, as SVG."""
-    return alert_messages(_alerts(spark, folder), [OPS_HOURLY], RUN_TIME).select(NAME, "title", "chart_svg")
+    messages = alert_messages(_alerts(spark, folder), [OPS_HOURLY], RUN_TIME, lambda _: _history(spark, folder))
+    return messages.select(NAME, "title", "chart_svg")
 
 
 def metric_drilldown(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,3 +77,7 @@ def drilldown_alerting_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def _alerts(spark: SparkSession, folder: str) -> DataFrame:
     return evaluate_alerts(*read_tables(spark, folder, "metric_points", "metric_scores"), [OPS_HOURLY], RUN_TIME)
+
+
+def _history(spark: SparkSession, folder: str) -> History:
+    return History(*(files.absolute(spark, table_path(folder, name)) for name in ("metric_points", "metric_scores")))

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from spikewatch.plans.alerts_sql import HOURLY_ALERTS
-from spikewatch.plans.common_sql import CLEAN_POINTS, NOW
+from spikewatch.plans.alerts_sql import ALERTS_OF_ALL_BATCHES, HOURLY_ALERTS
+from spikewatch.plans.common_sql import CLEAN_POINTS, NOW, USABLE_SETTINGS
 
 REPORT_LINES = f"""
 SELECT *,
@@ -30,6 +30,28 @@ SELECT 'ops_hourly' AS metric_batch_name, metric_name, max(metric_timestamp) AS
 FROM (SELECT *, strftime(metric_timestamp, '%Y-%m-%d %H:%M:%S') AS shown FROM ({REPORT_LINES}))
 GROUP BY metric_name"""
 
+DESTINATIONS = f"""
+SELECT metric_batch_name,
+  if(metric_batch_name IN ('growth_daily', 'billing_daily'), 'finance', 'develop') AS dataset,
+  if(metric_batch_name = 'payments_strict', 'payments', 'metrics') AS metrics_table,
+  metrics_table || '_scored' AS scores_table
+FROM ({USABLE_SETTINGS})"""
+
+ROUTED_MESSAGES = f"""
+SELECT metric_batch_name, metric_name, dataset, metrics_table, scores_table, n_points, n_scores,
+  chr(128293) || ' [' || metric_name || strftime(newest, '] looks anomalous (%Y-%m-%d %H:%M:%S) ') || chr(128293)
+    AS subject
+FROM (
+  SELECT metric_batch_name, metric_name, max(metric_timestamp) AS newest FROM ({ALERTS_OF_ALL_BATCHES}) GROUP BY ALL
+)
+JOIN ({DESTINATIONS}) USING (metric_batch_name)
+JOIN (
+  SELECT dataset, metrics_table, metric_name, count(metric_timestamp) AS n_points
+  FROM metric_points JOIN ({DESTINATIONS}) USING (metric_batch_name)
+  GROUP BY ALL
+) USING (dataset, metrics_table, metric_name)
+JOIN (SELECT metric_name, count(*) AS n_scores FROM metric_scores GROUP BY ALL) USING (metric_name)"""
+
 CHART_SERIES = f"""
 SELECT metric_name, min(metric_timestamp) AS first_timestamp, max(metric_timestamp) AS last_timestamp,
   count(*)::INT AS n_points, sum(alert_status)::INT AS n_flagged, 0.8::DOUBLE AS threshold,

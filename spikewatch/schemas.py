@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -57,6 +58,17 @@ MODELS = {
 }
 
 
+class History(NamedTuple):
+    """The paths of a Parquet table of POINTS and one of SCORES, and whether both are partitioned by DATE.
+
+    Without ``scores``, the points carry their own ``prob_anomaly``.
+    """
+
+    points: str
+    scores: str | None = None
+    by_day: bool = False
+
+
 def ddl(schema: Schema) -> str:
     return ", ".join(f"{quoted(name)} {kind}" for name, kind in schema.items())
 

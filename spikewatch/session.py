@@ -1,27 +1,25 @@
-"""Building a Spark session, and working within one that somebody else built."""
+"""Building a Spark session, and working within one that somebody else built without changing it."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
-
-# Applied to every write, and to the whole of a session built here.
-EXECUTION_SETTINGS = {
-    # Points compress to a few bytes each, so by Spark's default of 1 MB a task, mid-sized jobs leave cores idle.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
-    # Dozens of features can fuse into a method longer than this, which the JVM would never compile.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
-}
+from pyspark.sql import DataFrame, SparkSession
 
 _SESSION_DEFAULTS = {
-    **EXECUTION_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Points compress to a few bytes each, so by Spark's default of 1 MB a task, mid-sized jobs leave cores idle.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
+    # Dozens of features can fuse into a method longer than this, which the JVM would never compile.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Spark's default timestamp encoding has no statistics, so time filters could not skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # By default Spark starts one listing task for each folder.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
     # Recording the Python call site of every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Let the stages of a cycle, and the micro-batches of a stream, reuse each other's generated code.
@@ -36,24 +34,21 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**_SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
-@contextmanager
-def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, then put back what was there."""
-    current = {key: spark.conf.get(key, None) for key in settings}
-    before = {key: value for key, value in current.items() if value != settings[key]}
-    for key in before:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def private_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of a session, views and functions included, whose settings no other job or stream sees."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in settings.items():
+        copy.conf.set(key, value)
+    return copy
+
+
+def in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
+    """The same rows, to be computed under the settings of another session."""
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(spark._jsparkSession, rows._jdf.logicalPlan()), spark)
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks to use for work whose cost Spark cannot tell from its size in bytes."""
+    """The fewest tasks for work whose cost Spark cannot tell from its size in bytes. Much data needs more."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", None)
     return max(spark.sparkContext.defaultParallelism, int(configured or 1))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, fields, replace
 from datetime import datetime
@@ -37,6 +38,14 @@ class Limits(NamedTuple):
     max_idle_hours: int
 
 
+class Destination(NamedTuple):
+    """Where in the warehouse the points and scores of a batch are kept."""
+
+    dataset: str = "develop"
+    metrics_table: str = "metrics"
+    scores_table: str = "metrics_scored"
+
+
 @dataclass(frozen=True)
 class ForestParams:
     """Isolation Forest settings. For ``max_samples`` and ``max_features`` an int is a count, a float a share."""
@@ -75,6 +84,10 @@ class BatchSettings:
     metric_batch_name: str
     metric_batch_description: str = ""
 
+    dataset: str = Destination().dataset
+    metrics_table: str = Destination().metrics_table
+    scores_table: str = Destination().scores_table
+
     metric_query: UserQuery | None = None
     ingest_every_minutes: int = 60
     ingest_mode: str = "append"
@@ -120,6 +133,13 @@ class BatchSettings:
             value = getattr(self, setting.name)
             if setting.type == "int" and not (type(value) is int and value >= 0):
                 raise SettingsError(f"{setting.name} must be a whole number of at least 0, not {value!r}")
+        are_plain = (isinstance(name, str) and re.fullmatch(r"[A-Za-z0-9][\w-]*", name) for name in self.destination)
+        if not all(are_plain) or self.metrics_table == self.scores_table:
+            raise SettingsError(f"{self.destination} needs two different tables and names of letters, digits, _ and -")
+
+    @property
+    def destination(self) -> Destination:
+        return Destination(self.dataset, self.metrics_table, self.scores_table)
 
     def limits(self, stage: Stage) -> Limits:
         return {
@@ -139,6 +159,14 @@ class BatchSettings:
         given = {name: value for name, value in self.model_params.items() if (name, value) != ("max_samples", "auto")}
         return from_mapping(ForestParams, given)
 
+    def model_refusal(self) -> str:
+        """Why the batch cannot be trained; empty if it can."""
+        try:
+            self.forest_params()
+        except SettingsError as error:
+            return str(error)
+        return ""
+
 
 def hourly_batch(name: str, **overrides: Any) -> BatchSettings:
     """Settings that suit metrics sampled about once an hour."""

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from contextlib import closing
+from collections.abc import Iterable
+from contextlib import closing, suppress
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+_PATH_CLASS = "org.apache.hadoop.fs.Path"
+
 
 def resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system and path objects behind a path."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, _PATH_CLASS)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -19,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path as any other session would have to write it."""
+    file_system, location = resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything in a folder."""
     file_system, location = resolve(spark, path)
@@ -38,13 +48,16 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The entries of a folder that Spark would read; none if the folder is absent."""
+def list_names(spark: SparkSession, folder: str, depth: int = 1) -> list[str]:
+    """The entries that Spark would read, so many levels below a folder and relative to it; none if it is absent."""
     file_system, location = resolve(spark, folder)
     if not file_system.exists(location):
         return []
-    names = (entry.getPath().getName() for entry in file_system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    paths_of = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+    for _ in range(depth):
+        location = paths_of(file_system.listStatus(location))
+    names = (path.toString().split("/")[-depth:] for path in location)
+    return sorted("/".join(parts) for parts in names if not any(part.startswith(("_", ".")) for part in parts))
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -52,7 +65,16 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(location)
 
 
-def rename(spark: SparkSession, source: str, target: str) -> None:
-    file_system, location = resolve(spark, source)
-    if not file_system.rename(location, resolve(spark, target)[1]):
-        raise OSError(f"cannot rename {source} to {target}")
+def move_within(spark: SparkSession, folder: str, moves: Iterable[tuple[str, str]]) -> None:
+    """Rename each source to its target, both relative to a folder. A source that is gone counts as moved."""
+    file_system, path = resolve(spark, folder)[0], getattr(spark._jvm, _PATH_CLASS)
+    made = set()
+    for source, target in moves:
+        if (parent := target.rpartition("/")[0]) not in made:
+            file_system.mkdirs(path(f"{folder}/{parent}"))
+            made.add(parent)
+        with suppress(Py4JJavaError):
+            if file_system.rename(path(f"{folder}/{source}"), path(f"{folder}/{target}")):
+                continue
+        if file_system.exists(path(f"{folder}/{source}")):
+            raise OSError(f"cannot rename {source} to {target} in {folder}")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spikewatch.schemas import BATCH, FEED, MODELS, POINTS, SCORES, Schema, ddl, require_columns
+from spikewatch.schemas import BATCH, FEED, MODELS, NAME, POINTS, SCORES, Schema, ddl, require_columns
 
 # The columns that jobs use. Declaring them saves a look at the files, and reads times without a zone as UTC.
 INPUT_SCHEMAS: dict[str, Schema] = {
@@ -29,6 +29,13 @@ INPUT_SCHEMAS: dict[str, Schema] = {
         "rows_added": "bigint",
         "rows_deleted": "bigint",
     },
+    "metric_incidents": {
+        "incident_id": "bigint",
+        NAME: "string",
+        "started_at": "timestamp",
+        "ended_at": "timestamp",
+        "kind": "string",
+    },
     "ratio_definitions": dict.fromkeys(("ratio_name", BATCH, "numerator_name", "denominator_name"), "string"),
     "events": {"ts": "timestamp", "user_id": "bigint", "event_type": "string", "value": "double"},
 }

@@ -6,12 +6,11 @@ import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from spikewatch.errors import SettingsError
+from spikewatch.operators.models import needed_models
 from spikewatch.schemas import MODELS, NAME, OPEN_MODELS, ddl, require_columns
-from spikewatch.session import overriding
-from spikewatch.sources import files
-from spikewatch.sources.scratch import WRITE_SETTINGS
+from spikewatch.sources import commits, files
 
 # A model is hundreds of kilobytes and readers decode a row group at once, so row groups are kept small.
 _PARQUET_OPTIONS = {
@@ -25,41 +24,61 @@ _PARQUET_OPTIONS = {
 class ModelStore:
     """Models by metric name. A published model supersedes the metric's earlier ones; no other is touched.
 
-    Nothing is rewritten, so scoring can read the store while training publishes to it.
+    A version appears all at once, so scoring can read the store while training publishes to it.
     """
 
     spark: SparkSession
     path: str
 
     def versions(self) -> list[int]:
+        commits.finish_pending(self.spark, self.path)
         names = files.list_names(self.spark, self.path)
         return sorted(int(name.removeprefix("version=")) for name in names if name.startswith("version="))
 
     def publish(self, models: DataFrame) -> int:
         """Store models, in either layout, as the newest version and return its number."""
         require_columns(models, OPEN_MODELS.keys() - {"nodes"}, "the models to publish")
-        # Numbered by the clock so that runs for different batches can publish at the same time.
-        version = max(time.time_ns() // 1000, max(self.versions(), default=0) + 1)
-        columns = [name for name in MODELS if name in models.columns and name != "version"]
-        with overriding(models.sparkSession, WRITE_SETTINGS):
-            models.select(*columns).write.options(**_PARQUET_OPTIONS).parquet(f"{self.path}/version={version}")
+        version = 0
+
+        def write(folder: str) -> dict[str, str]:
+            nonlocal version
+            _write(models, folder)
+            # Numbered by the clock so that runs for different batches can publish at the same time.
+            version = max(time.time_ns() // 1000, max(self.versions(), default=0) + 1)
+            return {"": f"version={version}"}
+
+        commits.commit(self.spark, self.path, write)
         return version
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The models of one version, or of all."""
-        if not files.exists(self.spark, self.path):
+    def read(self, *versions: int) -> DataFrame:
+        """The models of some versions, or else of all."""
+        folders = [f"{self.path}/version={version}" for version in versions or self.versions()]
+        if not folders:
             return self.spark.createDataFrame([], ddl(MODELS)).limit(0)
-        models = self.spark.read.schema(ddl(MODELS)).parquet(self.path)
-        return models if version is None else models.where(F.col("version") == version)
+        return self.spark.read.schema(ddl(MODELS)).option("basePath", self.path).parquet(*folders)
 
-    def read_for(self, rows: DataFrame) -> DataFrame:
-        """Only the versions that hold the current model of a metric in ``rows``.
+    def prune(self, keep: int = 2) -> None:
+        """Reduce all but the newest ``keep`` versions to one, with those of their models that are still current.
 
-        Scoring then reads only the names, not the trees, of past training runs and of other batches.
+        Their files move to the store's superseded folder, so do this between scoring runs.
         """
-        models = self.read()
-        if len(self.versions()) < 2:
-            return models
-        newest = models.groupBy(NAME).agg(F.max("version").alias("version"))
-        needed = newest.join(rows.select(NAME).distinct(), NAME).select("version").distinct()
-        return models.where(F.col("version").isin([version for (version,) in needed.collect()]))
+        if keep < 1:
+            raise SettingsError("at least one version of the models must be kept")
+        versions = self.versions()
+        if len(versions) <= keep:
+            return
+        *emptied, reused = (f"version={version}" for version in versions[:-keep])
+        old = self.read(*versions[:-keep])
+        still_current = needed_models(old, old.select(NAME).subtract(self.read(*versions[-keep:]).select(NAME)))
+
+        def write(folder: str) -> dict[str, str]:
+            _write(still_current, folder)
+            return {name: f"{reused}/{name}" for name in files.list_names(self.spark, folder)}
+
+        in_reused = [f"{reused}/{name}" for name in files.list_names(self.spark, f"{self.path}/{reused}")]
+        commits.commit(self.spark, self.path, write, [*emptied, *in_reused])
+
+
+def _write(models: DataFrame, folder: str) -> None:
+    columns = [name for name in MODELS if name in models.columns and name != "version"]
+    models.select(*columns).write.options(**_PARQUET_OPTIONS).parquet(folder)

@@ -8,29 +8,33 @@ import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager, suppress
 from contextvars import ContextVar
+from pathlib import Path
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from spikewatch.errors import SettingsError
-from spikewatch.session import EXECUTION_SETTINGS, overriding
 from spikewatch.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-# Spark's default timestamp encoding has no statistics, so time filters could not skip row groups.
-WRITE_SETTINGS = {**EXECUTION_SETTINGS, "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 _until_exit = ExitStack()
 atexit.register(_until_exit.close)
 _cleanups: ContextVar[ExitStack] = ContextVar("scratch_cleanups", default=_until_exit)
 
 
+def lasting_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a folder of a new name, for results that other programs are to read."""
+    path = f"{_shared_folder(spark).rstrip('/')}/spikewatch-{purpose}-{uuid.uuid4().hex}"
+    files.make_folder(spark, path)
+    return path
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """Make a folder of a new name. It is removed when the enclosing ``scope``, or else the program, ends."""
-    path = f"{_shared_folder(spark).rstrip('/')}/spikewatch-{purpose}-{uuid.uuid4().hex}"
+    path = lasting_folder(spark, purpose)
     file_system, location = files.resolve(spark, path)
-    file_system.mkdirs(location)
 
     def remove() -> None:
         with suppress(Py4JError, ConnectionError):
@@ -55,8 +59,7 @@ class GrowingRows:
         self._spark, self._schema, self._path = spark, schema, new_folder(spark, "rows")
 
     def append(self, rows: DataFrame) -> None:
-        with overriding(rows.sparkSession, WRITE_SETTINGS):
-            rows.write.parquet(self._path, mode="append")
+        rows.write.parquet(self._path, mode="append")
 
     def read(self) -> DataFrame:
         """What has been appended so far."""
@@ -80,5 +83,4 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise SettingsError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="spikewatch-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()

@@ -1,10 +1,16 @@
-"""Partitioned Parquet tables with a declared schema. Each table expects one writer at a time."""
+"""Partitioned Parquet tables with a declared schema.
+
+A write happens whole or not at all (see ``commits``), and replacing rows rewrites only the files that hold
+them. Any number of writers may append at once. Rows of one batch are replaced by one writer at a time.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+import zlib
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import product
 from typing import Any, ClassVar
 from urllib.parse import unquote
 
@@ -12,14 +18,13 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from spikewatch.errors import SettingsError, WriteRefused
-from spikewatch.functions.times import instant, utc_date
-from spikewatch.functions.values import constant_array
+from spikewatch.functions.times import as_utc, day_number, instant, utc_date
 from spikewatch.schemas import BATCH, DATE, NAME, TIMESTAMP, Schema, ddl, quoted, require_types
-from spikewatch.session import overriding, task_count
-from spikewatch.sources import files
-from spikewatch.sources.scratch import WRITE_SETTINGS, materialize
+from spikewatch.sources import commits, files
 
 WRITE_MODES = ("append", "truncate", "if_empty")
+# A checksum of the batch name. Unlike the name itself, it keeps null and empty apart as a folder name.
+BATCH_KEY = "batch_key"
 
 # The folder name that Spark gives to a null or empty partition value.
 _UNNAMED_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -29,6 +34,7 @@ _UNNAMED_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 class Table:
     """A table with one folder for each value of ``partition``, created by the first write.
 
+    With ``by_batch`` these hold a folder for each batch, so writers of different batches never share a file.
     Writes refuse nulls in the ``required`` columns. Rows may lack the ``optional`` columns.
     ``append_new`` and ``merge`` read their rows more than once, so materialize costly ones first.
     """
@@ -40,6 +46,7 @@ class Table:
     schema: Schema
     required: Collection[str] = ()
     optional: Collection[str] = ()
+    by_batch: bool = False
 
     def partition_value(self) -> Column:
         """The partition that a row belongs in."""
@@ -48,78 +55,104 @@ class Table:
     def exists(self) -> bool:
         return files.exists(self.spark, self.path)
 
+    def partitions(self) -> dict[str, str]:
+        """The folder of each stored partition, by its value as text."""
+        commits.finish_pending(self.spark, self.path)
+        names = files.list_names(self.spark, self.path)
+        return {_partition_named(name): name for name in names if name.startswith(f"{self.partition}=")}
+
     def read_all(self) -> DataFrame:
         """Every row, with its partition column; no rows if the table does not exist yet."""
-        columns = self._stored_columns()
-        if not self.exists():
-            return self.spark.range(0).selectExpr(*(_null(name, kind) for name, kind in columns.items()))
-        # By default Spark starts one listing task for each folder.
-        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(self.spark))}
-        with overriding(self.spark, listing):
-            return self.spark.read.schema(ddl(columns)).parquet(self.path)
+        return self._rows_in([""] if self.partitions() else [])
 
-    def read_partitions(self, partitions: Collection[Any]) -> DataFrame:
-        listed = constant_array(map(str, partitions))
-        return self.read_all().where(F.array_contains(listed, _as_text(F.col(self.partition))))
+    def read_partitions(self, partitions: Iterable[Any], batch_names: Collection[str] | None = None) -> DataFrame:
+        """The rows of these partitions and, if given, batches. No other folder is listed."""
+        values = list(map(str, partitions))
+        if batch_names is None:
+            return self._rows_in(self._folders(zip(values)))
+        keys = {str(zlib.crc32(name.encode())) for name in batch_names}
+        folders = self._folders(product(values, keys) if self.by_batch else zip(values))
+        return self._rows_in(folders).where(F.col(BATCH).isin(list(batch_names)))
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that rows fall in: no more values than the table would have folders."""
-        return [value for (value,) in rows.select(_as_text(self.partition_value())).distinct().collect()]
+    def read_beside(self, rows: DataFrame) -> DataFrame:
+        """What is stored in the folders that ``rows`` would go to."""
+        return self._rows_in(self._folders_of(rows))
 
     def write(self, rows: DataFrame, mode: str = "append") -> int:
         """Add rows (``append``), replace all rows (``truncate``) or fill an empty table (``if_empty``).
 
-        Returns the number of rows written, as do the other writing methods.
+        Returns the number of rows added, as do the other writing methods.
         """
         if mode not in WRITE_MODES:
             raise SettingsError(f"unknown write mode {mode!r}; use one of {WRITE_MODES}")
-        rows = self._conformed(rows)
         if mode == "if_empty" and not self.read_all().isEmpty():
             raise WriteRefused(f"{self.path} already holds rows")
         if mode != "truncate":
-            return self._save(rows, "append")[0]
-        if any(not name.startswith(f"{self.partition}=") for name in files.list_names(self.spark, self.path)):
+            return self._save(rows)
+        if len(self.partitions()) < len(files.list_names(self.spark, self.path)):
             raise WriteRefused(f"{self.path} holds something other than a table partitioned by {self.partition}")
-        # Spark clears the table before it computes the new rows, so they must be safe elsewhere first.
-        return self._save(materialize(rows), "overwrite")[0]
+        return self.replace_partitions(rows, self.partitions())
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> int:
         """Append the rows whose keys are not stored yet, which makes a repeated write harmless."""
-        if self.exists():
-            stored = self.read_partitions(self.partitions_of(rows))
-            rows = rows.join(stored.select(*keys).distinct(), list(keys), "left_anti")
-        return self.write(rows)
+        if folders := self._folders_of(rows):
+            rows = rows.join(self._rows_in(folders).select(*keys).distinct(), list(keys), "left_anti")
+        return self._save(rows)
 
     def merge(self, rows: DataFrame, keys: Sequence[str]) -> int:
-        """Replace all stored rows that share their keys with ``rows``. Other partitions stay untouched."""
-        if not self.exists():
-            return self.write(rows)
-        return self.replace_rows(rows, rows.select(*keys), self.partitions_of(rows))
-
-    def replace_rows(self, rows: DataFrame, outdated: DataFrame, partitions: Collection[Any]) -> int:
-        """Within ``partitions``, drop the stored rows that match a row of ``outdated``, and add ``rows``."""
-        kept = self.read_partitions(partitions).join(outdated, outdated.columns, "left_anti")
-        return self.replace_partitions(kept.select(*self.schema).unionByName(self._conformed(rows)), partitions)
-
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[Any]) -> int:
+        """Replace all stored rows that share their keys with ``rows``."""
+        return self.replace_rows(rows, rows.select(*keys))
+
+    def replace_rows(self, rows: DataFrame, outdated: DataFrame) -> int:
+        """Drop the stored rows that match a row of ``outdated``, whose columns decide a folder, and add ``rows``."""
+        keys, touched = outdated.columns, []
+        if folders := self._folders_of(outdated):
+            holders = self._scan(folders).select(*keys, "_metadata.file_path").join(outdated, keys, "left_semi")
+            touched = [self._relative(uri) for (uri,) in holders.select("file_path").distinct().collect()]
+        return self._save(rows, touched, self._rows_in(touched).join(outdated, keys, "left_anti") if touched else None)
+
+    def replace_partitions(self, rows: DataFrame, partitions: Iterable[Any]) -> int:
         """Make ``rows`` the whole content of ``partitions``, including those that no row falls in."""
-        count, filled = self._save(self._conformed(rows), "overwrite", overwrite="dynamic")
-        if unfilled := set(map(str, partitions)) - filled:
-            self._empty(unfilled)
-        return count
-
-    def _empty(self, partitions: set[str]) -> None:
-        """Spark replaces only partitions that get rows, so the others are overwritten with none."""
-        folders = {_partition_named(folder): folder for folder in files.list_names(self.spark, self.path)}
-        if partitions & folders.keys():
-            outdated = self.read_partitions(partitions)
-            nothing = outdated.drop(self.partition).limit(0)
-            for partition in self.partitions_of(outdated):
-                nothing.write.parquet(f"{self.path}/{folders[partition]}", mode="overwrite")
+        return self._save(rows, list(map(self._relative, self.read_partitions(partitions).inputFiles())))
 
     def _stored_columns(self) -> Schema:
         return self.schema
 
+    def _levels(self) -> dict[str, Column]:
+        """The partition columns from the top folder down, and how they follow from a row."""
+        of_batch = {BATCH_KEY: F.crc32(F.col(BATCH).cast("binary"))} if self.by_batch else {}
+        return {self.partition: self.partition_value(), **of_batch}
+
+    def _folders(self, places: Iterable[Sequence[str]]) -> list[str]:
+        """The existing folders among places, each given as a partition value and perhaps a batch key."""
+        partitions, folders = self.partitions(), []
+        for value, *key in (place for place in places if place[0] in partitions):
+            folder = f"{partitions[value]}/{BATCH_KEY}={key[0] or _UNNAMED_PARTITION}" if key else partitions[value]
+            if not key or files.exists(self.spark, f"{self.path}/{folder}"):
+                folders.append(folder)
+        return folders
+
+    def _folders_of(self, rows: DataFrame) -> list[str]:
+        """The existing folders that rows fall in. No more values are collected than the table would have folders."""
+        if not self.exists():
+            return []
+        return self._folders(rows.select(*map(_as_text, self._levels().values())).distinct().collect())
+
+    def _relative(self, file_uri: str) -> str:
+        return "/".join(map(unquote, file_uri.split("/")[-2 - self.by_batch :]))
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        columns = {**self._stored_columns(), **({BATCH_KEY: "bigint"} if self.by_batch else {})}
+        reader = self.spark.read.schema(ddl(columns)).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{path}" for path in paths))
+
+    def _rows_in(self, paths: Sequence[str]) -> DataFrame:
+        """The rows of some folders or files, given relative to the table."""
+        columns = self._stored_columns()
+        if not paths:
+            return self.spark.range(0).selectExpr(*(_null(name, kind) for name, kind in columns.items()))
+        return self._scan(paths).select(*columns)
+
     def _conformed(self, rows: DataFrame) -> DataFrame:
         """Exactly the table's columns. A null in a required one fails the write before it commits."""
         given = {name: kind for name, kind in self.schema.items() if name in rows.columns or name not in self.optional}
@@ -134,21 +167,30 @@ class Table:
 
         return rows.selectExpr(*map(column, self.schema))
 
-    def _save(self, rows: DataFrame, mode: str, overwrite: str = "static") -> tuple[int, set[str]]:
-        """Write one sorted file for a small partition and several for a large one; say what was written."""
-        written = Observation()
-        partitions = F.collect_set(_as_text(F.col(self.partition)))
-        order = [name for name in (BATCH, NAME, TIMESTAMP) if name in self.schema and name != self.partition]
-        with overriding(rows.sparkSession, WRITE_SETTINGS):
-            (
-                rows.withColumn(self.partition, self.partition_value())
-                .hint("rebalance", self.partition)
-                .observe(written, F.count("*").alias("rows"), partitions.alias("partitions"))
-                .sortWithinPartitions(self.partition, *order)
-                .write.option("partitionOverwriteMode", overwrite)
-                .parquet(self.path, mode=mode, partitionBy=self.partition)
-            )
-        return written.get["rows"], set(written.get["partitions"])
+    def _save(self, rows: DataFrame, replaced: Collection[str] = (), kept: DataFrame | None = None) -> int:
+        """Swap the ``replaced`` files for their ``kept`` rows and the new ones. A small folder gets one file."""
+        added, levels = Observation(), self._levels()
+        rows = self._conformed(rows).withColumn("_is_added", F.lit(True))
+        if kept is not None:
+            rows = rows.unionByName(kept.select(*self.schema, F.lit(False).alias("_is_added")))
+        order = [name for name in (BATCH, NAME, TIMESTAMP) if name in self.schema and name not in levels]
+        arranged = (
+            rows.withColumns(levels)
+            .hint("rebalance", *levels)
+            .observe(added, F.count_if("_is_added").alias("rows"))
+            .drop("_is_added")
+            .sortWithinPartitions(*levels, *order)
+        )
+
+        def write(folder: str) -> dict[str, str]:
+            arranged.write.parquet(folder, partitionBy=list(levels))
+            return {path: path for path in files.list_names(self.spark, folder, len(levels) + 1)}
+
+        self._commit(write, replaced)
+        return added.get["rows"]
+
+    def _commit(self, write: commits.Write, replaced: Collection[str]) -> None:
+        commits.commit(self.spark, self.path, write, replaced)
 
 
 @dataclass(frozen=True)
@@ -162,13 +204,21 @@ class DayTable(Table):
     def partition_value(self) -> Column:
         return utc_date(self.time_column)
 
-    def read(self, since: datetime, until: datetime | None = None) -> DataFrame:
-        """The rows from ``since`` up to ``until``, both included. Other days are never opened."""
+    def days(self) -> dict[int, str]:
+        """The stored days, by their ``day_number``."""
+        return {day_number(day): day for day in self.partitions() if day}
+
+    def read(
+        self, since: datetime, until: datetime | None = None, batch_names: Collection[str] | None = None
+    ) -> DataFrame:
+        """The rows from ``since`` up to ``until``, both included. Other days are not even listed."""
         if since is None:
             raise SettingsError(f"reading {self.path} needs a lower time bound; read_all() scans the whole history")
-        time, day = F.col(self.time_column), F.col(DATE)
-        rows = self.read_all().where((day >= utc_date(instant(since))) & (time >= instant(since)))
-        return rows if until is None else rows.where((day <= utc_date(instant(until))) & (time <= instant(until)))
+        first, last = (bound and day_number(as_utc(bound).date()) for bound in (since, until))
+        days = [day for number, day in self.days().items() if first <= number and (last is None or number <= last)]
+        time = F.col(self.time_column)
+        rows = self.read_partitions(days, batch_names).where(time >= instant(since))
+        return rows if until is None else rows.where(time <= instant(until))
 
     def _stored_columns(self) -> Schema:
         return {**self.schema, DATE: "date"}
@@ -180,9 +230,9 @@ class BatchTable(Table):
 
     partition: ClassVar[str] = BATCH
 
-    def read_all(self) -> DataFrame:
+    def _rows_in(self, paths: Sequence[str]) -> DataFrame:
         # Spark reads an empty partition value back as null.
-        return super().read_all().fillna({BATCH: ""})
+        return super()._rows_in(paths).fillna({BATCH: ""})
 
 
 @dataclass(frozen=True)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spikewatch.functions.times import as_utc, days_before
 from spikewatch.schemas import quoted
-from spikewatch.session import overriding
+from spikewatch.session import in_session, private_session
 from spikewatch.settings import BatchSettings, Stage, UserQuery
 
 
@@ -27,13 +27,10 @@ def run_user_query(
     """
     if callable(query):
         return query(tables, as_utc(run_time))
-    text = f"SELECT * FROM (\n{query.strip().rstrip(';')}\n)"
-    if tables:
-        named = ", ".join(f"{quoted(name)} AS (SELECT * FROM {{table{i}}})" for i, name in enumerate(tables))
-        text = f"WITH {named} " + text.replace("{", "{{").replace("}", "}}")
-    placeholders = {f"table{i}": rows for i, rows in enumerate(tables.values())}
-    with overriding(spark, {"spark.sql.session.timeZone": "UTC"}):
-        return spark.sql(text, args={**(parameters or {}), "run_time": as_utc(run_time)}, **placeholders)
+    in_utc = private_session(spark, {"spark.sql.session.timeZone": "UTC"})
+    for name, rows in tables.items():
+        in_session(rows, in_utc).createOrReplaceTempView(quoted(name))
+    return in_session(in_utc.sql(query, args={**(parameters or {}), "run_time": as_utc(run_time)}), spark)
 
 
 def query_parameters(batch: BatchSettings, stage: Stage, run_time: datetime) -> dict[str, Any]:

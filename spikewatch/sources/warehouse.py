@@ -6,57 +6,66 @@ import logging
 from datetime import datetime
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spikewatch.functions.times import instant
-from spikewatch.schemas import ALERT_ROWS, BATCH, FEED, MESSAGES, NAME, POINTS, SCORED_POINTS, SCORES, Schema
-from spikewatch.sources import scratch
+from spikewatch.schemas import ALERT_ROWS, BATCH, FEED, MESSAGES, NAME, POINTS, SCORED_POINTS, SCORES, History, Schema
+from spikewatch.settings import BatchSettings, Destination
+from spikewatch.sources import files, scratch
 from spikewatch.sources.model_store import ModelStore
 from spikewatch.sources.tables import BatchTable, DayTable, MetricTable
 
 log = logging.getLogger(__name__)
 
+_ORIGINS = {"feed_id": "bigint", "run_id": "bigint"}
 _SCORED = {**POINTS, "model_id": "bigint", "raw_score": "double", **SCORES}
 _AUDIT = {**_SCORED, "mean_path_length": "double", "features": "map<string,double>", "run_id": "bigint"}
 _NEWEST = {BATCH: "string", NAME: "string", "n_rows": "bigint", "last_timestamp": "timestamp", "newest_value": "double"}
-_MESSAGES = {"run_time": "timestamp", **MESSAGES, "chart_svg": "string"}
+_MESSAGES = {"run_time": "timestamp", **MESSAGES, "query_text": "string", "chart_svg": "string"}
 _RUN_COUNTS = ("n_train_metrics", "n_train_rows", "n_scored_metrics", "n_scores", "n_alerting_metrics", "n_alert_rows")
 
 
+def run_id(run_time: datetime) -> Column:
+    """Stands for the run of each row's batch at that time."""
+    return F.xxhash64(BATCH, instant(run_time)).alias("run_id")
+
+
 class Warehouse:
-    """All output tables under one folder. Each is created when it is first written."""
+    """All output tables under one folder. Each is created when it is first written.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``metrics`` and ``scores`` are those of one destination; all batches share the other tables.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, destination: Destination = Destination()):
         def by_day(name: str, schema: Schema, **options: Any) -> DayTable:
             return DayTable(spark, f"{root}/{name}", schema, **options)
 
-        def by_run_time(name: str, schema: Schema) -> DayTable:
-            return by_day(name, {"run_time": "timestamp", **schema}, time_column="run_time")
+        def by_run_time(name: str, schema: Schema, **options: Any) -> DayTable:
+            return by_day(name, {"run_time": "timestamp", **schema}, time_column="run_time", **options)
 
         self.spark, self.root = spark, root
+        metrics, scores = (f"datasets/{destination.dataset}/{table}" for table in destination[1:])
 
-        # ``feed_id``, ``run_id`` and ``delivery`` say where a row came from, so that a restarted job can skip it.
-        self.metrics = by_day("metrics", {**POINTS, "feed_id": "bigint"}, optional=["feed_id"])
+        # ``feed_id`` and ``run_id`` say where a row came from, so that a restarted job can skip it.
+        self.metrics = by_day(metrics, {**POINTS, **_ORIGINS}, optional=list(_ORIGINS), by_batch=True)
         self.quarantine = by_day("quarantine", {**FEED, "reason": "string"}, time_column="loaded_at")
         self.models = ModelStore(spark, f"{root}/models")
-        self.scores = by_day("scores", {**SCORES, "run_id": "bigint"}, required=list(SCORES), optional=["run_id"])
+        self.scores = by_day(scores, {**SCORES, "run_id": "bigint"}, required=list(SCORES), optional=["run_id"])
         self.score_audit = by_day("score_audit", _AUDIT)
         self.alerts = BatchTable(spark, f"{root}/alerts", ALERT_ROWS)
-        self.messages = by_run_time("messages", _MESSAGES)
+        self.messages = by_run_time("messages", _MESSAGES, by_batch=True)
 
         self.ingest_runs = by_run_time("ingest_runs", {BATCH: "string"})
         self.run_log = by_run_time("run_log", {BATCH: "string", **dict.fromkeys(_RUN_COUNTS, "bigint")})
         self.notices = by_run_time("notices", {"job": "string", "subject": "string", "reason": "string"})
+        self.failures = by_run_time("failures", {BATCH: "string", "stage": "string", "cause": "string"})
 
         # Kept by streaming jobs. Unlike ``scores``, which only grows, ``live_scores`` is corrected in place.
-        self.live_scores = by_day(
-            "live_scores", {**_SCORED, "feature_hash": "bigint"}, required=list(SCORES), optional=["feature_hash"]
-        )
-        self.scored_points = by_day("scored_points", SCORED_POINTS)
-        self.notifications = by_day(
-            "notifications", {**_MESSAGES, "is_new": "boolean", "delivery": "int"}, time_column="metric_timestamp_max"
-        )
+        live_scores, notifications = {**_SCORED, "feature_hash": "bigint"}, {**_MESSAGES, "is_new": "boolean"}
+        self.live_scores = by_day("live_scores", live_scores, required=list(SCORES), by_batch=True)
+        self.scored_points = by_day("scored_points", SCORED_POINTS, by_batch=True)
+        self.notifications = by_day("notifications", notifications, time_column="metric_timestamp_max")
         self.newest_points = MetricTable(spark, f"{root}/newest_points", _NEWEST)
 
     @classmethod
@@ -64,6 +73,18 @@ class Warehouse:
         """An empty warehouse in the shared scratch folder."""
         return cls(spark, scratch.new_folder(spark, "warehouse"))
 
+    def at(self, destination: Destination) -> Warehouse:
+        """The same warehouse, with the metrics and scores of another destination."""
+        return Warehouse(self.spark, self.root, destination)
+
+    def history_of(self, batch: BatchSettings) -> History:
+        """Where any session finds the points and scores of a batch."""
+        own = self.at(batch.destination)
+        return self.history_in(own.metrics, own.scores)
+
+    def history_in(self, *tables: DayTable) -> History:
+        return History(*(files.absolute(self.spark, table.path) for table in tables), by_day=True)
+
     def report(self, job: str, run_time: datetime, findings: DataFrame) -> int:
         """Record what a job refused, skipped or found suspect, given as rows of subject and reason."""
         notices = findings.toDF("subject", "reason").withColumns({"run_time": instant(run_time), "job": F.lit(job)})
@@ -71,8 +92,3 @@ class Warehouse:
         if count:
             log.warning("%s left %d notices in %s", job, count, self.notices.path)
         return count
-
-    def register_views(self) -> None:
-        """Create the two views that the query in each alert message reads."""
-        self.metrics.read_all().createOrReplaceTempView("metric_points")
-        self.scores.read_all().createOrReplaceTempView("metric_scores")

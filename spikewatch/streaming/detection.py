@@ -2,26 +2,27 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spikewatch.functions.times import instant
+from spikewatch.functions.times import EARLIEST, EPOCH, MICROSECOND, as_utc, instant
 from spikewatch.jobs.alert import alert, notify
-from spikewatch.jobs.feature_sets import feature_sets
 from spikewatch.jobs.train import train
 from spikewatch.operators.batches import lookback_start
 from spikewatch.operators.points import POINT_KEY
-from spikewatch.operators.scoring import score_rows
-from spikewatch.schemas import BATCH
+from spikewatch.schemas import BATCH, NAME, TIMESTAMP
 from spikewatch.settings import BatchSettings, Stage
-from spikewatch.sources.scratch import materialize
+from spikewatch.sources.tables import MetricTable
 from spikewatch.sources.warehouse import Warehouse
+from spikewatch.streaming.alerts import refresh_alerts
 from spikewatch.streaming.ingest import EventMetrics, changed_points
 from spikewatch.streaming.runner import StreamOptions, start
+from spikewatch.streaming.scores import LiveScorer
+
+_WAITING = {NAME: "string", TIMESTAMP: "timestamp", "due": "timestamp"}
 
 
 def stream_detection(
@@ -35,39 +36,44 @@ def stream_detection(
 ) -> StreamingQuery:
     """In each micro-batch: update the metrics, retrain if that is due, score what changed, alert and notify.
 
-    Periods that have not ended by the clock are stored but not judged. New models take over for the
-    points scored after them; a score stays as it is unless late events change the point's features.
-    With ``fail_on_alert``, the first alert stops the stream.
+    Every point with all its lags is scored, and again if late events change its features; see ``LiveScorer``.
+    One whose period has not ended by the clock waits for that, and one that is skipped for want of a model
+    waits for the next training. New models take over for the points scored after them. With
+    ``fail_on_alert``, the first alert stops the stream.
     """
-    # Every point that an alert can show or smooth over is kept scored, however many arrive at once.
-    batch = replace(batch, score_max_n=batch.alert_max_n + batch.alert_smooth_n)
+    table, own = warehouse.at(batch.destination).metrics, [batch.metric_batch_name]
+    scorer = LiveScorer(warehouse, batch, table, options.checkpoint, hide_future=True)
+    waiting = MetricTable(warehouse.spark, f"{options.checkpoint}/waiting", _WAITING)
 
-    def store(changed: DataFrame, _: int) -> None:
-        now = options.clock()
+    def store(changed: DataFrame, number: int) -> None:
+        now = as_utc(options.clock())
+        table.merge(changed, POINT_KEY)
+        next_training = _last_training(warehouse, batch) + retrain_every
+        if next_training <= now:
+            train(table.read(lookback_start([batch], Stage.TRAIN, now), now, own), warehouse, [batch], now, seed)
+            next_training = now + retrain_every
 
-        def history(stage: Stage) -> DataFrame:
-            return warehouse.metrics.read(lookback_start([batch], stage, now), until=now)
+        is_due = F.col("due") <= instant(now)
+        # Points that were stored before the stream began are news to its first micro-batch.
+        news = changed if number else table.read(EARLIEST, batch_names=own)
+        news = news.select(NAME, TIMESTAMP, F.col(TIMESTAMP).alias("due"))
+        waited = waiting.read_all().select(*_WAITING).where(is_due)
+        ready = news.where(is_due).union(waited)
+        skipped = scorer.update(ready, warehouse.models.read(), now).withColumn("due", instant(next_training))
 
-        warehouse.metrics.merge(changed, POINT_KEY)
-        if not _trained_after(warehouse, batch, now - retrain_every):
-            train(history(Stage.TRAIN), warehouse, [batch], now, seed)
-        _score_what_changed(history(Stage.SCORE), warehouse, batch, now)
-        scores = warehouse.live_scores.read(lookback_start([batch], Stage.ALERT, now))
-        alert(history(Stage.ALERT), scores, warehouse, [batch], now)
-        notify(warehouse, [batch], now)
+        if batch.alert_query:
+            since = lookback_start([batch], Stage.ALERT, now)
+            alert(table.read(since, now), warehouse.live_scores.read(since), warehouse, [batch], now)
+        else:
+            refresh_alerts(warehouse.live_scores, ready.withColumn(BATCH, F.lit(*own)), warehouse, [batch], now)
+        postponed = news.where(~is_due).union(skipped).distinct()
+        waiting.replace_rows(postponed, waited.union(postponed))
+        notify(warehouse, [batch], now, warehouse.history_in(warehouse.live_scores))
 
     return start(changed_points(events, metrics, batch.metric_batch_name, options), store, options)
 
 
-def _trained_after(warehouse: Warehouse, batch: BatchSettings, moment: datetime) -> bool:
+def _last_training(warehouse: Warehouse, batch: BatchSettings) -> datetime:
     own_models = warehouse.models.read().where(F.col(BATCH) == batch.metric_batch_name)
-    return not own_models.where(F.col("trained_at") > instant(moment)).isEmpty()
-
-
-def _score_what_changed(points: DataFrame, warehouse: Warehouse, batch: BatchSettings, now: datetime) -> None:
-    (features,) = feature_sets(points, [batch], Stage.SCORE, now)
-    stored = warehouse.live_scores.read(lookback_start([batch], Stage.SCORE, now))
-    rows = features.rows.withColumn("feature_hash", F.xxhash64(features.vector()))
-    changed = rows.join(stored, [*POINT_KEY, "feature_hash"], "left_anti")
-    scored = score_rows(features.with_rows(changed), warehouse.models.read_for(features.rows))
-    warehouse.live_scores.merge(materialize(scored), POINT_KEY)
+    (latest,) = own_models.agg(F.unix_micros(F.max("trained_at"))).first()
+    return EARLIEST if latest is None else EPOCH + latest * MICROSECOND

@@ -10,11 +10,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from spikewatch.session import overriding, task_count
+from spikewatch.session import in_session, private_session
 from spikewatch.sources import scratch
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+_UNLOAD = "spark.sql.streaming.stateStore.unloadOnCommit"
 # State lives on disk rather than on the heap, and each micro-batch uploads only what it changed.
 _STATE_DEFAULTS = {
     _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -29,13 +30,16 @@ class StreamOptions:
     ``checkpoint`` is a shared folder that belongs to this job; starting on it again resumes the job.
     ``every`` is the pause between micro-batches, such as ``"1 minute"``; without it the job works through
     what has arrived and stops. ``max_lateness``, such as ``"7 days"``, lets Spark forget older state and
-    ignore rows that late; without it every row counts however late it is. ``clock`` gives the run time.
+    ignore rows that late, which the query's progress counts as ``numRowsDroppedByWatermark``; without it
+    every row counts however late it is. ``clock`` gives the run time. ``state_partitions`` is the number of
+    tasks that share the state. The first start fixes it for good, by default at Spark's shuffle partitions.
     """
 
     checkpoint: str
     every: str | None = None
     max_lateness: str | None = None
     clock: Callable[[], datetime] = partial(datetime.now, UTC)
+    state_partitions: int | None = None
 
     def watermarked(self, stream: DataFrame, time_column: str) -> DataFrame:
         return stream.withWatermark(time_column, self.max_lateness) if self.max_lateness else stream
@@ -53,8 +57,11 @@ def start(changes: DataFrame, store: Callable[[DataFrame, int], object], options
         with scratch.scope():
             store(scratch.materialize(micro_batch, spark), number)
 
-    defaults = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(task_count(spark))}
+    # A job that stops once it has caught up leaves no state store open on its checkpoint.
+    defaults = _STATE_DEFAULTS if options.every else {**_STATE_DEFAULTS, _UNLOAD: "true"}
+    settings = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    if options.state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
-    with overriding(spark, {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}):
-        writer = changes.writeStream.outputMode("update").trigger(**trigger).foreachBatch(process)
-        return writer.option("checkpointLocation", f"{options.checkpoint}/stream").start()
+    writer = in_session(changes, private_session(spark, settings)).writeStream.outputMode("update").trigger(**trigger)
+    return writer.foreachBatch(process).option("checkpointLocation", f"{options.checkpoint}/stream").start()
