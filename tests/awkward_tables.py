@@ -71,12 +71,21 @@ def write_awkward_tables(folder: Path) -> None:
         "ratio_definitions": _ratio_definitions(),
         "batch_configs": _batch_configs(),
         **_shop_tables(chance),
+        "metric_incidents": _incidents(random.Random(8)),
     }
     for name, rows in tables.items():
         chance.shuffle(rows)
-        typed = zip(_SCHEMAS[name].items(), zip(*rows))
-        columns = {column: pa.array(values, _TYPES[kind]) for (column, kind), values in typed}
-        pq.write_table(pa.table(columns), folder / f"{name}.parquet")
+        write_table(folder, name, rows)
+
+
+def write_table(folder: Path, name: str, rows: list[tuple]) -> None:
+    typed = zip(_SCHEMAS[name].items(), zip(*rows))
+    columns = {column: pa.array(values, _TYPES[kind]) for (column, kind), values in typed}
+    pq.write_table(pa.table(columns), folder / f"{name}.parquet")
+
+
+def config_row(name: str, **settings: object) -> tuple:
+    return tuple(map({"metric_batch_name": name, **settings}.get, _CONFIGS))
 
 
 def _points(chance: random.Random) -> list[tuple]:
@@ -150,6 +159,16 @@ def _models(chance: random.Random, names: list[str]) -> list[tuple]:
     return rows
 
 
+def _incidents(chance: random.Random) -> list[tuple]:
+    names = ["gateway.requests_1h"] * 3 + ["plain", "plain ", "shared", "disputed", "daily", "", "no such metric", None]
+    rows = [(-1, "long", hours_ago(100), None, None), (-2, "gateway.requests_1h", hours_ago(3), None, "drop")]
+    for incident_id in range(80):
+        start = _time(chance, chance.choice([6, 60]))
+        length = chance.choice([timedelta(0), -_TICK, _TICK, timedelta(minutes=45), timedelta(hours=3)])
+        rows.append((incident_id, chance.choice(names), start, (start or NOW) + length, chance.choice(["spike", ""])))
+    return rows
+
+
 def _feed(chance: random.Random) -> list[tuple]:
     good_times = ["2024-01-30T05:00:00+00:00", " 2024-01-30 23:00:00 ", "2024-01-31T00:00:00Z"]
     good_times += ["2024-01-30T06:00:00-18:00"]
@@ -258,7 +277,7 @@ def _batch_configs() -> list[tuple]:
         "without points": {"fail_on_alert": True},
         "negative": {"alert_smooth_n": -1},
     }
-    return [tuple(map({"metric_batch_name": name, **values}.get, _CONFIGS)) for name, values in own.items()]
+    return [config_row(name, **values) for name, values in own.items()]
 
 
 def _shop_tables(chance: random.Random) -> dict[str, list[tuple]]:

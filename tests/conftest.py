@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 from spikewatch.operators.skew import PART_ROWS_SETTING
-from spikewatch.session import build_session, overriding
+from spikewatch.session import build_session
 from spikewatch.sources.warehouse import Warehouse
 from tests.awkward_tables import write_awkward_tables
-from tests.helpers import NOW, run_sql
+from tests.helpers import NOW, overriding, run_sql
 
 
 @pytest.fixture(scope="session")
@@ -35,6 +35,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.001")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 

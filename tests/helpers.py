@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from spikewatch.schemas import POINTS, SCORES, Schema, ddl
+from spikewatch.sources import files
 from spikewatch.sources.tables import Table
 
 NOW = datetime(2024, 1, 31, tzinfo=UTC)
@@ -73,6 +74,37 @@ def crash_on_write(table: Table, after: bool = False) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def crash_in_swap(n_moves: int) -> Iterator[None]:
+    """Expect the block to fail once so many files have been moved. The first move makes a write count."""
+    move_within, moves_left = files.move_within, iter(range(n_moves))
+
+    def failing_moves(spark: SparkSession, folder: str, moves: Iterable[tuple[str, str]]) -> None:
+        for move in moves:
+            if next(moves_left, None) is None:
+                raise RuntimeError("planned crash")
+            move_within(spark, folder, [move])
+
+    with mock.patch.object(files, "move_within", failing_moves), pytest.raises(Exception, match="planned crash"):
+        yield
+
+
+@contextmanager
+def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings that are otherwise unset for the length of a block."""
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+
+
+def data_files(table: Table) -> set[Path]:
+    return set(Path(table.path).glob(f"{table.partition}=*/**/*.parquet"))
+
+
 def run_sql(folder: str, sql: str, **tables: pa.Table) -> pa.Table:
     """Run DuckDB SQL over the tables of a folder, with ``tables`` added or put in their place."""
     with duckdb.connect() as connection:

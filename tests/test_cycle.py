@@ -2,7 +2,10 @@
 
 from pathlib import Path
 
+import pytest
+
 from spikewatch.cli import main
+from spikewatch.errors import BatchesFailed
 from spikewatch.jobs.cycle import Cycle
 from spikewatch.schemas import BATCH, NAME, TIMESTAMP
 from spikewatch.settings import BatchSettings
@@ -38,7 +41,8 @@ def test_the_command_line_ends_with_an_error_that_names_the_failed_batch(spark,
     warehouse.scores.write(scores)
     settings = ["--settings-table", table_path(awkward_tables, "batch_configs"), "--run-time", NOW.isoformat()]
     assert main(["--warehouse", warehouse.root, *settings, "--stages", "alert", "notify"]) == 1
-    assert "set to fail: strict\n" in capsys.readouterr().err
+    error = "spikewatch: batch strict failed in stage notify: it alerts and is set to fail then\n"
+    assert capsys.readouterr().err.endswith(error)
     assert {("strict",), ("ops_hourly",)} <= set(tuples(warehouse.messages.read_all(), BATCH))
 
 
@@ -66,3 +70,27 @@ def test_a_metric_that_a_feature_query_derives_finds_its_model_after_retraining(
     cycle.run(["train"])
     cycle.run(["train", "score"])
     assert tuples(warehouse.scores.read_all(), NAME) == [("derived",)]
+
+
+def test_a_batch_that_fails_in_any_stage_stops_no_other(spark, warehouse):
+    own_points = "SELECT * FROM history WHERE metric_batch_name = :metric_batch_name"
+    sound = {"metric_query": own_points, "debug_alert_always": True, "alert_min_observations": 1}
+    # These queries are broken on purpose. The alert query fails only once it runs.
+    faults = {
+        "no points": {"metric_query": "SELECT no_such_column FROM history"},
+        "no model": {"model_type": "knn"},
+        "no alerts": {"alert_query": "SELECT *, 1 / 0 AS prob_anomaly_smooth, 1 AS alert_status FROM metric_points"},
+        "sound": {},
+        "elsewhere": {"dataset": "other", "scores_table": "judged"},
+    }
+    batches = [BatchSettings(name, **sound | fault) for name, fault in faults.items()]
+    history = points_frame(spark, [row for name in faults for row in hourly_rows(name, [1.0, 3.0, 2.0, 5.0], name)])
+    with pytest.raises(BatchesFailed, match="batch no points failed in stage ingest") as raised:
+        Cycle(warehouse, batches, NOW, {"history": history}).run()
+
+    failed = [("no alerts", "alert"), ("no model", "score"), ("no model", "train"), ("no points", "ingest")]
+    assert sorted(failure[:2] for failure in raised.value.failures) == failed
+    assert tuples(warehouse.failures.read_all(), BATCH, "stage", "cause") == sorted(raised.value.failures)
+    assert tuples(warehouse.scores.read_all(), NAME) == [("no alerts",), ("sound",)]
+    assert tuples(warehouse.at(batches[-1].destination).scores.read_all(), NAME) == [("elsewhere",)]
+    assert tuples(warehouse.messages.read_all(), NAME) == [("elsewhere",), ("sound",)]

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
-from spikewatch.operators.forest import Forest, expected_depth, grow_forest
+from spikewatch.operators.forest import Forest, draw, expected_depth, grow_forest
 from spikewatch.operators.model_layouts import open_nodes, pack, read_forest
 from tests import naive_forest
 
@@ -18,8 +18,9 @@ MATRICES = arrays(np.float64, st.tuples(st.integers(1, 40), st.integers(1, 30)),
 
 
 def grow(matrix, n_trees=20, sample_size=None, features_per_tree=None, bootstrap=False):
-    sizes = sample_size or len(matrix), features_per_tree or matrix.shape[1]
-    return grow_forest(matrix, np.random.default_rng(3), n_trees, *sizes, bootstrap)
+    rng = np.random.default_rng(3)
+    samples = draw(rng, n_trees, len(matrix), sample_size or len(matrix), bootstrap)
+    return grow_forest(matrix, samples, rng, features_per_tree or matrix.shape[1])
 
 
 def mixed_matrix(n_rows):
@@ -77,9 +78,12 @@ def test_trees_partition_their_rows(matrix):
 
 
 @pytest.mark.parametrize("sample_size", [16, 64, 200])
-def test_row_order_does_not_change_the_forest(sample_size):
-    matrix = mixed_matrix(200)
-    assert pack(grow(matrix, sample_size=sample_size)[0]) == pack(grow(matrix[::-1], sample_size=sample_size)[0])
+def test_the_drawn_rows_alone_give_the_same_forest_in_any_order(sample_size):
+    matrix, samples = mixed_matrix(200), draw(np.random.default_rng(1), 5, 200, sample_size, replace=False)
+    drawn = np.unique(samples)
+    whole, _ = grow_forest(matrix, samples, np.random.default_rng(2), 9)
+    reversed_places = len(drawn) - 1 - drawn.searchsorted(samples)
+    assert pack(grow_forest(matrix[drawn[::-1]], reversed_places, np.random.default_rng(2), 9)[0]) == pack(whole)
 
 
 def test_both_layouts_give_back_the_forest():

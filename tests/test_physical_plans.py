@@ -1,6 +1,7 @@
 """The properties of Spark's physical plans that the jobs rely on at scale."""
 
 import re
+from unittest import mock
 
 import pytest
 
@@ -8,12 +9,14 @@ from spikewatch.jobs.alert import evaluate_alerts
 from spikewatch.operators.event_metrics import hourly_metrics
 from spikewatch.operators.features import build_features
 from spikewatch.operators.scoring import score_rows
+from spikewatch.operators.skew import PART
 from spikewatch.operators.training import fit_and_score
-from spikewatch.plans import alerts, features, reports
+from spikewatch.plans import alerts, features, metrics, quality, reports
 from spikewatch.plans.scenario import OPS_HOURLY
 from spikewatch.settings import Stage
 from spikewatch.sources.inputs import read_table, read_tables
-from tests.helpers import NOW, hourly_rows, hours_ago, points_frame, scores_frame
+from spikewatch.sources.scratch import GrowingRows
+from tests.helpers import NOW, hours_ago, overriding, points_frame, scores_frame
 
 
 @pytest.fixture
@@ -61,13 +64,31 @@ def test_ingest_reads_only_the_columns_that_it_needs(spark, sample_tables, expla
     assert "ReadSchema: struct<event_id:bigint,event_ts:timestamp,app_name:string,event_type:string>" in text
 
 
-def test_alerting_prunes_the_days_of_both_tables(spark, warehouse, explain):
-    warehouse.metrics.write(points_frame(spark, hourly_rows("m", [1.0])))
-    warehouse.scores.write(scores_frame(spark, [(NOW, "m", 0.5)]))
+def test_alerting_lists_only_recent_days_and_takes_one_shuffle_to_match_and_one_to_rank(spark, warehouse, explain):
+    warehouse.metrics.write(points_frame(spark, [(time, "ops_hourly", "m", 1.0) for time in (NOW, hours_ago(900))]))
+    warehouse.scores.write(scores_frame(spark, [(time, "m", 0.5) for time in (NOW, hours_ago(900))]))
     since = hours_ago(7 * 24)
-    text = explain(evaluate_alerts(warehouse.metrics.read(since), warehouse.scores.read(since), [OPS_HOURLY], NOW))
-    assert len(re.findall(r"PartitionFilters: .*metric_date#\d+ >= 2024-01-24", text)) == 2
-    assert "Broadcast" not in text
+    rows = evaluate_alerts(warehouse.metrics.read(since), warehouse.scores.read(since), [OPS_HOURLY], NOW)
+    assert ["metric_date=2024-01-31" in path for path in rows.inputFiles()] == [True, True]
+    assert count("Exchange", explain(rows)) == 2 and "Broadcast" not in explain(rows)
+
+
+@pytest.mark.usefixtures("tiny_parts")
+@pytest.mark.parametrize(
+    "plan", [metrics.chained_ratio_metrics, reports.drilldown_alerting_metrics, quality.metric_name_collisions]
+)
+def test_no_join_brings_a_heavy_metric_to_one_task(spark, awkward_tables, explain, plan):
+    texts, append = [], GrowingRows.append
+
+    def recording_append(self, rows):
+        texts.append(explain(rows, "simple"))
+        append(self, rows)
+
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with mock.patch.object(GrowingRows, "append", recording_append):
+            texts.append(explain(plan(spark, awkward_tables), "simple"))
+    semi_joins = re.findall(r"(?:SortMerge|ShuffledHash)Join \[(.*?)\], .* LeftSemi", "".join(texts))
+    assert semi_joins and all(PART in keys for keys in semi_joins)
 
 
 def test_models_are_shuffled_once_and_never_broadcast(spark, sample_tables, explain):
@@ -80,3 +101,9 @@ def test_models_are_shuffled_once_and_never_broadcast(spark, sample_tables, expl
 def test_fitting_uses_every_core_however_few_bytes_it_reads(spark, sample_tables):
     training = build_features(read_table(spark, sample_tables, "metric_points"), [OPS_HOURLY], Stage.TRAIN, NOW)
     assert fit_and_score(training, [OPS_HOURLY], []).rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+
+
+def test_the_tasks_grow_with_the_number_of_series(spark):
+    point = f"timestamp'{NOW}' AS metric_timestamp", "'ops_hourly' AS metric_batch_name", "1D AS metric_value"
+    points = spark.range(200_000).selectExpr(*point, "string(id) AS metric_name")
+    assert build_features(points, [OPS_HOURLY], Stage.TRAIN, NOW).task_count() == pytest.approx(200, rel=0.3)

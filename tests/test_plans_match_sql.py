@@ -7,6 +7,8 @@ from spikewatch.plans import (
     alerts_sql,
     detection,
     detection_sql,
+    drills,
+    drills_sql,
     features,
     features_sql,
     ingest,
@@ -62,6 +64,7 @@ SQL_BY_PLAN = {
     alerts.replay_alert_runs: alerts_sql.REPLAYED_RUNS,
     alerts.smoothed_score_history: alerts_sql.SMOOTHED_HISTORY,
     alerts.alert_episodes: alerts_sql.EPISODES,
+    alerts.match_alerts_to_incidents: alerts_sql.INCIDENT_OUTCOMES,
     alerts.alert_threshold_sweep: alerts_sql.THRESHOLD_SWEEP,
     alerts.top_anomalous_metrics: alerts_sql.MOST_ANOMALOUS,
     reports.alert_report_lines: reports_sql.REPORT_LINES,
@@ -83,6 +86,8 @@ SQL_BY_PLAN = {
     streams.stream_scored_points: alerts_sql.SCORED_POINTS,
     streams.stream_alerts: alerts_sql.HOURLY_ALERTS,
     streams.stream_metric_freshness: quality_sql.NEWEST_POINTS,
+    drills.run_batches_independently: drills_sql.STORED_BY_STAGE,
+    drills.ingest_batches_concurrently: drills_sql.POINTS_OF_THREE_WRITERS,
 }
 MAIN_JOBS = [
     ingest.ingest_hourly_batch,
@@ -94,6 +99,7 @@ MAIN_JOBS = [
     alerts.alert_all_batches,
     alerts.alert_episodes,
     reports.alert_report_lines,
+    drills.run_batches_independently,
 ]
 
 

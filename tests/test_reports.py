@@ -10,7 +10,7 @@ from spikewatch.functions.text import bar_length, percent, value_text
 from spikewatch.operators.drilldown import drilldown
 from spikewatch.operators.reports import alert_messages
 from spikewatch.plans import reports, reports_sql
-from spikewatch.schemas import ALERT_ROWS, NAME
+from spikewatch.schemas import ALERT_ROWS, BATCH, NAME, History
 from spikewatch.settings import BatchSettings
 from spikewatch.sources.inputs import read_tables
 from tests.awkward_tables import MARKUP_NAME
@@ -27,6 +27,11 @@ def applied(spark, function, values):
     return dict(tuples(frame(spark, [(value,) for value in values], "x double").select("x", function(F.col("x")))))
 
 
+def message_for(spark, alerts, batch):
+    (message,) = alert_messages(frame(spark, alerts, ALERT_ROWS), [batch], NOW, lambda _: History("/p", "/s")).collect()
+    return message
+
+
 def test_value_text(spark):
     expected = {0.5: "0.50", 0.999: "1", 2.5: "2", 3.5: "4", 2742.0: "2,742", -1234.567: "-1,234.57", -0.004: "0.00"}
     expected |= {0.125: "0.12", 1e20: "100,000,000,000,000,000,000"}
@@ -45,7 +50,7 @@ def test_bar_length(spark, largest):
 
 
 def test_the_layout_of_a_message(spark):
-    (message,) = alert_messages(frame(spark, ALERTS, ALERT_ROWS), [BatchSettings("b")], NOW).collect()
+    message = message_for(spark, ALERTS, BatchSettings("b"))
     assert message.subject == "🔥 [m] looks anomalous (2024-01-31 00:00:00) 🔥"
     assert message.body.split("\n")[:7] == [
         "<pre>",
@@ -62,7 +67,7 @@ def test_the_layout_of_a_message(spark):
 def test_symbols_and_number_format_are_settings(spark):
     style = {"alert_subject_emoji": "%s", "graph_symbol": "█", "anomaly_symbol": "!", "normal_symbol": "."}
     batch = BatchSettings("b", alert_float_format="0.0", **style)
-    (message,) = alert_messages(frame(spark, ALERTS[:2], ALERT_ROWS), [batch], NOW).collect()
+    message = message_for(spark, ALERTS[:2], batch)
     assert message.subject.startswith("%s [m]")
     assert message.chart_text.split("\n") == [
         f"t=0   {'█' * 39:50}  2742.0  .72% 2024-01-31 00:00:00",
@@ -70,20 +75,39 @@ def test_symbols_and_number_format_are_settings(spark):
     ]
 
 
-def test_stored_messages_escape_the_name_and_hold_a_query_that_runs(spark, warehouse, awkward_tables):
+def test_stored_messages_escape_the_name_and_hold_a_query_that_runs(spark, awkward_tables):
     messages = reports.notify_alert_messages(spark, awkward_tables)
     assert_same_rows(messages.drop("body"), run_sql(awkward_tables, reports_sql.MESSAGES_WITHOUT_BODY))
     inside = dict(tuples(messages, NAME, "body"))[MARKUP_NAME].removeprefix("<pre>").removesuffix("</pre>")
     assert "<" not in inside and html.escape(MARKUP_NAME) in inside
 
     points, scores = read_tables(spark, awkward_tables, "metric_points", "metric_scores")
-    warehouse.metrics.write(points.where(F.col(NAME).isin(MARKUP_NAME, "plain")))
-    warehouse.scores.write(scores.where(F.col(NAME).isin(MARKUP_NAME, "plain")))
-    warehouse.register_views()
-    investigated = tuples(spark.sql(html.unescape(inside.rpartition("\n\n")[2])))
+    investigated = tuples(spark.newSession().sql(html.unescape(inside.rpartition("\n\n")[2])))
     assert investigated == tuples(drilldown(points, scores, MARKUP_NAME, NOW)) != []
 
 
+def test_each_batch_alerts_from_its_own_tables_and_its_messages_name_them(spark, sample_tables):
+    messages = reports.route_batch_destinations(spark, sample_tables).toArrow()
+    assert_same_rows(messages.drop_columns("query_text"), run_sql(sample_tables, reports_sql.ROUTED_MESSAGES))
+    examples = {(row["dataset"], row["metrics_table"], row["scores_table"]): row for row in messages.to_pylist()}
+    assert len(examples) == 3
+    points, scores = read_tables(spark, sample_tables, "metric_points", "metric_scores")
+    homes = tuples(run_sql(sample_tables, reports_sql.DESTINATIONS))
+    for (dataset, *tables), row in examples.items():
+        assert all(f"{dataset}/{table}`" in row["query_text"] for table in tables)
+        own_points = points.where(F.col(BATCH).isin([batch for batch, *home in homes if home == [dataset, *tables]]))
+        assert_same_rows(spark.newSession().sql(row["query_text"]), drilldown(own_points, scores, row[NAME], NOW))
+
+
+@pytest.mark.parametrize("n_points", [1, 3, 72])
+def test_the_time_axis_runs_from_the_first_timestamp_to_the_last(spark, n_points):
+    alerts = [(hours_ago(age), "b", "m", 1.0, 0.5, 0) for age in range(n_points)]
+    message = message_for(spark, alerts, BatchSettings("b"))
+    labels = [text.text for text in ElementTree.fromstring(message.chart_svg).findall("{*}g[@id='time-axis']/{*}text")]
+    assert labels == sorted(set(labels)) and len(labels) == min(n_points, 5)
+    assert (labels[0], labels[-1]) == (f"{hours_ago(n_points - 1):%Y-%m-%d %H:%M:%S}", "2024-01-31 00:00:00")
+
+
 def test_each_chart_is_svg_with_a_vertex_for_each_point_and_a_dot_for_each_flag(spark, awkward_tables):
     charts = tuples(reports.alert_chart_images(spark, awkward_tables))
     series = dict(tuples(run_sql(awkward_tables, reports_sql.CHART_SERIES), NAME, "series"))

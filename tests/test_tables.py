@@ -1,6 +1,7 @@
 """Partitioned tables, the model store and scratch space."""
 
 from datetime import date
+from functools import partial
 from pathlib import Path
 from unittest import mock
 
@@ -8,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from spikewatch.errors import SchemaError, SettingsError, WriteRefused
-from spikewatch.operators.models import current_models
+from spikewatch.operators.models import current_models, needed_models
 from spikewatch.operators.points import POINT_KEY
 from spikewatch.schemas import ALERT_ROWS, BATCH, NAME, OPEN_MODELS, POINTS, SCORES, VALUE
-from spikewatch.sources import scratch
-from tests.helpers import NOW, frame, hours_ago, points_frame, tuples
+from spikewatch.sources import commits, scratch
+from spikewatch.streaming.supervision import side_by_side
+from tests.helpers import NOW, crash_in_swap, data_files, frame, hours_ago, points_frame, tuples
 
 OLD, NEW = (hours_ago(48), "b", "m", 1.0), (NOW, "b", "m", 2.0)
 
@@ -70,15 +72,67 @@ def test_one_null_score_stops_the_whole_write(spark, warehouse):
     assert stored(warehouse.scores, SCORES) == []
 
 
-def test_merge_rewrites_only_the_days_that_change(spark, warehouse):
-    table, restated, other = warehouse.metrics, (NOW, "b", "m", 9.0), (NOW, "b", "other", 5.0)
-    table.write(points_frame(spark, [OLD, NEW, NEW, other]))
-    old_day = Path(table.path, "metric_date=2024-01-29")
-    untouched = set(old_day.iterdir())
+def test_merge_rewrites_only_the_files_that_hold_a_changed_key(spark, warehouse):
+    table, restated = warehouse.metrics, (NOW, "b", "m", 9.0)
+    neighbour, other_batch, other_file = (NOW, "b", "n", 5.0), (NOW, "c", "m", 6.0), (NOW, "b", "o", 7.0)
+    table.write(points_frame(spark, [OLD, other_batch, other_file]))
+    untouched = data_files(table)
+    table.write(points_frame(spark, [NEW, NEW, neighbour]))
     for _ in range(2):
-        table.merge(points_frame(spark, [restated]), POINT_KEY)
-        assert stored(table) == [OLD, restated, other]
-    assert set(old_day.iterdir()) == untouched
+        assert table.merge(points_frame(spark, [restated]), POINT_KEY) == 1
+        assert stored(table) == [OLD, restated, neighbour, other_file, other_batch]
+    assert len(data_files(table) - untouched) == 1 and untouched < data_files(table)
+
+
+def test_a_bounded_read_lists_only_its_days_and_batches(spark, warehouse):
+    warehouse.metrics.write(points_frame(spark, [OLD, NEW, *((NOW, batch, "m", 1.0) for batch in ("c", "", None))]))
+    assert len(warehouse.metrics.read(hours_ago(1)).inputFiles()) == 4
+    for name in ("b", ""):
+        own = warehouse.metrics.read(hours_ago(1), batch_names=[name, "absent"])
+        assert len(own.inputFiles()) == 1 and tuples(own, BATCH) == [(name,)]
+
+
+@pytest.mark.parametrize("n_moves", range(6))
+def test_a_crash_anywhere_inside_the_swap_leaves_the_old_rows_or_the_new(spark, warehouse, n_moves):
+    table, neighbour = warehouse.metrics, (NOW, "b", "n", 5.0)
+    restated = [(*OLD[:3], 8.0), (*NEW[:3], 9.0)]
+    table.write(points_frame(spark, [OLD, NEW, neighbour]))
+    with crash_in_swap(n_moves):
+        table.merge(points_frame(spark, restated), POINT_KEY)
+    expected = [*(restated if n_moves else [OLD, NEW]), neighbour]
+    assert stored(table) == expected
+    assert tuples(spark.read.parquet(table.path), *POINTS) == expected
+
+
+def test_batches_that_write_one_day_at_once_keep_each_others_rows(spark, warehouse):
+    def writer(batch):
+        for value in (1.0, 2.0, 3.0):
+            rows = points_frame(spark, [(NOW, batch, "m", value), (NOW, batch, f"new {value}", value)])
+            warehouse.metrics.merge(rows, POINT_KEY)
+            warehouse.scores.write(frame(spark, [(NOW, batch, 0.5, 0.5)], SCORES))
+
+    warehouse.metrics.write(points_frame(spark, [(NOW, batch, "m", 0.0) for batch in "abc"]))
+    side_by_side(*(partial(writer, batch) for batch in "abc"))
+    final = [("m", 3.0), ("new 1.0", 1.0), ("new 2.0", 2.0), ("new 3.0", 3.0)]
+    assert stored(warehouse.metrics) == [(NOW, batch, *row) for batch in "abc" for row in final]
+    assert warehouse.scores.read_all().count() == 9
+
+
+def test_a_writer_whose_files_were_replaced_meanwhile_is_refused(spark, warehouse):
+    table, commit = warehouse.metrics, commits.commit
+    table.write(points_frame(spark, [NEW]))
+
+    def overtaken(spark, path, write, replaced):
+        def slow_write(folder):
+            written = write(folder)
+            commit(spark, path, lambda _: {}, replaced)
+            return written
+
+        commit(spark, path, slow_write, replaced)
+
+    with mock.patch.object(commits, "commit", overtaken), pytest.raises(WriteRefused, match="another writer"):
+        table.merge(points_frame(spark, [NEW]), POINT_KEY)
+    assert stored(table) == []
 
 
 def test_merge_keeps_stored_rows_that_have_no_timestamp(spark, warehouse):
@@ -103,15 +157,33 @@ def test_batches_are_replaced_one_by_one_whatever_their_names(spark, warehouse):
     assert stored(warehouse.alerts, [BATCH]) == [("kept",)]
 
 
-def test_a_published_model_becomes_current_and_dead_versions_are_not_read(spark, warehouse):
-    def publish(*models):
-        rows = [(model_id, name, trained_at, [], 1, 0.5, 0.5, []) for model_id, name, trained_at in models]
-        warehouse.models.publish(frame(spark, rows, OPEN_MODELS))
+def publish(warehouse, *models):
+    rows = [(model_id, name, trained_at, [], 1, 0.5, 0.5, []) for model_id, name, trained_at in models]
+    warehouse.models.publish(frame(warehouse.spark, rows, OPEN_MODELS).coalesce(1))
+
 
-    publish((1, "a", NOW), (2, "b", NOW))
-    publish((3, "a", hours_ago(5)))
+def test_a_published_model_becomes_current(warehouse):
+    publish(warehouse, (1, "a", NOW), (2, "b", NOW))
+    publish(warehouse, (3, "a", hours_ago(5)))
     assert tuples(current_models(warehouse.models.read()), NAME, "model_id") == [("a", 3), ("b", 2)]
-    assert tuples(warehouse.models.read_for(points_frame(spark, [(NOW, "b", "a", 1.0)])), "model_id") == [(3,)]
+
+
+def test_of_thirty_versions_one_model_per_metric_is_needed_and_pruning_keeps_it(spark, warehouse):
+    publish(warehouse, (-1, "stale", NOW), (-2, "a", NOW))
+    for version in range(29):
+        publish(warehouse, *((10 * version + i, name, NOW) for i, name in enumerate("ab" if version % 2 else "xy")))
+    names = frame(spark, [("a",), ("a",), ("stale",), ("unknown",)], f"{NAME} string")
+    current = tuples(current_models(warehouse.models.read()), NAME, "model_id")
+    for most_to_broadcast in (1, 100):
+        with mock.patch("spikewatch.operators.models.MAX_BROADCAST_ROWS", most_to_broadcast):
+            assert tuples(needed_models(warehouse.models.read(), names), "model_id") == [(-1,), (270,)]
+
+    with crash_in_swap(10):
+        warehouse.models.prune(keep=1)
+    for _ in range(2):
+        assert len(warehouse.models.versions()) == 2
+        assert tuples(warehouse.models.read(), NAME, "model_id") == current
+        warehouse.models.prune(keep=1)
 
 
 def test_scratch_lies_in_the_checkpoint_folder_and_a_scope_removes_only_its_own(spark):

@@ -15,12 +15,12 @@ from spikewatch.jobs.train import export_models, train, train_all
 from spikewatch.operators.backtests import walk_forward
 from spikewatch.operators.features import FeatureSet, build_features
 from spikewatch.operators.scoring import score_rows
-from spikewatch.operators.training import fit_and_score, fit_models
-from spikewatch.operators.tuning import tune
+from spikewatch.operators.skew import PART_ROWS_SETTING
+from spikewatch.operators.training import fit_and_score, fit_models, split_by_length
+from spikewatch.operators.tuning import HeldOut, tune
 from spikewatch.schemas import BATCH, NAME, SCORES, TIMESTAMP, VALUE
-from spikewatch.session import overriding
 from spikewatch.settings import UNLIMITED, BatchSettings, Stage
-from tests.helpers import NOW, frame, hourly_rows, hours_ago, points_frame, to_pandas, tuples
+from tests.helpers import NOW, frame, hourly_rows, hours_ago, overriding, points_frame, to_pandas, tuples
 
 BATCH_B = BatchSettings("b", model_params={"n_estimators": 40})
 SCORED = (NAME, TIMESTAMP, "raw_score", "prob_anomaly")
@@ -96,6 +96,25 @@ def test_a_series_too_long_for_one_task_gets_exact_statistics_from_all_its_rows(
         assert scored.raw_score.nunique() > 10
 
 
+@pytest.mark.parametrize("params", [{"max_samples": 256}, {"max_samples": 0.5}, {"max_samples": 8, "bootstrap": True}])
+def test_a_model_is_the_same_however_finely_its_series_is_divided(spark, params):
+    batch = BatchSettings("b", train_max_n=UNLIMITED, model_params={"n_estimators": 10, **params})
+    points = points_frame(spark, daily_rhythm("m", 600) + [(NOW, "b", "m", 1e3)] * 200)
+
+    def models(part_rows):
+        with overriding(spark, {PART_ROWS_SETTING: str(part_rows)}):
+            features = build_features(points, [batch], Stage.TRAIN, NOW)
+            if "bootstrap" in params:
+                features = FeatureSet.from_columns(points.withColumn("x_level", F.round(VALUE, 1)), "b")
+            assert (split_by_length(features)[1] is None) == (part_rows > 40)
+            figures = "n_train", "sample_size", "score_min", "score_max", "threshold"
+            return fit_models(features, [batch], instant(NOW)).select("packed_nodes", *figures).collect()[0]
+
+    (forest, *figures), (same_forest, *same_figures) = models(100_000), models(40)
+    assert forest == same_forest and figures == pytest.approx(same_figures, abs=1e-14)
+    assert figures[1] == batch.forest_params().sample_size(figures[0])
+
+
 def test_a_bad_batch_fails_alone_but_is_only_reported_among_others(spark, warehouse):
     bad, twin = BatchSettings("bad", model_type="knn"), replace(BATCH_B, metric_batch_name="c")
     points = points_frame(spark, [row for batch in ("b", "c", "bad") for row in daily_rhythm("m", 20, batch)])
@@ -139,11 +158,29 @@ def test_later_points_never_change_a_backtest(spark):
     assert backtest(rows[:-10] + hourly_rows("m", [1e6] * 7)) == original
 
 
-def test_tuning_finds_the_lags_that_a_smoothed_alert_needs(spark):
-    rows = [row for i in range(6) for row in daily_rhythm(f"m{i}", 200)] + daily_rhythm("too short", 11, "c")
+def test_tuning_finds_the_lags_that_a_smoothed_alert_needs_and_accounts_for_every_batch(spark):
+    rows = [row for i in range(6) for row in daily_rhythm(f"m{i}", 201)] + daily_rhythm("too short", 5, "c")
     batches = [BatchSettings("b", preprocess_n_lags=0, model_params={"n_estimators": 25}), BatchSettings("c")]
-    trials = to_pandas(tune(points_frame(spark, rows), batches, NOW))
-    (configured,), (chosen,) = trials[trials.is_configured].itertuples(), trials[trials.is_chosen].itertuples()
-    assert set(trials[BATCH]) == {"b"}
+    trials = to_pandas(tune(points_frame(spark, rows), [*batches, BatchSettings("d", model_type="knn")], NOW))
+    tried, refused = trials[trials.refusal.isna()], trials[trials.refusal.notna()].set_index(BATCH)
+    (configured,), (chosen,) = (tried[tried[flag].astype(bool)].itertuples() for flag in ("is_configured", "is_chosen"))
+    assert set(zip(tried[BATCH], tried.n_metrics, tried.n_held_out)) == {("b", 6, 6 * 80)}
     assert chosen.preprocess_n_lags > 0 and chosen.step > 1
-    assert chosen.auc > configured.auc + 0.05
+    assert chosen.auc > configured.auc + 0.05 and chosen.test_auc > configured.test_auc + 0.05
+    assert refused.n_short_metrics.to_dict() == {"c": 1, "d": 0}
+    assert "training rows" in refused.refusal["c"] and "not supported" in refused.refusal["d"]
+
+
+def test_tuning_evaluates_all_held_out_rows_however_finely_a_series_is_divided(spark):
+    batch = BatchSettings("b", train_max_n=UNLIMITED, model_params={"n_estimators": 10, "max_samples": 16})
+    points = points_frame(spark, [*daily_rhythm("m", 502), (hours_ago(20.5), "b", "m", None), *daily_rhythm("n", 6)])
+
+    def trials(part_rows):
+        with overriding(spark, {PART_ROWS_SETTING: str(part_rows)}):
+            held_out = HeldOut.of(points, [batch], NOW)
+            assert (held_out.long is None) == (part_rows > 40)
+            return tuples(held_out.evaluate({"b": [replace(batch, preprocess_n_lags=n) for n in (0, 8)]}, seed=0))
+
+    assert trials(40) == (whole := trials(100_000))
+    # With eight lags, the eight rows after the null and both held-out rows of the short metric have no score.
+    assert [trial[:5] for trial in whole] == [("b", 0, 2, 202, 0), ("b", 1, 2, 202, 10)]
