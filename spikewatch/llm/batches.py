@@ -2,12 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
+from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+Tool = TypeVar("Tool")
+
+
+def per_worker(spark: SparkSession, build: Callable[[Any], Tool], source: Any) -> Callable[[], Tool]:
+    """Lets tasks share a tool that each Python worker builds once, from a source of a few megabytes at most."""
+    shared = spark.sparkContext.broadcast({"source": source})
+
+    def own_tool() -> Tool:
+        if "tool" not in shared.value:
+            shared.value["tool"] = build(shared.value["source"])
+        return shared.value["tool"]
+
+    return own_tool
 
 
 def by_size(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:

@@ -11,7 +11,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -21,23 +21,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from spikewatch.llm.batches import by_size, concatenated, utf8_bytes
+from spikewatch.llm.batches import by_size, concatenated, per_worker, utf8_bytes
 from spikewatch.llm.corpus import ID, TEXT, text_or_empty
 
 ID_BYTES = 4
 
-_CHUNK_BYTES = 2 << 20
-# A task remembers the ids of so many words, of up to so many bytes each.
-_MAX_REMEMBERED = 500_000
-_MAX_REMEMBERED_BYTES = 32
+_CHUNK_BYTES = 4 << 20
+# The most that an encoder's words and their ids take up from one chunk to the next.
+_REMEMBERED_BYTES = 48 << 20
+_WORDS_AT_ONCE = 4096
 
 
 def tokenize_documents(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     """One example for every row: the ids of its whole text (null: empty), then ``end_id``, all bearing loss."""
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    own_encoder = per_worker(docs.sparkSession, Encoder, Path(tokenizer_path).read_text(encoding="utf-8"))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(definition.value)
+        encoder = own_encoder()
         for batch in by_size(batches, TEXT, _CHUNK_BYTES):
             ids = encoder.encode(utf8_bytes(batch[TEXT]))
             ended = pc.binary_join_element_wise(ids, end_id.to_bytes(ID_BYTES, "little"), b"")
@@ -53,10 +53,10 @@ def tokenize_instructions(rows: DataFrame, tokenizer_path: str) -> DataFrame:
     Spans have a ``start`` and a ``length`` in code points, in order and without overlap; null means none.
     Texts are tokenized from one span edge to the next, so no token is partly under the loss mask.
     """
-    definition = rows.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    own_encoder = per_worker(rows.sparkSession, Encoder, Path(tokenizer_path).read_text(encoding="utf-8"))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(definition.value)
+        encoder = own_encoder()
         for batch in by_size(batches, TEXT, _CHUNK_BYTES):
             stretches = list(map(_cut_at_spans, batch[TEXT].to_pylist(), batch["loss_spans"].to_pylist()))
             encoded = iter(encoder.encode(text for texts in stretches for text in texts).to_pylist())
@@ -79,7 +79,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._splits_at_words = _splits_at_words(json.loads(definition))
-        self._remembered: dict[bytes, bytes] = {}
+        self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], pa.binary())
 
     def encode(self, texts: Iterable[bytes]) -> pa.Array:
         data, text_starts = concatenated(texts)
@@ -88,22 +88,30 @@ class Encoder:
         starts = np.flatnonzero(is_start)
         buffers = [None, pa.py_buffer(starts), pa.py_buffer(data)]
         words = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, buffers).dictionary_encode()
-        ids = pa.array(self._ids_of(words.dictionary.to_numpy(zero_copy_only=False)), pa.binary())
+        ids = self._ids_of(words.dictionary)
         first_words = np.searchsorted(starts, text_starts).astype(np.int32)
         return pc.binary_join(pa.ListArray.from_arrays(first_words, ids.take(words.indices)), b"")
 
-    def _ids_of(self, words: np.ndarray) -> list[bytes]:
-        if len(self._remembered) > _MAX_REMEMBERED:
-            self._remembered.clear()
-        ids = list(map(self._remembered.get, words))
-        unknown = [place for place, known in enumerate(ids) if known is None]
-        texts = [word.decode(errors="replace") for word in words[unknown]]
-        for place, encoding in zip(unknown, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            ids[place] = array("I", encoding.ids).tobytes()
-            if len(words[place]) <= _MAX_REMEMBERED_BYTES:
-                self._remembered[words[place]] = ids[place]
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """For distinct words. When memory is full it keeps those seen first, which tend to be the common ones."""
+        # Looked up the other way round, so that the hash table is built on the smaller side.
+        found, places = pc.index_in(self._words, words), np.full(len(words), -1)
+        places[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
+        unknown = np.flatnonzero(places < 0)
+        places[unknown] = len(self._words) + np.arange(len(unknown))
+        self._words = pa.concat_arrays([self._words, words.take(unknown)])
+        self._ids = pa.concat_arrays([self._ids, pa.array(self._asked(words.take(unknown)), pa.binary())])
+        ids = self._ids.take(places)
+        while self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            self._words, self._ids = (column[: len(column) * 3 // 4] for column in (self._words, self._ids))
         return ids
 
+    def _asked(self, words: pa.Array) -> Iterator[bytes]:
+        for some in batched(words.to_numpy(zero_copy_only=False), _WORDS_AT_ONCE):
+            texts = [word.decode(errors="replace") for word in some]
+            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+            yield from [array("I", encoding.ids).tobytes() for encoding in encodings]
+
 
 def _splits_at_words(definition: dict) -> bool:
     """Whether a tokenizer splits by the standard byte-level pattern, and so at every ``_word_starts``."""

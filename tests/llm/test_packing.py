@@ -5,6 +5,7 @@ import random
 import zlib
 from collections import Counter
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -19,7 +20,7 @@ from spikewatch.llm.corpus import tokenizer_file
 from spikewatch.llm.packing import Packing, Piece, fill_sequences, pack_documents, pack_examples
 from spikewatch.llm.tokenization import Encoder, tokenize_instructions
 from tests.helpers import frame, run_sql, to_pandas, tuples
-from tests.llm.texts import ODD_TEXTS, odd_documents, odd_rows
+from tests.llm.texts import ODD_TEXTS, odd_documents, odd_rows, prose
 
 EXAMPLES = "example_id long, ids binary, loss_mask binary"
 FRAGMENTS = [*"aZé東5 \n\t.,!' \u0085 \x1c", "'s", "'ll", "  ", "<|endoftext|>"]
@@ -68,6 +69,13 @@ def test_encoding_word_by_word_gives_the_tokenizers_ids(tokenizer, encoder, text
     assert list(map(as_ids, encoded)) == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_an_encoder_that_must_forget_words_gives_the_same_ids(path, tokenizer):
+    encoder = Encoder(Path(path).read_text())
+    with mock.patch("spikewatch.llm.tokenization._REMEMBERED_BYTES", 2000):
+        for text in (prose(seed % 3, 10) for seed in range(7)):
+            assert as_ids(encoder.encode([text.encode()])[0].as_py()) == tokenizer.encode(text).ids
+
+
 def test_tokenizers_that_split_otherwise_get_whole_texts(path):
     definition = json.loads(Path(path).read_text())
     definition["pre_tokenizer"]["add_prefix_space"] = True
@@ -115,7 +123,8 @@ def test_only_the_answers_of_packed_chat_windows_bear_loss(spark, path, tokenize
     # Made-up turns.
     turns = [(1, 0, "user", "Où est 東京?"), (1, 1, "assistant", "Très loin 🙂"), (2, 0, "user", "Unanswered")]
     windows = format_windows(frame(spark, turns, "conv_id long, turn long, role string, text string"))
-    (sequence,) = pack_examples(tokenize_instructions(windows.withColumn("example_id", F.col("conv_id")), path)).collect()
+    examples = tokenize_instructions(windows.withColumn("example_id", F.col("conv_id")), path)
+    (sequence,) = pack_examples(examples).collect()
     assert tokenizer.decode([i for i, bit in zip(as_ids(sequence.ids), sequence.loss_mask) if bit]) == "Très loin 🙂"
     assert len(sequence.segments) == 2
 
