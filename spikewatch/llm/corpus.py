@@ -46,14 +46,16 @@ def text_or_empty() -> Column:
     return F.coalesce(TEXT, F.lit(""))
 
 
-def row_key() -> Column:
+def row_key(rows: DataFrame, text_hash: Column | None = None) -> Column:
     """Orders documents by id, null ids last, and those that share an id by a hash of their text."""
-    fields = F.isnull(ID).alias("has_no_id"), F.col(ID).alias(ID), F.xxhash64(TEXT).alias("text_hash")
-    return F.struct(*fields).alias(ROW_KEY)
+    fields = F.struct(F.isnull(ID), ID, F.xxhash64(TEXT) if text_hash is None else text_hash)
+    # With the very type that a stored key has, a join needs no cast, which would cost the texts another shuffle.
+    stored = f"struct<has_no_id boolean, {ID} {rows.schema[ID].dataType.simpleString()}, text_hash long>"
+    return fields.cast(stored).alias(ROW_KEY)
 
 
 def distinct_documents(docs: DataFrame) -> DataFrame:
     """ROW_KEY and ROW, once for each id and text. A hash of the other columns chooses among repeats."""
-    keyed = docs.select(row_key(), F.struct("*").alias(ROW))
+    keyed = docs.select(row_key(docs), F.struct("*").alias(ROW))
     others = F.col(ROW).dropFields(TEXT).cast("string")
     return first_of_each(keyed, [ROW_KEY], [F.xxhash64(others)], F.row_number(), 1).drop(PLACE)

@@ -55,7 +55,7 @@ def scan_licenses(
     found = F.inline(F.transform(F.array(_words(_lowered(text_or_empty()))), lambda words: _places(words, phrases)))
     base_labels = F.sort_array(F.array_distinct("places.label"))
     return (
-        docs.select(ID, row_key(), found)
+        docs.select(ID, row_key(docs), found)
         .join(matches, ROW_KEY, "left")
         .select(
             ID,
@@ -97,7 +97,7 @@ def match_blocks(
     blocks = F.transform(F.transform(F.split(_lowered(text_or_empty()), BLOCK_END), template_words), in_global_order)
     n_held = F.size("held")
     prefixes = (
-        docs.select(row_key(), "text")
+        docs.select(row_key(docs), "text")
         .select(ROW_KEY, F.posexplode(blocks).alias("block", "held"))
         .where(n_held >= fewest)
         .select("*", F.posexplode(F.slice("held", 1, n_held - fewest + 1)).alias("place", "word"))

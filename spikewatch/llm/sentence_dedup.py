@@ -111,7 +111,7 @@ def _spans(docs: DataFrame, rule: SpanRule) -> DataFrame:
             keys = {name: batch[name].take(owners) for name in (ID, "text_hash")}
             yield pa.record_batch(keys | {name: spans[name].copy() for name in _SPAN.names})
 
-    texts = docs.select(ID, row_key()["text_hash"].alias("text_hash"), text_or_empty().alias(TEXT))
+    texts = docs.select(ID, F.xxhash64(TEXT).alias("text_hash"), text_or_empty().alias(TEXT))
     added = StructType.fromDDL("text_hash long, hash long, hash_tail int, start int, end int")
     return texts.mapInArrow(find, StructType([texts.schema[ID], *added]))
 
@@ -132,8 +132,7 @@ def _later_spans(docs: DataFrame, rule: SpanRule) -> DataFrame:
         marked = spans.join(F.broadcast(salting.parts), "hash", "left")
         undecided = materialize(marked.where(F.col("is_later") | F.isnotnull("n_parts")))
         spans = undecided.where("is_later").unionByName(ranked(undecided.where("NOT is_later").distinct()))
-    key = F.struct(F.isnull(ID).alias("has_no_id"), ID, "text_hash")
-    return spans.where("is_later").select(key.alias(ROW_KEY), "start", "end")
+    return spans.where("is_later").select(row_key(spans, F.col("text_hash")), "start", "end")
 
 
 def _merged(spans: Column) -> Column:

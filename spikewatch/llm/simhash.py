@@ -112,7 +112,7 @@ def _group(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[Data
     """The fingerprint of every row; and for every fingerprint, its ``first`` row and its group's, the ``leader``."""
     if shingle_words < 1 or not 0 <= max_distance <= 8:
         raise SettingsError("a shingle needs a word, and the distance must be from 0 to 8 bits")
-    prints = materialize(docs.select(row_key(), fingerprint(text_or_empty(), shingle_words).alias("fingerprint")))
+    prints = materialize(docs.select(row_key(docs), fingerprint(text_or_empty(), shingle_words).alias("fingerprint")))
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min(ROW_KEY).alias("first")))
     roots = connected_components(link_fingerprints(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
     linked = distinct.join(roots, "fingerprint")
