@@ -104,30 +104,44 @@ def text_spans(text: bytes, rule: SpanRule) -> np.ndarray:
 
 
 def _spans(docs: DataFrame, rule: SpanRule) -> DataFrame:
+    """All spans. Those with an earlier occurrence in their own chunk of documents already say so by ``is_later``."""
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, TEXT, _CHUNK_BYTES):
-            found = [text_spans(text, rule) for text in utf8_bytes(batch[TEXT])]
+            distinct = pa.table(batch).group_by([ID, "text_hash"], use_threads=False).aggregate([(TEXT, "one")])
+            chunk = distinct.sort_by([(ID, "ascending"), ("text_hash", "ascending")])
+            found = [text_spans(text, rule) for text in utf8_bytes(chunk[f"{TEXT}_one"])]
             owners, spans = np.repeat(np.arange(len(found)), list(map(len, found))), np.concatenate(found)
-            keys = {name: batch[name].take(owners) for name in (ID, "text_hash")}
-            yield pa.record_batch(keys | {name: spans[name].copy() for name in _SPAN.names})
+            keys = {name: chunk[name].combine_chunks().take(owners) for name in (ID, "text_hash")}
+            places = {name: spans[name].copy() for name in _SPAN.names}
+            yield pa.record_batch(keys | places | {"is_later": _follows_a_twin(spans)})
 
     texts = docs.select(ID, F.xxhash64(TEXT).alias("text_hash"), text_or_empty().alias(TEXT))
-    added = StructType.fromDDL("text_hash long, hash long, hash_tail int, start int, end int")
+    added = StructType.fromDDL("text_hash long, hash long, hash_tail int, start int, end int, is_later boolean")
     return texts.mapInArrow(find, StructType([texts.schema[ID], *added]))
 
 
+def _follows_a_twin(spans: np.ndarray) -> np.ndarray:
+    order = np.lexsort((spans["hash_tail"], spans["hash"]))
+    follows = np.zeros(len(spans), bool)
+    follows[order[1:]] = (np.diff(spans["hash"][order]) == 0) & (np.diff(spans["hash_tail"][order]) == 0)
+    return follows
+
+
 def _later_spans(docs: DataFrame, rule: SpanRule) -> DataFrame:
     """The ROW_KEY, ``start`` and ``end`` of every span that is not the first with its hash.
 
-    A very common span is ranked in parts, and the firsts of its parts are then ranked among themselves.
+    Only the first of each chunk goes to meet the others; the rest are settled, and are spread by their place.
+    A span that is very common even so is ranked in parts, whose firsts are then ranked among themselves.
     """
 
     def ranked(spans: DataFrame, *parts: str) -> DataFrame:
         same = Window.partitionBy("hash", "hash_tail", *parts).orderBy(F.asc_nulls_last(ID), "text_hash", "start")
-        return spans.withColumn("is_later", F.rank().over(same) > 1)
+        return spans.withColumn("is_later", F.col("is_later") | (F.rank().over(same) > 1))
 
     salting = Salting.of(docs, "hash", lambda probe: _spans(probe, rule))
-    spans = ranked(salting.scatter(_spans(docs, rule)), *salting.columns)
+    route = F.when(F.col("is_later"), F.xxhash64(ID, "text_hash", "start")).otherwise(F.col("hash"))
+    spans = ranked(salting.scatter(_spans(docs, rule).withColumn("hash", route)), *salting.columns)
     if salting.is_needed:
         marked = spans.join(F.broadcast(salting.parts), "hash", "left")
         undecided = materialize(marked.where(F.col("is_later") | F.isnotnull("n_parts")))

@@ -7,7 +7,8 @@ import pytest
 
 from spikewatch.llm import queries
 from spikewatch.llm.sentence_dedup import SpanRule, remove_repeated_spans
-from tests.helpers import run_sql, tuples
+from spikewatch.sources.scratch import materialize
+from tests.helpers import frame, run_sql, tuples
 from tests.llm.texts import documents, odd_documents, odd_rows, prose
 
 
@@ -54,6 +55,20 @@ def test_a_passage_in_most_documents_is_ranked_in_parts(spark):
     assert cleaned(spark, texts) == [*own[:5], texts[5], *own[6:]]
 
 
+@pytest.mark.parametrize("n_partitions", [1, 9])
+def test_the_first_occurrence_is_the_same_however_the_rows_are_dealt(spark, n_partitions):
+    passage = prose("shared", 3)
+    rows = [(None, f"{passage} No id."), ("b", passage), ("é", passage), ("B", passage), ("B", passage)]
+    docs = frame(spark, rows, "doc_id string, text string").repartition(n_partitions)
+    expected = {(None, "No id."), ("b", ""), ("é", ""), ("B", passage)}
+    assert tuples(remove_repeated_spans(docs, removed=None)) == sorted(expected, key=repr)
+
+
+def test_the_texts_are_shuffled_once(spark, capsys):
+    remove_repeated_spans(materialize(odd_documents(spark))).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == len(["spans", "cuts", "texts"])
+
+
 def test_odd_documents(spark):
     docs = odd_documents(spark)
     result = remove_repeated_spans(docs)
@@ -67,8 +82,8 @@ def test_odd_documents(spark):
 
 
 def test_the_query_empties_later_copies_and_accounts_for_every_byte(spark, sample_tables):
-    originals = "SELECT doc_id, text, doc_id > min(doc_id) OVER (PARTITION BY text) FROM documents"
+    sql = "SELECT doc_id, text, doc_id > min(doc_id) OVER (PARTITION BY text) FROM documents"
     results = tuples(queries.texts_without_repeats(spark, sample_tables))
-    for (_, text, is_copy), (_, left, _, n_bytes) in zip(tuples(run_sql(sample_tables, originals)), results, strict=True):
+    for (_, text, is_copy), (_, left, _, n_bytes) in zip(tuples(run_sql(sample_tables, sql)), results, strict=True):
         assert len(left.encode()) + n_bytes == len(text.encode())
         assert left == "" or not (is_copy and len(text.split()) >= 30)
