@@ -55,8 +55,8 @@ def format_windows(
 
     A window has its ``conv_id``; ``first_turn``, the place from 0 of its first new turn; ``n_repeated``, the
     turns before that one in its ``text``; ``loss_spans``, the ``start`` from 0 and ``length`` in code points of
-    each new assistant text; and ``n_tokens``. Turns are never cut: one that does not fit even beside the
-    system turn alone gets a window of its own, marked ``over_budget``.
+    each new assistant text; ``n_tokens``; and whether it ``is_last``. Turns are never cut: one that does not
+    fit even beside the system turn alone gets a window of its own, marked ``over_budget``.
 
     Null roles and texts count as empty, and null ids form one conversation. Turns are ordered by ``turn``,
     nulls last, then by role and text; repeated rows are separate turns. Other columns are ignored, and no
@@ -90,6 +90,7 @@ def format_windows(
         F.transform(targets, loss_span).alias("loss_spans"),
         run.cost(history, last).alias("n_tokens"),
         (run.cost(history, last) > budget.max_tokens).alias("over_budget"),
+        (F.col("is_last_run") & (last == F.size(run.turns) - 1)).alias("is_last"),
     )
 
 
@@ -159,7 +160,7 @@ def _deal_into_runs(turns: DataFrame, budget: Budget) -> DataFrame:
     long = broadcast_if_few(long, long.count())
     is_system = F.col("role") == "system"
     in_one_run = turns.join(long, "conversation", "left_anti").withColumns(
-        {"run": F.lit(0).cast("long"), "is_borrowed": F.lit(False), "is_pinned": is_system}
+        {"run": F.lit(0).cast("long"), "is_last_run": F.lit(True), "is_borrowed": F.lit(False), "is_pinned": is_system}
     )
 
     def run_of(place: Column) -> Column:
@@ -171,6 +172,7 @@ def _deal_into_runs(turns: DataFrame, budget: Budget) -> DataFrame:
     in_many_runs = (
         _numbered(turns.join(long, "conversation"), budget.run_turns)
         .withColumn("run", F.explode(F.sequence(run_of(place), run_of(needed_until))))
+        .withColumn("is_last_run", F.col("run") == run_of(last_place))
         .withColumns({"is_borrowed": F.col("run") > run_of(place), "is_pinned": is_pinned})
     )
     return in_one_run.unionByName(in_many_runs.select(*in_one_run.columns))
@@ -213,7 +215,7 @@ def _with_prefix_sums(turns: DataFrame, template: Template, count_tokens: Callab
         F.length("body").alias("text_chars"),
         F.concat("header", "body", F.lit(template.turn_end)).alias("formatted"),
     )
-    runs = sized.select("conversation", "run", turn.alias("turn")).groupBy("conversation", "run")
+    runs = sized.withColumn("turn", turn).groupBy("conversation", "run", "is_last_run")
     n_borrowed = count_where(F.col("turns"), lambda turn: turn["is_borrowed"])
     return runs.agg(F.sort_array(F.collect_list("turn")).alias("turns")).withColumn("n_borrowed", n_borrowed)
 

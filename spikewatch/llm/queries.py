@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spikewatch.llm import chat, licenses, packing, piece_sampling, quality, sentence_dedup, simhash, top_k, toxicity
 from spikewatch.llm.corpus import ID, TEXT, read_documents, text_or_empty, tokenizer_file
+from spikewatch.llm.expressions import let
 from spikewatch.llm.shard_sets import ShardSet, stored_size
 from spikewatch.llm.text_measures import Measured, words_of
 from spikewatch.llm.tokenization import ID_BYTES
@@ -56,29 +57,32 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def conversation_digests(windows: DataFrame) -> DataFrame:
     """For each conversation, counts and SHA-256 digests of the turns and targets read back from its windows.
 
-    They show that formatting lost and doubled nothing. A digest cannot be computed in parts, so unlike
-    the windows it needs the text of a whole conversation in one row.
+    They show that formatting lost and doubled nothing. Spark cannot compute a digest in parts, so a
+    conversation of several windows is brought together in one row; any other is digested where it lies.
     """
+    is_whole = F.col("is_whole")
+
+    def part(texts: Column | str) -> Column:
+        return let(F.array_join(texts, ""), lambda text: F.when(is_whole, F.sha2(text, 256)).otherwise(text))
+
+    def digest(parts: str) -> Column:
+        return F.when(is_whole, F.col(parts)[0]).otherwise(F.sha2(F.array_join(parts, ""), 256))
+
     turns = F.transform("new_turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    part = F.struct("first_turn", F.array_join(turns, "").alias("turns"), F.array_join("targets", "").alias("loss"))
+    parts = F.struct("first_turn", part(turns).alias("turns"), part("targets").alias("loss"))
     totals = (
         chat.read_windows(windows)
-        .groupBy("conv_id")
+        .withColumn("is_whole", (F.col("first_turn") == 0) & F.col("is_last"))
+        .groupBy("conv_id", "is_whole")
         .agg(
             F.sum(F.size("new_turns")).alias("n_turns"),
-            F.sort_array(F.collect_list(part)).alias("parts"),
+            F.sort_array(F.collect_list(parts)).alias("parts"),
+            F.sum(F.length(F.array_join("targets", ""))).alias("loss_chars"),
             F.sum(F.length("text")).alias("formatted_chars"),
         )
     )
-    loss = F.array_join("parts.loss", "")
-    return totals.select(
-        "conv_id",
-        "n_turns",
-        F.sha2(F.array_join("parts.turns", ""), 256).alias("turns_sha256"),
-        F.length(loss).cast("long").alias("loss_chars"),
-        F.sha2(loss, 256).alias("loss_sha256"),
-        "formatted_chars",
-    )
+    of_turns, of_loss = digest("parts.turns").alias("turns_sha256"), digest("parts.loss").alias("loss_sha256")
+    return totals.select("conv_id", "n_turns", of_turns, "loss_chars", of_loss, "formatted_chars")
 
 
 def shard_listing(shards: ShardSet) -> DataFrame:

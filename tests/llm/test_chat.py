@@ -12,14 +12,14 @@ from spikewatch.errors import SettingsError
 from spikewatch.llm.chat import Budget, format_windows, read_windows
 from spikewatch.llm.chat_template import Template
 from spikewatch.llm.queries import conversation_digests
-from tests.helpers import frame, tuples
+from tests.helpers import frame
 from tests.llm.texts import ODD_TEXTS, documents, prose, with_clashing_columns
 
 TURNS = "conv_id long, turn long, role string, text string"
 
 
 def plain_windows(turns, budget):
-    """The first turn, repeated turns, text, loss spans and tokens of each window, with a token a character."""
+    """The columns of each window but its id, with a token a character."""
 
     def tokens(places):
         return sum(len(turns[place][0]) + len(turns[place][1]) + 3 for place in places)
@@ -28,7 +28,8 @@ def plain_windows(turns, budget):
     while first < len(turns):
         pinned = [0] * n_system if first else []
         history = list(range(max(first - budget.history_turns, n_system), first))
-        while history and (tokens(history) > budget.history_tokens or tokens([*pinned, *history, first]) > budget.max_tokens):
+        room = min(budget.history_tokens, budget.max_tokens - tokens([*pinned, first]))
+        while history and tokens(history) > room:
             history.pop(0)
         shown, end = [*pinned, *history, first], first + 1
         while end < len(turns) and end % budget.run_turns and tokens([*shown, end]) <= budget.max_tokens:
@@ -39,7 +40,8 @@ def plain_windows(turns, budget):
             text += f"<|turn|>{role}<|text|>"
             spans += [(len(text), len(said))] if role == "assistant" and place >= first else []
             text += f"{said}<|end|>"
-        yield first, len(pinned + history), text, spans, tokens(shown), tokens(shown) > budget.max_tokens
+        is_over_budget = tokens(shown) > budget.max_tokens
+        yield first, len(pinned + history), text, spans, tokens(shown), is_over_budget, end == len(turns)
         first = end
 
 
