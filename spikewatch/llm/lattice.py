@@ -6,11 +6,14 @@ number a position: the longest piece that ends there. The others that end there
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 
 _NONE = -1
+# The lattice takes about a hundred bytes a position, so it is built for about this many at a time.
+_LOT_BYTES = 512 << 10
 
 
 class Lattice:
@@ -34,6 +37,9 @@ class Lattice:
             longest[suffix] = ids.get(suffix, longest[suffix[1:]])
         self._longest_at_node = np.array([longest[suffix] for suffix in suffixes])
         self._next_shorter = np.array([longest[piece[1:]] for piece in pieces])
+        self._is_within_a_piece = np.zeros((256, 256), bool)
+        for first, second in {suffix[:2] for suffix in suffixes if len(suffix) > 1}:
+            self._is_within_a_piece[first, second] = True
 
     def sample(self, data: np.ndarray, starts: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Cut each text with a chance in proportion to the product of its pieces' weights.
@@ -41,9 +47,23 @@ class Lattice:
         Text i is ``data[starts[i]:starts[i + 1]]``, and its cut depends only on its bytes and its seed.
         Returns the ids of all texts and the offsets at which each text's begin, followed by their number.
         """
-        text_of = np.repeat(np.arange(len(seeds)), np.diff(starts))
-        n_bytes_so_far = np.arange(1, len(data) + 1) - starts[text_of]
-        longest = self._longest_pieces(data, n_bytes_so_far)
+        chosen = np.empty(len(data), np.int32)
+        for begin, end in pairwise([0, *self._lot_edges(data), len(data)]):
+            text_of = np.repeat(np.arange(len(seeds)), np.diff(starts.clip(begin, end)))
+            n_bytes_so_far = np.arange(begin + 1, end + 1) - starts[text_of]
+            chosen[begin:end] = self._sample_lot(data[begin:end], seeds[text_of], n_bytes_so_far)
+        last_bytes = np.flatnonzero(chosen != _NONE)
+        return chosen[last_bytes], np.searchsorted(last_bytes, starts)
+
+    def _lot_edges(self, data: np.ndarray) -> Iterator[int]:
+        """Evenly spread places between two bytes that no piece holds side by side."""
+        for start in range(_LOT_BYTES, len(data), _LOT_BYTES):
+            ahead = data[start - 1 : start + _LOT_BYTES]
+            yield from start + np.flatnonzero(~self._is_within_a_piece[ahead[:-1], ahead[1:]])[:1]
+
+    def _sample_lot(self, data: np.ndarray, seeds: np.ndarray, n_bytes_so_far: np.ndarray) -> np.ndarray:
+        """For each byte, the drawn piece that ends with it, if any."""
+        longest = self._longest_pieces(data, np.minimum(n_bytes_so_far, np.arange(1, len(data) + 1)))
 
         # No piece spans a cut, so the stretches between cuts, mostly words, are independent of each other.
         first_bytes = np.arange(1, len(data) + 1) - self._lengths[longest]
@@ -54,12 +74,11 @@ class Lattice:
         chosen = np.full(len(data), _NONE, np.int32)
         while len(ends):
             last = ends - 1
-            chance = _uniform(seeds[text_of[last]], n_bytes_so_far[last])
+            chance = _uniform(seeds[last], n_bytes_so_far[last])
             pieces = chosen[last] = self._draw_last_piece(longest[last], ends, chance, log_before, log_through[last])
             ends = ends - self._lengths[pieces]
             cuts, ends = cuts[ends > cuts], ends[ends > cuts]
-        last_bytes = np.flatnonzero(chosen != _NONE)
-        return chosen[last_bytes], np.searchsorted(last_bytes, starts)
+        return chosen
 
     def _longest_pieces(self, data: np.ndarray, n_bytes_so_far: np.ndarray) -> np.ndarray:
         """For each byte, the longest piece that ends with it and lies within its text."""

@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 from itertools import pairwise
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -15,7 +16,7 @@ from spikewatch.llm.corpus import tokenizer_file
 from spikewatch.llm.lattice import Lattice
 from spikewatch.llm.piece_sampling import PieceModel, decode_pieces, sample_pieces
 from tests.helpers import frame, tuples
-from tests.llm.texts import documents, odd_documents, prose
+from tests.llm.texts import ODD_TEXTS, documents, odd_documents, prose
 
 
 @pytest.fixture(scope="module")
@@ -61,6 +62,15 @@ def test_a_long_text_without_any_break_is_sampled_whole(model):
     assert b"".join(model.pieces[i] for i in ids) == b"a" * 20_000 and not model.is_byte[ids].any()
 
 
+@pytest.mark.parametrize("lot_bytes", [1, 7, 100])
+def test_sampling_in_lots_changes_no_piece(model, lot_bytes):
+    texts = [(text or "").encode() for text in (*ODD_TEXTS, prose(0, 9), "a" * 300, prose(1, 2))]
+    lattice, seeds = Lattice(model.pieces, model.log_weights(0.2)), np.arange(len(texts))
+    at_once = lattice.sample(*concatenated(texts), seeds)
+    with mock.patch("spikewatch.llm.lattice._LOT_BYTES", lot_bytes):
+        assert all(map(np.array_equal, lattice.sample(*concatenated(texts), seeds), at_once))
+
+
 def test_ids_follow_from_the_key_and_the_seed_alone(spark, model):
     docs = documents(spark, [prose(0, 5)] * 30)
 
