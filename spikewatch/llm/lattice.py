@@ -6,6 +6,7 @@ number a position: the longest piece that ends there. The others that end there
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
@@ -14,6 +15,8 @@ import numpy as np
 _NONE = -1
 # The lattice takes about a hundred bytes a position, so it is built for about this many at a time.
 _LOT_BYTES = 512 << 10
+# Stretches longer than this are too rare to gain from advancing together.
+_LONG_STRETCH_BYTES = 128
 
 
 class Lattice:
@@ -69,9 +72,12 @@ class Lattice:
         first_bytes = np.arange(1, len(data) + 1) - self._lengths[longest]
         cuts = np.flatnonzero(np.minimum.accumulate(first_bytes[::-1])[::-1] == np.arange(len(data)))
         ends = np.append(cuts[1:], len(data))[: len(cuts)]
-        log_before, log_through = self._filter_forward(longest, cuts, ends)
+        chosen, is_long = np.full(len(data), _NONE, np.int32), ends - cuts > _LONG_STRETCH_BYTES
+        for stretch in map(slice, cuts[is_long], ends[is_long]):
+            chosen[stretch] = self._sample_alone(longest[stretch], _uniform(seeds[stretch], n_bytes_so_far[stretch]))
 
-        chosen = np.full(len(data), _NONE, np.int32)
+        cuts, ends = cuts[~is_long], ends[~is_long]
+        log_before, log_through = self._filter_forward(longest, cuts, ends)
         while len(ends):
             last = ends - 1
             chance = _uniform(seeds[last], n_bytes_so_far[last])
@@ -80,6 +86,31 @@ class Lattice:
             cuts, ends = cuts[ends > cuts], ends[ends > cuts]
         return chosen
 
+    def _sample_alone(self, longest: np.ndarray, chances: np.ndarray) -> list[int]:
+        """The same draw for one stretch, byte by byte."""
+        endings = {piece: list(self._with_suffixes(piece)) for piece in np.unique(longest).tolist()}
+        log_through = [0.0]
+        for piece in longest.tolist():
+            ways = [log_through[-length] + log_weight for _, length, log_weight in endings[piece]]
+            heaviest = max(ways)
+            log_through.append(heaviest + math.log(sum([math.exp(way - heaviest) for way in ways])))
+
+        chosen, end = [_NONE] * len(longest), len(longest)
+        while end:
+            chance = chances[end - 1]
+            for piece, length, log_weight in endings[longest[end - 1]]:
+                chance -= math.exp(log_through[end - length] + log_weight - log_through[end])
+                if chance < 0:
+                    break
+            chosen[end - 1] = piece
+            end -= length
+        return chosen
+
+    def _with_suffixes(self, piece: int) -> Iterator[tuple[int, int, float]]:
+        while piece != _NONE:
+            yield piece, int(self._lengths[piece]), float(self._log_weights[piece])
+            piece = int(self._next_shorter[piece])
+
     def _longest_pieces(self, data: np.ndarray, n_bytes_so_far: np.ndarray) -> np.ndarray:
         """For each byte, the longest piece that ends with it and lies within its text."""
         deepest = nodes = self._children[data].astype(np.intp)

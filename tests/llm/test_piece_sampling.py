@@ -58,16 +58,17 @@ def test_odd_texts_come_back_exactly_from_both_decoders(spark, model):
 
 
 def test_a_long_text_without_any_break_is_sampled_whole(model):
-    ids, _ = Lattice(model.pieces, model.log_weights(5.0)).sample(*concatenated([b"a" * 20_000]), np.array([1]))
-    assert b"".join(model.pieces[i] for i in ids) == b"a" * 20_000 and not model.is_byte[ids].any()
+    ids, _ = Lattice(model.pieces, model.log_weights(5.0)).sample(*concatenated([b"a" * 500_000]), np.array([1]))
+    assert b"".join(model.pieces[i] for i in ids) == b"a" * 500_000 and not model.is_byte[ids].any()
 
 
-@pytest.mark.parametrize("lot_bytes", [1, 7, 100])
-def test_sampling_in_lots_changes_no_piece(model, lot_bytes):
+@pytest.mark.parametrize("limit", ["_LOT_BYTES", "_LONG_STRETCH_BYTES"])
+@pytest.mark.parametrize("n_bytes", [1, 7, 500])
+def test_how_the_work_is_divided_changes_no_piece(model, limit, n_bytes):
     texts = [(text or "").encode() for text in (*ODD_TEXTS, prose(0, 9), "a" * 300, prose(1, 2))]
     lattice, seeds = Lattice(model.pieces, model.log_weights(0.2)), np.arange(len(texts))
     at_once = lattice.sample(*concatenated(texts), seeds)
-    with mock.patch("spikewatch.llm.lattice._LOT_BYTES", lot_bytes):
+    with mock.patch(f"spikewatch.llm.lattice.{limit}", n_bytes):
         assert all(map(np.array_equal, lattice.sample(*concatenated(texts), seeds), at_once))
 
 
