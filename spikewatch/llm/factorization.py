@@ -21,7 +21,7 @@ class Training:
     n_steps: int = 1200
     batch_rows: int = 256
     learning_rate: float = 0.05
-    weight_penalty: float = 1.0
+    weight_penalty: float = 0.3
     factor_penalty: float = 1.0
     seed: int = 0
 

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from dataclasses import dataclass
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -27,14 +29,18 @@ from spikewatch.sources import scratch
 WORD = re.compile(r"\w+")
 # The start of a word is a term as well, so that what is learned carries over to its other forms.
 STEM_LETTERS = 5
-# A term that has nothing to do with the label passes this G statistic about once in 10,000 times.
-MIN_ASSOCIATION = 15.0
+# A stem that recurs, and starts one in so many words or more, is a further term: a chance use differs from a habit.
+WORDS_PER_FREQUENT_STEM = 200
+# A term that has nothing to do with the label passes this G statistic about once in 1,000 times.
+MIN_ASSOCIATION = 10.8
 
 
 def hashed_terms(text: bytes) -> set[int]:
-    """The CRC-32 of each word and stem of a text, in any letter case."""
-    words = set(WORD.findall(text.decode(errors="replace").casefold()))
-    return set(map(zlib.crc32, map(str.encode, words.union([word[:STEM_LETTERS] for word in words]))))
+    """The CRC-32 of each word, stem and frequent stem of a text, in any letter case."""
+    words = WORD.findall(text.decode(errors="replace").casefold())
+    stems, often = Counter(map(itemgetter(slice(STEM_LETTERS)), words)), max(2, len(words) / WORDS_PER_FREQUENT_STEM)
+    frequent = [f"{stem}+" for stem, count in stems.items() if count >= often]
+    return set(map(zlib.crc32, map(str.encode, {*words, *stems, *frequent})))
 
 
 @dataclass(frozen=True)

@@ -39,6 +39,14 @@ def test_pairs_are_learned_that_no_sum_of_weights_can_tell(spark):
     assert accuracy(n_factors=8) > 0.95 and accuracy(n_factors=0) < 0.8
 
 
+def test_a_habit_is_told_from_a_chance_use(spark):
+    texts = [f"{prose(i, 4)} doltish {prose(-i, 2)}" + " doltishly" * (i % 4 == 0) * 3 for i in range(1, 300)]
+    model = fit_toxicity(documents(spark, texts), frame(spark, [(i, int(i % 4 == 3)) for i in range(299)], LABELS))
+    unseen = [f"{prose(0, 6)} doltish", f"{prose(0, 6)} doltish doltishly doltishness"]
+    assert tuples(drop_toxic(documents(spark, unseen), model), "doc_id") == [(0,)]
+    assert zlib.crc32(b"dolti+") in model.terms
+
+
 def test_the_whole_text_is_scored_and_odd_rows_pass_through(spark):
     texts = [prose(i, 3) + " you dolts" * (i % 5 == 0) for i in range(300)]
     labels = [*((i, int(i % 5 == 0)) for i in range(300)), (0, 0), (1, None), (2, 7), (None, 1), (999, 1)]
