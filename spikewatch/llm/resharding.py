@@ -2,7 +2,8 @@
 
 A minimum-cost flow from the old sizes to the new capacities says how many bytes each shard hands to each
 other one. Blocks of documents are chosen to make up those amounts, and only the files that hold a moving
-block are rewritten. Texts are never shuffled, and only the sizes of the blocks are collected.
+block are rewritten. Texts are never shuffled, and only the sizes of the blocks are collected: a few
+hundred for each shard, however large it is, which suits up to some thousands of shards.
 """
 
 from __future__ import annotations

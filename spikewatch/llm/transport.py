@@ -18,9 +18,20 @@ def cheapest_flow(supply: np.ndarray, capacity: np.ndarray, cost: np.ndarray) ->
         amount = min(unsent[sources[-1]], room[sinks[0]], *flow[sources[:-1], sinks[1:]])
         flow[sources, sinks] += amount
         flow[sources[:-1], sinks[1:]] -= amount
+        # No later path is cheaper, so every direct route of the same price is a cheapest path too.
+        price = cost[sources, sinks].sum() - cost[sources[:-1], sinks[1:]].sum()
+        _fill_routes(flow, cost == price, supply - flow.sum(axis=1), capacity - flow.sum(axis=0))
     return flow
 
 
+def _fill_routes(flow: np.ndarray, is_route: np.ndarray, unsent: np.ndarray, room: np.ndarray) -> None:
+    for source in np.flatnonzero(unsent):
+        sinks = np.flatnonzero(is_route[source] & (room > 0))
+        sent = np.diff(np.minimum(np.cumsum(room[sinks]), unsent[source]), prepend=0)
+        flow[source, sinks] += sent
+        room[sinks] -= sent
+
+
 def _cheapest_path(
     has_supply: np.ndarray, has_room: np.ndarray, has_flow: np.ndarray, cost: np.ndarray
 ) -> tuple[list[int], list[int]]:

@@ -33,6 +33,14 @@ def test_no_assignment_is_cheaper_than_the_flow(supply, capacity, cost):
     assert (flow * cost).sum() == least
 
 
+def test_thousands_of_shards_move_only_their_excess():
+    supply = np.random.default_rng(0).integers(20 << 30, 40 << 30, 3000)
+    capacity = np.full(3500, -(-supply.sum() // 3500))
+    flow = cheapest_flow(supply, capacity, 1 - np.eye(3000, 3500, dtype=int))
+    assert (flow.sum(axis=1) == supply).all() and (flow.sum(axis=0) <= capacity).all()
+    assert flow.sum() - flow.trace() == np.maximum(supply - capacity[:3000], 0).sum()
+
+
 @pytest.fixture(scope="module")
 def old(spark, tmp_path_factory):
     texts = [prose(i, 1 + i % 3) for i in range(1500)]
