@@ -6,7 +6,7 @@ from dataclasses import replace
 import pytest
 
 from spikewatch.errors import AlertsFound, SchemaError
-from spikewatch.jobs.alert import alert, evaluate_alerts, notify
+from spikewatch.jobs.alert import alert, alert_outcomes, evaluate_alerts, notify
 from spikewatch.operators.backtests import replay_alerts
 from spikewatch.plans.alerts_sql import replayed_runs
 from spikewatch.schemas import ALERT_ROWS, BATCH, NAME, VALUE
@@ -74,9 +74,9 @@ def test_all_messages_are_stored_before_a_batch_fails_and_go_when_it_calms_down(
     points = points_frame(spark, [(time, batch, name, value) for time, _, name, value in POINTS for batch in "bc"])
     scores, strict = scores_frame(spark, SCORES), replace(RULE, metric_batch_name="c", fail_on_alert=True)
     alert(points, scores, warehouse, [RULE, strict], NOW)
-    with pytest.raises(AlertsFound, match="fail: c$") as failure:
+    with pytest.raises(AlertsFound, match="^batch c failed .* set to fail then$"):
         notify(warehouse, [RULE, strict], NOW)
-    assert tuples(failure.value.outcomes) == [("b", 1, 3, "alerted"), ("c", 1, 3, "failed")]
+    assert tuples(alert_outcomes(warehouse, [RULE, strict])) == [("b", 1, 3, "alerted"), ("c", 1, 3, "failed")]
     assert tuples(warehouse.messages.read_all(), BATCH, NAME) == [("b", "m"), ("c", "m")]
 
     calm = replace(strict, alert_status_threshold=0.99)
