@@ -198,7 +198,8 @@ def _with_prefix_sums(turns: DataFrame, template: Template, count_tokens: Callab
             "n_chars": F.length("header") + F.length("body") + len(template.turn_end),
         }
     )
-    in_order = Window.partitionBy("conversation", "run").orderBy(F.desc("is_borrowed"), *_turn_order(), F.desc("is_pinned"))
+    order = F.desc("is_borrowed"), *_turn_order(), F.desc("is_pinned")
+    in_order = Window.partitionBy("conversation", "run").orderBy(*order)
 
     def before(size: str) -> Column:
         return F.sum(size).over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - F.col(size)

@@ -31,7 +31,7 @@ _COMPARISONS_PER_VISIT = 200
 
 @dataclass(frozen=True)
 class FieldCode:
-    """A Hamming code, lengthened to fit, over ``n_bits`` bits from ``first_bit``, for pairs within ``distance`` there."""
+    """A Hamming code, lengthened to fit, over ``n_bits`` from ``first_bit``, for pairs within ``distance`` there."""
 
     first_bit: int
     n_bits: int

@@ -79,8 +79,10 @@ def match_blocks(
     0 of the ``block`` and the ``template``, its ``label``, and the ``containment``.
     """
     word_sets = [(label, set(_plain_words(text))) for label, text in templates]
-    if not 0 < threshold <= 1 or not word_sets or not all(words for _, words in word_sets):
-        raise SettingsError("the threshold must be above 0 and at most 1, and there must be templates, each with a word")
+    if not 0 < threshold <= 1:
+        raise SettingsError("the threshold must be above 0 and at most 1")
+    if not word_sets or not all(words for _, words in word_sets):
+        raise SettingsError("there must be templates, each with a word")
     if sum(len(words) for _, words in word_sets) > MAX_TEMPLATE_WORDS:
         raise SettingsError(f"templates may have {MAX_TEMPLATE_WORDS} words in all; scan for them in several lots")
     vocabulary = _rarest_first(docs, sorted(set().union(*(words for _, words in word_sets))))

@@ -70,7 +70,9 @@ class PieceModel:
         return np.where(self.is_byte, weights.min() - _BYTE_PENALTY, weights)
 
 
-def sample_pieces(docs: DataFrame, model: PieceModel, sharpness: float = 0.5, seed: int = 0, key: str = ID) -> DataFrame:
+def sample_pieces(
+    docs: DataFrame, model: PieceModel, sharpness: float = 0.5, seed: int = 0, key: str = ID
+) -> DataFrame:
     """Add ``piece_ids``: a segmentation of the whole ``text``, drawn by its probability to the power ``sharpness``.
 
     A sharpness of 0 makes all segmentations equally likely, and a high one gives the most probable. Use
@@ -105,7 +107,8 @@ def decode_pieces(piece_ids: Column, model: PieceModel) -> Column:
         spellings = pa.array([*pieces, b""], pa.binary())
         for lists in column:
             chunks = by_size([pa.record_batch({"ids": lists})], "ids", _CHUNK_SIZE)
-            yield pa.chunked_array([_spell(chunk["ids"], spellings, prefix) for chunk in chunks], pa.binary()).combine_chunks()
+            texts = [_spell(chunk["ids"], spellings, prefix) for chunk in chunks]
+            yield pa.chunked_array(texts, pa.binary()).combine_chunks()
 
     return decode(piece_ids).cast("string")
 

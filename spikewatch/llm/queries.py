@@ -106,8 +106,8 @@ def sampled_pieces(spark: SparkSession, folder: str) -> DataFrame:
     model = piece_sampling.PieceModel.load(tokenizer_file("piece_bpe_32k.model"))
     encoded = piece_sampling.sample_pieces(read_documents(spark, folder).select(ID, TEXT), model)
     decoded = piece_sampling.decode_pieces(F.col("piece_ids"), model)
-    n_pieces = F.coalesce(F.array_size("piece_ids"), F.lit(0)).cast("long")
-    return encoded.select(ID, "piece_ids", n_pieces.alias("n_pieces"), decoded.eqNullSafe(F.col(TEXT)).alias("lossless"))
+    n_pieces = F.coalesce(F.array_size("piece_ids"), F.lit(0)).cast("long").alias("n_pieces")
+    return encoded.select(ID, "piece_ids", n_pieces, decoded.eqNullSafe(F.col(TEXT)).alias("lossless"))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,7 +136,8 @@ def is_held_out() -> Column:
 
 def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
     """A model fitted on the folder's labelled documents that are not held out."""
-    return toxicity.fit_toxicity(read_documents(spark, folder), read_table(spark, folder, "labels").where(~is_held_out()))
+    labels = read_table(spark, folder, "labels").where(~is_held_out())
+    return toxicity.fit_toxicity(read_documents(spark, folder), labels)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

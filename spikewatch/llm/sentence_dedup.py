@@ -56,7 +56,7 @@ class SpanRule:
     def shortest_ends(self, n_words: np.ndarray) -> np.ndarray:
         """For each sentence, where the shortest span that starts with it ends; past the last if there is none."""
         before = np.append(0, np.cumsum(n_words))
-        with_words, with_enough = (np.searchsorted(before, before[:-1] + n) for n in (self.min_words, self.enough_words))
+        with_words, with_enough = (before.searchsorted(before[:-1] + n) for n in (self.min_words, self.enough_words))
         return np.minimum(with_enough, np.maximum(with_words, np.arange(len(n_words)) + self.min_sentences))
 
 
@@ -74,8 +74,8 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule(), removed:
     cuts = _later_spans(docs, rule).groupBy(ROW_KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     cuts = cuts.select(ROW_KEY, let(F.sort_array("spans"), _merged).alias("cuts"))
     text = F.col(ROW)[TEXT]
-    left = F.when(F.isnull("cuts"), text).otherwise(let(text.cast("binary"), lambda data: _without(data, F.col("cuts"))))
-    row = F.col(ROW).withField(TEXT, left)
+    left = let(text.cast("binary"), lambda data: _without(data, F.col("cuts")))
+    row = F.col(ROW).withField(TEXT, F.when(F.isnull("cuts"), text).otherwise(left))
     if removed:
         row = row.withField(removed, F.coalesce("cuts", F.array()))
     return distinct_documents(docs).join(cuts, ROW_KEY, "left").select(F.inline(F.array(row)))
@@ -86,7 +86,8 @@ def text_spans(text: bytes, rule: SpanRule) -> np.ndarray:
 
     Any longer span is covered by those within it, so repeats of every length are found through them.
     """
-    edges = np.unique([0, *(match.end() for match in SENTENCE_END.finditer(text, len(text) - len(text.lstrip()))), len(text)])
+    first_word = len(text) - len(text.lstrip())
+    edges = np.unique([0, *(match.end() for match in SENTENCE_END.finditer(text, first_word)), len(text)])
     sentences = [text[start:end].split() for start, end in pairwise(edges.tolist())]
     n, n_words = len(sentences), np.array(list(map(len, sentences)), np.intp)
     firsts = np.append(np.arange(n), n - rule.shortest_ends(n_words[::-1]))

@@ -88,7 +88,7 @@ class ShardSet:
 
         docs = self.spark.read.schema(self.schema).parquet(*(unquote(file["uri"]) for file in wanted))
         origin = docs.metadataColumn("_metadata")
-        rows = docs.select(F.struct("*").alias(ROW), origin["file_path"].alias("uri"), origin["row_index"].alias("place"))
+        rows = docs.select(F.struct("*"), origin["file_path"], origin["row_index"]).toDF(ROW, "uri", "place")
         slot = (F.col("first_slot") + F.col("place")).alias("slot")
         return rows.join(broadcast_if_few(places, len(wanted)), "uri").select(ROW, "shard", slot, "file")
 

@@ -49,7 +49,8 @@ def test_the_filters_lose_no_match(spark, percent):
 
 def test_wrapped_and_reworded_notices_are_found_and_scattered_words_are_not(spark):
     reworded = dict(TEMPLATES)["bsd"].replace("permitted", "allowed").replace(", ", ",\n * ")
-    texts = [f"{prose(0, 3)} {reworded}. {prose(1, 3)}", "Released under the MIT License.", "Under the tree. Mit. License."]
+    scattered = "Under the tree. Mit. License."
+    texts = [f"{prose(0, 3)} {reworded}. {prose(1, 3)}", "Released under the MIT License.", scattered]
     found = tuples(scan_licenses(documents(spark, texts)), "doc_id", "labels", "score")
     assert found == [(0, ["bsd"], 18 / 19), (1, ["mit"], 1.0), (2, [], 0.0)]
 

@@ -90,9 +90,10 @@ def test_odd_documents_are_judged_by_their_text_alone(spark):
 
 
 def test_the_query_keeps_what_people_call_good(spark, sample_tables):
-    labelled = run_sql(sample_tables, "SELECT doc_id, text, quality FROM documents LEFT JOIN labels USING (doc_id)")
+    sql = "SELECT doc_id, text, quality FROM documents LEFT JOIN labels USING (doc_id)"
+    labelled = tuples(run_sql(sample_tables, sql))
     verdicts = tuples(queries.quality_verdicts(spark, sample_tables))
-    for (doc_id, text, quality), (judged_id, *measures, base_failed, kept) in zip(tuples(labelled), verdicts, strict=True):
+    for (doc_id, text, quality), (judged_id, *measures, base_failed, kept) in zip(labelled, verdicts, strict=True):
         assert (judged_id, *measures) == (doc_id, *plain_measures(text))
         assert base_failed == (measures[0] < 50 or 100 * measures[4] > 50 * measures[0])
         assert not kept if base_failed else quality in (None, kept)

@@ -94,7 +94,8 @@ def test_components_follow_long_chains_and_large_stars(spark):
 
 
 def test_batches_are_cut_only_between_groups():
-    batches = [pa.record_batch({"key": pa.array(keys, pa.int64())}) for keys in ([1, 1], [1], [], [2, 2], [2, 3, 4], [4])]
+    lots = [1, 1], [1], [], [2, 2], [2, 3, 4], [4]
+    batches = [pa.record_batch({"key": pa.array(keys, pa.int64())}) for keys in lots]
     assert [table["key"].to_pylist() for table in whole_groups(batches, "key")] == [[1, 1, 1], [2, 2, 2, 3], [4, 4]]
 
 
@@ -111,7 +112,8 @@ def test_odd_documents(spark):
 
 
 def test_the_query_matches_comparing_every_pair(spark, sample_tables):
-    prints = {i: plain_fingerprint(text) for i, text in tuples(run_sql(sample_tables, "SELECT doc_id, text FROM documents"))}
+    texts = tuples(run_sql(sample_tables, "SELECT doc_id, text FROM documents"))
+    prints = {i: plain_fingerprint(text) for i, text in texts}
     roots = plain_roots(near_pairs(prints, 4))
     expected = sorted((i, f"{bits:016x}", roots.get(i, i)) for i, bits in prints.items())
     assert sorted(tuples(queries.near_duplicates(spark, sample_tables))) == expected and roots
