@@ -58,7 +58,9 @@ def top_matches(queries: DataFrame, candidates: DataFrame, k: int, block_rows: i
 
     def in_grid(side: DataFrame, row: Column, column: Column) -> GroupedData:
         placed = side.select("*", row.alias("row"), column.alias("column"))
-        return placed.repartition(n_tasks, "row", "column").groupBy("row", "column")
+        # Dealt out in turn, since hashing so few pairs would leave many tasks idle.
+        numbered = placed.select("vec_id", "vector", (F.col("row") * n_columns + F.col("column")).alias("pair"))
+        return numbered.repartitionById(n_tasks, "pair").groupBy("pair")
 
     def search(query_block: pa.Table, candidate_block: pa.Table) -> pa.Table:
         return _search_block(query_block, candidate_block, k)

@@ -1,6 +1,7 @@
 """The threshold algorithm against scoring every pair."""
 
 import math
+import re
 
 import numpy as np
 from hypothesis import given, settings
@@ -14,6 +15,7 @@ from tests.helpers import assert_same_rows, frame, run_sql, tuples
 from tests.llm.texts import with_clashing_columns
 
 VECTORS = "vec_id long, vector array<long>"
+BLOCKS = arrays(np.int64, st.tuples(st.integers(1, 60), st.integers(1, 4)), elements=st.integers(-2, 2))
 
 
 def brute_force(rows, k):
@@ -25,7 +27,7 @@ def brute_force(rows, k):
 
 
 @settings(deadline=None, database=None)
-@given(arrays(np.int64, st.tuples(st.integers(1, 60), st.integers(1, 4)), elements=st.integers(-2, 2)), st.integers(1, 6))
+@given(BLOCKS, st.integers(1, 6))
 def test_one_block_is_searched_exactly_despite_ties(vectors, k):
     ids = np.arange(len(vectors))[::-1]
     index, found = SortedLists(ids, vectors), []
@@ -46,6 +48,13 @@ def test_blocks_add_up_to_the_whole_search(spark):
     assert sorted(tuples(top_matches(vectors, vectors, 4, block_rows=16))) == brute_force(rows, 4)
 
 
+def test_every_task_gets_its_share_of_the_block_pairs_from_one_shuffle(spark, capsys):
+    vectors = frame(spark, [(i, [i]) for i in range(40)], VECTORS)
+    top_matches(vectors, vectors, 1, block_rows=10).explain()
+    shuffles = re.findall(r"Exchange (\w+)", capsys.readouterr().out)
+    assert shuffles == ["hashpartitioning", *["shufflepartitionidpassthrough"] * 2]
+
+
 def test_odd_vectors(spark):
     usable = [(-1, [1, 2, 3]), (2, []), (3, [0, 0, 0]), (4, [5]), (5, [1, 2, 3])]
     vectors = with_clashing_columns(frame(spark, [*usable, (5, [1, 2, 3]), (4, [4]), (None, [9]), (6, None)], VECTORS))
