@@ -25,7 +25,10 @@ Write = Callable[[str], dict[str, str]]
 
 
 def carry_out(spark: SparkSession, table: str, name: str, moves: Sequence[tuple[str, str]]) -> None:
-    files.move_within(spark, table, [*moves, (f"{PENDING}/{name}", f"{STAGING}/{name}/moves")])
+    """New files come in before old ones go, so that even a reader from outside never misses a row."""
+    for is_leaving in (False, True):
+        files.move_within(spark, table, [move for move in moves if move[1].startswith(SUPERSEDED) == is_leaving])
+    files.move_within(spark, table, [(f"{PENDING}/{name}", f"{STAGING}/{name}/moves")])
 
 
 def commit(

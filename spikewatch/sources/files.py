@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, suppress
 from typing import Any
 
@@ -10,6 +11,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 _PATH_CLASS = "org.apache.hadoop.fs.Path"
+_MOVES_AT_ONCE = 8
 
 
 def resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -65,16 +67,18 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(location)
 
 
-def move_within(spark: SparkSession, folder: str, moves: Iterable[tuple[str, str]]) -> None:
-    """Rename each source to its target, both relative to a folder. A source that is gone counts as moved."""
+def move_within(spark: SparkSession, folder: str, moves: Iterable[Sequence[str]]) -> None:
+    """Rename sources to targets, all relative to a folder, in any order. A source that is gone counts as moved."""
     file_system, path = resolve(spark, folder)[0], getattr(spark._jvm, _PATH_CLASS)
-    made = set()
-    for source, target in moves:
-        if (parent := target.rpartition("/")[0]) not in made:
-            file_system.mkdirs(path(f"{folder}/{parent}"))
-            made.add(parent)
+
+    def move(ends: Sequence[str]) -> None:
+        source, target = (path(f"{folder}/{end}") for end in ends)
+        file_system.mkdirs(target.getParent())
         with suppress(Py4JJavaError):
-            if file_system.rename(path(f"{folder}/{source}"), path(f"{folder}/{target}")):
-                continue
-        if file_system.exists(path(f"{folder}/{source}")):
-            raise OSError(f"cannot rename {source} to {target} in {folder}")
+            if file_system.rename(source, target):
+                return
+        if file_system.exists(source):
+            raise OSError(f"cannot rename {source} to {target}")
+
+    with ThreadPoolExecutor(_MOVES_AT_ONCE) as threads:
+        list(threads.map(move, moves))

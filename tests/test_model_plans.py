@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from spikewatch.operators.forest import grow_forest
+from spikewatch.operators.forest import draw, grow_forest
 from spikewatch.plans import alerts_sql, detection, features_sql, ingest_sql, metrics_sql, scoring_sql, training
 from spikewatch.plans.common_sql import CLEAN_POINTS
 from spikewatch.schemas import BATCH, NAME, TIMESTAMP, VALUE
@@ -26,8 +26,9 @@ def by_name(result, order=TIMESTAMP):
 def limit_scores(fitted, scored=None, sample_size=256, features_per_tree=None, bootstrap=False):
     """Raw scores under a forest large enough to stand for unlimited trees."""
     matrix = np.stack(fitted.features)
-    sizes = min(sample_size, len(matrix)), features_per_tree or matrix.shape[1]
-    forest, _ = grow_forest(matrix, np.random.default_rng(0), 3000, *sizes, bootstrap)
+    sample_size, features_per_tree = min(sample_size, len(matrix)), features_per_tree or matrix.shape[1]
+    rng = np.random.default_rng(0)
+    forest, _ = grow_forest(matrix, draw(rng, 3000, len(matrix), sample_size, bootstrap), rng, features_per_tree)
     return forest.raw_scores(forest.mean_path_lengths(matrix if scored is None else np.stack(scored.features)))
 
 
