@@ -61,7 +61,8 @@ def stream_detection(
         ready = news.where(is_due).union(waited)
         skipped = scorer.update(ready, warehouse.models.read(), now).withColumn("due", instant(next_training))
 
-        if batch.alert_query:
+        if batch.alert_query or batch.feature_query:
+            # A user's query can make any series depend on any other, so all are judged.
             since = lookback_start([batch], Stage.ALERT, now)
             alert(table.read(since, now), warehouse.live_scores.read(since), warehouse, [batch], now)
         else:
