@@ -47,8 +47,8 @@ def scan_licenses(
     and ``labels`` adds the labels of ``match_blocks``; both are sorted arrays. ``score`` is the best
     containment of a matching template, 1 with a phrase, and 0 if nothing was found.
 
-    A null text counts as empty. Null ids and repeated rows each get their own row, other columns are
-    ignored, and an empty table gives no rows.
+    A null text counts as empty. Templates that tie all add their labels. Null ids and repeated rows each get
+    their own row, other columns are ignored, and an empty table gives no rows.
     """
     matches = match_blocks(docs, templates, threshold).groupBy(ROW_KEY)
     matches = matches.agg(F.collect_set("label").alias("matched"), F.max("containment").alias("containment"))

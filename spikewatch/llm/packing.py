@@ -89,7 +89,10 @@ def pack_examples(examples: DataFrame, packing: Packing = Packing(), n_examples:
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, packing: Packing) -> DataFrame:
-    """Tokenize every row of ``doc_id`` and ``text`` (null: empty), end it with ``end_id``, and pack it."""
+    """Tokenize every row of ``doc_id`` and ``text``, end it with ``end_id``, and pack it as ``pack_examples`` does.
+
+    A null or empty text is that one id, and a long one is spread over as many sequences as it needs.
+    """
     return pack_examples(tokenize_documents(docs, tokenizer_path, end_id), packing, docs.count())
 
 

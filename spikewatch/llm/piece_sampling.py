@@ -78,8 +78,9 @@ def sample_pieces(
     A sharpness of 0 makes all segmentations equally likely, and a high one gives the most probable. Use
     another ``seed`` for each epoch. Texts are not normalized, and control strings in them are ordinary text.
 
-    A null text gives null and an empty one no ids. Rows with the same key, null included, and the same text
-    get the same ids. All rows and columns are kept, but for one that is already named ``piece_ids``.
+    A null text gives null, an empty one no ids, and a very long one is not cut short. Rows with the same key,
+    null included, and the same text get the same ids. All rows and columns are kept, but for one that is
+    already named ``piece_ids``; an empty table stays empty.
     """
     if sharpness < 0:
         raise SettingsError("sharpness must not be negative")

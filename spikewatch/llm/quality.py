@@ -111,6 +111,9 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, report
 
 
 def drop_low_quality(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
-    """The rows that break no rule, with all their columns unchanged. Null and empty texts are too short."""
+    """The rows that break no rule, repeats and null ids included, with all their columns unchanged.
+
+    Null and empty texts are too short, no text is too long, and an empty table stays empty.
+    """
     judged = judge_quality(docs.select(TEXT, F.struct("*").alias(ROW)), rules)
     return judged.where(F.isnull("rejected_by")).select(f"{ROW}.*")

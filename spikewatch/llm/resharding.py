@@ -63,7 +63,8 @@ def reshard(
 
     Sizes are ``stored_size``. A shard can miss its capacity by about TOLERANCE, or by a document, for each
     shard that it takes from. Equal texts that lie together stay together unless that would overfill a shard.
-    Every row is kept, null ids, null texts and repeats included; an empty set stays empty.
+    Every row is kept whole and with all its columns, null ids, null, empty or very long texts and repeats
+    included. Of equally cheap moves, the one to the lower shard is made. An empty set stays empty.
     """
     n_new = capacities if isinstance(capacities, int) else len(capacities)
     if n_new < 1:

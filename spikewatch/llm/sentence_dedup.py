@@ -68,8 +68,9 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule(), removed:
     column named by ``removed``, if any, gets the ``start`` and ``end`` in bytes of each stretch cut out, in
     place of any input column of that name.
 
-    A text that loses everything stays as an empty one, and null stays null. Rows with the same id and text
-    are one document and come back once. All other columns are unchanged.
+    Texts of any length are searched whole. One that loses everything stays as an empty one, and null stays
+    null. Rows with the same id and text are one document and come back once. All other columns are
+    unchanged, and an empty table stays empty.
     """
     cuts = _later_spans(docs, rule).groupBy(ROW_KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     cuts = cuts.select(ROW_KEY, let(F.sort_array("spans"), _merged).alias("cuts"))

@@ -52,8 +52,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
     """Every row's ``doc_id`` and ``fingerprint``, with the smallest id in its group as ``component_id``.
 
     Fingerprints that differ in at most ``max_distance`` bits are linked, and groups follow chains of links.
-    Null and empty texts are linked like any other. Each row is returned, repeated or not, and only its text
-    decides its group; a group whose ids are all null has a null id. Other columns are ignored.
+    Null and empty texts are linked like any other, and long ones are hashed whole. Each row is returned,
+    repeated or not, and only its text decides its group; a group whose ids are all null has a null id. Other
+    columns are ignored, and an empty table gives no rows.
     """
     prints, leaders = _group(docs, shingle_words, max_distance)
     led = Salting.of(prints, "fingerprint").join(prints, leaders)

@@ -42,7 +42,8 @@ def top_matches(queries: DataFrame, candidates: DataFrame, k: int, block_rows: i
 
     A query never matches its own id. Ties go to the smaller id, and with fewer than ``k`` candidates all
     are returned. Rows with a null id or vector take no part; rows that share an id count once, with their
-    greatest vector. Shorter vectors are padded with zeros. Scores beyond 64 bits stop at the limit.
+    greatest vector. Shorter and empty vectors are padded with zeros. Scores beyond 64 bits stop at the
+    limit. If either input is empty, so is the result.
     """
     if k < 1:
         raise SettingsError("k must be at least 1")

@@ -73,7 +73,8 @@ def fit_toxicity(
     """Learn from at most ``max_rows`` documents, chosen by a hash of their id, whose ``toxic`` label is 0 or 1.
 
     Other labels and null ids are ignored, an id with both labels is toxic, and repeated rows count once.
-    With no labels, or only clean ones, every text scores below one half.
+    A null text counts as empty, and other columns are ignored. With no labels, or only clean ones,
+    every text scores below one half.
     """
     usable = labels.select(ID, F.col("toxic").cast("int").alias("toxic")).where("toxic IN (0, 1)")
     labelled = usable.groupBy(ID).agg(F.max("toxic").alias("toxic")).join(docs.select(ID).distinct(), ID)
@@ -98,7 +99,11 @@ def fit_toxicity(
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """The rows whose text scores below the threshold, each judged alone, with all their columns unchanged."""
+    """The rows whose whole text scores below the threshold, with all their columns unchanged.
+
+    Each is judged alone, whatever its id, so repeats share their fate. A score at the threshold is toxic,
+    a null text counts as empty, and an empty table stays empty.
+    """
     return docs.where(model.score(text_or_empty()) < threshold)
 
 
