@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructType
+from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceProcessor
 
 from spikewatch.errors import SettingsError
@@ -71,32 +71,34 @@ class PieceModel:
 
 
 def sample_pieces(
-    docs: DataFrame, model: PieceModel, sharpness: float = 0.5, seed: int = 0, key: str = ID
+    docs: DataFrame, model: PieceModel, sharpness: float = 0.5, seed: int = 0, key: str = ID, round_trip: bool = False
 ) -> DataFrame:
     """Add ``piece_ids``: a segmentation of the whole ``text``, drawn by its probability to the power ``sharpness``.
 
     A sharpness of 0 makes all segmentations equally likely, and a high one gives the most probable. Use
     another ``seed`` for each epoch. Texts are not normalized, and control strings in them are ordinary text.
+    ``round_trip`` also adds ``decoded``, which is what ``decode_pieces`` gives, without a second Python worker.
 
     A null text gives null, an empty one no ids, and a very long one is not cut short. Rows with the same key,
-    null included, and the same text get the same ids. All rows and columns are kept, but for one that is
-    already named ``piece_ids``; an empty table stays empty.
+    null included, and the same text get the same ids. All rows and columns are kept, but for those with the
+    names of the added ones; an empty table stays empty.
     """
     if sharpness < 0:
         raise SettingsError("sharpness must not be negative")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = Lattice(model.pieces, model.log_weights(sharpness))
+        lattice, spellings = Lattice(model.pieces, model.log_weights(sharpness)), _spellings(model.pieces)
         with_texts = (batch.append_column(TEXT, batch[ROW].field(TEXT)) for batch in batches)
         for batch in by_size(with_texts, TEXT, _CHUNK_SIZE):
             data, starts = concatenated(text and model.prefix + text for text in utf8_bytes(batch[TEXT]))
             ids, offsets = lattice.sample(data, starts, batch["seed"].to_numpy())
             lists = pa.ListArray.from_arrays(offsets.astype(np.int32), ids, mask=batch[TEXT].is_null())
-            yield pa.record_batch({ROW: batch[ROW], "piece_ids": lists})
+            decoded = {"decoded": _spell(lists, spellings, model.prefix).view(pa.string())} if round_trip else {}
+            yield pa.record_batch({ROW: batch[ROW], "piece_ids": lists, **decoded})
 
-    seeded = docs.drop("piece_ids").select(F.struct("*").alias(ROW), F.xxhash64(F.lit(seed), key).alias("seed"))
-    schema = StructType([seeded.schema[ROW]]).add("piece_ids", ArrayType(IntegerType()))
-    return seeded.mapInArrow(encode, schema).select(f"{ROW}.*", "piece_ids")
+    added = StructType.fromDDL("piece_ids array<int>, decoded string")[: 1 + round_trip]
+    seeded = docs.drop(*added.names).select(F.struct("*").alias(ROW), F.xxhash64(F.lit(seed), key).alias("seed"))
+    return seeded.mapInArrow(encode, StructType([seeded.schema[ROW], *added])).select(f"{ROW}.*", *added.names)
 
 
 def decode_pieces(piece_ids: Column, model: PieceModel) -> Column:
@@ -105,7 +107,7 @@ def decode_pieces(piece_ids: Column, model: PieceModel) -> Column:
 
     @F.arrow_udf("binary")
     def decode(column: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        spellings = pa.array([*pieces, b""], pa.binary())
+        spellings = _spellings(pieces)
         for lists in column:
             chunks = by_size([pa.record_batch({"ids": lists})], "ids", _CHUNK_SIZE)
             texts = [_spell(chunk["ids"], spellings, prefix) for chunk in chunks]
@@ -114,6 +116,10 @@ def decode_pieces(piece_ids: Column, model: PieceModel) -> Column:
     return decode(piece_ids).cast("string")
 
 
+def _spellings(pieces: tuple[bytes, ...]) -> pa.Array:
+    return pa.array([*pieces, b""], pa.binary())
+
+
 def _spell(lists: pa.ListArray, spellings: pa.Array, prefix: bytes) -> pa.Array:
     """Join the spellings of each list's ids, where the last spelling stands for every unknown id."""
     unknown = len(spellings) - 1

@@ -104,10 +104,9 @@ def shard_listing(shards: ShardSet) -> DataFrame:
 def sampled_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """A sampled SentencePiece segmentation of each document, and whether decoding it gives the text back."""
     model = piece_sampling.PieceModel.load(tokenizer_file("piece_bpe_32k.model"))
-    encoded = piece_sampling.sample_pieces(read_documents(spark, folder).select(ID, TEXT), model)
-    decoded = piece_sampling.decode_pieces(F.col("piece_ids"), model)
+    encoded = piece_sampling.sample_pieces(read_documents(spark, folder).select(ID, TEXT), model, round_trip=True)
     n_pieces = F.coalesce(F.array_size("piece_ids"), F.lit(0)).cast("long").alias("n_pieces")
-    return encoded.select(ID, "piece_ids", n_pieces, decoded.eqNullSafe(F.col(TEXT)).alias("lossless"))
+    return encoded.select(ID, "piece_ids", n_pieces, F.col("decoded").eqNullSafe(F.col(TEXT)).alias("lossless"))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -53,6 +53,7 @@ def test_odd_texts_come_back_exactly_from_both_decoders(spark, model):
     for text, ids, decoded in encoded.select("text", "piece_ids", decode_pieces(F.col("piece_ids"), model)).collect():
         assert decoded == text
         assert ids is None if text is None else library.decode(ids) == text and not any(map(library.is_control, ids))
+    assert tuples(sample_pieces(docs, model, round_trip=True), "doc_id", "decoded") == tuples(docs, "doc_id", "text")
     assert sample_pieces(docs.limit(0), model).isEmpty()
     assert tuples(sample_pieces(documents(spark, ["", None]), model), "doc_id", "piece_ids") == [(0, []), (1, None)]
 
