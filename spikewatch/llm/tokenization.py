@@ -26,9 +26,9 @@ from spikewatch.llm.corpus import ID, TEXT, text_or_empty
 
 ID_BYTES = 4
 
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 3 << 20
 # The most that an encoder's words and their ids take up from one chunk to the next.
-_REMEMBERED_BYTES = 48 << 20
+_REMEMBERED_BYTES = 32 << 20
 _WORDS_AT_ONCE = 4096
 
 
@@ -82,6 +82,8 @@ class Encoder:
         self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], pa.binary())
 
     def encode(self, texts: Iterable[bytes]) -> pa.Array:
+        # Arrow would otherwise hold on to all that the last chunk needed at its peak.
+        pa.default_memory_pool().release_unused()
         data, text_starts = concatenated(texts)
         is_start = _word_starts(data) if self._splits_at_words else np.zeros(len(data) + 1, bool)
         is_start[text_starts] = True
