@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spikewatch.functions.times import EARLIEST, EPOCH, MICROSECOND, as_utc, instant
-from spikewatch.jobs.alert import alert, notify
+from spikewatch.jobs.alert import alert, fail_on_alerts, notify
 from spikewatch.jobs.train import train
 from spikewatch.operators.batches import lookback_start
 from spikewatch.operators.points import POINT_KEY
-from spikewatch.schemas import BATCH, NAME, TIMESTAMP
+from spikewatch.schemas import BATCH, NAME, POINTS, TIMESTAMP
 from spikewatch.settings import BatchSettings, Stage
-from spikewatch.sources.tables import MetricTable
+from spikewatch.sources.tables import BatchTable, MetricTable
 from spikewatch.sources.warehouse import Warehouse
-from spikewatch.streaming.alerts import refresh_alerts
+from spikewatch.streaming.alerts import announce, refresh_alerts
 from spikewatch.streaming.ingest import EventMetrics, changed_points
 from spikewatch.streaming.runner import StreamOptions, start
 from spikewatch.streaming.scores import LiveScorer
@@ -38,11 +38,17 @@ def stream_detection(
 
     Every point with all its lags is scored, and again if late events change its features; see ``LiveScorer``.
     One whose period has not ended by the clock waits for that, and one that is skipped for want of a model
-    waits for the next training. New models take over for the points scored after them. With
-    ``fail_on_alert``, the first alert stops the stream.
+    waits for the next training. New models take over for the points scored after them.
+
+    The alert rule is applied as of every timestamp that a new or changed score bears on, and each at which a
+    metric alerts leaves one message in ``notifications``, even if the alert is over by the end of the delivery.
+    ``alerts`` and ``messages`` say what still alerts by the clock. With ``fail_on_alert``, an alert of either
+    kind stops the stream once the messages of its micro-batch are stored.
     """
     table, own = warehouse.at(batch.destination).metrics, [batch.metric_batch_name]
-    scorer = LiveScorer(warehouse, batch, table, options.checkpoint, hide_future=True)
+    # Stored, because a micro-batch that is repeated after a crash finds its scores unchanged.
+    unjudged = BatchTable(warehouse.spark, f"{options.checkpoint}/unjudged", {key: POINTS[key] for key in POINT_KEY})
+    scorer = LiveScorer(warehouse, batch, table, options.checkpoint, hide_future=True, changes=unjudged)
     waiting = MetricTable(warehouse.spark, f"{options.checkpoint}/waiting", _WAITING)
 
     def store(changed: DataFrame, number: int) -> None:
@@ -69,7 +75,14 @@ def stream_detection(
             refresh_alerts(warehouse.live_scores, ready.withColumn(BATCH, F.lit(*own)), warehouse, [batch], now)
         postponed = news.where(~is_due).union(skipped).distinct()
         waiting.replace_rows(postponed, waited.union(postponed))
+
+        rescored, announced = unjudged.read_all(), None
+        if not rescored.isEmpty():
+            announced = announce(warehouse.live_scores, rescored, warehouse, [batch], now)
+            unjudged.replace_partitions(rescored.limit(0), unjudged.partitions())
         notify(warehouse, [batch], now, warehouse.history_in(warehouse.live_scores))
+        if announced is not None:
+            fail_on_alerts(announced, [batch])
 
     return start(changed_points(events, metrics, batch.metric_batch_name, options), store, options)
 
