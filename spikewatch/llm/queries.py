@@ -2,21 +2,37 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections import Counter
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from spikewatch.llm import chat, licenses, packing, piece_sampling, quality, sentence_dedup, simhash, top_k, toxicity
+from spikewatch.llm.batches import by_size
 from spikewatch.llm.corpus import ID, TEXT, read_documents, text_or_empty, tokenizer_file
 from spikewatch.llm.expressions import let
 from spikewatch.llm.shard_sets import ShardSet, stored_size
 from spikewatch.llm.text_measures import Measured, words_of
 from spikewatch.llm.tokenization import ID_BYTES
+from spikewatch.operators.skew import broadcast_if_few
 from spikewatch.sources.inputs import read_table
+from spikewatch.sources.scratch import materialize
 
 # For running text, where cutting a document costs less than padding does.
 DOCUMENT_PACKING = packing.Packing(max_tokens=1024, max_gap=8, pad_powers_of_two=False)
 END_OF_DOCUMENT = 0
 QUALITY_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+# The most text of one conversation that is brought together in one row.
+MAX_GATHERED_BYTES = 16 << 20
+
+_DIGEST_COUNTS = ("n_turns", "loss_chars", "formatted_chars")
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,8 +73,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def conversation_digests(windows: DataFrame) -> DataFrame:
     """For each conversation, counts and SHA-256 digests of the turns and targets read back from its windows.
 
-    They show that formatting lost and doubled nothing. Spark cannot compute a digest in parts, so a
-    conversation of several windows is brought together in one row; any other is digested where it lies.
+    They show that formatting lost and doubled nothing. Spark cannot compute a digest in parts, so the windows of
+    a conversation are brought together in one row. Beyond MAX_GATHERED_BYTES they are streamed through Python.
     """
     is_whole = F.col("is_whole")
 
@@ -69,20 +85,54 @@ def conversation_digests(windows: DataFrame) -> DataFrame:
         return F.when(is_whole, F.col(parts)[0]).otherwise(F.sha2(F.array_join(parts, ""), 256))
 
     turns = F.transform("new_turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    parts = F.struct("first_turn", part(turns).alias("turns"), part("targets").alias("loss"))
-    totals = (
-        chat.read_windows(windows)
-        .withColumn("is_whole", (F.col("first_turn") == 0) & F.col("is_last"))
-        .groupBy("conv_id", "is_whole")
-        .agg(
-            F.sum(F.size("new_turns")).alias("n_turns"),
-            F.sort_array(F.collect_list(parts)).alias("parts"),
-            F.sum(F.length(F.array_join("targets", ""))).alias("loss_chars"),
-            F.sum(F.length("text")).alias("formatted_chars"),
-        )
+    read = chat.read_windows(windows).withColumn("is_whole", (F.col("first_turn") == 0) & F.col("is_last"))
+    parts = read.select(
+        # Within a struct, a null id is equal to itself in joins.
+        F.struct("conv_id").alias("conversation"),
+        "is_whole",
+        "first_turn",
+        part(turns).alias("turns"),
+        part("targets").alias("loss"),
+        F.size("new_turns").alias("n_turns"),
+        F.length(F.array_join("targets", "")).alias("loss_chars"),
+        F.length("text").alias("formatted_chars"),
+        F.octet_length("text").alias("n_bytes"),
     )
-    of_turns, of_loss = digest("parts.turns").alias("turns_sha256"), digest("parts.loss").alias("loss_sha256")
-    return totals.select("conv_id", "n_turns", of_turns, "loss_chars", of_loss, "formatted_chars")
+    parts = materialize(parts)
+
+    def gathered(rows: DataFrame) -> DataFrame:
+        in_order = F.sort_array(F.collect_list(F.struct("first_turn", "turns", "loss"))).alias("parts")
+        counts = (F.sum(name).alias(name) for name in _DIGEST_COUNTS)
+        totals = rows.groupBy("conversation", "is_whole").agg(in_order, *counts)
+        of_turns, of_loss = digest("parts.turns").alias("turns_sha256"), digest("parts.loss").alias("loss_sha256")
+        return totals.select("conversation.conv_id", "n_turns", of_turns, "loss_chars", of_loss, "formatted_chars")
+
+    sizes = parts.where(~is_whole).groupBy("conversation").agg(F.sum("n_bytes").alias("n_bytes"))
+    long = sizes.where(F.col("n_bytes") > MAX_GATHERED_BYTES).select("conversation")
+    if not (n_long := long.count()):
+        return gathered(parts)
+    long = broadcast_if_few(materialize(long), n_long)
+    of_short = gathered(parts.join(long, "conversation", "left_anti"))
+    return of_short.union(_streamed_digests(parts.join(long, "conversation", "left_semi"), of_short.schema))
+
+
+def _streamed_digests(parts: DataFrame, schema: StructType) -> DataFrame:
+    """Spark sorts the windows of each conversation, on disk if need be, and they are hashed one after another."""
+    layout = to_arrow_schema(schema)
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in by_size(batches, "turns", 1 << 20) for row in batch.to_pylist())
+        for conversation, own in groupby(rows, itemgetter("conversation")):
+            counts, hashes = Counter(), {name: hashlib.sha256() for name in ("turns", "loss")}
+            for row in own:
+                counts.update({name: row[name] for name in _DIGEST_COUNTS})
+                for name, running in hashes.items():
+                    running.update(row[name].encode())
+            finished = {f"{name}_sha256": running.hexdigest() for name, running in hashes.items()}
+            yield pa.RecordBatch.from_pylist([{**conversation, **counts, **finished}], layout)
+
+    in_order = parts.repartition("conversation").sortWithinPartitions("conversation", "first_turn")
+    return in_order.mapInArrow(digests, schema)
 
 
 def shard_listing(shards: ShardSet) -> DataFrame:

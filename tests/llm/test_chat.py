@@ -97,6 +97,24 @@ def test_odd_turns_are_read_back_once_and_in_order(spark):
     assert format_windows(turns.limit(0)).isEmpty()
 
 
+def test_only_conversations_too_long_for_one_row_are_digested_in_parts(spark):
+    said = [(("user", "assistant")[i % 2], f"{i} é🙂 " + "x" * 6000) for i in range(3000)]
+    short = [(1, i, *turn) for i, turn in enumerate(said[:5])]
+
+    def expected(turns):
+        loss = "".join(text for role, text in turns if role == "assistant")
+        return len(turns), sha256("".join(f"{role}\n{text}\n" for role, text in turns)), len(loss), sha256(loss)
+
+    def digested(rows):
+        digests = conversation_digests(format_windows(frame(spark, rows, TURNS), count_tokens=F.length))
+        is_streamed = "MapInArrow" in digests._jdf.queryExecution().executedPlan().toString()
+        return {row[0]: row[1:5] for row in digests.collect()}, is_streamed
+
+    assert digested(short) == ({1: expected(said[:5])}, False)
+    both = [*short, *((None, i, *turn) for i, turn in enumerate(said))][::-1]
+    assert digested(both) == ({1: expected(said[:5]), None: expected(said)}, True)
+
+
 def in_order(row):
     conv_id, turn, role, text = row
     return conv_id or 0, turn is None, turn or 0, role, text
