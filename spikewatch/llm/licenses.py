@@ -21,17 +21,18 @@ from pyspark.sql import functions as F
 
 from spikewatch.errors import SettingsError
 from spikewatch.llm.corpus import ID, ROW_KEY, row_key, text_or_empty
-from spikewatch.llm.expressions import constant
+from spikewatch.llm.expressions import constant, let
 from spikewatch.llm.license_notices import PHRASES, TEMPLATES
 
 # Words lie between ASCII characters other than letters and digits. Java matches a list of them faster than ranges.
 WORD = "[^" + "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum()) + "]+"
-# A block is a sentence. A single line break does not end it, so wrapped notices stay whole.
+# Blocks are made of whole sentences. A single line break does not end one, so wrapped notices stay whole.
 BLOCK_END = r"[.!?]\s|\n[ \t\r]*\n"
 # Bounds the word counts that are collected and the index that is broadcast.
 MAX_TEMPLATE_WORDS = 20_000
 
-_POSTINGS = "array<struct<word string, template int, label string, needed int, words_left int, wanted array<string>>>"
+_POSTINGS = """array<struct<
+    word string, span int, template int, label string, needed int, words_left int, wanted array<string>>>"""
 
 
 def scan_licenses(
@@ -75,8 +76,9 @@ def match_blocks(
 ) -> DataFrame:
     """Every block that holds at least ``threshold`` of a template's distinct words, once for each such template.
 
-    Templates are pairs of a label and a text. Rows have the document's ``doc_id`` and ROW_KEY, the places from
-    0 of the ``block`` and the ``template``, its ``label``, and the ``containment``.
+    Templates are pairs of a label and a text. A block is as many consecutive sentences as the template has, or
+    all of a shorter text; sentences without a word do not count. Rows have the document's ``doc_id`` and ROW_KEY,
+    the places from 0 of the ``block``'s first sentence and of the ``template``, its ``label``, and the ``containment``.
     """
     word_sets = [(label, set(_plain_words(text))) for label, text in templates]
     if not 0 < threshold <= 1:
@@ -87,36 +89,53 @@ def match_blocks(
         raise SettingsError(f"templates may have {MAX_TEMPLATE_WORDS} words in all; scan for them in several lots")
     vocabulary = _rarest_first(docs, sorted(set().union(*(words for _, words in word_sets))))
     needed = [math.ceil(Fraction(str(threshold)) * len(words)) for _, words in word_sets]
-    fewest = min(needed)
+    spans = [_count_sentences(text) for _, text in templates]
+    fewest = {span: min(n for n, own in zip(needed, spans) if own == span) for span in sorted(set(spans))}
 
-    def template_words(block: Column) -> Column:
-        """No other word can add to an overlap."""
-        return F.filter(_words(block), lambda word: word.isin(vocabulary))
+    def sentence(text: Column, place: Column) -> Column:
+        """No word but a template's can add to an overlap."""
+        words = F.filter(_words(text), lambda word: word.isin(vocabulary))
+        return F.when(text.rlike(WORD), F.struct(place.alias("place"), words.alias("words")))
 
-    def in_global_order(words: Column) -> Column:
-        return F.when(F.size(words) >= fewest, F.array_intersect(constant(vocabulary, "array<string>"), words))
+    def blocks(sentences: Column) -> Column:
+        return F.concat(*(_blocks(sentences, span, n_words, vocabulary) for span, n_words in fewest.items()))
 
-    blocks = F.transform(F.transform(F.split(_lowered(text_or_empty()), BLOCK_END), template_words), in_global_order)
+    sentences = F.array_compact(F.transform(F.split(_lowered(text_or_empty()), BLOCK_END), sentence))
     n_held = F.size("held")
     prefixes = (
         docs.select(row_key(docs), "text")
-        .select(ROW_KEY, F.posexplode(blocks).alias("block", "held"))
-        .where(n_held >= fewest)
-        .select("*", F.posexplode(F.slice("held", 1, n_held - fewest + 1)).alias("place", "word"))
+        .select(ROW_KEY, F.inline(let(sentences, blocks)))
+        .select("*", F.posexplode(F.slice("held", 1, n_held - F.col("fewest") + 1)).alias("place", "word"))
     )
+    index = _prefix_index(docs.sparkSession, word_sets, spans, needed, vocabulary)
     is_long_enough = n_held >= F.col("needed")
     can_still_match = F.least(n_held - F.col("place"), F.col("words_left")) >= F.col("needed")
     shared = F.array_intersect("wanted", "held")
     # A pair can meet on several words, and counts on the first that it shares.
     is_match = (F.size(shared) >= F.col("needed")) & (F.get(shared, 0) == F.col("word"))
     return (
-        prefixes.join(F.broadcast(_prefix_index(docs.sparkSession, word_sets, needed, vocabulary)), "word")
+        prefixes.join(F.broadcast(index), ["word", "span"])
         .where(is_long_enough & can_still_match & is_match)
         .withColumn("containment", F.size(shared) / F.size("wanted"))
         .select(f"{ROW_KEY}.{ID}", ROW_KEY, "block", "template", "label", "containment")
     )
 
 
+def _blocks(sentences: Column, span: int, fewest: int, vocabulary: Sequence[str]) -> Column:
+    """The runs of ``span`` sentences with ``fewest`` distinct words or more, ``held`` in the vocabulary's order."""
+
+    def block(start: Column) -> Column:
+        def described(words: Column) -> Column:
+            held = F.array_intersect(constant(vocabulary, "array<string>"), words).alias("held")
+            sizes = F.lit(span).alias("span"), F.lit(fewest).alias("fewest")
+            return F.when(F.size(words) >= fewest, F.struct(sentences[start]["place"].alias("block"), held, *sizes))
+
+        return let(F.flatten(F.slice(sentences, start + 1, span)["words"]), described)
+
+    starts = F.sequence(F.lit(0), F.greatest(F.size(sentences) - span, F.lit(0)))
+    return F.filter(F.transform(starts, block), lambda found: F.size(found["held"]) >= fewest)
+
+
 def _rarest_first(docs: DataFrame, vocabulary: list[str]) -> list[str]:
     """The words of the templates, by the number of documents in the whole corpus that hold them."""
     held = F.array_intersect(_words(_lowered(text_or_empty())), constant(vocabulary, "array<string>"))
@@ -125,13 +144,17 @@ def _rarest_first(docs: DataFrame, vocabulary: list[str]) -> list[str]:
 
 
 def _prefix_index(
-    spark: SparkSession, word_sets: Sequence[tuple[str, set[str]]], needed: Sequence[int], vocabulary: Sequence[str]
+    spark: SparkSession,
+    word_sets: Sequence[tuple[str, set[str]]],
+    spans: Sequence[int],
+    needed: Sequence[int],
+    vocabulary: Sequence[str],
 ) -> DataFrame:
     """The rarest words of each template: so many that a block without any of them cannot match."""
     postings = []
-    for template, ((label, words), n_needed) in enumerate(zip(word_sets, needed)):
+    for template, ((label, words), span, n_needed) in enumerate(zip(word_sets, spans, needed)):
         wanted = [word for word in vocabulary if word in words]
-        shared = {"template": template, "label": label, "needed": n_needed, "wanted": wanted}
+        shared = {"span": span, "template": template, "label": label, "needed": n_needed, "wanted": wanted}
         for place, word in enumerate(wanted[: len(wanted) - n_needed + 1]):
             postings.append({"word": word, "words_left": len(wanted) - place, **shared})
     return spark.range(1, numPartitions=1).select(F.inline(constant(postings, _POSTINGS)))
@@ -163,3 +186,7 @@ def _words(lowered: Column) -> Column:
 
 def _plain_words(text: str) -> list[str]:
     return re.findall(WORD, text.lower())
+
+
+def _count_sentences(text: str) -> int:
+    return sum(bool(_plain_words(sentence)) for sentence in re.split(BLOCK_END, text, flags=re.ASCII))

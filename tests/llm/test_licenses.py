@@ -55,6 +55,16 @@ def test_wrapped_and_reworded_notices_are_found_and_scattered_words_are_not(spar
     assert found == [(0, ["bsd"], 18 / 19), (1, ["mit"], 1.0), (2, [], 0.0)]
 
 
+def test_a_template_of_several_sentences_matches_where_they_stand_together(spark):
+    terms = [prose(f"term {i}", 1) for i in range(4)]
+    templates = [("long", " ".join(terms) + "\n"), ("short", "Under the MIT License")]
+    texts = [f"{prose(0, 3)} {' '.join(terms)} {prose(1, 3)}", " \n\n * \n\n".join(terms)]
+    texts += [" ".join(terms).replace(".", ";"), f" {prose(2, 2)} ".join(terms), terms[0], None]
+    texts += ["Under the tree. Mit. License.", f"{prose(3, 1)} Under the MIT License."]
+    found = tuples(match_blocks(documents(spark, texts), templates), "doc_id", "block", "label", "containment")
+    assert found == [(0, 3, "long", 1.0), (1, 0, "long", 1.0), (2, 0, "long", 1.0), (7, 1, "short", 1.0)]
+
+
 def test_phrases_are_counted_where_their_words_stand_in_a_row(spark):
     texts = ["CC-BY cc\nby cc cc_by", "All rights. Reserved!", "écc by, cc byé, cc by", "x GENERAL public", "by cc"]
     texts += ["all rİghts reserved", "cc by-sa under the General Public License; all rights reserved"]
