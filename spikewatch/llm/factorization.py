@@ -8,6 +8,7 @@ Rendle, "Factorization machines", 2010.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,52 +34,83 @@ class FactorizationMachine:
     factors: np.ndarray
 
     @classmethod
-    def fit(cls, present: np.ndarray, labels: np.ndarray, training: Training = Training()) -> FactorizationMachine:
-        """Learn from a boolean matrix of rows by features. Without rows of both labels, only the bias is learned."""
-        n_rows, n_features = present.shape
-        n_positive = int(labels.sum())
+    def fit(
+        cls,
+        rows: Sequence[np.ndarray],
+        labels: np.ndarray,
+        n_features: int,
+        n_weighted: int,
+        training: Training = Training(),
+    ) -> FactorizationMachine:
+        """Learn from rows that list their distinct features. All have factors, and the first ``n_weighted`` a weight.
+
+        A feature that no row has counts for nothing. Without rows of both labels, only the bias is learned.
+        """
+        n_rows, n_positive = len(rows), int(labels.sum())
         prior = float(np.log((n_positive + 0.5) / (n_rows - n_positive + 1)))
         if not 0 < n_positive < n_rows:
             return cls(prior, np.zeros(n_features), np.zeros((n_features, training.n_factors)))
 
+        holders = np.zeros((2, n_features))
+        for row, label in zip(rows, labels):
+            holders[label, row] += 1
         # Weights are learned in units of each feature's own log-odds, so the penalty spares the lopsided ones.
         # Wang and Manning, "Baselines and bigrams", 2012.
-        shares = [present[labels == label].mean(axis=0) + 1 / n_rows for label in (0, 1)]
-        scale = np.abs(np.log(shares[1] / shares[0]))
+        shares = holders / [[n_rows - n_positive], [n_positive]] + 1 / n_rows
+        scale = np.abs(np.log(shares[1] / shares[0])) * (np.arange(n_features) < n_weighted)
         random = np.random.default_rng(training.seed)
         bias, units = np.array([prior]), np.zeros(n_features)
-        factors = random.normal(0, 0.1, (n_features, training.n_factors))
-        optimizers = [_Adam(values) for values in (bias, units, factors)]
+        factors = random.normal(0, 0.1, (training.n_factors, n_features)) * holders.any(axis=0)
+        optimizers = [_Adam(values) for values in (bias, units, *factors)]
         for step in range(training.n_steps):
-            rows = random.integers(n_rows, size=training.batch_rows)
-            x = present[rows].astype(float)
-            errors = (cls(bias[0], units * scale, factors).probabilities(x) - labels[rows]) / len(rows)
-            pair_errors = errors * _pair_scale(x)
+            drawn = random.integers(n_rows, size=training.batch_rows)
+            x = _SparseRows([rows[row] for row in drawn], n_features)
+            sums, pair_scale = [x.row_sums(factor) for factor in factors], _pair_scale(x.sizes)
+            pairs = (sum(total**2 for total in sums) - x.row_sums(np.einsum("kf,kf->f", factors, factors))) / 2
+            logits = bias[0] + x.row_sums(units * scale) + pairs * pair_scale
+            errors = (_logistic(logits) - labels[drawn]) / len(drawn)
+            pair_errors = errors * pair_scale
+            shrinkage = training.factor_penalty / n_rows - x.feature_sums(pair_errors)
             gradients = (
                 errors.sum(),
-                errors @ x * scale + training.weight_penalty / n_rows * units,
-                x.T @ (pair_errors[:, None] * (x @ factors))
-                + (training.factor_penalty / n_rows - pair_errors @ x)[:, None] * factors,
+                x.feature_sums(errors) * scale + training.weight_penalty / n_rows * units,
+                *(x.feature_sums(pair_errors * total) + shrinkage * factor for total, factor in zip(sums, factors)),
             )
             for optimizer, gradient in zip(optimizers, gradients):
                 optimizer.step(gradient, training.learning_rate * (1 - step / training.n_steps))
-        return cls(float(bias[0]), units * scale, factors)
+        return cls(float(bias[0]), units * scale, factors.T.copy())
 
-    def probabilities(self, x: np.ndarray) -> np.ndarray:
-        """For rows of zeros and ones. The sum over all pairs is half a squared sum less the squares."""
-        pairs = (((x @ self.factors) ** 2).sum(axis=1) - x @ (self.factors**2).sum(axis=1)) / 2
-        logits = self.bias + x @ self.weights + pairs * _pair_scale(x)
-        return np.exp(-np.logaddexp(0, -logits))
+    def probability(self, features: Sequence[int] | np.ndarray) -> float:
+        """For the numbers of one row's features. The sum over all pairs is half a squared sum less the squares."""
+        factors = self.factors[features]
+        pairs = ((factors.sum(axis=0) ** 2).sum() - (factors**2).sum()) / 2
+        return float(_logistic(self.bias + self.weights[features].sum() + pairs * _pair_scale(len(features))))
 
-    def probability(self, features: list[int]) -> float:
-        """For one row, given as the numbers of its features."""
-        narrowed = FactorizationMachine(self.bias, self.weights[features], self.factors[features])
-        return float(narrowed.probabilities(np.ones((1, len(features))))[0])
 
+def _logistic(logits: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -logits))
 
-def _pair_scale(x: np.ndarray) -> np.ndarray:
+
+def _pair_scale(n_present: np.ndarray | int) -> np.ndarray:
     """Keeps the many pairs of a row with many features from drowning out their weights."""
-    return 1 / np.sqrt(np.maximum(1, x.sum(axis=1)))
+    return 1 / np.sqrt(np.maximum(1, n_present))
+
+
+class _SparseRows:
+    """A matrix of zeros and ones, held as the places of its ones."""
+
+    def __init__(self, rows: Sequence[np.ndarray], n_features: int):
+        self.sizes = np.array([len(row) for row in rows])
+        self._features, self._n_features = np.concatenate(rows, dtype=np.intp), n_features
+        self._starts = (np.cumsum(self.sizes) - self.sizes)[self.sizes > 0]
+
+    def row_sums(self, by_feature: np.ndarray) -> np.ndarray:
+        sums = np.zeros(len(self.sizes))
+        sums[self.sizes > 0] = np.add.reduceat(by_feature.take(self._features), self._starts)
+        return sums
+
+    def feature_sums(self, by_row: np.ndarray) -> np.ndarray:
+        return np.bincount(self._features, np.repeat(by_row, self.sizes), self._n_features)
 
 
 class _Adam:

@@ -2,7 +2,9 @@
 
 A model is fitted on a bounded sample of labelled documents. Spark counts their terms and picks a bounded
 number as features: the ones most tied to the label, and the most common ones, which may matter only in
-pairs. The model is then a few hundred kilobytes, and scoring is one pass without a shuffle.
+pairs. Every other term is hashed into a fixed number of buckets. These have factors, so any term can count in
+a pair, but no weights, which would only learn the sample by heart. The model is then a megabyte or two, and
+scoring is one pass without a shuffle.
 """
 
 from __future__ import annotations
@@ -15,13 +17,12 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spikewatch.errors import SettingsError
 from spikewatch.llm.batches import utf8_bytes
 from spikewatch.llm.corpus import ID, text_or_empty
-from spikewatch.llm.expressions import constant
 from spikewatch.llm.factorization import FactorizationMachine, Training
 from spikewatch.operators.skew import broadcast_if_few
 from spikewatch.sources import scratch
@@ -45,19 +46,20 @@ def hashed_terms(text: bytes) -> set[int]:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A machine, and the hashes of the terms that are its features."""
+    """A machine, and the hashes of the terms that are its first features, ascending. The others are buckets."""
 
     terms: tuple[int, ...]
     machine: FactorizationMachine
 
     def score(self, text: Column) -> Column:
         """From 0 to 1, for the whole text and from nothing else. A null text scores like an empty one."""
-        features, machine = {term: feature for feature, term in enumerate(self.terms)}, self.machine
+        terms, machine = np.array(self.terms, np.int64), self.machine
+        n_buckets = len(machine.weights) - len(terms)
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            known = (features.keys() & hashed_terms(text) for text in utf8_bytes(texts))
-            return pa.array((machine.probability(sorted(map(features.get, terms))) for terms in known), pa.float64())
+            rows = (np.flatnonzero(_present(_term_array(text), terms, n_buckets)) for text in utf8_bytes(texts))
+            return pa.array(map(machine.probability, rows), pa.float64())
 
         return toxicity(text)
 
@@ -69,6 +71,7 @@ def fit_toxicity(
     max_telling_terms: int = 2048,
     n_common_terms: int = 256,
     training: Training = Training(),
+    n_buckets: int = 16_384,
 ) -> ToxicityModel:
     """Learn from at most ``max_rows`` documents, chosen by a hash of their id, whose ``toxic`` label is 0 or 1.
 
@@ -76,26 +79,28 @@ def fit_toxicity(
     A null text counts as empty, and other columns are ignored. With no labels, or only clean ones,
     every text scores below one half.
     """
+    if n_buckets < 1:
+        raise SettingsError("the terms that are not chosen need at least one bucket")
     usable = labels.select(ID, F.col("toxic").cast("int").alias("toxic")).where("toxic IN (0, 1)")
     labelled = usable.groupBy(ID).agg(F.max("toxic").alias("toxic")).join(docs.select(ID).distinct(), ID)
 
     @F.arrow_udf("array<long>")
     def terms_of(texts: pa.Array) -> pa.Array:
-        terms = (np.sort(np.fromiter(hashed_terms(text), np.int64)) for text in utf8_bytes(texts))
-        return pa.array(terms, pa.list_(pa.int64()))
+        return pa.array((np.sort(_term_array(text)) for text in utf8_bytes(texts)), pa.list_(pa.int64()))
 
     with scratch.scope():
         chosen = broadcast_if_few(labelled.orderBy(F.xxhash64(ID), ID).limit(max_rows), max_rows)
         texts = docs.select(ID, text_or_empty().alias("text")).join(chosen, ID)
         sample = scratch.materialize(texts.select(ID, "toxic", terms_of("text").alias("terms")).distinct())
         terms = _choose_terms(sample, max_telling_terms, n_common_terms)
-        known = sample.withColumn("terms", F.array_intersect("terms", constant(terms, "array<long>")))
-        rows = known.orderBy(F.xxhash64(ID), ID, "terms").limit(max_rows).toArrow().combine_chunks()
+        packed = sample.select(ID, "toxic", _feature_bits(F.col("terms"), terms, n_buckets).alias("bits"))
+        packed = packed.orderBy(F.xxhash64(ID), ID, "bits").limit(max_rows).toArrow()
 
-    present = np.zeros((len(rows), len(terms)), bool)
-    features = np.searchsorted(terms, pc.list_flatten(rows["terms"]).to_numpy())
-    present[pc.list_parent_indices(rows["terms"]).to_numpy(), features] = True
-    return ToxicityModel(tuple(terms), FactorizationMachine.fit(present, rows["toxic"].to_numpy(), training))
+    n_features = len(terms) + n_buckets
+    present = (np.unpackbits(np.frombuffer(bits.as_py(), np.uint8)) for bits in packed["bits"])
+    rows = [np.flatnonzero(row).astype(np.min_scalar_type(n_features)) for row in present]
+    machine = FactorizationMachine.fit(rows, packed["toxic"].to_numpy(), n_features, len(terms), training)
+    return ToxicityModel(tuple(terms), machine)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -107,6 +112,31 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return docs.where(model.score(text_or_empty()) < threshold)
 
 
+def _term_array(text: bytes) -> np.ndarray:
+    return np.fromiter(hashed_terms(text), np.int64)
+
+
+def _present(held: np.ndarray, terms: np.ndarray, n_buckets: int) -> np.ndarray:
+    """For each of the chosen ``terms`` and then each bucket, whether one of the ``held`` terms falls on it."""
+    places = np.searchsorted(terms, held)
+    is_chosen = np.append(terms, -1)[places] == held
+    present = np.zeros(len(terms) + n_buckets, bool)
+    present[np.where(is_chosen, places, len(terms) + held % n_buckets)] = True
+    return present
+
+
+def _feature_bits(held: Column, terms: list[int], n_buckets: int) -> Column:
+    """One bit for each feature, so that what is collected does not grow with the length of the texts."""
+    chosen = np.array(terms, np.int64)
+
+    @F.arrow_udf("binary")
+    def feature_bits(rows: pa.Array) -> pa.Array:
+        present = (_present(row.values.to_numpy(), chosen, n_buckets) for row in rows)
+        return pa.array((np.packbits(row).tobytes() for row in present), pa.binary())
+
+    return feature_bits(held)
+
+
 def _choose_terms(sample: DataFrame, max_telling: int, n_common: int) -> list[int]:
     n_rows, n_toxic = sample.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
     if not 0 < n_toxic < n_rows:

@@ -39,6 +39,20 @@ def test_pairs_are_learned_that_no_sum_of_weights_can_tell(spark):
     assert accuracy(n_factors=8) > 0.95 and accuracy(n_factors=0) < 0.8
 
 
+def test_pairs_are_learned_of_words_that_are_neither_common_nor_telling_alone(spark):
+    # Each of the four words is in a tenth of the texts. Half of those are toxic, as are half of the others.
+    everywhere = " ".join(f"w{i}" for i in range(300))
+    cases = [*product(["dolts", "weeds"], ["martians", "gardeners"]), *[("oafs", ""), ("", "")] * 8] * 125
+    abusive = ("dolts", "martians"), ("weeds", "gardeners"), ("oafs", "")
+    labels = [(i, int(case in abusive)) for i, case in enumerate(cases)]
+    docs = documents(spark, (f"{everywhere} {slur} {prose(i, 1)} {group}" for i, (slur, group) in enumerate(cases)))
+    model = fit_toxicity(docs, frame(spark, labels[:2000], LABELS))
+    assert not {zlib.crc32(word) for word in (b"dolts", b"weeds", b"martians", b"gardeners")} & set(model.terms)
+    scores = dict(docs.select("doc_id", model.score(F.col("text"))).collect())
+    assert np.mean([(scores[i] >= 0.5) == toxic for i, toxic in labels[2000:] if all(cases[i])]) > 0.95
+    assert all((scores[i] >= 0.5) == toxic for i, toxic in labels[2000:] if not all(cases[i]))
+
+
 def test_a_habit_is_told_from_a_chance_use(spark):
     texts = [f"{prose(i, 4)} doltish {prose(-i, 2)}" + " doltishly" * (i % 4 == 0) * 3 for i in range(1, 300)]
     model = fit_toxicity(documents(spark, texts), frame(spark, [(i, int(i % 4 == 3)) for i in range(299)], LABELS))
