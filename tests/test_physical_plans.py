@@ -4,10 +4,12 @@ import re
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from spikewatch.jobs.alert import evaluate_alerts
 from spikewatch.operators.event_metrics import hourly_metrics
 from spikewatch.operators.features import build_features
+from spikewatch.operators.points import POINT_KEY
 from spikewatch.operators.scoring import score_rows
 from spikewatch.operators.skew import PART
 from spikewatch.operators.training import fit_and_score
@@ -15,7 +17,8 @@ from spikewatch.plans import alerts, features, metrics, quality, reports
 from spikewatch.plans.scenario import OPS_HOURLY
 from spikewatch.settings import Stage
 from spikewatch.sources.inputs import read_table, read_tables
-from spikewatch.sources.scratch import GrowingRows
+from spikewatch.sources.scratch import GrowingRows, materialize
+from spikewatch.sources.tables import Table
 from tests.helpers import NOW, hours_ago, overriding, points_frame, scores_frame
 
 
@@ -33,6 +36,13 @@ def count(operator, plan):
     return len(re.findall(rf"^\(\d+\) {operator}\b", plan, re.MULTILINE))
 
 
+def many_points(spark, n_points, name="string(id % 100)"):
+    """A point every second up to now."""
+    time = f"timestamp_seconds({int(NOW.timestamp())} - id) AS metric_timestamp"
+    others = "'ops_hourly' AS metric_batch_name", f"{name} AS metric_name", "double(id * id % 97) AS metric_value"
+    return spark.range(n_points).selectExpr(time, *others)
+
+
 @pytest.mark.parametrize(
     "plan",
     [
@@ -107,3 +117,12 @@ def test_the_tasks_grow_with_the_number_of_series(spark):
     point = f"timestamp'{NOW}' AS metric_timestamp", "'ops_hourly' AS metric_batch_name", "1D AS metric_value"
     points = spark.range(200_000).selectExpr(*point, "string(id) AS metric_name")
     assert build_features(points, [OPS_HOURLY], Stage.TRAIN, NOW).task_count() == pytest.approx(200, rel=0.3)
+
+
+def test_a_large_merge_broadcasts_no_keys_however_well_they_compress(spark, warehouse, explain):
+    warehouse.metrics.write(many_points(spark, 30_000))
+    restated = materialize(many_points(spark, 20_000).withColumn("metric_value", F.lit(-1.0)))
+    with mock.patch.object(Table, "_save", autospec=True, side_effect=Table._save) as save:
+        warehouse.metrics.merge(restated, POINT_KEY)
+    assert "Broadcast" not in explain(save.call_args.args[-1])
+    assert warehouse.metrics.read_all().selectExpr("count(*)", "count_if(metric_value < 0)").first() == (30_000, 20_000)
