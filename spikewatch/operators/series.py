@@ -4,10 +4,14 @@ A plain window gives a whole series to one task. Here a heavy series is cut into
 about equal size instead. Each slice borrows the last few rows before it and is told how many rows
 follow it, so a window over the slice gives what a window over the whole series would. Other series
 stay whole, and if none is heavy the plan is just the plain window.
+
+Spark sizes tasks by compressed bytes, of which a point has so few that a task would sort millions. So
+where there are many rows, their number decides how many tasks share them.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -15,8 +19,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from spikewatch.operators.skew import PLACE, HeavyKeys, Salting, first_of_each, is_limited_early, part_rows, probe
-from spikewatch.schemas import SERIES, TIMESTAMP, VALUE
+from spikewatch.operators.skew import (
+    PLACE,
+    HeavyKeys,
+    Salting,
+    first_of_each,
+    is_limited_early,
+    part_rows,
+    probe,
+    task_rows,
+)
+from spikewatch.schemas import BATCH, SERIES, TIMESTAMP, VALUE
 from spikewatch.settings import UNLIMITED
 from spikewatch.sources.scratch import materialize
 
@@ -106,6 +119,19 @@ class OrderedSeries:
         recent = first_of_each(self.rows, self.slice_keys, [F.desc(TIMESTAMP)], F.dense_rank(), n_timestamps)
         return replace(self, rows=recent.drop(PLACE))
 
+    def _spread(self, n_rows: int, n_timestamps: int) -> OrderedSeries:
+        """As ``_limited``, in as many tasks as ``n_rows`` need. No series or slice may be heavy."""
+        spark = self.rows.sparkSession
+        if n_rows <= task_rows(spark):
+            return self._limited(n_timestamps)
+        n_cores = spark.sparkContext.defaultParallelism
+        # Spark drops a constant batch name from a window's keys, and would then shuffle again.
+        varying = (key for key in self.slice_keys if key != BATCH)
+        rows = self.rows.repartition(n_cores * math.ceil(n_rows / task_rows(spark) / n_cores), *varying)
+        if n_timestamps < UNLIMITED:
+            rows = rows.withColumn(PLACE, F.dense_rank().over(self._by_time)).where(F.col(PLACE) <= n_timestamps)
+        return replace(self, rows=rows.drop(PLACE))
+
 
 def order_series(
     rows: DataFrame,
@@ -127,9 +153,9 @@ def order_series(
     probed = rows if sized_like is None else sized_like
     # A rank limit before the shuffle is all that a heavy series needs, unless many of its rows share a rank.
     is_thinned = is_limited_early(spark, n_timestamps) and not (has_repeats and _many_tie(probed, keys, n_timestamps))
-    heavy = None if is_thinned else HeavyKeys.find(probed, keys)
+    heavy, n_rows = (None, 0) if is_thinned else HeavyKeys.with_total(probed, keys)
     if heavy is None:
-        return OrderedSeries(rows, keys, has_repeats)._limited(n_timestamps)
+        return OrderedSeries(rows, keys, has_repeats)._spread(n_rows, n_timestamps)
 
     # Slices are read several times and partly decided by chance, so they are computed once.
     assigned = _assign_slices(rows, _choose_cuts(probed, heavy, keys, has_repeats), keys, has_repeats)
@@ -141,7 +167,7 @@ def order_series(
     as_one_slice = {SLICE: F.lit(0), _BORROWED: F.lit(False), "_rows_after": F.lit(0)}
     whole = assigned.where(F.isnull(SLICE)).withColumns(as_one_slice)
     both = whole.unionByName(_link_slices(sliced, keys, look_back, has_repeats), allowMissingColumns=True)
-    return OrderedSeries(both, keys, has_repeats, heavy.salting(spark))._limited(n_timestamps)
+    return OrderedSeries(both, keys, has_repeats, heavy.salting(spark))._spread(n_rows, n_timestamps)
 
 
 def _many_tie(rows: DataFrame, keys: tuple[str, ...], n_timestamps: int) -> bool:

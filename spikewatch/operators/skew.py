@@ -21,6 +21,9 @@ from spikewatch.session import task_count
 # The session setting for how many rows of one metric a task should get, and its default.
 PART_ROWS_SETTING = "spark.spikewatch.partRows"
 DEFAULT_PART_ROWS = 100_000
+# The same for the rows of all metrics together that a task should sort.
+TASK_ROWS_SETTING = "spark.spikewatch.taskRows"
+DEFAULT_TASK_ROWS = 400_000
 # Probe rows that stand for one part. With this many, part sizes vary by about a fifth.
 PROBES_PER_PART = 32
 # These two bound everything that is collected or broadcast here. A metric beyond the heaviest ones
@@ -42,6 +45,10 @@ def part_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(PART_ROWS_SETTING, str(DEFAULT_PART_ROWS)))
 
 
+def task_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+
+
 def probe(rows: DataFrame, rows_per_part: int) -> tuple[DataFrame, int]:
     """A few random rows, and how many of them stand for one part."""
     per_part = min(PROBES_PER_PART, rows_per_part)
@@ -95,16 +102,26 @@ class HeavyKeys:
         cls, rows: DataFrame, keys: Sequence[str], expand: Expansion | None = None, rows_per_part: int | None = None
     ) -> HeavyKeys | None:
         """The heavy keys of ``rows``, or of what ``expand`` makes of each row; only the probe is expanded."""
+        return cls.with_total(rows, keys, expand, rows_per_part)[0]
+
+    @classmethod
+    def with_total(
+        cls, rows: DataFrame, keys: Sequence[str], expand: Expansion | None = None, rows_per_part: int | None = None
+    ) -> tuple[HeavyKeys | None, int]:
+        """As ``find``, with the probe's estimate of the number of all rows; 0 if they are fewer than two parts."""
         wanted = rows_per_part or part_rows(rows.sparkSession)
         probes, per_part = probe(rows, wanted)
-        counts = (expand(probes) if expand else probes).groupBy(*keys).count().where(f"count >= {2 * per_part}")
-        heavy = counts.orderBy(F.desc("count")).limit(MAX_HEAVY).toArrow()
+        groups = (expand(probes) if expand else probes).groupingSets([list(keys), []], *keys)
+        counts = groups.agg(F.count("*").alias("count"), F.grouping_id().alias("_level"))
+        largest = counts.where(f"count >= {2 * per_part}").orderBy(F.desc("_level"), F.desc("count"))
+        found = largest.limit(1 + MAX_HEAVY).toArrow().drop_columns("_level")
+        n_rows, heavy = found["count"][0].as_py() * wanted // per_part if found.num_rows else 0, found[1:]
         if not heavy.num_rows:
-            return None
+            return None, n_rows
         sizes = [count / per_part * wanted for count in heavy["count"].to_pylist()]
         rows_per_part = max(wanted, math.ceil(sum(sizes) / MAX_PARTS))
         n_parts = pa.array([max(1, int(size / rows_per_part)) for size in sizes], pa.int32())
-        return cls(heavy.drop_columns("count").append_column("n_parts", n_parts), rows_per_part)
+        return cls(heavy.drop_columns("count").append_column("n_parts", n_parts), rows_per_part), n_rows
 
     def salting(self, spark: SparkSession, key: str = NAME) -> Salting:
         by_key = self.keys.group_by(key).aggregate([("n_parts", "max")]).rename_columns({"n_parts_max": "n_parts"})

@@ -11,7 +11,8 @@ from spikewatch.operators.event_metrics import hourly_metrics
 from spikewatch.operators.features import build_features
 from spikewatch.operators.points import POINT_KEY
 from spikewatch.operators.scoring import score_rows
-from spikewatch.operators.skew import PART
+from spikewatch.operators.series import order_series
+from spikewatch.operators.skew import PART, PART_ROWS_SETTING, TASK_ROWS_SETTING
 from spikewatch.operators.training import fit_and_score
 from spikewatch.plans import alerts, features, metrics, quality, reports
 from spikewatch.plans.scenario import OPS_HOURLY
@@ -19,7 +20,10 @@ from spikewatch.settings import Stage
 from spikewatch.sources.inputs import read_table, read_tables
 from spikewatch.sources.scratch import GrowingRows, materialize
 from spikewatch.sources.tables import Table
-from tests.helpers import NOW, hours_ago, overriding, points_frame, scores_frame
+from tests.helpers import NOW, hours_ago, overriding, points_frame, scores_frame, tuples
+
+SMALL_TASKS = {PART_ROWS_SETTING: "1000", TASK_ROWS_SETTING: "2500"}
+METRIC_NAMES = {"even": "string(id % 200)", "one_heavy": "if(id % 3 = 0, 'heavy', string(id % 200))"}
 
 
 @pytest.fixture
@@ -126,3 +130,16 @@ def test_a_large_merge_broadcasts_no_keys_however_well_they_compress(spark, ware
         warehouse.metrics.merge(restated, POINT_KEY)
     assert "Broadcast" not in explain(save.call_args.args[-1])
     assert warehouse.metrics.read_all().selectExpr("count(*)", "count_if(metric_value < 0)").first() == (30_000, 20_000)
+
+
+@pytest.mark.parametrize("name", METRIC_NAMES.values(), ids=METRIC_NAMES)
+def test_the_tasks_of_a_whole_history_grow_with_its_rows(spark, name):
+    def ranked():
+        series = order_series(many_points(spark, 30_000, name), look_back=3)
+        return series.rows.withColumn("rank", series.rank).where(series.is_own).select(*POINT_KEY, "rank")
+
+    expected = tuples(ranked())
+    with overriding(spark, SMALL_TASKS):
+        spread = ranked()
+        assert spread.rdd.getNumPartitions() >= 12
+        assert tuples(spread) == expected
