@@ -20,7 +20,7 @@ from spikewatch.settings import Stage
 from spikewatch.sources.inputs import read_table, read_tables
 from spikewatch.sources.scratch import GrowingRows, materialize
 from spikewatch.sources.tables import Table
-from tests.helpers import NOW, hours_ago, overriding, points_frame, scores_frame, tuples
+from tests.helpers import NOW, data_files, hours_ago, overriding, points_frame, scores_frame, tuples
 
 SMALL_TASKS = {PART_ROWS_SETTING: "1000", TASK_ROWS_SETTING: "2500"}
 METRIC_NAMES = {"even": "string(id % 200)", "one_heavy": "if(id % 3 = 0, 'heavy', string(id % 200))"}
@@ -143,3 +143,14 @@ def test_the_tasks_of_a_whole_history_grow_with_its_rows(spark, name):
         spread = ranked()
         assert spread.rdd.getNumPartitions() >= 12
         assert tuples(spread) == expected
+
+
+def test_a_merge_finds_its_files_without_sorting_names_and_paths(spark, warehouse, explain):
+    warehouse.metrics.write(many_points(spark, 20_000, "'other'"))
+    untouched, points = data_files(warehouse.metrics), many_points(spark, 20_000)
+    warehouse.metrics.write(points)
+    with mock.patch.object(type(points), "collect", autospec=True, side_effect=type(points).collect) as collect:
+        warehouse.metrics.merge(points, POINT_KEY)
+    sorted_columns = re.findall(r"\) Sort\b.*\nInput.*", explain(collect.call_args.args[0]))
+    assert sorted_columns and not any("metric_name" in columns for columns in sorted_columns)
+    assert untouched < data_files(warehouse.metrics) and warehouse.metrics.read_all().count() == 40_000
