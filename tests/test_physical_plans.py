@@ -20,7 +20,7 @@ from spikewatch.settings import Stage
 from spikewatch.sources.inputs import read_table, read_tables
 from spikewatch.sources.scratch import GrowingRows, materialize
 from spikewatch.sources.tables import Table
-from tests.helpers import NOW, data_files, hours_ago, overriding, points_frame, scores_frame, tuples
+from tests.helpers import NOW, assert_same_rows, data_files, hours_ago, overriding, points_frame, scores_frame, tuples
 
 SMALL_TASKS = {PART_ROWS_SETTING: "1000", TASK_ROWS_SETTING: "2500"}
 METRIC_NAMES = {"even": "string(id % 200)", "one_heavy": "if(id % 3 = 0, 'heavy', string(id % 200))"}
@@ -154,3 +154,11 @@ def test_a_merge_finds_its_files_without_sorting_names_and_paths(spark, warehous
     sorted_columns = re.findall(r"\) Sort\b.*\nInput.*", explain(collect.call_args.args[0]))
     assert sorted_columns and not any("metric_name" in columns for columns in sorted_columns)
     assert untouched < data_files(warehouse.metrics) and warehouse.metrics.read_all().count() == 40_000
+
+
+def test_episodes_are_found_in_tasks_of_bounded_size(spark, sample_tables, explain):
+    expected = alerts.alert_episodes(spark, sample_tables).toArrow()
+    with overriding(spark, SMALL_TASKS):
+        spread = alerts.alert_episodes(spark, sample_tables)
+        assert "REPARTITION_BY_NUM" in explain(spread)
+        assert_same_rows(spread, expected)
