@@ -119,8 +119,14 @@ class OrderedSeries:
         recent = first_of_each(self.rows, self.slice_keys, [F.desc(TIMESTAMP)], F.dense_rank(), n_timestamps)
         return replace(self, rows=recent.drop(PLACE))
 
+    def _thinned(self, heavy: HeavyKeys, n_timestamps: int) -> OrderedSeries:
+        """Limit only the heavy series, so that no other row is sorted before it is shuffled."""
+        listed = F.broadcast(self.rows.sparkSession.createDataFrame(heavy.keys))
+        light, long = (self.rows.join(listed, list(self.keys), how) for how in ("left_anti", "left_semi"))
+        return replace(self, rows=light.unionByName(replace(self, rows=long)._limited(n_timestamps).rows))
+
     def _spread(self, n_rows: int, n_timestamps: int) -> OrderedSeries:
-        """As ``_limited``, in as many tasks as ``n_rows`` need. No series or slice may be heavy."""
+        """As ``_limited``, in as many tasks as ``n_rows`` need. If that is several, no slice may be heavy."""
         spark = self.rows.sparkSession
         if n_rows <= task_rows(spark):
             return self._limited(n_timestamps)
@@ -151,11 +157,16 @@ def order_series(
     """
     spark, keys, n_timestamps = rows.sparkSession, tuple(keys), max_rank + look_back
     probed = rows if sized_like is None else sized_like
+    unsliced, is_thinned = OrderedSeries(rows, keys, has_repeats), is_limited_early(spark, n_timestamps)
     # A rank limit before the shuffle is all that a heavy series needs, unless many of its rows share a rank.
-    is_thinned = is_limited_early(spark, n_timestamps) and not (has_repeats and _many_tie(probed, keys, n_timestamps))
-    heavy, n_rows = (None, 0) if is_thinned else HeavyKeys.with_total(probed, keys)
+    if is_thinned and not has_repeats:
+        return unsliced._limited(n_timestamps)
+    heavy, n_rows = HeavyKeys.with_total(probed, keys)
     if heavy is None:
-        return OrderedSeries(rows, keys, has_repeats)._spread(n_rows, n_timestamps)
+        return unsliced._spread(n_rows, n_timestamps)
+    if is_thinned and not _many_tie(probed, keys, n_timestamps):
+        thinned = unsliced._thinned(heavy, n_timestamps) if n_rows > task_rows(spark) else unsliced
+        return thinned._spread(n_rows, n_timestamps)
 
     # Slices are read several times and partly decided by chance, so they are computed once.
     assigned = _assign_slices(rows, _choose_cuts(probed, heavy, keys, has_repeats), keys, has_repeats)
@@ -176,8 +187,6 @@ def _many_tie(rows: DataFrame, keys: tuple[str, ...], n_timestamps: int) -> bool
     The probe is so thin that it all but never hits a timestamp twice unless hundreds of rows share it.
     """
     probes, per_part = probe(rows.select(*keys, TIMESTAMP), part_rows(rows.sparkSession))
-    if len(probes.select().take(2 * per_part)) < 2 * per_part:
-        return False
     hits = probes.groupBy(*keys, TIMESTAMP).count()
     newest = first_of_each(hits, keys, [F.desc(TIMESTAMP)], F.row_number(), n_timestamps)
     totals = newest.groupBy(*keys).agg(F.sum("count").alias("hits"), F.count("*").alias("timestamps"))

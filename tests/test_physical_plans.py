@@ -162,3 +162,15 @@ def test_episodes_are_found_in_tasks_of_bounded_size(spark, sample_tables, expla
         spread = alerts.alert_episodes(spark, sample_tables)
         assert "REPARTITION_BY_NUM" in explain(spread)
         assert_same_rows(spread, expected)
+
+
+@pytest.mark.parametrize("name", METRIC_NAMES.values(), ids=METRIC_NAMES)
+def test_the_tasks_of_a_training_set_grow_with_its_rows(spark, name):
+    def training_rows():
+        return build_features(many_points(spark, 30_000, name), [OPS_HOURLY], Stage.TRAIN, NOW).rows
+
+    expected = tuples(training_rows())
+    with overriding(spark, SMALL_TASKS):
+        spread = training_rows()
+        assert spread.rdd.getNumPartitions() >= 12
+        assert tuples(spread) == expected
