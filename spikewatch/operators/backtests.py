@@ -22,9 +22,8 @@ from spikewatch.functions.times import (
 from spikewatch.operators.alerting import RANK, recent_scored_points
 from spikewatch.operators.batches import in_lookback
 from spikewatch.operators.features import build_features, features_as_of
-from spikewatch.operators.scoring import score_rows
 from spikewatch.operators.skew import first_of_each
-from spikewatch.operators.training import fit_models
+from spikewatch.operators.training import fit_and_score_unseen
 from spikewatch.schemas import NAME, SERIES, TIMESTAMP
 from spikewatch.settings import BatchSettings, Stage
 
@@ -42,13 +41,12 @@ def walk_forward(
     lookbacks = {at: time.between(instant(days_before(at, batch.train_max_n_days_ago)), instant(at)) for at in times}
     seen = _for_each_time(in_lookback(points, [batch], Stage.TRAIN, times[0]), lookbacks)
     training = features_as_of(seen, [batch], Stage.TRAIN, F.col("trained_at"), keys)
-    models = fit_models(training, [batch], F.col("trained_at"), seed)
 
     up_to_last_horizon = points.where(time <= instant(times[-1] + horizon))
     history = build_features(up_to_last_horizon, [batch.scoring_all_points()], Stage.SCORE, times[-1])
     horizons = {at: (time > instant(at)) & (time <= instant(at + horizon)) for at in times}
     unseen = replace(history, rows=_for_each_time(history.rows, horizons), keys=keys, sized_like=seen)
-    return score_rows(unseen.numbered(), models, on=(NAME, "trained_at"))
+    return fit_and_score_unseen(training, unseen.numbered(), [batch], seed)
 
 
 def replay_alerts(

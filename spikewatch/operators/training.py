@@ -12,7 +12,7 @@ import hashlib
 import time
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +36,7 @@ from spikewatch.sources.scratch import materialize
 _MAX_PARTS_IN_ONE_TASK = 4
 
 _FIT_STATISTICS = {"n_train": "bigint", "score_min": "double", "score_max": "double", "threshold": "double"}
+_MEASURES = dict.fromkeys(("mean_path_length", "raw_score", "score_min", "score_max"), "double")
 _FOREST = {
     "feature_names": "array<string>",
     "n_trees": "int",
@@ -49,11 +50,7 @@ PerSeries = Callable[[pa.Table], Mapping[str, Sequence]]
 
 def fit_models(features: FeatureSet, batches: Batches, trained_at: Column, seed: int = 0) -> DataFrame:
     """One model row for each series. Given the seed, a model depends only on its own name and rows."""
-    ordinary, long = split_by_length(features)
-    models = for_each_series(ordinary, _Fitter.of(features, batches, seed).model_row, _FIT_STATISTICS | _FOREST)
-    if long is not None:
-        models = models.unionByName(_fit_long_series(long, batches, seed))
-    stamped = models.withColumn("trained_at", trained_at)
+    stamped = _fit_all_series(features, batches, seed).withColumn("trained_at", trained_at)
     return stamped.withColumn("model_id", F.expr(f"shiftrightunsigned(xxhash64({NAME}, trained_at, packed_nodes), 1)"))
 
 
@@ -76,6 +73,27 @@ def fit_and_score(features: FeatureSet, batches: Batches, carry: Sequence[str],
     return with_probabilities(scored)
 
 
+def fit_and_score_unseen(training: FeatureSet, unseen: FeatureSet, batches: Batches, seed: int = 0) -> DataFrame:
+    """Fit as ``fit_models`` does, and score the ``unseen`` rows of each fitted series with its model.
+
+    Both sets have the same keys and features. A forest is used in the task that grew it and then dropped.
+    Only those of heavy metrics are moved, since their rows are scored in parts.
+    """
+    columns = [*unseen.rows.columns, *_MEASURES]
+    parts = []
+    if listed := [rows.salting.parts.select(NAME) for rows in (training, unseen) if rows.salting.is_needed]:
+        heavy, sets = F.broadcast(reduce(DataFrame.union, listed)), (training.materialized(), unseen.materialized())
+        fitted, scored = (rows.with_rows(rows.rows.join(heavy, NAME, "left_semi")) for rows in sets)
+        parts.append(score_own(scored, _fit_all_series(fitted, batches, seed)).where("raw_score IS NOT NULL"))
+        training, unseen = (rows.with_rows(rows.rows.join(heavy, NAME, "left_anti")) for rows in sets)
+
+    carried = dict(unseen.rows.drop(*unseen.keys).dtypes)
+    both = training.rows.unionByName(unseen.rows.withColumn("_is_unseen", F.lit(True)), allowMissingColumns=True)
+    compute = partial(_Fitter.of(training, batches, seed).unseen_rows, carry=list(carried))
+    parts.append(for_each_series(training.with_rows(both), compute, carried | _MEASURES, [*carried, "_is_unseen"]))
+    return with_probabilities(reduce(DataFrame.union, (part.select(*columns) for part in parts)))
+
+
 def split_by_length(features: FeatureSet) -> tuple[FeatureSet, FeatureSet | None]:
     """The series that fit in one task, and the others if there are any."""
     if not features.salting.is_needed:
@@ -162,6 +180,15 @@ class _Fitter:
         repeated = {name: np.full(len(series), value) for name, value in statistics.items()}
         return {**{name: series[name] for name in carry}, "raw_score": scores, **repeated}
 
+    def unseen_rows(self, series: pa.Table, carry: Sequence[str]) -> dict[str, Sequence]:
+        seen, unseen = series.filter(series["_is_unseen"].is_null()), series.filter(series["_is_unseen"])
+        if not (len(seen) and len(unseen)):
+            return {name: [] for name in (*carry, *_MEASURES)}
+        forest, _, statistics = self._fit(seen)
+        paths = forest.mean_path_lengths(self._matrix(unseen))
+        bounds = (np.full(len(unseen), statistics[name]) for name in ("score_min", "score_max"))
+        return {name: unseen[name] for name in carry} | dict(zip(_MEASURES, (paths, forest.raw_scores(paths), *bounds)))
+
     def drawn_places(self, ranges: pa.Table) -> dict[str, Sequence]:
         """For every row that some tree draws, the range of hashes that holds it and its place from 0 there."""
         ranges = ranges.sort_by("_range")
@@ -195,6 +222,12 @@ class _Fitter:
         return {name: [value] for name, value in zip(_FOREST, values)}
 
 
+def _fit_all_series(features: FeatureSet, batches: Batches, seed: int) -> DataFrame:
+    ordinary, long = split_by_length(features)
+    models = for_each_series(ordinary, _Fitter.of(features, batches, seed).model_row, _FIT_STATISTICS | _FOREST)
+    return models if long is None else models.unionByName(_fit_long_series(long, batches, seed))
+
+
 def _fit_long_series(long: FeatureSet, batches: Batches, seed: int) -> DataFrame:
     forests = materialize(grow_from_drawn_rows(long, batches, seed))
     quantile = setting(batches, lambda batch: 1 - batch.forest_params().contamination)

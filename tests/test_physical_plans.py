@@ -6,14 +6,16 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
+from spikewatch.functions.times import HOUR, instant
 from spikewatch.jobs.alert import evaluate_alerts
+from spikewatch.operators.backtests import walk_forward
 from spikewatch.operators.event_metrics import hourly_metrics
 from spikewatch.operators.features import build_features
 from spikewatch.operators.points import POINT_KEY
 from spikewatch.operators.scoring import score_rows
 from spikewatch.operators.series import order_series
 from spikewatch.operators.skew import PART, PART_ROWS_SETTING, TASK_ROWS_SETTING
-from spikewatch.operators.training import fit_and_score
+from spikewatch.operators.training import fit_and_score, fit_models
 from spikewatch.plans import alerts, features, metrics, quality, reports
 from spikewatch.plans.scenario import OPS_HOURLY
 from spikewatch.settings import Stage
@@ -174,3 +176,19 @@ def test_the_tasks_of_a_training_set_grow_with_its_rows(spark, name):
         spread = training_rows()
         assert spread.rdd.getNumPartitions() >= 12
         assert tuples(spread) == expected
+
+
+def test_a_backtest_moves_no_ordinary_forest_and_scores_as_stored_models_do(spark, explain):
+    name = "CASE WHEN id % 10 > 0 THEN 'heavy' WHEN id < 200 THEN 'new' WHEN id % 20 = 0 THEN 'light' END"
+    points, trained_at = many_points(spark, 4_000, name), hours_ago(1)
+    is_seen = F.col("metric_timestamp") <= instant(trained_at)
+    seen = build_features(points.where(is_seen), [OPS_HOURLY], Stage.TRAIN, trained_at)
+    history = build_features(points, [OPS_HOURLY.scoring_all_points()], Stage.SCORE, NOW)
+    columns = *POINT_KEY, "raw_score", "prob_anomaly"
+    expected = tuples(score_rows(history, fit_models(seen, [OPS_HOURLY], instant(NOW))).where(~is_seen), *columns)
+
+    scored = walk_forward(points, OPS_HOURLY, [trained_at], HOUR)
+    assert "packed_nodes" not in explain(scored)
+    assert tuples(scored, *columns) == expected != []
+    with overriding(spark, SMALL_TASKS):
+        assert tuples(walk_forward(points, OPS_HOURLY, [trained_at], HOUR), *columns) == expected
