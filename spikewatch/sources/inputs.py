@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spikewatch.schemas import BATCH, FEED, MODELS, NAME, POINTS, SCORES, Schema, ddl, require_columns
+from spikewatch.session import in_session, private_session
+from spikewatch.sources import files
 
 # The columns that jobs use. Declaring them saves a look at the files, and reads times without a zone as UTC.
 INPUT_SCHEMAS: dict[str, Schema] = {
@@ -39,6 +41,10 @@ INPUT_SCHEMAS: dict[str, Schema] = {
     "ratio_definitions": dict.fromkeys(("ratio_name", BATCH, "numerator_name", "denominator_name"), "string"),
     "events": {"ts": "timestamp", "user_id": "bigint", "event_type": "string", "value": "double"},
 }
+# A row of these tables takes 5 to 20 bytes in a file, but over 100 in the task that sorts or groups it.
+_DENSE_TABLES = ("metric_points", "metric_scores", "app_events")
+_DENSE_BYTES_PER_TASK = 4 << 20
+_FEWEST_SCAN_TASKS = "spark.sql.files.minPartitionNum"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -47,8 +53,15 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One input table, with its declared schema if it has one."""
+    path = table_path(folder, name)
+    if name in _DENSE_TABLES and files.exists(spark, path):
+        n_tasks = files.total_bytes(spark, path) // _DENSE_BYTES_PER_TASK
+        if n_tasks > int(spark.conf.get(_FEWEST_SCAN_TASKS, None) or spark.sparkContext.defaultParallelism):
+            # Files are divided among tasks by the settings of the session that opened them.
+            opener = private_session(spark, {_FEWEST_SCAN_TASKS: str(n_tasks)})
+            return in_session(opener.read.schema(ddl(INPUT_SCHEMAS[name])).parquet(path), spark)
     reader = spark.read.schema(ddl(INPUT_SCHEMAS[name])) if name in INPUT_SCHEMAS else spark.read
-    return reader.parquet(table_path(folder, name))
+    return reader.parquet(path)
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:

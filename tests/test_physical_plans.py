@@ -192,3 +192,11 @@ def test_a_backtest_moves_no_ordinary_forest_and_scores_as_stored_models_do(spar
     assert tuples(scored, *columns) == expected != []
     with overriding(spark, SMALL_TASKS):
         assert tuples(walk_forward(points, OPS_HOURLY, [trained_at], HOUR), *columns) == expected
+
+
+def test_the_tasks_that_read_points_grow_with_the_table(spark, tmp_path):
+    points = many_points(spark, 3_000_000).withColumn("metric_value", F.rand(0))
+    points.write.option("maxRecordsPerFile", 100_000).parquet(str(tmp_path / "metric_points.parquet"))
+    read = read_table(spark, str(tmp_path), "metric_points")
+    assert read.rdd.getNumPartitions() >= 2 * spark.sparkContext.defaultParallelism
+    assert read.sparkSession is spark and read.count() == 3_000_000
