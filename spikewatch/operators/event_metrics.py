@@ -6,13 +6,24 @@ an app or an event id that accounts for much of the input costs no more than any
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spikewatch.functions.times import DAY, HOUR, MINUTE, micros, period_end, period_number, period_start, shifted
+from spikewatch.functions.times import (
+    DAY,
+    HOUR,
+    MICROSECOND,
+    MINUTE,
+    micros,
+    period_end,
+    period_number,
+    period_start,
+    shifted,
+)
 from spikewatch.functions.values import present, stored_ratio
 from spikewatch.operators.points import long_format
 from spikewatch.operators.quantiles import QUANTILE_ACCURACY
@@ -34,7 +45,15 @@ def hourly_metrics(events: DataFrame) -> DataFrame:
 def trailing_metrics(events: DataFrame, step: timedelta = 15 * MINUTE) -> DataFrame:
     """Page views and API calls of every app over the last hour, sampled every ``step``."""
     counts = [_count_of(kind).alias(kind) for kind in TRAFFIC_METRICS.values()]
-    windows = _distinct_events(events, "event_type").groupBy("app_name", _window(HOUR, step)).agg(*counts)
+    rows = _distinct_events(events, "event_type")
+    if step < HOUR and not events.isStreaming:
+        # Windows overlap, so events are counted between their edges first, and only those counts are copied.
+        grain = math.gcd(micros(HOUR), micros(step)) * MICROSECOND
+        steps = rows.groupBy("app_name", period_start(period_number("event_ts", grain), grain).alias("event_ts"))
+        # With a day's counts in one task, their copies merge again before the next shuffle.
+        rows = steps.agg(*counts).repartition("app_name", period_number("event_ts", DAY))
+        counts = [F.sum(kind).alias(kind) for kind in TRAFFIC_METRICS.values()]
+    windows = rows.groupBy("app_name", _window(HOUR, step)).agg(*counts)
     values = {suffix: F.col(kind) for suffix, kind in TRAFFIC_METRICS.items()}
     return long_format(windows, F.col("window.end"), F.col("app_name"), values)
 

@@ -200,3 +200,8 @@ def test_the_tasks_that_read_points_grow_with_the_table(spark, tmp_path):
     read = read_table(spark, str(tmp_path), "metric_points")
     assert read.rdd.getNumPartitions() >= 2 * spark.sparkContext.defaultParallelism
     assert read.sparkSession is spark and read.count() == 3_000_000
+
+
+def test_overlapping_windows_copy_counts_rather_than_events(spark, awkward_tables, explain):
+    (copied,) = re.findall(r"\) Expand\b.*\nInput.*", explain(metrics.trailing_hour_metrics(spark, awkward_tables)))
+    assert "pageview" in copied and "event_type" not in copied
