@@ -1,6 +1,7 @@
 """The forest arithmetic and its two stored layouts, without Spark."""
 
 import math
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -101,3 +102,10 @@ def test_missing_and_infinite_features_are_extreme_values():
     forest, paths = grow(matrix, 100)
     assert np.isfinite(forest.cuts).all()
     assert set(paths.argsort()[:2]) == {50, 51}
+
+
+def test_only_features_with_more_than_two_values_are_sorted():
+    matrix = mixed_matrix(200)
+    with mock.patch.object(np, "argsort", side_effect=np.argsort) as argsort:
+        grow(matrix)
+    assert [call.args[0].tolist() for call in argsort.call_args_list] == matrix.T[:2].tolist()
