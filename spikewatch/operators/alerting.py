@@ -12,6 +12,7 @@ from spikewatch.functions.times import DAY, HOUR, instant, micros, whole_steps
 from spikewatch.operators.batches import Batches, in_lookback, largest, lookback_start, setting
 from spikewatch.operators.points import keyed_points
 from spikewatch.operators.series import OrderedSeries, order_series
+from spikewatch.operators.skew import PART, HeavyKeys, sorting_tasks, task_rows
 from spikewatch.schemas import ALERT_ROWS, BATCH, NAME, POINTS, SCORED_POINTS, SERIES, TIMESTAMP, VALUE, require_columns
 from spikewatch.settings import Stage
 from spikewatch.sources.scratch import materialize
@@ -23,10 +24,23 @@ AS_OF = "as_of"
 def scored_points(points: DataFrame, scores: DataFrame) -> DataFrame:
     """Each distinct point that has scores, with their number and mean. Conflicting values stay apart.
 
-    One aggregate over both tables does the work of a join: repeats merge before its only shuffle, and
-    never multiply.
+    One shuffle of both tables does the work of a join, so repeats never multiply. Large tables are matched
+    in as many tasks as their rows need. A name and timestamp with too many rows for one task is left to an
+    aggregate, as small tables are, since that merges repeats before the shuffle.
     """
-    return with_mean_scores(points_beside_scores(points, scores))
+    spark, both = points.sparkSession, points_beside_scores(points, scores)
+    name, moment, keys = F.xxhash64(NAME), F.xxhash64(NAME, TIMESTAMP), ["is_moment", "hash"]
+    hashes = F.posexplode(F.array(name, moment)).alias(*keys)
+    heavy, n_keys = HeavyKeys.with_total(both.select(NAME, TIMESTAMP), keys, lambda probes: probes.select(hashes))
+    # Every row has two keys, and a scored point takes two rows.
+    n_points = n_keys // 4
+    if n_points <= task_rows(spark):
+        return with_mean_scores(both)
+    listed = heavy.keys.to_pylist() if heavy else []
+    names, moments = ([key["hash"] for key in listed if key["is_moment"] == kind] for kind in (0, 1))
+    ordinary = both.where(~moment.isin(moments)).withColumn(PART, F.when(name.isin(names), F.col(TIMESTAMP)))
+    matched = _matched_by_sorting(ordinary, sorting_tasks(spark, n_points))
+    return matched.union(with_mean_scores(both.where(moment.isin(moments)))) if moments else matched
 
 
 def points_beside_scores(points: DataFrame, scores: DataFrame) -> DataFrame:
@@ -134,6 +148,26 @@ def checked_alert_rows(rows: DataFrame, batch_name: str) -> DataFrame:
     return typed.dropna().withColumn(BATCH, F.lit(batch_name))
 
 
+def _matched_by_sorting(both: DataFrame, n_tasks: int) -> DataFrame:
+    """What ``with_mean_scores`` gives, from one sort in each task. The rows of a name and timestamp share a PART."""
+    # The hash leads because it settles almost every comparison of the sort.
+    in_order = Window.partitionBy(F.xxhash64(NAME, TIMESTAMP), TIMESTAMP, NAME, PART).orderBy(BATCH, VALUE)
+    moment = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        both.select(TIMESTAMP, NAME, PART, "point.*", "prob_anomaly")
+        .repartition(n_tasks, NAME, PART)
+        .select(
+            *POINTS,
+            F.count("prob_anomaly").over(moment).alias("n_scores"),
+            F.avg("prob_anomaly").over(moment).alias("prob_anomaly"),
+            *(F.lag(name).over(in_order).alias(f"previous_{name}") for name in (BATCH, VALUE)),
+        )
+        .where(f"{BATCH} IS NOT NULL AND n_scores > 0")
+        .where(f"NOT ({BATCH} <=> previous_{BATCH} AND {VALUE} <=> previous_{VALUE})")
+        .select(*SCORED_POINTS)
+    )
+
+
 def _with_status(series: OrderedSeries, batches: Batches) -> DataFrame:
     smooth = setting(batches, lambda batch: batch.alert_smooth_n, lambda n: smoothed_score(series.window, n))
     is_high = reaches("prob_anomaly_smooth", setting(batches, lambda batch: batch.alert_status_threshold))

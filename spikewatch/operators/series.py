@@ -11,7 +11,6 @@ where there are many rows, their number decides how many tasks share them.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -27,6 +26,7 @@ from spikewatch.operators.skew import (
     is_limited_early,
     part_rows,
     probe,
+    sorting_tasks,
     task_rows,
 )
 from spikewatch.schemas import BATCH, SERIES, TIMESTAMP, VALUE
@@ -130,10 +130,9 @@ class OrderedSeries:
         spark = self.rows.sparkSession
         if n_rows <= task_rows(spark):
             return self._limited(n_timestamps)
-        n_cores = spark.sparkContext.defaultParallelism
         # Spark drops a constant batch name from a window's keys, and would then shuffle again.
         varying = (key for key in self.slice_keys if key != BATCH)
-        rows = self.rows.repartition(n_cores * math.ceil(n_rows / task_rows(spark) / n_cores), *varying)
+        rows = self.rows.repartition(sorting_tasks(spark, n_rows), *varying)
         if n_timestamps < UNLIMITED:
             rows = rows.withColumn(PLACE, F.dense_rank().over(self._by_time)).where(F.col(PLACE) <= n_timestamps)
         return replace(self, rows=rows.drop(PLACE))

@@ -49,6 +49,12 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
 
 
+def sorting_tasks(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks should share the sorting of so many rows: a whole number for each core."""
+    n_cores = spark.sparkContext.defaultParallelism
+    return n_cores * math.ceil(n_rows / task_rows(spark) / n_cores)
+
+
 def probe(rows: DataFrame, rows_per_part: int) -> tuple[DataFrame, int]:
     """A few random rows, and how many of them stand for one part."""
     per_part = min(PROBES_PER_PART, rows_per_part)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from spikewatch.functions.times import HOUR, instant
 from spikewatch.jobs.alert import evaluate_alerts
+from spikewatch.operators.alerting import points_beside_scores, scored_points, with_mean_scores
 from spikewatch.operators.backtests import walk_forward
 from spikewatch.operators.event_metrics import hourly_metrics
 from spikewatch.operators.features import build_features
@@ -205,3 +206,27 @@ def test_the_tasks_that_read_points_grow_with_the_table(spark, tmp_path):
 def test_overlapping_windows_copy_counts_rather_than_events(spark, awkward_tables, explain):
     (copied,) = re.findall(r"\) Expand\b.*\nInput.*", explain(metrics.trailing_hour_metrics(spark, awkward_tables)))
     assert "pageview" in copied and "event_type" not in copied
+
+
+def many_scores(points):
+    return points.selectExpr("metric_timestamp", "metric_name", "metric_value / 64 AS prob_anomaly")
+
+
+@pytest.mark.parametrize("name", METRIC_NAMES.values(), ids=METRIC_NAMES)
+def test_points_meet_their_scores_in_tasks_of_bounded_size(spark, name):
+    points = many_points(spark, 30_000, name)
+    with overriding(spark, SMALL_TASKS):
+        sizes = scored_points(points, many_scores(points)).groupBy(F.spark_partition_id()).count()
+        total, most = sizes.agg(F.sum("count"), F.max("count")).first()
+    assert total == 30_000 and most < 5_000
+
+
+def test_large_tables_match_as_small_ones_do_even_with_a_crowded_timestamp(spark, awkward_tables):
+    points, scores = read_tables(spark, awkward_tables, "metric_points", "metric_scores")
+    crowded = many_points(spark, 20_000, "'crowded'").withColumn("metric_timestamp", instant(NOW))
+    values = 0.0, -0.0, None, float("nan"), 1.0, 1.0
+    clashing = points_frame(spark, [(NOW, batch, "clashing", value) for batch in "ab" for value in values])
+    points = points.unionByName(crowded).unionByName(clashing)
+    scores = scores.unionByName(many_scores(crowded.unionByName(clashing.dropna())), allowMissingColumns=True)
+    with overriding(spark, SMALL_TASKS):
+        assert_same_rows(scored_points(points, scores), with_mean_scores(points_beside_scores(points, scores)))
