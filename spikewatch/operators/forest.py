@@ -7,6 +7,7 @@ forest are grown, and walked, together one level at a time.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -24,6 +25,13 @@ def expected_depth(rows: np.ndarray | int) -> np.ndarray:
     return np.where(np.greater(rows, 2), 2 * (np.log(m - 1) + EULER_GAMMA) - 2 * (m - 1) / m, np.subtract(rows, 1.0))
 
 
+class Origin(NamedTuple):
+    """What a forest's cuts follow from: a PCG64 state and increment, and the lowest and highest value at each split."""
+
+    generator: tuple[int, int]
+    extremes: np.ndarray
+
+
 @dataclass(frozen=True)
 class Forest:
     """All trees in breadth-first order: the roots, then two children for each split in turn.
@@ -35,6 +43,7 @@ class Forest:
     sample_size: int
     nodes: np.ndarray
     cuts: np.ndarray
+    origin: Origin | None = None
 
     @property
     def n_trees(self) -> int:
@@ -47,6 +56,20 @@ class Forest:
             levels.append(slice(levels[-1].stop, levels[-1].stop + 2 * n_splits))
         return levels
 
+    def redrawn_cuts(self) -> np.ndarray:
+        """The cuts, worked out anew from the ``origin``."""
+        source = np.random.PCG64(0)
+        source.state = source.state | {"state": dict(zip(("state", "inc"), self.origin.generator))}
+        slots, shares = np.arange(self.n_trees), [np.empty(0)]
+        for level in self.levels()[:-1]:
+            is_split = self.nodes[level] >= 0
+            numbers = _take(is_split.cumsum() - 1, slots[is_split[slots]])
+            # A level draws its features, then its shares. NumPy keeps the raw stream the same in all versions.
+            shares.append(np.empty(len(numbers)))
+            shares[-1][numbers] = (source.random_raw(2 * len(numbers))[len(numbers) :] >> 11) * 2.0**-53
+            slots = np.concatenate([2 * numbers, 2 * numbers + 1])
+        return _between(*self.origin.extremes, np.concatenate(shares))
+
     def mean_path_lengths(self, matrix: np.ndarray) -> np.ndarray:
         """Mean over the trees of the steps to a leaf plus its expected depth, for each row of features."""
         levels, splits = self.levels(), np.flatnonzero(self.nodes >= 0)
@@ -96,10 +119,11 @@ def grow_forest(
     codes = _RowCodes(by_feature)
     rows = samples.ravel()
     usable = codes.bits_of(draw(rng, n_trees, n_features, features_per_tree, replace=False))
+    start = rng.bit_generator.state["state"] if isinstance(rng.bit_generator, np.random.PCG64) else None
 
     # ``rows`` lists the rows of the open nodes, node after node. A slot is a node's place in its level.
     sizes, trees, slots = np.full(n_trees, sample_size), np.arange(n_trees), np.arange(n_trees)
-    nodes, cuts = [], [np.empty(0)]
+    nodes, splits = [], [np.empty((3, 0))]
     totals = np.zeros(n_rows, np.int64) if sample_size == n_rows and (samples == np.arange(n_rows)).all() else None
     max_depth = (sample_size - 1).bit_length()
     for depth in range(max_depth + 1):
@@ -121,10 +145,11 @@ def grow_forest(
             sizes, trees, slots, varying = _keep(splitting, sizes, trees, slots, varying)
 
         level[slots] = feature = codes.pick_features(varying, rng)
-        cut, above = _cut(_take(by_feature.ravel(), (feature * n_rows).repeat(sizes) + rows), sizes, rng)
+        drawn, above = _cut(_take(by_feature.ravel(), (feature * n_rows).repeat(sizes) + rows), sizes, rng)
         split_numbers = _take(np.cumsum(level >= 0), slots) - 1
-        cuts.append(np.empty(len(cut)))
-        cuts[-1][split_numbers] = cut
+        places = np.empty_like(split_numbers)
+        places[split_numbers] = np.arange(len(places))
+        splits.append(_take(drawn, places))
 
         upper = np.flatnonzero(above)
         upper_sizes = np.diff(upper.searchsorted(sizes.cumsum()), prepend=0)
@@ -133,7 +158,9 @@ def grow_forest(
         trees = np.concatenate([trees, trees])
         slots = np.concatenate([2 * split_numbers, 2 * split_numbers + 1])
 
-    forest = Forest(sample_size, np.concatenate(nodes), np.concatenate(cuts))
+    drawn = np.concatenate(splits, axis=1)
+    origin = Origin((start["state"], start["inc"]), drawn[1:]) if start else None
+    forest = Forest(sample_size, np.concatenate(nodes), drawn[0], origin)
     return forest, None if totals is None else totals * _PATH_UNIT / n_trees
 
 
@@ -191,13 +218,17 @@ def _dense_ranks(by_feature: np.ndarray) -> np.ndarray:
 
 
 def _cut(values: np.ndarray, sizes: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-    """A uniform cut between the extremes of each node, and which values lie above their cut."""
+    """A uniform cut for each node, stacked on the node's two extremes, and which values lie above their cut."""
     starts = sizes.cumsum() - sizes
     low, high = np.minimum.reduceat(values, starts), np.maximum.reduceat(values, starts)
-    share = rng.random(len(sizes))
+    cut = _between(low, high, rng.random(len(sizes)))
+    return np.array([cut, low, high]), values > cut.repeat(sizes)
+
+
+def _between(low: np.ndarray, high: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """The cuts so far along the way from ``low`` to ``high``. Stored models rely on exactly this arithmetic."""
     cut = low * (1 - share) + high * share
-    cut = np.where((low <= cut) & (cut < high), cut, low)
-    return cut, values > cut.repeat(sizes)
+    return np.where((low <= cut) & (cut < high), cut, low)
 
 
 def _path_units(depth: np.ndarray | int, leaf_rows: np.ndarray) -> np.ndarray:

@@ -2,26 +2,45 @@
 
 The open layout lists every node as a struct; values up to ``cut`` go from node n to 2n, others to 2n+1.
 The packed layout is the two arrays of ``Forest`` in NumPy's ``.npy`` format, one after the other.
-Spark moves that as one value instead of tens of thousands of structs.
+Spark moves that as one value instead of tens of thousands of structs. Its tight form is compressed, and
+holds the forest's ``origin`` in place of its cuts. No form loses a bit of any cut.
 """
 
 from __future__ import annotations
 
 import io
+import zlib
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from spikewatch.operators.forest import Forest
+from spikewatch.operators.forest import Forest, Origin
+
+_TIGHT_PREFIX = b"TIGHT1"
+_GENERATOR_BYTES = 16
+_FLAG_EXTREMES = np.array([[0.0], [1.0]]).view(np.int64)
 
 
 def pack(forest: Forest) -> bytes:
-    packed = io.BytesIO()
-    np.save(packed, forest.nodes.astype(np.min_scalar_type(-1 - np.abs(forest.nodes).max())))
-    np.save(packed, forest.cuts)
-    return packed.getvalue()
+    return _saved(_narrow_nodes(forest), forest.cuts)
+
+
+def pack_tightly(forest: Forest) -> bytes:
+    """As ``pack``, in far fewer bytes: cuts are random, but the extremes that they lie between recur."""
+    if forest.origin is None or not np.array_equal(forest.redrawn_cuts(), forest.cuts):
+        return pack(forest)
+    generator = np.array([list(number.to_bytes(_GENERATOR_BYTES)) for number in forest.origin.generator], np.uint8)
+    # Extremes are compared as bits, which keeps the two zeros apart. Those of flags go without saying.
+    features, extremes = forest.nodes[forest.nodes >= 0], forest.origin.extremes.view(np.int64)
+    listed = np.unique(features[(extremes != _FLAG_EXTREMES).any(axis=0)])
+    values, numbers = np.unique(extremes[:, np.isin(features, listed)].ravel(), return_inverse=True)
+    parts = _narrow_nodes(forest), generator, listed, values, numbers.astype(np.min_scalar_type(len(values)))
+    # Each part is a few values in random order, so it gets a code of its own and no search for repeated runs.
+    coder = zlib.compressobj(strategy=zlib.Z_HUFFMAN_ONLY)
+    coded = b"".join(coder.compress(_saved(part)) + coder.flush(zlib.Z_BLOCK) for part in parts)
+    return _TIGHT_PREFIX + coded + coder.flush()
 
 
 def read_forest(model: pa.StructScalar) -> Forest:
@@ -29,8 +48,15 @@ def read_forest(model: pa.StructScalar) -> Forest:
     sample_size = model["sample_size"].as_py()
     if not model["packed_nodes"].is_valid:
         return _from_open_nodes(model["nodes"].values, model["feature_names"].values, sample_size)
-    packed = io.BytesIO(model["packed_nodes"].as_buffer())
-    return Forest(sample_size, np.load(packed, allow_pickle=False), np.load(packed, allow_pickle=False))
+    packed = model["packed_nodes"].as_py()
+    if not packed.startswith(_TIGHT_PREFIX):
+        return Forest(sample_size, *_loaded(packed, 2))
+    nodes, generator, listed, values, numbers = _loaded(zlib.decompress(packed.removeprefix(_TIGHT_PREFIX)), 5)
+    features = nodes[nodes >= 0]
+    extremes = _FLAG_EXTREMES.repeat(len(features), axis=1)
+    extremes[:, np.isin(features, listed)] = values[numbers].reshape(2, -1)
+    origin = Origin(tuple(map(int.from_bytes, generator)), extremes.view(np.float64))
+    return Forest(sample_size, nodes, Forest(sample_size, nodes, np.empty(len(features)), origin).redrawn_cuts())
 
 
 def open_nodes(forest: Forest, feature_names: Sequence[str]) -> pa.StructArray:
@@ -56,6 +82,22 @@ def open_nodes(forest: Forest, feature_names: Sequence[str]) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
+def _narrow_nodes(forest: Forest) -> np.ndarray:
+    return forest.nodes.astype(np.min_scalar_type(-1 - np.abs(forest.nodes).max()))
+
+
+def _saved(*arrays: np.ndarray) -> bytes:
+    saved = io.BytesIO()
+    for array in arrays:
+        np.save(saved, array)
+    return saved.getvalue()
+
+
+def _loaded(saved: bytes, n_arrays: int) -> list[np.ndarray]:
+    stream = io.BytesIO(saved)
+    return [np.load(stream, allow_pickle=False) for _ in range(n_arrays)]
+
+
 def _from_open_nodes(nodes: pa.StructArray, feature_names: pa.Array, sample_size: int) -> Forest:
     """Visit the nodes from the roots down, so that their order and any unreachable ones do not matter."""
     tree, number = (nodes.field(name).to_numpy().astype(np.int64) for name in ("tree", "node"))

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from spikewatch.operators.batches import Batches, setting
 from spikewatch.operators.features import FeatureSet
 from spikewatch.operators.forest import Forest, draw, grow_forest
-from spikewatch.operators.model_layouts import pack
+from spikewatch.operators.model_layouts import pack_tightly
 from spikewatch.operators.quantiles import heavy_score_range
 from spikewatch.operators.scoring import as_matrix, try_scoring, with_probabilities
 from spikewatch.operators.skew import part_rows
@@ -218,7 +218,7 @@ class _Fitter:
 
     def _described(self, series: pa.Table, forest: Forest, started: float) -> dict[str, Sequence]:
         names = list(self.offsets[series[BATCH][0].as_py()])
-        values = names, forest.n_trees, forest.sample_size, pack(forest), time.perf_counter() - started
+        values = names, forest.n_trees, forest.sample_size, pack_tightly(forest), time.perf_counter() - started
         return {name: [value] for name, value in zip(_FOREST, values)}
 
 

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from spikewatch.operators.forest import Forest, draw, expected_depth, grow_forest
-from spikewatch.operators.model_layouts import open_nodes, pack, read_forest
+from spikewatch.operators.model_layouts import open_nodes, pack, pack_tightly, read_forest
 from tests import naive_forest
 
 VALUES = st.sampled_from([0.0, 1.0, 1 + 2**-52, 5e-324, 1.7e308, -1.7e308]) | st.floats(-9, 9)
@@ -109,3 +109,21 @@ def test_only_features_with_more_than_two_values_are_sorted():
     with mock.patch.object(np, "argsort", side_effect=np.argsort) as argsort:
         grow(matrix)
     assert [call.args[0].tolist() for call in argsort.call_args_list] == matrix.T[:2].tolist()
+
+
+def unpacked(packed, sample_size):
+    return read_forest(pa.scalar({"sample_size": sample_size, "packed_nodes": packed}))
+
+
+def test_a_forest_of_mostly_flags_packs_into_under_half_the_bytes():
+    matrix = np.column_stack([mixed_matrix(720), np.eye(24)[np.arange(720) % 24]])
+    forest, _ = grow(matrix, 100, sample_size=256)
+    assert len(pack_tightly(forest)) < len(pack(forest)) / 2
+    assert pack(unpacked(pack_tightly(forest), 256)) == pack(forest)
+
+
+@settings(deadline=None, max_examples=60, database=None)
+@given(MATRICES)
+def test_tight_packing_loses_nothing(matrix):
+    forest, _ = grow(matrix)
+    assert pack(unpacked(pack_tightly(forest), len(matrix))) == pack(forest)
