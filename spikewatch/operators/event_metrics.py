@@ -35,6 +35,8 @@ TRAFFIC_METRICS = {".fe_pageviews_last1h": "pageview", ".be_events_last1h": "api
 RUN_DELAY = 5 * MINUTE
 # 2^13 registers give distinct counts a standard error of about 1%.
 _SKETCH_PRECISION = 13
+# So many successive overlapping windows share one entry of a stream's state.
+_WINDOWS_PER_BLOCK = 4
 
 
 def hourly_metrics(events: DataFrame) -> DataFrame:
@@ -46,7 +48,10 @@ def trailing_metrics(events: DataFrame, step: timedelta = 15 * MINUTE) -> DataFr
     """Page views and API calls of every app over the last hour, sampled every ``step``."""
     counts = [_count_of(kind).alias(kind) for kind in TRAFFIC_METRICS.values()]
     rows = _distinct_events(events, "event_type")
-    if step < HOUR and not events.isStreaming:
+    values = {suffix: F.col(kind) for suffix, kind in TRAFFIC_METRICS.items()}
+    if step < HOUR and events.isStreaming:
+        return long_format(_windows_counted_in_blocks(rows, step), F.col("end"), F.col("app_name"), values)
+    if step < HOUR:
         # Windows overlap, so events are counted between their edges first, and only those counts are copied.
         grain = math.gcd(micros(HOUR), micros(step)) * MICROSECOND
         steps = rows.groupBy("app_name", period_start(period_number("event_ts", grain), grain).alias("event_ts"))
@@ -54,7 +59,6 @@ def trailing_metrics(events: DataFrame, step: timedelta = 15 * MINUTE) -> DataFr
         rows = steps.agg(*counts).repartition("app_name", period_number("event_ts", DAY))
         counts = [F.sum(kind).alias(kind) for kind in TRAFFIC_METRICS.values()]
     windows = rows.groupBy("app_name", _window(HOUR, step)).agg(*counts)
-    values = {suffix: F.col(kind) for suffix, kind in TRAFFIC_METRICS.items()}
     return long_format(windows, F.col("window.end"), F.col("app_name"), values)
 
 
@@ -154,6 +158,24 @@ def _distinct_events(events: DataFrame, *columns: str) -> DataFrame:
     return usable.dropDuplicates(["event_id", "event_ts"]) if events.isStreaming else usable.distinct()
 
 
+def _windows_counted_in_blocks(events: DataFrame, step: timedelta) -> DataFrame:
+    """The ``end`` and traffic of each app's hour-long windows that hold an event, one every ``step``.
+
+    Successive windows hold mostly the same events, so an event updates far fewer blocks than windows.
+    """
+    block = _window(HOUR + (_WINDOWS_PER_BLOCK - 1) * step, _WINDOWS_PER_BLOCK * step)
+    offset = F.unix_micros("event_ts") - F.unix_micros("window.start")
+    kinds, totals, windows = TRAFFIC_METRICS.values(), [], []
+    for i in range(_WINDOWS_PER_BLOCK):
+        is_inside = (offset >= micros(i * step)) & (offset < micros(i * step + HOUR))
+        totals += [F.count_if(is_inside & (F.col("event_type") == kind)).alias(f"{kind}{i}") for kind in kinds]
+        totals.append(F.bool_or(is_inside).alias(f"has_events{i}"))
+        own = (F.col(f"{name}{i}").alias(name) for name in (*kinds, "has_events"))
+        windows.append(F.struct(shifted(F.col("window.start"), i * step + HOUR).alias("end"), *own))
+    blocks = events.withColumn("window", block).groupBy("app_name", "window").agg(*totals)
+    return blocks.select("app_name", F.inline(F.array(*windows))).where("has_events")
+
+
 def _count_of(event_type: str) -> Column:
     return F.count_if(F.col("event_type") == event_type)
 
