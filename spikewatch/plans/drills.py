@@ -23,6 +23,7 @@ from spikewatch.settings import Stage
 from spikewatch.sources import commits, files
 from spikewatch.sources.batch_configs import batches_from_table
 from spikewatch.sources.inputs import read_table, read_tables
+from spikewatch.sources.scratch import materialize
 from spikewatch.sources.tables import DayTable
 from spikewatch.sources.warehouse import Warehouse
 from spikewatch.streaming.ingest import stream_event_metrics, stream_feed
@@ -41,7 +42,7 @@ WITH points AS (
 ),
 scores AS (
   SELECT metric_timestamp, metric_name, avg(prob_anomaly) AS prob_anomaly
-  FROM metric_scores
+  FROM metric_scores LEFT SEMI JOIN (SELECT DISTINCT metric_name FROM points) USING (metric_name)
   WHERE metric_timestamp >= :since
   GROUP BY metric_timestamp, metric_name
 ),
@@ -88,7 +89,8 @@ def run_batches_independently(spark: SparkSession, folder: str) -> DataFrame:
     warehouse, failures = Warehouse.temporary(spark), ()
     warehouse.metrics.write(points.where(present(TIMESTAMP)))
     warehouse.scores.write(scores)
-    sources = {"query_results": accepted_feed(read_table(spark, folder, "metric_feed"))}
+    # Every batch's query reads these rows, and parsing them costs more than keeping them.
+    sources = {"query_results": materialize(accepted_feed(read_table(spark, folder, "metric_feed")))}
     try:
         Cycle(warehouse, batches, RUN_TIME, sources, models=models).run([Stage.INGEST, Stage.SCORE, Stage.ALERT])
     except BatchesFailed as error:

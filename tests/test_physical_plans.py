@@ -1,6 +1,7 @@
 """The properties of Spark's physical plans that the jobs rely on at scale."""
 
 import re
+from dataclasses import replace
 from unittest import mock
 
 import pytest
@@ -17,7 +18,7 @@ from spikewatch.operators.scoring import score_rows
 from spikewatch.operators.series import order_series
 from spikewatch.operators.skew import PART, PART_ROWS_SETTING, TASK_ROWS_SETTING
 from spikewatch.operators.training import fit_and_score, fit_models
-from spikewatch.plans import alerts, features, metrics, quality, reports
+from spikewatch.plans import alerts, drills, features, metrics, quality, reports
 from spikewatch.plans.scenario import OPS_HOURLY
 from spikewatch.settings import Stage
 from spikewatch.sources.inputs import read_table, read_tables
@@ -230,3 +231,10 @@ def test_large_tables_match_as_small_ones_do_even_with_a_crowded_timestamp(spark
     scores = scores.unionByName(many_scores(crowded.unionByName(clashing.dropna())), allowMissingColumns=True)
     with overriding(spark, SMALL_TASKS):
         assert_same_rows(scored_points(points, scores), with_mean_scores(points_beside_scores(points, scores)))
+
+
+def test_the_alert_rule_in_sql_averages_only_the_scores_of_its_own_metrics(spark, awkward_tables, explain):
+    tables = read_tables(spark, awkward_tables, "metric_points", "metric_scores")
+    rows = evaluate_alerts(*tables, [replace(OPS_HOURLY, alert_query=drills.SMOOTHED_SCORE_RULE)], NOW)
+    assert "LeftSemi" in explain(rows, "simple").partition("partial_avg")[2]
+    assert_same_rows(rows, evaluate_alerts(*tables, [OPS_HOURLY], NOW))
