@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 from spikewatch.errors import AlertsFound
 from spikewatch.functions.times import instant
 from spikewatch.operators.alerting import alert_rows, checked_alert_rows, recent_scored_points
-from spikewatch.operators.batches import Batches, batch_names, batch_rows, counts_by_batch, rows_by_series, setting
+from spikewatch.operators.batches import (
+    Batches,
+    batch_names,
+    batch_rows,
+    counts_by_batch,
+    in_lookback,
+    rows_by_series,
+    setting,
+)
 from spikewatch.operators.reports import alert_messages
 from spikewatch.schemas import ALERT_ROWS, BATCH, NAME, TIMESTAMP, VALUE, History
 from spikewatch.settings import BatchSettings, Stage
@@ -44,7 +52,9 @@ def evaluate_alerts(points: DataFrame, scores: DataFrame, batches: Batches, run_
     parts = [by_own_rule(batch) for batch in batches if batch.alert_query]
     built_in = [batch for batch in batches if not batch.alert_query]
     if built_in or not parts:
-        parts.append(alert_rows(recent_scored_points(points, scores, built_in, run_time), built_in, instant(run_time)))
+        scored = recent_scored_points(points, scores, built_in, run_time)
+        recent = in_lookback(points, built_in, Stage.ALERT, run_time)
+        parts.append(alert_rows(scored, built_in, instant(run_time), sized_like=recent))
     return reduce(DataFrame.unionByName, parts)
 
 

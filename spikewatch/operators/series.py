@@ -29,7 +29,7 @@ from spikewatch.operators.skew import (
     sorting_tasks,
     task_rows,
 )
-from spikewatch.schemas import BATCH, SERIES, TIMESTAMP, VALUE
+from spikewatch.schemas import BATCH, NAME, SERIES, TIMESTAMP, VALUE
 from spikewatch.settings import UNLIMITED
 from spikewatch.sources.scratch import materialize
 
@@ -120,9 +120,10 @@ class OrderedSeries:
         return replace(self, rows=recent.drop(PLACE))
 
     def _thinned(self, heavy: HeavyKeys, n_timestamps: int) -> OrderedSeries:
-        """Limit only the heavy series, so that no other row is sorted before it is shuffled."""
-        listed = F.broadcast(self.rows.sparkSession.createDataFrame(heavy.keys))
-        light, long = (self.rows.join(listed, list(self.keys), how) for how in ("left_anti", "left_semi"))
+        """Limit only the series of heavy metrics, so that no other row is sorted before it is shuffled."""
+        # Unlike a join, a filter on the name reaches the scan, so no row is computed for both halves.
+        is_heavy = F.col(NAME).isin(heavy.keys[NAME].unique().to_pylist())
+        light, long = self.rows.where(~is_heavy), self.rows.where(is_heavy)
         return replace(self, rows=light.unionByName(replace(self, rows=long)._limited(n_timestamps).rows))
 
     def _spread(self, n_rows: int, n_timestamps: int) -> OrderedSeries:
@@ -158,12 +159,12 @@ def order_series(
     probed = rows if sized_like is None else sized_like
     unsliced, is_thinned = OrderedSeries(rows, keys, has_repeats), is_limited_early(spark, n_timestamps)
     # A rank limit before the shuffle is all that a heavy series needs, unless many of its rows share a rank.
-    if is_thinned and not has_repeats:
+    if is_thinned and not has_repeats and sized_like is None:
         return unsliced._limited(n_timestamps)
     heavy, n_rows = HeavyKeys.with_total(probed, keys)
     if heavy is None:
         return unsliced._spread(n_rows, n_timestamps)
-    if is_thinned and not _many_tie(probed, keys, n_timestamps):
+    if is_thinned and not (has_repeats and _many_tie(probed, keys, n_timestamps)):
         thinned = unsliced._thinned(heavy, n_timestamps) if n_rows > task_rows(spark) else unsliced
         return thinned._spread(n_rows, n_timestamps)
 

@@ -238,3 +238,13 @@ def test_the_alert_rule_in_sql_averages_only_the_scores_of_its_own_metrics(spark
     rows = evaluate_alerts(*tables, [replace(OPS_HOURLY, alert_query=drills.SMOOTHED_SCORE_RULE)], NOW)
     assert "LeftSemi" in explain(rows, "simple").partition("partial_avg")[2]
     assert_same_rows(rows, evaluate_alerts(*tables, [OPS_HOURLY], NOW))
+
+
+@pytest.mark.parametrize("name", METRIC_NAMES.values(), ids=METRIC_NAMES)
+def test_the_tasks_that_judge_alerts_grow_with_the_points(spark, name):
+    points = many_points(spark, 30_000, name)
+    expected = tuples(evaluate_alerts(points, many_scores(points), [OPS_HOURLY], NOW))
+    with overriding(spark, SMALL_TASKS):
+        spread = evaluate_alerts(points, many_scores(points), [OPS_HOURLY], NOW)
+        assert spread.rdd.getNumPartitions() >= 12
+        assert tuples(spread) == expected != []
