@@ -33,6 +33,7 @@ _SWITCHED = {
     "x_is_weekday": "if(_day >= 2 AND _day <= 6, 1, 0)",
     "x_is_saturday": "if(_day = 7, 1, 0)",
 }
+_FLAG_SQL = {*_ALWAYS_ON.values(), *_SWITCHED.values()} - {_SWITCHED["x_hour_of_day"]}
 # Either is about half a minute of fitting or scoring.
 _SERIES_PER_TASK = 1_000
 _HEAVY_PARTS_PER_TASK = 16
@@ -46,7 +47,7 @@ class FeatureSet:
     ``names`` lists the features that each batch uses, ``keys`` identify what one model is fitted on,
     and ``salting`` knows the metrics that have too many rows for one task. ``row_hash`` is SQL that spreads
     the rows of a series evenly and is equal only where all features are. ``sized_like`` has the same series
-    as ``rows`` but costs less to read.
+    as ``rows`` but costs less to read. ``n_tasks`` is how many tasks build the rows, or 0 if that is left to Spark.
     """
 
     rows: DataFrame
@@ -56,6 +57,7 @@ class FeatureSet:
     keys: tuple[str, ...] = SERIES
     row_hash: str = "xxhash64(position)"
     sized_like: DataFrame | None = None
+    n_tasks: int = 0
 
     @classmethod
     def from_columns(cls, rows: DataFrame, batch_name: str) -> FeatureSet:
@@ -77,14 +79,15 @@ class FeatureSet:
         return replace(self, rows=rows)
 
     def materialized(self) -> FeatureSet:
-        return replace(self, rows=materialize(self.rows), sized_like=None)
+        return replace(self, rows=materialize(self.rows), sized_like=None, n_tasks=0)
 
     def task_count(self) -> int:
         """How many tasks should fit or score these rows, going by an estimate of the number of series."""
         rows = self.rows if self.sized_like is None else self.sized_like
         (n_series,) = rows.select(F.approx_count_distinct(F.xxhash64(*self.keys), rsd=0.1)).first()
         needed = n_series / _SERIES_PER_TASK + self.salting.n_heavy_parts / _HEAVY_PARTS_PER_TASK
-        return max(task_count(rows.sparkSession), math.ceil(needed))
+        # With as many tasks as built them, the rows can stay where they are.
+        return max(task_count(rows.sparkSession), math.ceil(needed), self.n_tasks)
 
     def wide(self) -> DataFrame:
         """Timestamp, name, value and one column for each feature."""
@@ -95,6 +98,17 @@ class FeatureSet:
         """The features of all batches in one array, laid out as ``offsets`` says."""
         return F.expr("array(" + ", ".join(f"CAST({sql} AS DOUBLE)" for sql in self.expressions.values()) + ")")
 
+    def is_flag(self) -> list[bool]:
+        """For each place in ``vector``, whether it holds a built-in feature that is always 0 or 1."""
+        return [sql in _FLAG_SQL for sql in self.expressions.values()]
+
+    def packed_vector(self) -> tuple[Column, Column]:
+        """``vector`` in a fraction of its bytes: an array without the flags, and those as the bits of one number."""
+        numbers = {name: sql for name, sql in self.expressions.items() if sql not in _FLAG_SQL}
+        flags = (sql for sql in self.expressions.values() if sql in _FLAG_SQL)
+        bits = " | ".join(f"shiftleft(bigint({sql}), {place})" for place, sql in enumerate(flags))
+        return replace(self, expressions=numbers).vector(), F.expr(bits or "0L")
+
     def by_name(self) -> Column:
         """The same features as a map from name to value."""
         return F.map_from_arrays(constant_array(self.expressions), self.vector())
@@ -183,7 +197,7 @@ def features_as_of(
     names = {batch.metric_batch_name: feature_names(batch) for batch in batches}
     switched_on = {name: sql for name, sql in _SWITCHED.items() if any(name in used for used in names.values())}
     expressions = {**{name: name for name in map(difference_name, lags)}, **_ALWAYS_ON, **switched_on}
-    return FeatureSet(rows, expressions, names, series.salting, tuple(keys), sized_like=points)
+    return FeatureSet(rows, expressions, names, series.salting, tuple(keys), sized_like=points, n_tasks=series.n_tasks)
 
 
 def feature_arrays(features: FeatureSet, batches: Batches) -> DataFrame:

@@ -17,6 +17,15 @@ EULER_GAMMA = 0.5772156649
 _PATH_UNIT = 2.0**-40
 # (tree, row) pairs walked at once: few enough to stay in the processor's cache.
 _WALK_CELLS = 15_000
+# Sifting beats walking from so many rows and (tree, row) pairs on.
+_SIFT_FROM_ROWS, _SIFT_FROM_CELLS = 256, 40_000
+# The turns that fit in a byte, and the rows sifted at once: their sets take the square of that in bits.
+_SIFT_DEPTH, _SIFT_ROWS = 8, 1_024
+# At 8 * byte + n, the place of that byte's n-th set bit, counted from 0 and from its low end.
+_SET_BITS = np.argsort(~(np.arange(256)[:, None] >> np.arange(8)) & 1, kind="stable").ravel()
+
+# Once a block this large has been freed, glibc keeps freed memory instead of faulting it in anew for each forest.
+np.empty(16 << 20, np.uint8)
 
 
 def expected_depth(rows: np.ndarray | int) -> np.ndarray:
@@ -72,21 +81,15 @@ class Forest:
 
     def mean_path_lengths(self, matrix: np.ndarray) -> np.ndarray:
         """Mean over the trees of the steps to a leaf plus its expected depth, for each row of features."""
-        levels, splits = self.levels(), np.flatnonzero(self.nodes >= 0)
-        # A leaf leads back to itself, so every row can take the same number of steps.
-        feature_start = np.maximum(self.nodes, 0, dtype=np.intp) * len(matrix)
-        cut, child = np.full(len(self.nodes), np.inf), np.arange(len(self.nodes))
-        cut[splits], child[splits] = self.cuts, self.n_trees + 2 * np.arange(len(splits))
+        levels, by_feature = self.levels(), np.ascontiguousarray(_finite(matrix).T)
         depth = np.repeat(np.arange(len(levels)), [level.stop - level.start for level in levels])
         path = _path_units(depth, -np.minimum(self.nodes, 0, dtype=np.intp))
-
-        values, rows = _finite(matrix).T.ravel(), np.arange(len(matrix))
-        totals, stride = np.zeros(len(matrix), np.int64), max(1, _WALK_CELLS // len(matrix))
-        for first in range(0, self.n_trees, stride):
-            at = np.arange(first, min(first + stride, self.n_trees))[:, None]
-            for _ in levels[1:]:
-                at = _take(child, at) + (_take(values, _take(feature_start, at) + rows) > _take(cut, at))
-            totals += _take(path, at).sum(axis=0)
+        is_many = len(matrix) >= _SIFT_FROM_ROWS and len(matrix) * self.n_trees >= _SIFT_FROM_CELLS
+        if is_many and 0 < depth[-1] <= _SIFT_DEPTH:
+            blocks = np.array_split(by_feature, -(-len(matrix) // _SIFT_ROWS), axis=1)
+            totals = np.concatenate([self._sift(block, levels, path) for block in blocks])
+        else:
+            totals = self._walk(by_feature, levels, path)
         return totals * _PATH_UNIT / self.n_trees
 
     def raw_scores(self, mean_path_lengths: np.ndarray) -> np.ndarray:
@@ -95,6 +98,53 @@ class Forest:
             return np.full(len(mean_path_lengths), 0.5)
         return np.exp2(-mean_path_lengths / expected_depth(self.sample_size))
 
+    def _walk(self, by_feature: np.ndarray, levels: list[slice], path: np.ndarray) -> np.ndarray:
+        """Each row's sum of ``path`` over the leaves that it reaches, taking one step for each tree and level."""
+        n_rows, splits = by_feature.shape[1], np.flatnonzero(self.nodes >= 0)
+        # A leaf leads back to itself, so every row can take the same number of steps.
+        feature_start = np.maximum(self.nodes, 0, dtype=np.intp) * n_rows
+        cut, child = np.full(len(self.nodes), np.inf), np.arange(len(self.nodes))
+        cut[splits], child[splits] = self.cuts, self.n_trees + 2 * np.arange(len(splits))
+
+        values, rows = by_feature.ravel(), np.arange(n_rows)
+        totals, stride = np.zeros(n_rows, np.int64), max(1, _WALK_CELLS // n_rows)
+        for first in range(0, self.n_trees, stride):
+            at = np.arange(first, min(first + stride, self.n_trees))[:, None]
+            for _ in levels[1:]:
+                at = _take(child, at) + (_take(values, _take(feature_start, at) + rows) > _take(cut, at))
+            totals += _take(path, at).sum(axis=0)
+        return totals
+
+    def _sift(self, by_feature: np.ndarray, levels: list[slice], path: np.ndarray) -> np.ndarray:
+        """What ``_walk`` gives, with the rows of a node held as bits, so that one step moves 64 of them.
+
+        The turns that a row takes in a tree make up one byte, its route, which names its leaf there.
+        """
+        n_rows, n_trees = by_feature.shape[1], self.n_trees
+        row_sets, set_of_split = _rows_above(by_feature, self.nodes[self.nodes >= 0], self.cuts)
+        members = np.full((n_trees, row_sets.shape[1]), ~np.uint64(0))
+        turns = np.zeros((len(levels) - 1, *members.shape), np.uint64)
+        places, n_done = [np.arange(n_trees) << _SIFT_DEPTH], 0
+        for depth, level in enumerate(levels[:-1]):
+            splits = np.flatnonzero(self.nodes[level] >= 0)
+            members, own = members.take(splits, axis=0), _take(places[-1], splits)
+            upper = members & row_sets.take(set_of_split[n_done : n_done + len(splits)], axis=0)
+            trees = own >> _SIFT_DEPTH
+            firsts = np.flatnonzero(np.append(True, trees[1:] != trees[:-1]))
+            turns[depth, trees[firsts]] = np.bitwise_or.reduceat(upper, firsts)
+            members = np.hstack([members ^ upper, upper]).reshape(2 * len(splits), -1)
+            places.append(np.column_stack([own, own + (1 << depth)]).ravel())
+            n_done += len(splits)
+
+        routes, path_at = np.zeros((n_trees, n_rows), np.uint8), np.empty(n_trees << _SIFT_DEPTH, np.int64)
+        for turn in turns[::-1]:
+            routes += routes
+            routes += np.unpackbits(turn.view(np.uint8), axis=1, count=n_rows, bitorder="little")
+        path_at[np.concatenate(places)] = path
+        stride = max(1, _WALK_CELLS // n_rows)
+        groups = (slice(first, first + stride) for first in range(0, n_trees, stride))
+        return sum(_take(path_at, places[0][group, None] + routes[group]).sum(axis=0) for group in groups)
+
 
 def draw(rng: np.random.Generator, n_trees: int, population: int, size: int, replace: bool) -> np.ndarray:
     """``size`` numbers below ``population`` for each tree."""
@@ -117,7 +167,8 @@ def grow_forest(
     (n_rows, n_features), (n_trees, sample_size) = matrix.shape, samples.shape
     by_feature = np.ascontiguousarray(_finite(matrix).T)
     codes = _RowCodes(by_feature)
-    rows = samples.ravel()
+    # The rows of a leaf look up a last feature that is all NaN. On neither side of any cut, they drop out.
+    values, rows = np.append(by_feature, np.full(n_rows, np.nan)), samples.ravel()
     usable = codes.bits_of(draw(rng, n_trees, n_features, features_per_tree, replace=False))
     start = rng.bit_generator.state["state"] if isinstance(rng.bit_generator, np.random.PCG64) else None
 
@@ -130,30 +181,31 @@ def grow_forest(
         level = np.empty(len(sizes), np.int32)
         level[slots] = -sizes
         nodes.append(level)
-        splitting = np.zeros(len(sizes), bool)
+        splitting, starts = np.zeros(len(sizes), bool), sizes.cumsum() - sizes
         if depth < max_depth:
-            varying = codes.varying_bits(rows, sizes) & _take(usable, trees)
+            varying = codes.varying_bits(rows, starts) & _take(usable, trees)
             splitting = varying.any(axis=0)
-        if not splitting.all():
-            staying = splitting.repeat(sizes)
-            if totals is not None:
-                (leaf_sizes,), (leaf_rows,) = _keep(~splitting, sizes), _keep(~staying, rows)
-                np.add.at(totals, leaf_rows, _path_units(depth, leaf_sizes).repeat(leaf_sizes))
-            if not splitting.any():
-                break
-            (rows,) = _keep(staying, rows)
-            sizes, trees, slots, varying = _keep(splitting, sizes, trees, slots, varying)
-
-        level[slots] = feature = codes.pick_features(varying, rng)
-        drawn, above = _cut(_take(by_feature.ravel(), (feature * n_rows).repeat(sizes) + rows), sizes, rng)
+        if totals is not None and not splitting.all():
+            (leaf_sizes,), (leaf_rows,) = _keep(~splitting, sizes), _keep((~splitting).repeat(sizes), rows)
+            np.add.at(totals, leaf_rows, _path_units(depth, leaf_sizes).repeat(leaf_sizes))
+        if not splitting.any():
+            break
+
+        feature = np.full(len(sizes), n_features)
+        feature[splitting] = codes.pick_features(*_keep(splitting, varying), rng)
+        lookups = (feature * n_rows).repeat(sizes)
+        lookups += rows
+        sizes, trees, slots, starts, feature = _keep(splitting, sizes, trees, slots, starts, feature)
+        level[slots] = feature
+        drawn, below, above = _cut(_take(values, lookups), starts, rng)
         split_numbers = _take(np.cumsum(level >= 0), slots) - 1
         places = np.empty_like(split_numbers)
         places[split_numbers] = np.arange(len(places))
         splits.append(_take(drawn, places))
 
-        upper = np.flatnonzero(above)
-        upper_sizes = np.diff(upper.searchsorted(sizes.cumsum()), prepend=0)
-        rows = _take(rows, np.concatenate([np.flatnonzero(~above), upper]))
+        if depth + 1 < max_depth or totals is not None:
+            rows = _take(rows, np.concatenate([*below.nonzero(), *above.nonzero()]))
+        upper_sizes = np.add.reduceat(above.view(np.uint8), starts, dtype=np.min_scalar_type(sample_size - 1))
         sizes = np.concatenate([sizes - upper_sizes, upper_sizes])
         trees = np.concatenate([trees, trees])
         slots = np.concatenate([2 * split_numbers, 2 * split_numbers + 1])
@@ -182,27 +234,42 @@ class _RowCodes:
         word_of, shifts, masks = np.array(fields).T
         in_word = word_of == np.arange(word + 1)[:, None]
         self.words, self._masks_by_word = in_word @ (ranks << shifts[:, None]), in_word * masks
-        self._not_constant = np.flatnonzero(masks)
-        self._word_of, self._masks = word_of[self._not_constant], masks[self._not_constant, None]
+        self._low_bits = (in_word @ (masks & (masks >> 1)))[:, None]
+        self._feature_at = np.zeros(64 * len(in_word), np.intp)
+        for feature in np.flatnonzero(masks):
+            self._feature_at[64 * word_of[feature] + int(masks[feature]).bit_length() - 1] = feature
 
     def bits_of(self, feature_sets: np.ndarray) -> np.ndarray:
         """The bits that belong to each set of features, as words by sets."""
         return _take(self._masks_by_word, feature_sets).sum(axis=2)
 
-    def varying_bits(self, rows: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    def varying_bits(self, rows: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """The bits that differ among each node's rows, as words by nodes."""
-        starts = sizes.cumsum() - sizes
         words = (_take(word, rows) for word in self.words)
         return np.array([np.bitwise_or.reduceat(w, starts) ^ np.bitwise_and.reduceat(w, starts) for w in words])
 
     def pick_features(self, varying: np.ndarray, rng: np.random.Generator) -> np.ndarray:
         """For each node, one of the features that vary in it, all equally likely."""
-        bits = varying[self._word_of]
-        varies = np.bitwise_and(bits, self._masks, out=bits) != 0
-        counts = varies.sum(axis=0, dtype=np.int16)
-        picks = counts.cumsum() - 1 - (rng.random(len(counts)) * counts).astype(np.intp)
-        picked = _take(np.flatnonzero(varies.T), picks) - np.arange(0, varies.size, len(varies))
-        return _take(self._not_constant, picked)
+        # Any lower bit of a feature carries into its top bit, which then stands for the feature.
+        marks = (((varying & self._low_bits) + self._low_bits) | varying) & ~self._low_bits
+        counts = np.bitwise_count(marks).sum(axis=0, dtype=np.intp)
+        picks = counts - 1 - (rng.random(len(counts)) * counts).astype(np.intp)
+        return _take(self._feature_at, _nth_set_bit(marks, picks))
+
+
+def _nth_set_bit(words: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """For each column of 64-bit words, the place of its ``n``-th set bit, counted from 0 and from the low end."""
+    word, place = words[0], np.zeros_like(n)
+    for following in words[1:]:
+        count = np.bitwise_count(word)
+        is_past = n >= count
+        word, n, place = np.where(is_past, following, word), n - count * is_past, place + 64 * is_past
+    for width in (32, 16, 8):
+        count = np.bitwise_count(word & ((1 << width) - 1))
+        is_past = n >= count
+        step = width * is_past
+        word, n, place = word >> step, n - count * is_past, place + step
+    return place + _take(_SET_BITS, 8 * (word & 255) + n)
 
 
 def _dense_ranks(by_feature: np.ndarray) -> np.ndarray:
@@ -217,12 +284,35 @@ def _dense_ranks(by_feature: np.ndarray) -> np.ndarray:
     return ranks
 
 
-def _cut(values: np.ndarray, sizes: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-    """A uniform cut for each node, stacked on the node's two extremes, and which values lie above their cut."""
-    starts = sizes.cumsum() - sizes
-    low, high = np.minimum.reduceat(values, starts), np.maximum.reduceat(values, starts)
-    cut = _between(low, high, rng.random(len(sizes)))
-    return np.array([cut, low, high]), values > cut.repeat(sizes)
+def _rows_above(by_feature: np.ndarray, features: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sets of rows as 64-bit words, and for each cut the number of the set whose rows lie above it in its feature."""
+    n_features, n_rows = by_feature.shape
+    low, high, n_bytes = by_feature.min(axis=1), by_feature.max(axis=1), -(-n_rows // 64) * 8
+    is_above_lowest = by_feature > low[:, None]
+    # Above a cut of a flag lie no rows, all rows or those with the higher value.
+    sets = [np.zeros((2 + n_features, n_bytes), np.uint8)]
+    sets[0][1], sets[0][2:, : -(-n_rows // 8)] = 255, np.packbits(is_above_lowest, axis=1, bitorder="little")
+    numbers = np.where(cuts < _take(low, features), 1, 2 + features) * (cuts < _take(high, features))
+    for feature in np.flatnonzero((is_above_lowest & (by_feature < high[:, None])).any(axis=1)):
+        order, own = np.argsort(by_feature[feature]), np.flatnonzero(features == feature)
+        n_above = n_rows - _take(by_feature[feature], order).searchsorted(_take(cuts, own), "right")
+        numbers[own] = sum(map(len, sets)) + n_above
+        single = np.zeros((n_rows + 1, n_bytes), np.uint8)
+        single[np.arange(n_rows, 0, -1), order >> 3] = 1 << (order & 7)
+        sets.append(np.bitwise_or.accumulate(single.view(np.uint64)).view(np.uint8))
+    return np.concatenate(sets).view(np.uint64), numbers
+
+
+def _cut(values: np.ndarray, starts: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A uniform cut for each node, stacked on the node's two extremes, and the values up to and above their cut.
+
+    Values that belong to none of the nodes are NaN.
+    """
+    low, high = np.fmin.reduceat(values, starts), np.fmax.reduceat(values, starts)
+    cut = _between(low, high, rng.random(len(starts)))
+    bounds = np.concatenate([[0], starts[1:], [len(values)]])
+    own_cut = cut.repeat(bounds[1:] - bounds[:-1])
+    return np.array([cut, low, high]), values <= own_cut, values > own_cut
 
 
 def _between(low: np.ndarray, high: np.ndarray, share: np.ndarray) -> np.ndarray:

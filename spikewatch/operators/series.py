@@ -43,12 +43,16 @@ _COMBINED = {F.sum: lambda a, b: F.coalesce(F.col(a) + F.col(b), a, b), F.min: F
 
 @dataclass(frozen=True)
 class OrderedSeries:
-    """Rows ready for windows that look a bounded way back. Afterwards, keep only the ``is_own`` rows."""
+    """Rows ready for windows that look a bounded way back. Afterwards, keep only the ``is_own`` rows.
+
+    ``n_tasks`` is how many tasks share the rows, or 0 if that is left to Spark.
+    """
 
     rows: DataFrame
     keys: tuple[str, ...]
     has_repeats: bool
     salting: Salting = Salting()
+    n_tasks: int = 0
 
     @property
     def is_sliced(self) -> bool:
@@ -133,10 +137,11 @@ class OrderedSeries:
             return self._limited(n_timestamps)
         # Spark drops a constant batch name from a window's keys, and would then shuffle again.
         varying = (key for key in self.slice_keys if key != BATCH)
-        rows = self.rows.repartition(sorting_tasks(spark, n_rows), *varying)
+        n_tasks = sorting_tasks(spark, n_rows)
+        rows = self.rows.repartition(n_tasks, *varying)
         if n_timestamps < UNLIMITED:
             rows = rows.withColumn(PLACE, F.dense_rank().over(self._by_time)).where(F.col(PLACE) <= n_timestamps)
-        return replace(self, rows=rows.drop(PLACE))
+        return replace(self, rows=rows.drop(PLACE), n_tasks=n_tasks)
 
 
 def order_series(

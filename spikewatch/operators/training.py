@@ -28,7 +28,7 @@ from spikewatch.operators.model_layouts import pack_tightly
 from spikewatch.operators.quantiles import heavy_score_range
 from spikewatch.operators.scoring import as_matrix, try_scoring, with_probabilities
 from spikewatch.operators.skew import part_rows
-from spikewatch.schemas import BATCH, NAME, Schema, ddl
+from spikewatch.schemas import BATCH, NAME, TIMESTAMP, Schema, ddl
 from spikewatch.settings import ForestParams
 from spikewatch.sources.scratch import materialize
 
@@ -128,14 +128,23 @@ def for_each_series(features: FeatureSet, compute: PerSeries, output: Schema, re
 
     Returns the keys and ``output``.
     """
+    (numbers, flags), is_flag = features.packed_vector(), np.array(features.is_flag())
+
+    def unpacked(series: pa.Table) -> pa.Table:
+        matrix = np.empty((len(series), len(is_flag)))
+        matrix[:, ~is_flag] = as_matrix(series["_numbers"])
+        matrix[:, is_flag] = (series["_flags"].to_numpy()[:, None] >> np.arange(is_flag.sum())) & 1
+        return series.append_column("_vector", pa.FixedSizeListArray.from_arrays(matrix.ravel(), len(is_flag)))
+
+    packed = numbers.alias("_numbers"), flags.alias("_flags"), F.expr(features.row_hash).alias("_hash")
     # The rows are small but the work on them is not, so Spark must not merge the partitions by size.
     # Partitioning by all keys would not ensure that: Spark skips it after a window over the same keys.
     rows = (
         features.rows.repartition(features.task_count(), NAME)
         .sortWithinPartitions(*features.keys)
-        .select(*features.keys, *reads, features.vector().alias("_vector"), F.expr(features.row_hash).alias("_hash"))
+        .select(*features.keys, *reads, *packed)
     )
-    return _apply_by_keys(rows, features.keys, lambda series: compute(series.sort_by("_hash")), output)
+    return _apply_by_keys(rows, features.keys, lambda series: compute(unpacked(series.sort_by("_hash"))), output)
 
 
 def fit_forest(
@@ -178,7 +187,11 @@ class _Fitter:
     def scored_rows(self, series: pa.Table, carry: Sequence[str]) -> dict[str, Sequence]:
         _, scores, statistics = self._fit(series)
         repeated = {name: np.full(len(series), value) for name, value in statistics.items()}
-        return {**{name: series[name] for name in carry}, "raw_score": scores, **repeated}
+        rows = series.select(carry).append_column("raw_score", pa.array(scores))
+        if TIMESTAMP in carry:
+            # Windows over a series want this order, and Spark sorts rows that already have it in one pass.
+            rows = rows.sort_by([(TIMESTAMP, "descending")])
+        return dict(zip(rows.column_names, rows.columns)) | repeated
 
     def unseen_rows(self, series: pa.Table, carry: Sequence[str]) -> dict[str, Sequence]:
         seen, unseen = series.filter(series["_is_unseen"].is_null()), series.filter(series["_is_unseen"])

@@ -58,7 +58,7 @@ def detect_table_health_anomalies(spark: SparkSession, folder: str) -> DataFrame
     batch = hourly_batch("table_health")
     features = build_features(materialize(table_health_metrics(spark, folder)), [batch], Stage.TRAIN, RUN_TIME)
     scored = fit_and_score(features, [batch], carry=[TIMESTAMP, VALUE], seed=SEED)
-    series = order_series(scored, batch.alert_smooth_n, max_rank=batch.train_max_n)
+    series = order_series(scored, batch.alert_smooth_n, sized_like=features.sized_like)
     return smooth_and_flag(series, batch).select(*FLAGGED_COLUMNS)
 
 

@@ -127,3 +127,20 @@ def test_a_forest_of_mostly_flags_packs_into_under_half_the_bytes():
 def test_tight_packing_loses_nothing(matrix):
     forest, _ = grow(matrix)
     assert pack(unpacked(pack_tightly(forest), len(matrix))) == pack(forest)
+
+
+@pytest.mark.parametrize("n_rows", [256, 721, 2_500])
+def test_many_rows_are_scored_together_exactly_as_few_are_walked(n_rows):
+    forest, _ = grow(mixed_matrix(720), 250, sample_size=256)
+    matrix = mixed_matrix(n_rows)
+    matrix[:100, 0], matrix[:3, 1] = forest.cuts[:100], [math.nan, math.inf, -math.inf]
+    matrix[:, 3], matrix[:, 4] = 0.5, 0.25 + matrix[:, 4] / 2
+    walked = np.concatenate([forest.mean_path_lengths(few) for few in np.array_split(matrix, 40)])
+    with mock.patch.object(Forest, "_walk", side_effect=AssertionError):
+        assert (forest.mean_path_lengths(matrix) == walked).all()
+
+
+@pytest.mark.parametrize("n_rows", [256, 257, 600])
+def test_leaves_count_every_row_when_all_but_one_lie_above_a_cut(n_rows):
+    forest, _ = grow(np.minimum(np.arange(n_rows), 1.0)[:, None], n_trees=1)
+    assert forest.nodes.tolist() == [0, -1, 1 - n_rows]

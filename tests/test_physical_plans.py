@@ -18,7 +18,7 @@ from spikewatch.operators.scoring import score_rows
 from spikewatch.operators.series import order_series
 from spikewatch.operators.skew import PART, PART_ROWS_SETTING, TASK_ROWS_SETTING
 from spikewatch.operators.training import fit_and_score, fit_models
-from spikewatch.plans import alerts, drills, features, metrics, quality, reports
+from spikewatch.plans import alerts, detection, drills, features, metrics, quality, reports
 from spikewatch.plans.scenario import OPS_HOURLY
 from spikewatch.settings import Stage
 from spikewatch.sources.inputs import read_table, read_tables
@@ -248,3 +248,19 @@ def test_the_tasks_that_judge_alerts_grow_with_the_points(spark, name):
         spread = evaluate_alerts(points, many_scores(points), [OPS_HOURLY], NOW)
         assert spread.rdd.getNumPartitions() >= 12
         assert tuples(spread) == expected != []
+
+
+def test_a_large_training_set_is_fitted_where_it_was_built(spark, explain):
+    with overriding(spark, SMALL_TASKS):
+        training = build_features(materialize(many_points(spark, 30_000)), [OPS_HOURLY], Stage.TRAIN, NOW)
+        assert count("Exchange", explain(fit_and_score(training, [OPS_HOURLY], []))) == 1
+
+
+def test_table_health_is_smoothed_in_tasks_that_grow_with_the_samples(spark, tmp_path, explain):
+    loads = "string(id) AS table_name", "'ok' AS load_status", "id AS rows_added", "0L AS rows_deleted"
+    finished = spark.range(8).selectExpr(*loads).withColumn("finished_at", instant(hours_ago(700)))
+    finished.write.parquet(str(tmp_path / "table_loads.parquet"))
+    with overriding(spark, SMALL_TASKS):
+        plan = explain(detection.detect_table_health_anomalies(spark, str(tmp_path)), "simple")
+    after_fitting = plan.partition("FlatMapGroupsInArrow")[0]
+    assert "REPARTITION_BY_NUM" in after_fitting and "WindowGroupLimit" not in after_fitting
