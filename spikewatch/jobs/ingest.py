@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import logging
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spikewatch.functions.times import EARLIEST, EPOCH, HOUR, MICROSECOND, as_utc, floor_moment, instant
-from spikewatch.operators.batches import Batches
+from spikewatch.operators.batches import Batches, batch_names
 from spikewatch.operators.event_metrics import RUN_DELAY, daily_metrics, hourly_metrics, seen_by_scheduled_run
 from spikewatch.operators.points import POINT_KEY, accepted_feed, as_batch, latest_restatements, rejected_feed
-from spikewatch.operators.skew import Salting
+from spikewatch.operators.skew import of_names
 from spikewatch.schemas import BATCH, NAME, TIMESTAMP
 from spikewatch.settings import BatchSettings, Stage, UserQuery
 from spikewatch.sources.scratch import materialize
@@ -24,6 +26,8 @@ from spikewatch.sources.warehouse import Warehouse, run_id
 
 log = logging.getLogger(__name__)
 
+_WRITES_AT_ONCE = 6
+
 
 def ingest(rows: DataFrame, warehouse: Warehouse, batch_name: str, mode: str = "append") -> int:
     """Check rows of timestamp, name and value, store them as a batch, and return their number.
@@ -54,6 +58,8 @@ def import_history(points: DataFrame, scores: DataFrame, warehouse: Warehouse, b
     """Load existing history into the tables that the batches name.
 
     A metrics table gets the dated points of its batches. A scores table gets each score of their names once.
+    Tables are written side by side, so that no core waits for the last task of one. A write that fails stops
+    no other; its error is raised when all have ended.
     """
     tables, of_metrics, of_scores = {}, defaultdict(list), defaultdict(list)
     for batch in batches:
@@ -61,12 +67,25 @@ def import_history(points: DataFrame, scores: DataFrame, warehouse: Warehouse, b
         for table, names in ((home.metrics, of_metrics), (home.scores, of_scores)):
             tables[table.path] = table
             names[table.path].append(batch.metric_batch_name)
-    dated, salting = points.where(F.isnotnull(TIMESTAMP)), Salting.of(scores)
-    for path, names in of_metrics.items():
+    dated = points.where(F.isnotnull(TIMESTAMP))
+    series = materialize(dated.where(F.col(BATCH).isin(batch_names(batches))).select(BATCH, NAME).distinct())
+    n_series = Counter(dict(series.groupBy(BATCH).count().collect()))
+
+    def store_points(path: str, names: list[str]) -> None:
         tables[path].write(dated.where(F.col(BATCH).isin(names)))
-    for path, names in of_scores.items():
-        metrics = dated.where(F.col(BATCH).isin(names)).select(NAME).distinct()
-        tables[path].write(salting.join(scores, metrics, "left_semi"))
+
+    def store_scores(path: str, names: list[str]) -> None:
+        metrics = series.where(F.col(BATCH).isin(names)).select(NAME)
+        tables[path].write(of_names(scores, metrics, sum(n_series[name] for name in names)))
+
+    with ThreadPoolExecutor(_WRITES_AT_ONCE) as threads:
+        writes = [
+            threads.submit(inheritable_thread_target(warehouse.spark)(store), path, names)
+            for store, owners in ((store_points, of_metrics), (store_scores, of_scores))
+            for path, names in owners.items()
+        ]
+    for write in writes:
+        write.result()
 
 
 def ingest_feed(feed: DataFrame, warehouse: Warehouse) -> tuple[int, int]:

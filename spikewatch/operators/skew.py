@@ -71,6 +71,20 @@ def shuffle_if_many(keys: DataFrame, n_keys: int) -> DataFrame:
     return keys.hint("merge") if n_keys > MAX_BROADCAST_KEYS else keys
 
 
+def of_names(rows: DataFrame, names: DataFrame, n_names: int) -> DataFrame:
+    """The rows whose metric name is among so many ``names``. They are never sorted, nor shuffled if the names are few.
+
+    Left to itself, Spark would shuffle all rows before it has seen how few the names are.
+    """
+    if n_names <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(names), NAME, "left_semi")
+    salting = Salting.of(rows)
+    # A task holds its names in memory, so their number decides how many tasks there are.
+    on, n_tasks = [NAME, *salting.columns], task_count(rows.sparkSession) * math.ceil(n_names / MAX_BROADCAST_ROWS)
+    many, few = (side.repartition(n_tasks, *on) for side in (salting.scatter(rows), salting.replicate(names)))
+    return many.join(few.hint("shuffle_hash"), on, "left_semi").drop(PART)
+
+
 def first_of_each(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], rank: Column, n: int
 ) -> DataFrame:

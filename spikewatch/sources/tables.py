@@ -192,7 +192,9 @@ class Table:
         rows = self._conformed(rows).withColumn("_is_added", F.lit(True))
         if kept is not None:
             rows = rows.unionByName(kept.select(*self.schema, F.lit(False).alias("_is_added")))
-        order = [name for name in (BATCH, NAME, TIMESTAMP) if name in self.schema and name not in levels]
+        # Where a folder holds one batch, its name would only slow every comparison of the sort.
+        varying = (NAME, TIMESTAMP) if self.by_batch else (BATCH, NAME, TIMESTAMP)
+        order = [name for name in varying if name in self.schema and name not in levels]
         arranged = (
             rows.withColumns(levels)
             .hint("rebalance", *levels)

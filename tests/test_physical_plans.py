@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from spikewatch.functions.times import HOUR, instant
 from spikewatch.jobs.alert import evaluate_alerts
+from spikewatch.jobs.ingest import import_history
+from spikewatch.operators import skew
 from spikewatch.operators.alerting import points_beside_scores, scored_points, with_mean_scores
 from spikewatch.operators.backtests import walk_forward
 from spikewatch.operators.event_metrics import hourly_metrics
@@ -264,3 +266,19 @@ def test_table_health_is_smoothed_in_tasks_that_grow_with_the_samples(spark, tmp
         plan = explain(detection.detect_table_health_anomalies(spark, str(tmp_path)), "simple")
     after_fitting = plan.partition("FlatMapGroupsInArrow")[0]
     assert "REPARTITION_BY_NUM" in after_fitting and "WindowGroupLimit" not in after_fitting
+
+
+@pytest.mark.parametrize(("few", "join"), [(1_000, "BroadcastHashJoin"), (10, "ShuffledHashJoin")])
+def test_imported_scores_find_their_table_without_a_sorted_join(spark, warehouse, explain, few, join):
+    points = many_points(spark, 30_000, METRIC_NAMES["one_heavy"])
+    scores, is_own = many_scores(points).withColumn("prob_normal", F.lit(0.5)), "metric_name >= '5'"
+    twice = points.where(is_own).withColumn("metric_batch_name", F.expr("explode(array('ops_hourly', 'other'))"))
+    with (
+        overriding(spark, {**SMALL_TASKS, "spark.sql.autoBroadcastJoinThreshold": "-1"}),
+        mock.patch.object(skew, "MAX_BROADCAST_ROWS", few),
+        mock.patch.object(Table, "_save", autospec=True, side_effect=Table._save) as save,
+    ):
+        import_history(twice, scores, warehouse, [OPS_HOURLY, replace(OPS_HOURLY, metric_batch_name="other")])
+    (plan,) = (explain(call.args[1], "simple") for call in save.call_args_list if call.args[0] == warehouse.scores)
+    assert re.search(f"{join}.*LeftSemi", plan) and "Sort" not in plan
+    assert tuples(warehouse.scores.read_all(), *scores.columns) == tuples(scores.where(is_own))
